@@ -52,3 +52,15 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     types = [(name, str(kind).lower()) for name, kind, *_ in answer.description]
     assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert_rows(actual, answer.fetchall())
+
+
+def stored_files(location: str) -> dict[str, int]:
+    """The Parquet files under a local folder, by relative path, with their modification times."""
+    folder = Path(location.removeprefix("file:"))
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that Spark settled on while computing the result."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -17,7 +17,7 @@ NAN, INFINITY = float("nan"), float("inf")
 # Names that differ only in case, padding or Unicode form, and that sort differently by code
 # point than by UTF-16 unit.
 ODD_NAMES = [None, "", " ", "tops", "Tops ", "Décor", "De\u0301cor", "\uff5e", "\U0001f9f5"]
-ODD_TEXTS = ['a,"b"', "line\nbreak", "cr\r\nlf", "lone\rcr", "back\\", '\\"', "#x", "null", "\t"]
+ODD_TEXTS = ['a,"b"', "line\nbreak", "cr\r\nlf", "lone\rcr", "back\\", '\\"', "#x", "null", "\0,"]
 ODD_PRICES = [None, NAN, INFINITY, -INFINITY, 0.0, -4.5, 0.004, 1.005, -2.675, 99_999_999.996, 1e9]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.graph import Network, both_directions, connected_components
 from tillstar.operators.joins import lookup
-from tillstar.operators.overlap import Memberships, overlaps
+from tillstar.operators.overlap import Groups, overlaps
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
 
@@ -21,9 +21,9 @@ _ONLINE = {"channel_name": "Online"}
 _ORDER = ("customer_key", "full_date")
 
 
-def _online_articles(star: Star, *group: str) -> Memberships:
+def _online_articles(star: Star, *group: str) -> Groups:
     facts = star.facts(*group, "article_id", where=_ONLINE)
-    return Memberships.of(facts.select(F.struct(*group), "article_id").toDF("group", "item"))
+    return Groups.of(facts.select(F.struct(*group), "article_id").toDF("group", "item"))
 
 
 def _part_of(count: Column, share: Fraction) -> Column:
@@ -34,17 +34,16 @@ def _part_of(count: Column, share: Fraction) -> Column:
 def ordered_together(star: Star, min_orders: int = 3) -> DataFrame:
     """Pairs of articles that share at least ``min_orders`` orders, with confidence and lift."""
     orders = _online_articles(star, *_ORDER)
-    all_orders = orders.rows.select("group").distinct().agg(F.count("*")).scalar()
     shared, orders_a, orders_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
     return overlaps(orders, lambda *_: F.lit(min_orders)).select(
-        F.col("item_a").alias("article_a"),
-        F.col("item_b").alias("article_b"),
+        F.col("a").alias("article_a"),
+        F.col("b").alias("article_b"),
         shared.alias("shared_orders"),
         orders_a.alias("orders_a"),
         orders_b.alias("orders_b"),
         (shared / orders_a).alias("confidence_ab"),
         (shared / orders_b).alias("confidence_ba"),
-        (shared / orders_a * all_orders / orders_b).alias("lift"),
+        (shared / orders_a * orders.count() / orders_b).alias("lift"),
     )
 
 
@@ -60,8 +59,8 @@ def similar_audiences(star: Star, min_similarity: float = 0.25, min_buyers: int
 
     shared, buyers_a, buyers_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
     return overlaps(_online_articles(star, "customer_key"), needed, min_buyers).select(
-        F.col("item_a").alias("article_a"),
-        F.col("item_b").alias("article_b"),
+        F.col("a").alias("article_a"),
+        F.col("b").alias("article_b"),
         buyers_a.alias("buyers_a"),
         buyers_b.alias("buyers_b"),
         shared.alias("shared_buyers"),
@@ -81,14 +80,15 @@ def outfits(star: Star, min_orders: int = 2, min_share: float = 0.1) -> DataFram
         return F.greatest(F.lit(min_orders), _part_of(F.greatest(orders_a, orders_b), level))
 
     orders = _online_articles(star, *_ORDER)
-    links = materialize(overlaps(orders, needed).select("item_a", "item_b").toDF("a", "b"))
+    links = materialize(overlaps(orders, needed).select("a", "b"))
     labels = connected_components(links)
     clusters = labels.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     degrees = both_directions(links).groupBy(F.col("a").alias("node")).count()
     return (
-        orders.rows.select(F.col("item").alias("node"))
+        orders.items()
+        .toDF("node")
         .distinct()
         .join(lookup(labels, clusters, "component"), "node", "left")
         .join(degrees, "node", "left")

@@ -1,0 +1,181 @@
+"""The command line. Each command is a thin layer over one library call."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.definitions import named_queries
+from tillstar.periods import HISTORY
+from tillstar.plans.database_load import load_database
+from tillstar.plans.load import load, load_strictly
+from tillstar.plans.resume import load_missing_months
+from tillstar.plans.subset import DEFAULT_SEED, subset_files
+from tillstar.quality.constraints import ConstraintError
+from tillstar.reports.measures import BASE, MEASURES, evaluate
+from tillstar.session import build_session
+from tillstar.sources import sample_folder
+from tillstar.sources.database import Database
+from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.dimensions import covering_calendar, date_dimension
+from tillstar.warehouse.filters import Between, Filters
+from tillstar.warehouse.star import ATTRIBUTES, open_star
+
+SHOWN_ROWS = 50
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, then show its result or save it with ``--save``."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.cores)
+    try:
+        result = options.run(spark, options)
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"tillstar {options.command}: {error}") from error
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def _subset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cut raw CSV files down to a sample folder."""
+    return subset_files(
+        spark,
+        options.data_dir,
+        options.out_dir,
+        options.start,
+        options.end,
+        options.frac,
+        options.seed,
+        options.format,
+    )
+
+
+def _calendar(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the calendar file of a sample folder."""
+    days = date_dimension(spark, options.start or HISTORY.start, options.end or HISTORY.end)
+    sample_folder.write_calendar(days, options.sample_dir)
+    return sample_folder.read_calendar(spark, options.sample_dir)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a sample folder into the warehouse."""
+    if bool(options.start) != bool(options.end) or (options.start and options.resume):
+        raise ValueError("a fixed calendar takes both --start and --end, and no --resume")
+    sample = sample_folder.read_sample(spark, options.sample_dir)
+    warehouse = Warehouse(spark, options.warehouse, options.schema)
+    if options.start:
+        calendar = date_dimension(spark, options.start, options.end)
+    else:
+        calendar = covering_calendar(sample.transactions)
+
+    if options.resume:
+        load_missing_months(sample, warehouse)
+    elif options.strict:
+        failed = load_strictly(sample, warehouse, calendar).where("NOT passed").collect()
+        if failed:
+            raise ConstraintError(", ".join(f"{r.violations} break {r.rule_name}" for r in failed))
+    else:
+        load(sample, warehouse, calendar)
+    return warehouse.row_counts()
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a sample folder and its calendar file into PostgreSQL."""
+    database = Database.from_environment()
+    sample = sample_folder.read_sample(spark, options.sample_dir)
+    calendar = sample_folder.read_calendar(spark, options.sample_dir)
+    return load_database(sample, calendar, database).table_counts
+
+
+def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Evaluate measures under a grouping and filters."""
+    if options.data_dir:
+        star = open_star(spark, options.data_dir)
+    else:
+        star = Warehouse(spark, options.warehouse, options.schema).star()
+    cells = evaluate(star, options.measures, options.by, _filters(options.where))
+    return cells.orderBy(*options.by) if options.by else cells
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the five tables of the warehouse."""
+    Warehouse(spark, options.warehouse, options.schema).register_views()
+    return spark.sql(options.statement)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a named query on a folder of input tables."""
+    return named_queries()[options.name](spark, options.data_dir)
+
+
+def _filters(conditions: Sequence[str]) -> Filters:
+    """Read ``name=value`` and ``name=low..high``. Repeating a name allows several values."""
+    where = {}
+    for condition in conditions:
+        name, equals, value = condition.partition("=")
+        low, dots, high = value.partition("..")
+        if not equals or (dots and name in where) or isinstance(where.get(name), Between):
+            raise ValueError(f"cannot filter by {condition!r}")
+        if dots:
+            where[name] = Between(low or None, high or None)
+        else:
+            where.setdefault(name, []).append(value)
+    return where
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--cores", type=int, help="run locally on this many cores")
+    common.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--start", type=date.fromisoformat, help="first day, as yyyy-MM-dd")
+    dates.add_argument("--end", type=date.fromisoformat, help="last day, included")
+    sample = argparse.ArgumentParser(add_help=False)
+    sample.add_argument("--sample-dir", required=True)
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", metavar="PATH", help="folder of the warehouse")
+    warehouse.add_argument("--schema", default="ml")
+
+    parser = argparse.ArgumentParser(prog="tillstar")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, parents=[*shared, common])
+        added.set_defaults(run=run)
+        return added
+
+    subset = command("subset", _subset, dates)
+    subset.add_argument("--data-dir", required=True, help="folder of the three raw CSV files")
+    subset.add_argument("--out-dir", required=True, help="sample folder to write")
+    subset.add_argument("--frac", type=float, help="random fraction to keep, instead of dates")
+    subset.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    subset.add_argument("--format", choices=sample_folder.FORMATS, default="parquet")
+
+    command("calendar", _calendar, sample, dates)
+    mode = command("load", _load, sample, warehouse, dates).add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="refuse conflicts and missing prices")
+    mode.add_argument("--resume", action="store_true", help="load only the months still missing")
+    command("load-database", _load_database, sample)
+
+    measure = command("measure", _measure, warehouse)
+    measure.add_argument("--data-dir", help="ask these input tables instead of the warehouse")
+    measure.add_argument("--measures", nargs="+", choices=MEASURES, default=BASE)
+    measure.add_argument("--by", nargs="+", choices=ATTRIBUTES, default=[], metavar="ATTRIBUTE")
+    measure.add_argument("--where", nargs="+", default=[], metavar="NAME=VALUE|NAME=LOW..HIGH")
+
+    command("sql", _sql, warehouse).add_argument("statement")
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--data-dir", required=True, help="folder of the input tables")
+    commands.add_parser("list", help="List the named queries.")
+    return parser

@@ -1,21 +1,41 @@
-"""Plain SQL definitions of the queries, in DuckDB's dialect.
+"""The named queries, and their plain SQL definitions in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder. They state what a query returns with no thought
-for scale, so they serve as documentation and as an independent check of the Spark jobs.
+A package's ``queries`` module holds its named queries, and its ``sql`` folder their definitions.
+Those state what a query returns with no thought for scale, so they serve as documentation and as
+an independent check of the Spark jobs.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _read(package: str, name: str) -> str:
-    return (files("tillstar") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+# A named query takes a session and the folder of the input tables.
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PACKAGES = ("plans", "ingest", "quality", "warehouse", "reports", "baskets", "models", "streaming")
+
+
+def named_queries() -> dict[str, Query]:
+    """Every named query, package by package."""
+    modules = (import_module(f"tillstar.{package}.queries") for package in _PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def with_shared_terms(statement: str) -> str:
     """Prefix a statement with the terms that all definitions share, such as ``facts``."""
-    return f"{_read('warehouse', 'shared_terms')}SELECT * FROM (\n{statement})"
+    terms = files("tillstar.warehouse") / "sql" / "shared_terms.sql"
+    return f"{terms.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
 
 
-def definition(package: str, name: str) -> str:
-    """The runnable SQL of a query, over the input tables under their own names."""
-    return with_shared_terms(_read(package, name))
+def definition(query: Query) -> str | None:
+    """A query's SQL over the input tables; None if it samples, estimates or learns its result."""
+    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    return with_shared_terms(source.read_text(encoding="utf-8")) if source.is_file() else None

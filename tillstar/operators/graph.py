@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.aggregates import sums
 from tillstar.operators.frames import greatest_rows
 from tillstar.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from tillstar.operators.overlap import Memberships, meetings
+from tillstar.operators.overlap import Groups, tiled_pairs
 from tillstar.sources.scratch import materialize
 
 # PageRank stores its scores after this many iterations, which bounds the work a failure loses.
@@ -57,11 +57,10 @@ class Network:
     into one pool per group and draw from it, which takes a row per item rather than per pair.
     """
 
-    def __init__(self, members: Memberships):
-        self._pooled = members.in_large
-        small = members.rows.where(F.col("size").isNull()).withColumn("member", F.struct("item"))
-        pairs = meetings(small).groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-        self._edges = materialize(both_directions(pairs.count()).toDF("item", "partner", "weight"))
+    def __init__(self, groups: Groups):
+        self._pooled = groups.large
+        pairs = groups.small_pairs().groupBy("a", "b").count()
+        self._edges = materialize(both_directions(pairs).toDF("item", "partner", "weight"))
 
     def degrees(self) -> DataFrame:
         """Each ``item`` that has any, with its exact number of ``neighbours``."""
@@ -70,9 +69,9 @@ class Network:
             return partners.groupBy("item").agg(F.count("*").alias("neighbours"))
         # An item's largest group counts by its size. Only partners outside it need listing.
         largest = materialize(greatest_rows(self._pooled.select("item", "size", "group"), "item"))
-        pooled = self._pooled.withColumn("member", F.struct("item"))
-        met = meetings(pooled.join(largest, ["item", "group"], "anti"), pooled)
-        partners = materialize(partners.union(met.select("a.item", "b.item")).distinct())
+        members = lookup(self._pooled, largest.select("item", F.col("group").alias("own")), "item")
+        met = tiled_pairs(members.withColumn("member", F.col("item")), F.col("group") != F.col("own"))
+        partners = materialize(partners.union(met).distinct())
         inside = self._pooled.select("group", F.col("item").alias("partner"))
         placed = lookup(partners, largest, "item", how="left")
         outside = lookup(placed, inside, "group", "partner", how="anti")
@@ -93,7 +92,7 @@ class Network:
 
         # Scores are as large as the strengths, so how to join them is settled once.
         broadcast = fits_broadcast(strengths)
-        hubs = [] if broadcast else hot_keys(self._edges, ["item"])
+        hubs = {} if broadcast else hot_keys(self._edges, ["item"])
 
         scores = strengths.withColumn("score", F.lit(even))
         for done in range(1, iterations + 1):

@@ -2,11 +2,12 @@
 
 A walk-in account or a staple article can hold a third of all purchases. While the looked-up
 table is under Spark's broadcast threshold this does not matter, because nothing is shuffled.
-Beyond it, the rows of hot keys are spread over all shuffle partitions, and only their few
-partner rows are copied to each.
+Beyond it, the rows of each hot key are split over as many tasks as its share calls for, and its
+one partner row is copied to each of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from tillstar.operators.frames import shuffle_partitions
 
 # Keys are judged on a sample. The judgement decides where rows go, never which rows come out.
 PROBE_FRACTION = 0.01
-# A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+# A hot key is split until this many of its pieces make up an average task.
+PIECES_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,27 +26,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes that cover the hot keys, found in one pass with a summary of bounded size."""
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with the number of pieces to split it into: a power of two."""
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     probe = rows.select(*key).sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*key).alias("hash"))
-    return probe.freqItems(["hash"], HOT_SHARE).first()[0]
+    # The size of the sample comes first, under a null hash.
+    largest = probe.rollup("hash").count().orderBy(F.desc("count"), "hash")
+    counts = dict(largest.take(all_pieces + 1))
+    piece = counts.pop(None, 0) / all_pieces
+    return {found: 2 ** ceil(log2(seen / piece)) for found, seen in counts.items() if seen > piece}
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """Join on ``key``, spreading the rows whose key hash is in ``hot`` over many tasks.
+    """Join on ``key``, splitting the :func:`hot_keys` of ``rows`` over several tasks.
 
     The salt is the row's input partition. Unlike a random number it is the same when a lost
     task is run again, and unlike a hash of the row it also separates identical rows.
     """
     if not hot:
         return rows.join(table, list(key), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*key).isin(list(hot))
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    pieces = F.lit(1)
+    for count in sorted(set(hot.values())):
+        hashes = [found for found in hot if hot[found] == count]
+        pieces = F.when(F.xxhash64(*key).isin(hashes), count).otherwise(pieces)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
@@ -59,12 +66,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key: inner, left, semi or anti.
 
-    For semi and anti joins the table may repeat keys. Hot keys are looked for in ``probe``, if
-    that is cheaper to read than ``rows``, and not at all if the rows are known to be ``balanced``.
+    For semi and anti joins the table may repeat keys. ``probe`` is a frame that has all the keys
+    of ``rows``, about as often, but is cheaper to read. Rows that are known to be ``balanced``
+    are not searched for hot keys.
     """
     if fits_broadcast(table):
         return rows.join(table, list(key), how)
     if how in ("semi", "anti"):
         table = table.select(*key).distinct()
-    hot = [] if balanced else hot_keys(rows if probe is None else probe, key)
-    return salted_join(rows, table, key, how, hot)
+    keys = (rows if probe is None else probe).select(*key)
+    if fits_broadcast(keys):
+        # A small batch against a large dimension: filter the dimension instead of shuffling it.
+        return rows.join(table.join(keys, list(key), "semi"), list(key), how)
+    return salted_join(rows, table, key, how, {} if balanced else hot_keys(keys, key))

@@ -1,7 +1,8 @@
 """Exact co-occurrence counts of items in groups, when a few groups are huge.
 
-The input has a row per ``group`` and ``item``: an order and an article, say. Pairing up the items
-of a group costs the square of its size, so large groups get two protections:
+The input has a row per ``group`` and ``item``: an order and an article, say. Small groups yield a
+bounded number of pairs each. Pairing up a large one would cost the square of its size, so those
+get two protections:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two items that must share t groups still
   meet if each stays out of its t - 1 largest. Those groups are only probed afterwards, for the
@@ -10,121 +11,151 @@ of a group costs the square of its size, so large groups get two protections:
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import shuffle_partitions
+from tillstar.functions.aggregates import sums
+from tillstar.operators.frames import run_together, shuffle_partitions
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 
-# A group with more items than this is large. It is also the side of a tile.
-TILE = 128
-# An item stays out of at most this many groups. Any further ones are paired up as usual.
+# A group with more items than this is large.
+SMALL_GROUP = 64
+# About this many items of a large group lie along each side of a tile.
+TILE_SIDE = 256
+# An item stays out of at most this many groups. In any further ones it is paired up as usual.
 MAX_WITHHELD = 32
 
+# From the numbers of groups that two items are in, the number that they must share.
+Needed = Callable[[Column, Column], Column]
 
-class Memberships(NamedTuple):
-    """Distinct rows of ``group``, ``item`` and the group's ``size``, which is null unless large.
 
-    ``in_large`` holds the rows of the large groups once more, or is None if there are none.
+@dataclass(frozen=True)
+class Groups:
+    """Sets of items, stored by size.
+
+    ``small`` has a row per small group, with its sorted ``items``. ``large`` has a row per large
+    ``group`` and ``item``, with the group's ``size``, and is None if there is no such group.
     """
 
-    rows: DataFrame
-    in_large: DataFrame | None
+    small: DataFrame
+    large: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Memberships":
-        members = materialize(rows.select("group", "item").distinct())
-        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-        large = materialize(sizes.where(F.col("size") > TILE))
-        if large.isEmpty():
-            return cls(members.withColumn("size", F.lit(None).cast("long")), None)
-        sized = materialize(lookup(members, large, "group", how="left"))
-        return cls(sized, sized.where(F.col("size").isNotNull()))
-
-
-def meetings(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """Members ``a`` and ``b`` that meet in a group, once per group.
-
-    The inputs have ``group``, ``size`` and a ``member`` struct that starts with the item. Each of
-    ``left`` meets each other item of ``right``; with one input, each pair meets once, lesser first.
-    """
-    blocks = F.coalesce(F.ceil(F.col("size") / TILE), F.lit(1))
-    own = F.pmod(F.xxhash64("member.item"), blocks)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        other = F.explode(F.sequence(F.lit(0), blocks - 1))
-        return rows.select("group", "member", own.alias("own"), other.alias("other"))
+    def of(cls, rows: DataFrame) -> "Groups":
+        """Sort rows of ``group`` and ``item``, which may repeat, into small and large groups."""
+
+        def as_sets(members: DataFrame) -> DataFrame:
+            sets = members.repartition("group").groupBy("group")
+            return materialize(sets.agg(F.sort_array(F.collect_set("item")).alias("items")).drop("group"))
+
+        # Counting rows by hash shuffles little and can only overrate a group, never underrate it.
+        rows = materialize(rows.select("group", "item", F.xxhash64("group").alias("hash")))
+        crowded = materialize(rows.groupBy("hash").count().where(F.col("count") > SMALL_GROUP))
+        if crowded.isEmpty():
+            return cls(as_sets(rows.drop("hash")), None)
+
+        suspects = lookup(rows, crowded, "hash", how="semi").drop("hash")
+        members = materialize(suspects.distinct())
+        sized = lookup(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
+        is_large = F.col("size") > SMALL_GROUP
+        others = lookup(rows, crowded, "hash", how="anti").drop("hash")
+        small, large = run_together(
+            rows.sparkSession,
+            lambda: as_sets(others.unionByName(sized.where(~is_large).drop("size"))),
+            lambda: materialize(sized.where(is_large)),
+        )
+        return cls(small, None if large.isEmpty() else large)
+
+    def items(self) -> DataFrame:
+        """Each ``item``, once for every group that it is in."""
+        in_small = self.small.select(F.explode("items").alias("item"))
+        return in_small if self.large is None else in_small.union(self.large.select("item"))
+
+    def count(self) -> int:
+        large = 0 if self.large is None else self.large.select("group").distinct().count()
+        return self.small.count() + large
+
+    def small_pairs(self) -> DataFrame:
+        """Items ``a`` < ``b``, once for every small group that they share."""
+        firsts = self.small.select("items", F.posexplode("items").alias("position", "a"))
+        later = F.slice("items", F.col("position") + 2, SMALL_GROUP)
+        return firsts.select("a", F.explode(later).alias("b"))
+
+
+def tiled_pairs(members: DataFrame, seeking: Column) -> DataFrame:
+    """Each ``member`` that is ``seeking`` partners as ``a``, with each of its ``group`` as ``b``."""
+    members = materialize(members.select("group", "member", seeking.alias("seeking")))
+    shapes = members.groupBy("group").agg(
+        F.ceil(F.count_if("seeking") / TILE_SIDE).alias("rows"),
+        F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
+    )
+    shaped = lookup(members, shapes.where(F.col("rows") > 0), "group")
 
-    member = F.col("member")
-    if right is None:
-        sides = placed(left).select(
+    def along(side: DataFrame, end: str, own: str, across: str) -> DataFrame:
+        return side.select(
             "group",
-            F.least("own", "other").alias("row"),
-            F.greatest("own", "other").alias("column"),
-            F.when(F.col("own") <= F.col("other"), member).alias("a"),
-            F.when(F.col("own") > F.col("other"), member).alias("b"),
-        )
-    else:
-        sides = placed(left).toDF("group", "a", "row", "column").unionByName(
-            placed(right).toDF("group", "b", "column", "row"), allowMissingColumns=True
+            F.col("member").alias(end),
+            F.pmod(F.xxhash64("member"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
         )
-    # An explicit count: tiles are far more work than their bytes tell adaptive execution.
+
+    sides = along(shaped.where("seeking"), "a", "row", "column").unionByName(
+        along(shaped, "b", "column", "row"), allowMissingColumns=True
+    )
     tile = ["group", "row", "column"]
-    tiles = sides.repartition(shuffle_partitions(left.sparkSession), *tile).groupBy(*tile)
-    tiles = tiles.agg(F.collect_list("a").alias("lefts"), F.collect_list("b").alias("rights"))
-
-    partners = F.col("rights")
-    if right is None:
-        later = F.slice("lefts", F.col("position") + 2, F.size("lefts"))
-        partners = F.when(F.col("row") == F.col("column"), later).otherwise(partners)
-    pairs = tiles.select("*", F.posexplode("lefts").alias("position", "a"))
-    pairs = pairs.select("a", F.explode(partners).alias("b"))
-    if right is not None:
-        return pairs.where(F.col("a.item") != F.col("b.item"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def overlaps(
-    members: Memberships, needed: Callable[[Column, Column], Column], min_groups: int = 1
-) -> DataFrame:
+    # An explicit count: tiles are far more work than their bytes tell adaptive execution.
+    return (
+        sides.repartition(shuffle_partitions(members.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("a").alias("lefts"), F.collect_list("b").alias("rights"))
+        .select(F.explode("lefts").alias("a"), "rights")
+        .select("a", F.explode("rights").alias("b"))
+    )
+
+
+def overlaps(groups: Groups, needed: Needed, min_groups: int = 1) -> DataFrame:
     """All pairs of items that share enough groups, with exact counts.
 
-    ``needed`` maps the numbers of groups that two items are in to the number they must share. It
-    must be symmetric and never fall as either grows. Items in fewer than ``min_groups`` groups
-    take no part. The result has ``item_a`` < ``item_b``, ``groups_a``, ``groups_b``, ``shared``.
+    ``needed`` must be symmetric and never fall as either argument grows. Items in fewer than
+    ``min_groups`` groups take no part. The result has the items ``a`` < ``b``, the numbers
+    ``groups_a`` and ``groups_b`` of groups that each is in, and the number ``shared``.
     """
-    groups = F.col("groups")
-    items = members.rows.groupBy("item").agg(F.count("*").alias("groups"))
-    items = items.where(groups >= F.greatest(F.lit(min_groups), needed(groups, F.lit(0))))
-    if members.in_large is None:
-        counted = _count_meetings(lookup(members.rows, items, "item"), needed)
+    own = F.col("groups")
+    at_least = needed(own, F.lit(min_groups))
+    items = groups.items().groupBy("item").agg(F.count("*").alias("groups"))
+    items = items.where((own >= min_groups) & (own >= at_least))
+    if groups.large is None:
+        counted = _counted(groups.small_pairs())
+        counted = counted.where(F.col("shared") >= needed(F.lit(min_groups), F.lit(min_groups)))
+        pairs = _with_both_items(counted, items, probe=groups.items())
     else:
-        items = materialize(_withhold(items, members.in_large, needed(groups, F.lit(0)) - 1))
-        paired = lookup(members.rows, items, "item")
-        counted = _count_meetings(paired.where(~F.array_contains("withheld", F.col("group"))), needed)
-        counted = _add_withheld(counted, items, members.in_large, needed)
-    return counted.where(F.col("shared") >= needed(F.col("groups_a"), F.col("groups_b")))
-
-
-def _count_meetings(rows: DataFrame, needed: Callable[[Column, Column], Column]) -> DataFrame:
-    pairs = meetings(rows.withColumn("member", F.struct("item", "groups"))).select(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
-        F.col("a.groups").alias("groups_a"),
-        F.col("b.groups").alias("groups_b"),
-    )
-    possible = needed(F.col("groups_a"), F.col("groups_b")) <= F.least("groups_a", "groups_b")
-    return pairs.where(possible).groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+        items = materialize(_withhold(items, groups.large, allowance=at_least - 1))
+        met = groups.small_pairs().union(_open_pairs(groups.large, items, needed))
+        pairs = _add_withheld(_counted(met), items, groups, needed)
+    enough = F.col("shared") >= needed(F.col("groups_a"), F.col("groups_b"))
+    return pairs.where(enough).select("a", "b", "groups_a", "groups_b", "shared")
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
 
+def _with_both_items(pairs: DataFrame, items: DataFrame, probe: DataFrame) -> DataFrame:
+    """Add the columns of ``items`` for either end of each pair, suffixed ``_a`` and ``_b``."""
+    for end in "ab":
+        named = items.toDF(end, *(f"{name}_{end}" for name in items.columns[1:]))
+        pairs = lookup(pairs, named, end, probe=probe.toDF(end))
+    return pairs
 
-def _withhold(items: DataFrame, in_large: DataFrame, allowance: Column) -> DataFrame:
+
+def _withhold(items: DataFrame, large: DataFrame, allowance: Column) -> DataFrame:
     """Add to each item the list of its largest groups, as many as it may stay out of."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("group"))
     largest = (
-        in_large.withColumn("place", F.row_number().over(largest_first))
+        large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= MAX_WITHHELD)
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("largest"))
@@ -134,27 +165,37 @@ def _withhold(items: DataFrame, in_large: DataFrame, allowance: Column) -> DataF
     return items.join(largest, "item", "left").select("item", "groups", withheld.alias("withheld"))
 
 
-def _add_withheld(
-    counted: DataFrame,
-    items: DataFrame,
-    in_large: DataFrame,
-    needed: Callable[[Column, Column], Column],
-) -> DataFrame:
+def _open_pairs(large: DataFrame, items: DataFrame, needed: Needed) -> DataFrame:
+    """Pairs in the large groups that neither item stays out of, if they can qualify at all."""
+    members = (
+        lookup(large, items, "item")
+        .where(~F.array_contains("withheld", F.col("group")))
+        .withColumn("member", F.struct("item", "groups"))
+    )
+    groups_a, groups_b = F.col("a.groups"), F.col("b.groups")
+    can_qualify = needed(groups_a, groups_b) <= F.least(groups_a, groups_b)
+    pairs = tiled_pairs(members, seeking=F.lit(True))
+    return pairs.where((F.col("a.item") < F.col("b.item")) & can_qualify).select("a.item", "b.item")
+
+
+def _add_withheld(counted: DataFrame, items: DataFrame, groups: Groups, needed: Needed) -> DataFrame:
     """Complete the counts with the shared groups that one of the two items stayed out of."""
-    pair = ["item_a", "item_b", "groups_a", "groups_b"]
-    candidates = stored = materialize(counted)
-    for side in "ab":
-        lists = items.select("item", "withheld").toDF(f"item_{side}", f"withheld_{side}")
-        candidates = lookup(candidates, lists, f"item_{side}", probe=stored)
-    most = F.col("shared") + F.greatest(F.size("withheld_a"), F.size("withheld_b"))
-    candidates = materialize(candidates.where(most >= needed(F.col("groups_a"), F.col("groups_b"))))
-
-    def probes(withheld: Column, partner: str) -> DataFrame:
-        return candidates.select(*pair, F.explode(withheld).alias("group"), F.col(partner).alias("item"))
-
-    asked = probes(F.col("withheld_a"), "item_b").unionByName(
-        probes(F.array_except("withheld_b", "withheld_a"), "item_a")
+    pair = ["a", "b", "groups_a", "groups_b"]
+    sizes = items.select("item", "groups", F.size("withheld").alias("unseen"))
+    at_most = F.col("shared") + F.greatest("unseen_a", "unseen_b")
+    candidates = materialize(
+        _with_both_items(counted, sizes, probe=groups.items())
+        .where(at_most >= needed(F.col("groups_a"), F.col("groups_b")))
+        .where(F.least("groups_a", "groups_b") >= needed(F.col("groups_a"), F.col("groups_b")))
+        .select(*pair, "shared")
+    )
+    listed = _with_both_items(candidates, items.drop("groups"), probe=groups.items())
+
+    def questions(withheld: Column, partner: str) -> DataFrame:
+        return listed.select(*pair, F.explode(withheld).alias("group"), F.col(partner).alias("item"))
+
+    asked = questions(F.col("withheld_a"), "b").union(
+        questions(F.array_except("withheld_b", "withheld_a"), "a")
     )
-    found = lookup(asked, in_large, "group", "item", how="semi").select(*pair, F.lit(1).alias("shared"))
-    both = candidates.select(*pair, "shared").unionByName(found)
-    return both.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    found = lookup(asked, groups.large, "group", "item", how="semi").select(*pair, F.lit(1))
+    return candidates.union(found).groupBy(*pair).agg(*sums("shared"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.functions.aggregates import sums
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
 from tillstar.schemas import DIMENSIONS, FACT_TABLE, REQUIRED_COLUMNS, Dimension
@@ -70,16 +71,18 @@ def orphans(table: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     )
 
 
-def missing_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, how many of the table's rows hold null or NaN in it."""
+def _is_missing(table: DataFrame, column: str) -> Column:
+    if isinstance(table.schema[column].dataType, (T.FloatType, T.DoubleType)):
+        return F.isnull(column) | F.isnan(column)
+    return F.isnull(column)
 
-    def missing(name: str) -> Column:
-        absent = F.col(name).isNull()
-        if isinstance(table.schema[name].dataType, (T.FloatType, T.DoubleType)):
-            absent |= F.isnan(name)
-        return F.count_if(absent).alias(name)
 
-    counts = table.agg(F.count("*").alias("row_count"), *map(missing, columns))
+def missing_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, how many of the table's rows hold null or NaN in it."""
+    counts = table.agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(_is_missing(table, name)).alias(name) for name in columns),
+    )
     return counts.unpivot("row_count", list(columns), "column_name", "missing").select(
         "column_name", "row_count", "missing", (F.col("missing") == 0).alias("passed")
     )
@@ -95,24 +98,41 @@ def star_violations(tables: Tables) -> DataFrame:
 
     One row per broken constraint, so a sound star gives none.
     """
-    findings = []
-
-    def add(table: str, rule: str, rows: DataFrame, column: Column, count: str) -> None:
-        found = rows.select(F.lit(table), column, F.lit(rule), count)
-        findings.append(found.toDF("table_name", "column_name", "rule", "violations"))
-
-    for dimension in DIMENSIONS:
-        table, key = tables[dimension.table], dimension.key
-        add(dimension.table, "primary_key", key_violations(table, key), F.lit(key), "row_count")
-        unlisted = orphans(tables[FACT_TABLE], key, table)
-        add(FACT_TABLE, "foreign_key", unlisted, F.lit(key), "row_count")
-    for name, columns in REQUIRED_COLUMNS.items():
-        add(name, "not_null", missing_values(tables[name], columns), F.col("column_name"), "missing")
-    return (
-        union_all(findings)
-        .where(F.col("violations") > 0)
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("violations").alias("violations"))
+    nulls = (_null_findings(name, tables[name]) for name in REQUIRED_COLUMNS)
+    findings = union_all([_key_findings(tables), *nulls])
+    return findings.groupBy("table_name", "column_name", "rule").agg(*sums("violations"))
+
+
+def _key_findings(tables: Tables) -> DataFrame:
+    """Check all eight keys in one shuffle, by tallying how often each value is held and used."""
+    keys = [dimension.key for dimension in DIMENSIONS]
+    used = tables[FACT_TABLE].unpivot([], keys, "column_name", "value")
+    held = (tables[d.table].unpivot([], d.key, "column_name", "value") for d in DIMENSIONS)
+    tally = (
+        union_all(held)
+        .withColumn("is_held", F.lit(True))
+        .union(used.withColumn("is_held", F.lit(False)))
+        .groupBy("column_name", "value")
+        .agg(F.count_if("is_held").alias("held"), F.count_if(~F.col("is_held")).alias("used"))
+    )
+    is_orphan = (F.col("held") == 0) & F.isnotnull("value")
+    allowed = F.isnotnull("value").cast("int")
+    owners = F.create_map(*(F.lit(name) for d in DIMENSIONS for name in (d.key, d.table)))
+    return tally.where(is_orphan | (F.col("held") > allowed)).select(
+        F.when(is_orphan, FACT_TABLE).otherwise(owners[F.col("column_name")]).alias("table_name"),
+        "column_name",
+        F.when(is_orphan, "foreign_key").otherwise("primary_key").alias("rule"),
+        F.when(is_orphan, F.col("used")).otherwise(F.col("held")).alias("violations"),
+    )
+
+
+def _null_findings(name: str, table: DataFrame) -> DataFrame:
+    missing = [F.when(_is_missing(table, column), column) for column in REQUIRED_COLUMNS[name]]
+    return table.where(F.coalesce(*missing).isNotNull()).select(
+        F.lit(name).alias("table_name"),
+        F.explode(F.array_compact(F.array(*missing))).alias("column_name"),
+        F.lit("not_null").alias("rule"),
+        F.lit(1).alias("violations"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
@@ -11,14 +11,14 @@ from tillstar.reports.customers import age_band
 from tillstar.reports.measures import BASE, evaluate, measure_columns
 from tillstar.warehouse.star import Star
 
-# The breakdowns of the dashboard extract, and the column that labels each.
+# The breakdowns of the dashboard extract, and the attribute behind each.
 BREAKDOWNS = {
     "month": "month_key",
     "channel": "channel_name",
     "product_group": "product_group_name",
     "colour": "colour_group_name",
     "garment_group": "garment_group_name",
-    "age_band": "age_band",
+    "age_band": "age",
 }
 
 
@@ -73,32 +73,43 @@ def cube(star: Star, attributes: Sequence[str]) -> DataFrame:
     ``total_level`` has a bit for each attribute that is summed over, the first one highest,
     which tells a subtotal from a group whose value is null.
     """
-    cells = (
-        star.totals(*attributes, "customer_key")
-        .cube(*attributes)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            *sums("total_sales", "units"),
-            F.count_distinct("customer_key").alias("customers"),
+
+    def cell(level: int) -> Column:
+        kept = (
+            F.when(F.lit(bit == "0"), F.col(name)).alias(name)
+            for name, bit in zip(attributes, f"{level:0{len(attributes)}b}")
         )
-    )
-    return cells.select("total_level", *attributes, *measure_columns(*BASE, "customers"))
+        return F.struct(F.lit(level).alias("total_level"), *kept)
+
+    cells = [cell(level) for level in range(2 ** len(attributes))]
+    return _measure_cells(star.totals(*attributes, "customer_key"), cells)
 
 
 def dashboard_summary(star: Star) -> DataFrame:
     """Base measures and buyers for ``all`` and for each of ``BREAKDOWNS``, in one pass."""
-    columns = list(BREAKDOWNS.values())
-    stored = [name for name in columns if name != "age_band"]
-    buyers = star.totals(*stored, "age", "customer_key").withColumn("age_band", age_band())
-    breakdown = F.coalesce(
-        *(F.when(F.grouping(column) == 0, name) for name, column in BREAKDOWNS.items()), F.lit("all")
-    )
-    cells = buyers.groupingSets([[], *([column] for column in columns)], *columns).agg(
-        breakdown.alias("breakdown"),
-        *sums("total_sales", "units"),
-        F.count_distinct("customer_key").alias("customers"),
+    labels = {"all": F.lit("all"), **{name: F.col(column) for name, column in BREAKDOWNS.items()}}
+    labels["age_band"] = age_band().cast("string")
+    cells = [
+        F.struct(F.lit(name).alias("breakdown"), label.alias("label"))
+        for name, label in labels.items()
+    ]
+    return _measure_cells(star.totals(*BREAKDOWNS.values(), "customer_key"), cells)
+
+
+def _measure_cells(buyers: DataFrame, cells: Sequence[Column]) -> DataFrame:
+    """Count every row of per-customer totals towards several cells, each a struct of labels.
+
+    Grouping sets would shuffle a copy of each row for every cell to count distinct buyers. Here
+    a customer's rows are brought together first, so the copies never leave their task.
+    """
+    placed = buyers.repartition("customer_key").select(
+        "customer_key", "total_sales", "units", F.inline(F.array(*cells))
     )
-    label = F.when(F.col("breakdown") == "all", "all").otherwise(
-        F.coalesce(*(F.col(column).cast("string") for column in columns))
+    labels = placed.columns[3:]
+    return (
+        placed.groupBy(*labels, "customer_key")
+        .agg(*sums("total_sales", "units"))
+        .groupBy(*labels)
+        .agg(*sums("total_sales", "units"), F.count("*").alias("customers"))
+        .select(*labels, *measure_columns(*BASE, "customers"))
     )
-    return cells.select("breakdown", label.alias("label"), *measure_columns(*BASE, "customers"))

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and streams repeat the same steps, so let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -21,8 +24,9 @@ def build_session(
     """Start a session on ``local_cores`` threads, or wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("tillstar").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", str(local_cores))
+        # Local data is small, and the default memory pages of up to 64 MB mostly go unused.
+        sizes = {"spark.sql.shuffle.partitions": local_cores, "spark.buffer.pageSize": "2m"}
+        builder = builder.master(f"local[{local_cores}]").config(map=sizes)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

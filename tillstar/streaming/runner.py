@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.sources.tables import store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
@@ -45,12 +49,12 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let jobs started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Let jobs started inside keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)

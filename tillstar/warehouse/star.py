@@ -7,6 +7,8 @@ takes the wanted attributes first and joins only what they need. Every report ru
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DATE_ATTRIBUTES, month_key
 from tillstar.operators.frames import greatest_rows
 from tillstar.operators.joins import lookup
-from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CUSTOMER, FACT_TABLE, Dimension
+from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
 from tillstar.sources.tables import RawTables, read_raw_tables
 from tillstar.warehouse.dimensions import channel_name, covering_calendar
 from tillstar.warehouse.facts import Tables, is_complete
@@ -130,8 +132,6 @@ class RawStar(Star):
     def _purchases(self, names: Sequence[str], where: Filters) -> DataFrame:
         day, channel = F.col("t_dat"), F.col("sales_channel_id")
         attributes = {name: DATE_ATTRIBUTES[name](day) for name in names if name in DATE_ATTRIBUTES}
-        if "channel_name" in names:
-            attributes["channel_name"] = channel_name(channel)
         attributes.update(
             channel_key=channel,
             sales_channel_id=channel,
@@ -141,6 +141,14 @@ class RawStar(Star):
             quantity=F.lit(1),
         )
         kept = self.raw.transactions.where(is_complete() & passes(attributes, where))
+        if "channel_name" in names:
+            attributes["channel_name"] = channel_name(channel)
+            # Testing each known name folds into a filter on the code, which reaches the scan.
+            wanted = (
+                (channel == code) & passes({"channel_name": F.lit(name)}, where)
+                for code, name in CHANNELS.items()
+            )
+            kept = kept.where(reduce(or_, wanted))
         return kept.select(*(column.alias(name) for name, column in attributes.items()))
 
     def _members(self, dimension: Dimension, names: Sequence[str]) -> DataFrame:
