@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.shop import frame
-from tillstar.operators import overlap
+from tillstar.operators import overlap, tile_counts
 from tillstar.operators.graph import Network, connected_components
 from tillstar.operators.overlap import Groups, overlaps
 
@@ -27,8 +27,9 @@ MIXED_SETS = SMALL_SETS + random_sets(5, 9, 9, 14, 20, 20, 40) + [[100], [101, 1
 def groups_of(spark, monkeypatch):
     """Builds groups under limits so low that a handful of items meets all of them."""
     monkeypatch.setattr(overlap, "SMALL_GROUP", 4)
-    monkeypatch.setattr(overlap, "TILE_SIDE", 6)
-    monkeypatch.setattr(overlap, "MAX_WITHHELD", 3)
+    monkeypatch.setattr(overlap, "GIANT_GROUP", 8)
+    monkeypatch.setattr(overlap, "MAX_GIANTS", 3)
+    monkeypatch.setattr(tile_counts, "CELLS_PER_STEP", 20)
 
     def build(sets: list[list[int]]) -> Groups:
         rows = [(group, item) for group, items in enumerate(sets) for item in items]
@@ -37,25 +38,25 @@ def groups_of(spark, monkeypatch):
     return build
 
 
-def test_pair_counts_are_exact_whatever_is_withheld_or_tiled(groups_of):
+def test_pair_counts_are_exact_whatever_is_masked_or_tiled(groups_of):
     groups = groups_of(MIXED_SETS)
     sizes = Counter(item for items in MIXED_SETS for item in items)
     shared = Counter(pair for items in MIXED_SETS for pair in combinations(items, 2))
     pairs = [(a, b, sizes[a], sizes[b], count) for (a, b), count in shared.items()]
     assert groups.count() == len(MIXED_SETS)
 
-    assert_rows(overlaps(groups, lambda *_: F.lit(1)), pairs)
-    assert_rows(overlaps(groups, lambda *_: F.lit(3)), [pair for pair in pairs if pair[4] >= 3])
-    similar = [pair for pair in pairs if min(pair[2:4]) >= 5 and 4 * pair[4] >= sum(pair[2:4])]
+    assert_rows(overlaps(groups, lambda _: F.lit(1)), pairs)
+    assert_rows(overlaps(groups, lambda _: F.lit(3)), [pair for pair in pairs if pair[4] >= 3])
+    similar = [pair for pair in pairs if min(pair[2:4]) >= 5 and 2 * pair[4] >= max(pair[2:4])]
     assert similar
-    assert_rows(overlaps(groups, lambda a, b: F.ceil((a + b) / 4), min_groups=5), similar)
+    assert_rows(overlaps(groups, lambda own: F.ceil(own / 2), min_groups=5), similar)
 
 
 def test_a_group_with_billions_of_pairs_is_never_paired_up(spark):
     everything = spark.range(100_000).select(F.lit(-1).alias("group"), F.col("id").alias("item"))
     couples = frame(spark, [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, -1)], "group int, item long")
     groups = Groups.of(everything.union(couples))
-    assert_rows(overlaps(groups, lambda *_: F.lit(3)), [(7, 8, 4, 3, 3)])
+    assert_rows(overlaps(groups, lambda _: F.lit(3)), [(7, 8, 4, 3, 3)])
     degrees = Network(groups).degrees().groupBy("neighbours").count()
     assert_rows(degrees, [(99_999, 99_999), (100_000, 1), (1, 1)])
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, stored_files
 from tests.shop import NAN, day, frame
 from tillstar.functions.money import CENTS
-from tillstar.plans.load import build_star, load, load_strictly
+from tillstar.plans.load import build_dimensions, load, load_strictly
 from tillstar.quality.constraints import ConstraintError, star_violations
 from tillstar.schemas import FACTS, INT, struct
+from tillstar.sources import files
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import date_dimension
+from tillstar.warehouse.facts import build_facts, key_maps
 
 FACTS_OF_THE_SMALL_SHOP = [
     (20190228, 1, 1, 1, 10.0, 1, "2019-02"),
@@ -89,7 +91,8 @@ def test_prices_can_be_stored_in_cents(spark, small):
 
 
 def test_every_broken_constraint_is_found(spark, small):
-    tables = build_star(small)
+    tables = build_dimensions(small)
+    tables["f_transactions"] = build_facts(small.transactions, key_maps(tables))
     assert star_violations(tables).isEmpty()
     faults = {
         "d_article": [(1, 500), (None, 600), (9, None)],
@@ -115,6 +118,19 @@ def test_every_broken_constraint_is_found(spark, small):
     assert_rows(star_violations(tables), found)
 
 
+def test_staged_facts_are_copied_where_they_cannot_be_moved(small, warehouse, monkeypatch):
+    monkeypatch.setattr(files, "can_move", lambda *_: False)
+    load(small, warehouse)
+    assert_rows(warehouse.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
+
+
+def test_a_schema_is_not_opened_at_another_location(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="already stored"):
+        Warehouse(spark, str(tmp_path), warehouse.schema)
+    for _ in range(2):
+        Warehouse(spark, f"{tmp_path}/with space/", f"{warehouse.schema}_spaced")
+
+
 def test_a_schema_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, schema="ml; SELECT 1")

@@ -6,7 +6,7 @@ from tests.compare import assert_rows, executed_plan
 from tests.shop import day, frame
 from tillstar.baskets import affinity, summary
 from tillstar.plans.load import load
-from tillstar.reports import channels, customers, overview, products
+from tillstar.reports import channels, customers, dashboard, overview, products
 from tillstar.reports.measures import BASE, LOYALTY, MEASURES, evaluate
 from tillstar.schemas import TRANSACTIONS
 from tillstar.sources.tables import read_raw_tables
@@ -83,7 +83,7 @@ def test_a_leap_day_counts_towards_the_next_february_but_not_towards_its_last_da
     "report",
     [
         overview.year_over_year,
-        overview.dashboard_summary,
+        dashboard.dashboard_summary,
         products.season_matrix,
         products.monthly_bestsellers,
         products.markdown_depth,

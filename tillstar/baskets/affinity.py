@@ -11,7 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.graph import Network, both_directions, connected_components
+from tillstar.operators.frames import both_directions
+from tillstar.operators.graph import Network, connected_components
 from tillstar.operators.joins import lookup
 from tillstar.operators.overlap import Groups, overlaps
 from tillstar.sources.scratch import materialize
@@ -35,7 +36,7 @@ def ordered_together(star: Star, min_orders: int = 3) -> DataFrame:
     """Pairs of articles that share at least ``min_orders`` orders, with confidence and lift."""
     orders = _online_articles(star, *_ORDER)
     shared, orders_a, orders_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
-    return overlaps(orders, lambda *_: F.lit(min_orders)).select(
+    return overlaps(orders, lambda _: F.lit(min_orders)).select(
         F.col("a").alias("article_a"),
         F.col("b").alias("article_b"),
         shared.alias("shared_orders"),
@@ -50,21 +51,18 @@ def ordered_together(star: Star, min_orders: int = 3) -> DataFrame:
 def similar_audiences(star: Star, min_similarity: float = 0.25, min_buyers: int = 5) -> DataFrame:
     """All pairs of articles whose online buyers have a Jaccard similarity of at least the given."""
     level = Fraction(str(min_similarity))
-
-    def needed(buyers_a: Column, buyers_b: Column) -> Column:
-        return F.greatest(
-            _part_of(buyers_a + buyers_b, level / (1 + level)),
-            _part_of(F.greatest(buyers_a, buyers_b), level),
-        )
-
     shared, buyers_a, buyers_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
-    return overlaps(_online_articles(star, "customer_key"), needed, min_buyers).select(
+    either = buyers_a + buyers_b - shared
+    # A share of the buyers of either article is at least that share of each one's own.
+    audiences = _online_articles(star, "customer_key")
+    candidates = overlaps(audiences, lambda buyers: _part_of(buyers, level), min_buyers)
+    return candidates.where(shared >= _part_of(either, level)).select(
         F.col("a").alias("article_a"),
         F.col("b").alias("article_b"),
         buyers_a.alias("buyers_a"),
         buyers_b.alias("buyers_b"),
         shared.alias("shared_buyers"),
-        (shared / (buyers_a + buyers_b - shared)).alias("similarity"),
+        (shared / either).alias("similarity"),
     )
 
 
@@ -76,8 +74,8 @@ def outfits(star: Star, min_orders: int = 2, min_share: float = 0.1) -> DataFram
     """
     level = Fraction(str(min_share))
 
-    def needed(orders_a: Column, orders_b: Column) -> Column:
-        return F.greatest(F.lit(min_orders), _part_of(F.greatest(orders_a, orders_b), level))
+    def needed(own_orders: Column) -> Column:
+        return F.greatest(F.lit(min_orders), _part_of(own_orders, level))
 
     orders = _online_articles(star, *_ORDER)
     links = materialize(overlaps(orders, needed).select("a", "b"))
@@ -87,8 +85,8 @@ def outfits(star: Star, min_orders: int = 2, min_share: float = 0.1) -> DataFram
     )
     degrees = both_directions(links).groupBy(F.col("a").alias("node")).count()
     return (
-        orders.items()
-        .toDF("node")
+        orders.memberships()
+        .select(F.col("item").alias("node"))
         .distinct()
         .join(lookup(labels, clusters, "component"), "node", "left")
         .join(degrees, "node", "left")

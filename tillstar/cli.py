@@ -15,6 +15,7 @@ from tillstar.plans.resume import load_missing_months
 from tillstar.plans.subset import DEFAULT_SEED, subset_files
 from tillstar.quality.constraints import ConstraintError
 from tillstar.reports.measures import BASE, MEASURES, evaluate
+from tillstar.schemas import SCHEMA
 from tillstar.session import build_session
 from tillstar.sources import sample_folder
 from tillstar.sources.database import Database
@@ -144,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--sample-dir", required=True)
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", metavar="PATH", help="folder of the warehouse")
-    warehouse.add_argument("--schema", default="ml")
+    warehouse.add_argument("--schema", default=SCHEMA)
 
     parser = argparse.ArgumentParser(prog="tillstar")
     commands = parser.add_subparsers(dest="command", required=True)

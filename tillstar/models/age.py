@@ -6,49 +6,41 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.models.features import token, token_vectors
+from tillstar.models.features import buyer_profiles
 from tillstar.operators.frames import run_together, union_all
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
 
 YOUNGEST, OLDEST = 16, 99
-TELLING_ATTRIBUTES = ("product_type_no", "product_group_name", "garment_group_name", "channel_name")
 # Shares are taken as if everyone had bought this many more units that tell nothing, so that a
 # single purchase moves an estimate less than a long history does.
 PRIOR_UNITS = 2
 
 
-def estimate_ages(star: Star, folds: int = 4) -> DataFrame:
+def estimate_ages(star: Star, attribute: str = "product_type_no", folds: int = 4) -> DataFrame:
     """Every buyer's plausible ``stated_age``, if any, and an ``estimated_age``.
 
     A ridge regression on the mix of articles bought. Buyers are split into folds and each fold is
     estimated by a model of the others, so nobody's own age informs their estimate.
     """
-    buyer = ["customer_id", "stated_age"]
-    counts = materialize(
-        star.totals("customer_id", "age", *TELLING_ATTRIBUTES)
-        .select(
+    buyers = materialize(
+        buyer_profiles(star, attribute, ["age"], PRIOR_UNITS).select(
             "customer_id",
             F.when(F.col("age").between(YOUNGEST, OLDEST), F.col("age")).alias("stated_age"),
-            F.explode(F.array(*map(token, TELLING_ATTRIBUTES))).alias("token"),
-            "units",
+            "features",
+            F.pmod(F.xxhash64("customer_id"), folds).alias("fold"),
         )
-        .groupBy(*buyer, "token")
-        .agg(F.sum("units").alias("units"))
     )
-    bought = F.col("units") / len(TELLING_ATTRIBUTES)
-    profiles = token_vectors(counts, buyer, bought + PRIOR_UNITS)
-    profiles = materialize(profiles.withColumn("fold", F.pmod(F.xxhash64("customer_id"), folds)))
     estimates = run_together(
-        profiles.sparkSession, *(partial(_estimate_fold, profiles, fold) for fold in range(folds))
+        buyers.sparkSession, *(partial(_estimate_fold, buyers, number) for number in range(folds))
     )
     plausible = F.least(F.greatest("prediction", F.lit(YOUNGEST)), F.lit(OLDEST))
-    return union_all(estimates).select(*buyer, plausible.alias("estimated_age"))
+    return union_all(estimates).select("customer_id", "stated_age", plausible.alias("estimated_age"))
 
 
-def _estimate_fold(profiles: DataFrame, fold: int) -> DataFrame:
-    held_out = profiles.where(F.col("fold") == fold)
-    training = profiles.where((F.col("fold") != fold) & F.col("stated_age").isNotNull())
+def _estimate_fold(buyers: DataFrame, fold: int) -> DataFrame:
+    held_out = buyers.where(F.col("fold") == fold)
+    training = buyers.where((F.col("fold") != fold) & F.col("stated_age").isNotNull())
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit((YOUNGEST + OLDEST) / 2))
     # The normal equations take one pass over the buyers, however many there are.

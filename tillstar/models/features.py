@@ -1,46 +1,48 @@
 """Inputs that several models share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.aggregates import sums
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
 
-# The most common tokens get an axis each. All rarer ones share one more.
+# The most common attribute values get an axis each. Rarer ones only dilute the others' shares.
 MAX_AXES = 255
 
 
 def latest_day(star: Star) -> date:
     """The day of the latest fact. Without facts any day will do, as every model is then empty."""
-    return star.aggregate([], day=(F.max, "full_date")).first().day or date(1970, 1, 1)
+    return star.latest_day() or date(1970, 1, 1)
 
 
-def token_vectors(counts: DataFrame, by: list[str], divisor: Column) -> DataFrame:
-    """Turn rows of ``token`` and ``units`` into one ``features`` vector per group.
+def token(attribute: str) -> Column:
+    """An attribute's value as text that is never null, so that null can be joined on too."""
+    return F.concat_ws("=", F.lit(""), F.col(attribute).cast("string"))
+
+
+def buyer_profiles(star: Star, attribute: str, keep: Sequence[str] = (), prior: int = 0) -> DataFrame:
+    """One row per buyer: their ``units``, and the ``shares`` of those per :func:`token`.
 
-    The vector holds the units on each axis over ``divisor``, which can use the group's ``units``.
+    ``features`` has the same shares as a vector. They are taken as if everyone had bought
+    ``prior`` more units of no kind. ``keep`` names further attributes of the customer to return.
     """
-    common = counts.groupBy("token").agg(F.sum("units").alias("units"))
-    tokens = [row.token for row in common.orderBy(F.desc("units"), "token").take(MAX_AXES)]
-    axis = F.array_position(F.lit(tokens).cast("array<string>"), F.col("token")).cast("int")
-    groups = (
-        counts.groupBy(*by, axis.alias("axis"))
-        .agg(F.sum("units").alias("units"))
-        .groupBy(*by)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "units"))).alias("axes"),
-            F.sum("units").alias("units"),
-        )
+    parts = F.map_from_entries(F.collect_list(F.struct(token(attribute), "units")))
+    shares = F.transform_values("parts", lambda _, part: part / (F.col("units") + prior))
+    buyers = materialize(
+        star.totals("customer_id", *keep, attribute)
+        .repartition("customer_id")
+        .groupBy("customer_id", *keep)
+        .agg(*sums("units"), parts.alias("parts"))
+        .select("customer_id", *keep, "units", shares.alias("shares"))
     )
+    reach = buyers.select(F.explode("shares")).groupBy("key").count()
+    axes = [row.key for row in reach.orderBy(F.desc("count"), "key").take(MAX_AXES)]
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(len(tokens))),
-        lambda index: F.coalesce(F.col("axes")[index], F.lit(0)) / divisor,
+        F.lit(axes).cast("array<string>"), lambda axis: F.zeroifnull(F.col("shares")[axis])
     )
-    return groups.select(*by, "units", array_to_vector(dense).alias("features"))
-
-
-def token(attribute: str) -> Column:
-    """An attribute's value as text that is never null and tells it from other attributes."""
-    return F.concat_ws("=", F.lit(attribute), F.col(attribute).cast("string"))
+    return buyers.withColumn("features", array_to_vector(dense))

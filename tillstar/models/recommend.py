@@ -1,18 +1,18 @@
 """Personal lists of articles to recommend.
 
-A customer's score for an article adds up three things, all fading with time: how much they
-bought of its product group times the article's share of that group's current sales, the
-article's share of all current sales, and how much they bought of the article itself.
+A customer's liking for an article is how much they bought of its product group times the
+article's share of that group's current sales, plus a little for its share of all current sales.
+The article that they last bought in each group also competes as a repeat purchase. All of it
+fades with time.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
 from tillstar.models.features import latest_day, token
-from tillstar.operators.frames import run_together, union_all
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.filters import Between
@@ -25,70 +25,96 @@ TASTE_HALF_LIFE_DAYS = 365
 CROWD_WEIGHT = 5.0
 REPEAT_WEIGHT = 0.05
 
+_GROUP = "product_group_name"
+
 
 def recommendations(star: Star, count: int = 10, holdout_days: int = 0) -> DataFrame:
     """Each buyer's ``count`` best articles, learned without the last ``holdout_days`` days.
 
-    Within a product group, articles that a customer never bought rank by demand alone. So the
-    best of the whole catalogue are among the customer's own articles, the leaders of their groups
-    and the overall leaders, and nothing else needs scoring.
+    Within a product group, everyone's liking follows demand. So a customer's best of the whole
+    catalogue are among the leaders of their groups, the overall leaders and their own repeats,
+    and nothing else needs scoring.
     """
     cutoff = latest_day(star) - timedelta(holdout_days)
-    age = F.datediff(F.lit(cutoff), "full_date")
+    group_offers, general_offers = _leading_offers(_demand(star, cutoff), count)
+    # This one shuffle by customer serves the windows and the grouping below.
+    tastes = _tastes(star, cutoff).repartition("customer_id")
+
+    customer, taste = Window.partitionBy("customer_id"), F.col("taste")
+    general = F.when(taste == F.max(taste).over(customer), general_offers).otherwise(F.array())
+    offered = lookup(tastes, group_offers, "group").select(
+        "customer_id",
+        taste,
+        F.concat("offers", general, F.array("repeat")).alias("offers"),
+        # One group alone fills a list down to this score, so nothing below it can get in.
+        F.coalesce(F.max(_score(F.get("offers", count - 1))).over(customer), F.lit(0)).alias("bar"),
+    )
+    scores = (
+        offered.withColumn("offer", F.explode("offers"))
+        .where(_score(F.col("offer")) >= F.col("bar"))
+        .groupBy("customer_id", F.col("offer.article_id").alias("article_id"))
+        # Rounded to single precision, so that the order of additions cannot reorder a list.
+        .agg(F.max(_score(F.col("offer"))).cast("float").alias("score"))
+    )
+    list_rank = F.row_number().over(customer.orderBy(F.desc("score"), "article_id"))
+    lists = scores.select("customer_id", list_rank.alias("list_rank"), "article_id")
+    return lists.where(F.col("list_rank") <= count)
 
-    def faded(half_life: int) -> Column:
-        # Bounded below, so that the oldest purchases still have a weight to divide by.
-        return F.sum(F.greatest(F.pow(0.5, age / half_life), F.lit(1e-100)))
 
-    columns = ("customer_id", "article_id", "product_group_name", "full_date")
-    history = materialize(
-        star.facts(*columns, where={"full_date": Between(high=cutoff)})
-        .groupBy("customer_id", "article_id", token("product_group_name").alias("group"))
-        .agg(faded(TASTE_HALF_LIFE_DAYS).alias("own"), faded(DEMAND_HALF_LIFE_DAYS).alias("demand"))
-    )
-    articles, tastes = run_together(
-        history.sparkSession,
-        lambda: _demand_shares(history),
-        lambda: materialize(history.groupBy("customer_id", "group").agg(F.sum("own").alias("taste"))),
+def _offer(base: Column, per_taste: Column | None = None) -> Column:
+    """The row's ``article_id``, with a score that may grow with a customer's ``taste``."""
+    slope = F.lit(0.0) if per_taste is None else per_taste
+    return F.struct(base.alias("base"), slope.alias("per_taste"), "article_id")
+
+
+def _score(offer: Column) -> Column:
+    return offer["base"] + offer["per_taste"] * F.col("taste")
+
+
+def _faded(day: str, cutoff: date, half_life: int) -> Column:
+    # Bounded below, so that the oldest purchases still have a weight to divide by.
+    return F.greatest(F.pow(0.5, F.datediff(F.lit(cutoff), day) / half_life), F.lit(1e-100))
+
+
+def _demand(star: Star, cutoff: date) -> DataFrame:
+    """Each sold article with its ``group`` and its current ``demand``."""
+    articles = star.aggregate(
+        ["article_id", _GROUP],
+        {"full_date": Between(high=cutoff)},
+        demand=(lambda day: F.sum(_faded(day, cutoff, DEMAND_HALF_LIFE_DAYS)), "full_date"),
     )
+    return materialize(articles.select("article_id", token(_GROUP).alias("group"), "demand"))
+
+
+def _tastes(star: Star, cutoff: date) -> DataFrame:
+    """Each buyer's ``taste`` for each ``group``, and the offer to ``repeat`` their last buy."""
+
+    def bought_last(article: str, day: str) -> Column:
+        # The day in the upper bits, and a hash in the lower ones to break ties.
+        days = F.shiftleft(F.unix_date(day).cast("long"), 40)
+        return F.max_by(article, days + F.shiftrightunsigned(F.xxhash64(article), 24))
 
-    by_demand = [F.desc("demand"), "article_id"]
-    group_leaders = materialize(_best(articles, "group", by_demand, count))
-    leaders = articles.orderBy(*by_demand).limit(count)
-    leaders = leaders.agg(F.collect_list(F.struct("article_id", "overall_share"))).scalar()
-
-    crowd = CROWD_WEIGHT * F.col("overall_share")
-    liking = crowd + F.col("taste") * F.col("group_share")
-    bought = lookup(history.drop("demand"), articles.drop("group"), "article_id")
-    candidates = (
-        (tastes.select("customer_id").distinct().select("*", F.inline(leaders)), crowd),
-        (lookup(tastes, group_leaders, "group"), liking),
-        (
-            lookup(bought, tastes, "customer_id", "group", probe=history),
-            liking + REPEAT_WEIGHT * F.col("own"),
-        ),
+    tastes = star.aggregate(
+        ["customer_id", _GROUP],
+        {"full_date": Between(high=cutoff)},
+        taste=(lambda day: F.sum(_faded(day, cutoff, TASTE_HALF_LIFE_DAYS)), "full_date"),
+        last_day=(F.max, "full_date"),
+        article_id=(bought_last, "article_id", "full_date"),
     )
-    scores = union_all(
-        rows.select("customer_id", "article_id", score.alias("score")) for rows, score in candidates
+    repeat = _offer(REPEAT_WEIGHT * _faded("last_day", cutoff, TASTE_HALF_LIFE_DAYS))
+    return tastes.select("customer_id", token(_GROUP).alias("group"), "taste", repeat.alias("repeat"))
+
+
+def _leading_offers(articles: DataFrame, count: int) -> tuple[DataFrame, Column]:
+    """The ``offers`` of each ``group``'s leaders, best first, and those of the overall leaders."""
+    by_demand, demand = [F.desc("demand"), "article_id"], F.col("demand")
+    crowd = CROWD_WEIGHT * demand / articles.agg(*sums("demand")).first().demand
+    groups = articles.groupBy("group").agg(F.sum(demand).alias("group_demand"))
+    # Spark cuts each task's rows down to the leaders before the shuffle.
+    place = F.row_number().over(Window.partitionBy("group").orderBy(*by_demand))
+    leaders = articles.withColumn("place", place).where(F.col("place") <= count)
+    offers = F.sort_array(F.collect_list(_offer(crowd, demand / F.col("group_demand"))), asc=False)
+    return (
+        materialize(leaders.join(groups, "group").groupBy("group").agg(offers.alias("offers"))),
+        articles.orderBy(*by_demand).limit(count).agg(F.collect_list(_offer(crowd))).scalar(),
     )
-    # Rounded to single precision, so that the order of additions cannot reorder a list.
-    scores = scores.groupBy("customer_id", "article_id").agg(F.max("score").cast("float").alias("score"))
-    lists = _best(scores, "customer_id", [F.desc("score"), "article_id"], count)
-    return lists.select("customer_id", "list_rank", "article_id")
-
-
-def _demand_shares(history: DataFrame) -> DataFrame:
-    """Each article's current demand, as a share of its group's and of all."""
-    articles = materialize(history.groupBy("article_id", "group").agg(*sums("demand")))
-    groups = articles.groupBy("group").agg(F.sum("demand").alias("group_demand"))
-    return lookup(articles, groups, "group").select(
-        *articles.columns,
-        (F.col("demand") / F.col("group_demand")).alias("group_share"),
-        (F.col("demand") / articles.agg(F.sum("demand")).scalar()).alias("overall_share"),
-    ).transform(materialize)
-
-
-def _best(rows: DataFrame, per: str, order: list, count: int) -> DataFrame:
-    """The first rows of each group. Spark cuts each task's rows down before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(per).orderBy(*order))
-    return rows.withColumn("list_rank", place).where(F.col("list_rank") <= count)

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.models.features import token, token_vectors
+from tillstar.models.features import buyer_profiles
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
@@ -17,20 +17,14 @@ def segment_customers(
 
     ``distance`` is the squared Euclidean distance of a profile from its segment's mean profile.
     """
-    counts = materialize(
-        star.totals("customer_id", attribute).select(
-            "customer_id", token(attribute).alias("token"), "units"
-        )
-    )
-    profiles = materialize(token_vectors(counts, ["customer_id"], F.col("units")))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+    buyers = buyer_profiles(star, attribute)
+    if buyers.isEmpty():
+        assigned = buyers.withColumn("segment", F.lit(0))
     else:
         clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
-        assigned = clustering.fit(profiles).transform(profiles)
-    members = assigned.select("customer_id", "units", "segment")
-    shares = members.join(counts.withColumnRenamed("units", "part"), "customer_id")
-    return _with_distances(shares.withColumn("share", F.col("part") / F.col("units")))
+        assigned = materialize(clustering.fit(buyers).transform(buyers).drop("features"))
+    shares = F.explode("shares").alias("token", "share")
+    return _with_distances(assigned.select("customer_id", "units", "segment", shares))
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:

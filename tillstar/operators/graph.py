@@ -2,25 +2,19 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
-from tillstar.operators.frames import greatest_rows
-from tillstar.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from tillstar.operators.overlap import Groups, tiled_pairs
+from tillstar.operators.frames import both_directions
+from tillstar.operators.joins import lookup, repeated_lookup
+from tillstar.operators.overlap import Groups, neighbour_counts
 from tillstar.sources.scratch import materialize
 
 # PageRank stores its scores after this many iterations, which bounds the work a failure loses.
 ITERATIONS_PER_JOB = 5
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge between ``a`` and ``b`` once from either end, with its other columns."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("a", "b")))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, with a label of its ``component``.
 
@@ -30,26 +24,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("a", "b")
     merges = []
-    for attempt in count():
-        own, other = (F.struct(F.xxhash64(end, F.lit(attempt)), F.col(end).alias("id")) for end in "ab")
-        merged = both_directions(edges).groupBy(F.col("a").alias("node"))
-        merged = materialize(merged.agg(F.min(F.least(own, other))["id"].alias("component")))
-        merges.append(merged)
-        moved = edges
-        for end in "ab":
-            moved = lookup(moved, merged.toDF(end, f"new_{end}"), end, probe=edges)
-        moved = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        edges = materialize(moved.where(F.col("a") != F.col("b")).distinct())
+    for seed in count():
+        least = F.min(F.least(_shuffled("a", seed), _shuffled("b", seed)))["id"]
+        nodes = both_directions(edges).groupBy(F.col("a").alias("node"))
+        merges.append(materialize(nodes.agg(least.alias("component"))))
+        edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
 
     labels = merges.pop()
     for merged in reversed(merges):
-        final = lookup(merged, labels.toDF("component", "final"), "component", how="left")
-        labels = materialize(final.select("node", F.coalesce("final", "component").alias("component")))
+        traced = lookup(merged, labels.toDF("component", "final"), "component", how="left")
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize(traced.select("node", final))
     return labels
 
 
+def _shuffled(node: str, seed: int) -> Column:
+    """A node's ``id`` in a struct that sorts in a random order, another one for every seed."""
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that are left between the components that the nodes have merged into."""
+    moved = edges
+    for end in "ab":
+        moved = lookup(moved, merged.toDF(end, f"new_{end}"), end, probe=edges)
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
+
+
 class Network:
     """Items joined by the groups they share, with the number of shared groups as weight.
 
@@ -58,63 +62,42 @@ class Network:
     """
 
     def __init__(self, groups: Groups):
-        self._pooled = groups.large
-        pairs = groups.small_pairs().groupBy("a", "b").count()
-        self._edges = materialize(both_directions(pairs).toDF("item", "partner", "weight"))
+        self._groups = groups
+        self._pairs = materialize(groups.small_pairs())
 
     def degrees(self) -> DataFrame:
         """Each ``item`` that has any, with its exact number of ``neighbours``."""
-        partners = self._edges.select("item", "partner")
-        if self._pooled is None:
-            return partners.groupBy("item").agg(F.count("*").alias("neighbours"))
-        # An item's largest group counts by its size. Only partners outside it need listing.
-        largest = materialize(greatest_rows(self._pooled.select("item", "size", "group"), "item"))
-        members = lookup(self._pooled, largest.select("item", F.col("group").alias("own")), "item")
-        met = tiled_pairs(members.withColumn("member", F.col("item")), F.col("group") != F.col("own"))
-        partners = materialize(partners.union(met).distinct())
-        inside = self._pooled.select("group", F.col("item").alias("partner"))
-        placed = lookup(partners, largest, "item", how="left")
-        outside = lookup(placed, inside, "group", "partner", how="anti")
-        return (
-            outside.select("item", F.lit(1).alias("neighbours"))
-            .union(largest.select("item", F.col("size") - 1))
-            .groupBy("item")
-            .agg(*sums("neighbours"))
-        )
+        return neighbour_counts(self._groups, self._pairs)
 
     def pagerank(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """The weighted PageRank ``score`` of each ``item`` with neighbours, from an even start."""
-        shares = self._edges.select("item", "weight")
-        if self._pooled is not None:
-            shares = shares.union(self._pooled.select("item", F.col("size") - 1))
-        strengths = materialize(shares.groupBy("item").agg(*sums("weight")))
+        edges = both_directions(self._pairs).toDF("item", "partner", "weight")
+        pooled, weight, rate = self._groups.large, F.col("weight"), F.col("rate")
+        weights = edges.select("item", weight)
+        if pooled is not None:
+            pooled = pooled.select("item", (F.col("size") - 1).alias("weight"), "group")
+            weights = weights.union(pooled.drop("group"))
+        strengths = materialize(weights.groupBy("item").agg(*sums("weight")))
         even = 1 / max(strengths.count(), 1)
 
-        # Scores are as large as the strengths, so how to join them is settled once.
-        broadcast = fits_broadcast(strengths)
-        hubs = {} if broadcast else hot_keys(self._edges, ["item"])
+        to_edges = repeated_lookup(edges, strengths, "item")
+        if pooled is not None:
+            to_payers = repeated_lookup(pooled, strengths, "item")
+            to_drawers = repeated_lookup(pooled, materialize(pooled[["group"]].distinct()), "group")
 
         scores = strengths.withColumn("score", F.lit(even))
         for done in range(1, iterations + 1):
-            rates = scores.select("item", (F.col("score") / F.col("weight")).alias("rate"))
-            sent = salted_join(
-                self._edges, F.broadcast(rates) if broadcast else rates, ["item"], "inner", hubs
-            )
-            received = sent.select(
-                F.col("partner").alias("item"), "weight", (F.col("weight") * F.col("rate")).alias("amount")
-            )
-            if self._pooled is not None:
-                received = received.union(self._drawn_from_pools(rates))
+            rates = scores.select("item", (F.col("score") / weight).alias("rate"))
+            received = to_edges(edges, rates).select("partner", weight, weight * rate)
+            if pooled is not None:
+                paid = to_payers(pooled, rates)
+                drawn = to_drawers(paid, paid.groupBy("group").agg(F.sum(rate).alias("pool")))
+                received = received.union(drawn.select("item", weight, F.col("pool") - rate))
             # Weights are symmetric, so the incoming ones add up to the strength again.
-            scores = received.groupBy("item").agg(
-                *sums("weight"), ((1 - damping) * even + damping * F.sum("amount")).alias("score")
-            )
-            if self._pooled is not None or done % ITERATIONS_PER_JOB == 0:
+            score = ((1 - damping) * even + damping * F.sum("amount")).alias("score")
+            receivers = received.toDF("item", "weight", "amount").groupBy("item")
+            scores = receivers.agg(*sums("weight"), score)
+            # Pools read the scores more than once, so their plan would multiply every time.
+            if pooled is not None or done % ITERATIONS_PER_JOB == 0:
                 scores = materialize(scores)
         return scores.select("item", "score")
-
-    def _drawn_from_pools(self, rates: DataFrame) -> DataFrame:
-        paid = lookup(self._pooled, rates, "item")
-        pools = materialize(paid.groupBy("group").agg(F.sum("rate").alias("pool")))
-        drawn = lookup(paid, pools, "group", probe=self._pooled)
-        return drawn.select("item", F.col("size") - 1, F.col("pool") - F.col("rate"))

@@ -6,7 +6,7 @@ Beyond it, the rows of each hot key are split over as many tasks as its share ca
 one partner row is copied to each of them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil, log2
 
 from pyspark.sql import DataFrame
@@ -71,11 +71,24 @@ def lookup(
     are not searched for hot keys.
     """
     if fits_broadcast(table):
-        return rows.join(table, list(key), how)
+        # Without the hint, adaptive execution may fall back to a shuffle that nobody has salted.
+        return rows.join(F.broadcast(table), list(key), how)
     if how in ("semi", "anti"):
         table = table.select(*key).distinct()
     keys = (rows if probe is None else probe).select(*key)
     if fits_broadcast(keys):
         # A small batch against a large dimension: filter the dimension instead of shuffling it.
-        return rows.join(table.join(keys, list(key), "semi"), list(key), how)
+        # What is left of it has at most one row per row of the batch.
+        partners = table.join(F.broadcast(keys.distinct()), list(key), "semi")
+        return rows.join(F.broadcast(partners), list(key), how)
     return salted_join(rows, table, key, how, {} if balanced else hot_keys(keys, key))
+
+
+def repeated_lookup(
+    rows: DataFrame, table: DataFrame, *key: str
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """An inner :func:`lookup` for loops: settled once, for all frames of these keys and sizes."""
+    if fits_broadcast(table):
+        return lambda rows, table: rows.join(F.broadcast(table), list(key))
+    hot = hot_keys(rows, key)
+    return lambda rows, table: salted_join(rows, table, key, "inner", hot)

@@ -1,35 +1,35 @@
-"""Exact co-occurrence counts of items in groups, when a few groups are huge.
+"""Exact co-occurrence counts of items in groups, when some groups are huge.
 
-The input has a row per ``group`` and ``item``: an order and an article, say. Small groups yield a
-bounded number of pairs each. Pairing up a large one would cost the square of its size, so those
-get two protections:
+The input has a row per ``group`` and ``item``: an order and an article id, say. Listing the pairs
+of a group costs the square of its size, so groups are treated by size:
 
-* Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two items that must share t groups still
-  meet if each stays out of its t - 1 largest. Those groups are only probed afterwards, for the
-  pairs that were found elsewhere.
-* Tiling. What remains of a large group is cut into tiles of bounded size for different tasks.
+* A small group yields its few pairs, which Spark counts.
+* A large group is never paired up in a table. The item-by-item matrix is cut into tiles, each
+  task gets the slices of the groups that touch its tile, and only its findings leave it.
+* The very largest, the giants, become one bit each in a mask per item. An item that could not
+  qualify on giants alone stays out of them, and its masks are compared only with those of the
+  items that it meets elsewhere. This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.aggregates import sums
-from tillstar.operators.frames import run_together, shuffle_partitions
+from tillstar.operators import tile_counts
+from tillstar.operators.frames import both_directions, run_together, shuffle_partitions
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 
 # A group with more items than this is large.
 SMALL_GROUP = 64
-# About this many items of a large group lie along each side of a tile.
-TILE_SIDE = 256
-# An item stays out of at most this many groups. In any further ones it is paired up as usual.
-MAX_WITHHELD = 32
-
-# From the numbers of groups that two items are in, the number that they must share.
-Needed = Callable[[Column, Column], Column]
+# Of the groups with more items than this, as many as a long has bits for are giants.
+GIANT_GROUP = 4096
+MAX_GIANTS = 63
+# About this many rows of group and item lie along each side of a tile.
+ROWS_PER_BLOCK = 500_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class Groups:
     """Sets of items, stored by size.
 
     ``small`` has a row per small group, with its sorted ``items``. ``large`` has a row per large
-    ``group`` and ``item``, with the group's ``size``, and is None if there is no such group.
+    ``group`` and ``item``, with the group's ``size`` and its ``bit``, which is 0 unless it is a
+    giant. It is None if there is no large group.
     """
 
     small: DataFrame
@@ -46,156 +47,167 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame) -> "Groups":
         """Sort rows of ``group`` and ``item``, which may repeat, into small and large groups."""
-
-        def as_sets(members: DataFrame) -> DataFrame:
-            sets = members.repartition("group").groupBy("group")
-            return materialize(sets.agg(F.sort_array(F.collect_set("item")).alias("items")).drop("group"))
-
         # Counting rows by hash shuffles little and can only overrate a group, never underrate it.
         rows = materialize(rows.select("group", "item", F.xxhash64("group").alias("hash")))
         crowded = materialize(rows.groupBy("hash").count().where(F.col("count") > SMALL_GROUP))
         if crowded.isEmpty():
-            return cls(as_sets(rows.drop("hash")), None)
+            return cls(_as_sets(rows), None)
 
-        suspects = lookup(rows, crowded, "hash", how="semi").drop("hash")
-        members = materialize(suspects.distinct())
-        sized = lookup(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
+        members = materialize(lookup(rows, crowded, "hash", how="semi").drop("hash").distinct())
+        sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
         is_large = F.col("size") > SMALL_GROUP
         others = lookup(rows, crowded, "hash", how="anti").drop("hash")
+        overrated = lookup(members, sizes.where(~is_large), "group", how="semi")
         small, large = run_together(
             rows.sparkSession,
-            lambda: as_sets(others.unionByName(sized.where(~is_large).drop("size"))),
-            lambda: materialize(sized.where(is_large)),
+            lambda: _as_sets(others.unionByName(overrated)),
+            lambda: materialize(lookup(members, _with_bits(sizes.where(is_large)), "group")),
         )
         return cls(small, None if large.isEmpty() else large)
 
-    def items(self) -> DataFrame:
-        """Each ``item``, once for every group that it is in."""
-        in_small = self.small.select(F.explode("items").alias("item"))
-        return in_small if self.large is None else in_small.union(self.large.select("item"))
+    def memberships(self) -> DataFrame:
+        """Each ``item`` once per group that it is in, with that group's ``bit`` if it is large."""
+        no_bit = F.lit(None).cast("long").alias("bit")
+        in_small = self.small.select(F.explode("items").alias("item"), no_bit)
+        return in_small if self.large is None else in_small.union(self.large.select("item", "bit"))
 
     def count(self) -> int:
+        """The number of groups."""
         large = 0 if self.large is None else self.large.select("group").distinct().count()
         return self.small.count() + large
 
     def small_pairs(self) -> DataFrame:
-        """Items ``a`` < ``b``, once for every small group that they share."""
+        """Items ``a`` < ``b``, with the number of small groups that they have ``shared``."""
         firsts = self.small.select("items", F.posexplode("items").alias("position", "a"))
         later = F.slice("items", F.col("position") + 2, SMALL_GROUP)
-        return firsts.select("a", F.explode(later).alias("b"))
+        pairs = firsts.select("a", F.explode(later).alias("b"))
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def tiled_pairs(members: DataFrame, seeking: Column) -> DataFrame:
-    """Each ``member`` that is ``seeking`` partners as ``a``, with each of its ``group`` as ``b``."""
-    members = materialize(members.select("group", "member", seeking.alias("seeking")))
-    shapes = members.groupBy("group").agg(
-        F.ceil(F.count_if("seeking") / TILE_SIDE).alias("rows"),
-        F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
-    )
-    shaped = lookup(members, shapes.where(F.col("rows") > 0), "group")
-
-    def along(side: DataFrame, end: str, own: str, across: str) -> DataFrame:
-        return side.select(
-            "group",
-            F.col("member").alias(end),
-            F.pmod(F.xxhash64("member"), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
-        )
+def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int = 1) -> DataFrame:
+    """All pairs of items that share enough groups, with exact counts.
 
-    sides = along(shaped.where("seeking"), "a", "row", "column").unionByName(
-        along(shaped, "b", "column", "row"), allowMissingColumns=True
+    ``needed`` maps the number of groups that an item is in to the number that it must share, and
+    both items of a pair must be satisfied. Items in fewer than ``min_groups`` take no part. The
+    result has the items ``a`` < ``b``, their ``groups_a`` and ``groups_b``, and those ``shared``.
+    """
+    items = materialize(
+        groups.memberships()
+        .groupBy("item")
+        .agg(F.count("*").alias("groups"), F.count("bit").alias("large"), _giants())
+        .withColumn("needed", needed(F.col("groups")))
+        .where(F.col("groups") >= F.greatest("needed", F.lit(min_groups)))
+    )
+    # Most pairs meet just once, and drop out here before their items are even looked up.
+    least_needed = items.agg(F.min(F.col("needed") - F.col("large"))).scalar()
+    pairs = _with_members(groups.small_pairs().where(F.col("shared") >= least_needed), items, groups)
+    pairs = pairs.where(
+        F.col("shared") + F.least("a.large", "b.large") >= F.greatest("a.needed", "b.needed")
     )
-    tile = ["group", "row", "column"]
-    # An explicit count: tiles are far more work than their bytes tell adaptive execution.
-    return (
-        sides.repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list("a").alias("lefts"), F.collect_list("b").alias("rights"))
-        .select(F.explode("lefts").alias("a"), "rights")
-        .select("a", F.explode("rights").alias("b"))
+    if groups.large is not None:
+        tiling = _Tiling(groups)
+        enters = (F.col("bit") == 0) | (F.bit_count("member.giants") >= F.col("member.needed"))
+        members = lookup(groups.large, _as_members(items), "item").where(enters)
+        # The matrix is symmetric, so the tiles on and above its diagonal hold every pair.
+        patches = tiling.patches(members, members, pairs).where(F.col("row") <= F.col("column"))
+        found = tiling.tiles(patches).applyInArrow(
+            tile_counts.strong_pairs, "a long, b long, shared long"
+        )
+        once = found.where((F.col("a") < F.col("b")) | (tiling.block("a") != tiling.block("b")))
+        ordered = once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        pairs = _with_members(ordered, items, groups)
+    return pairs.select("a.item", "b.item", "a.groups", "b.groups", "shared").toDF(
+        "a", "b", "groups_a", "groups_b", "shared"
     )
 
 
-def overlaps(groups: Groups, needed: Needed, min_groups: int = 1) -> DataFrame:
-    """All pairs of items that share enough groups, with exact counts.
+def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
+    """Each ``item`` that shares a group with others, with the exact number of ``neighbours``.
 
-    ``needed`` must be symmetric and never fall as either argument grows. Items in fewer than
-    ``min_groups`` groups take no part. The result has the items ``a`` < ``b``, the numbers
-    ``groups_a`` and ``groups_b`` of groups that each is in, and the number ``shared``.
+    ``small_pairs`` are those of the groups, which the caller may have stored.
     """
-    own = F.col("groups")
-    at_least = needed(own, F.lit(min_groups))
-    items = groups.items().groupBy("item").agg(F.count("*").alias("groups"))
-    items = items.where((own >= min_groups) & (own >= at_least))
     if groups.large is None:
-        counted = _counted(groups.small_pairs())
-        counted = counted.where(F.col("shared") >= needed(F.lit(min_groups), F.lit(min_groups)))
-        pairs = _with_both_items(counted, items, probe=groups.items())
-    else:
-        items = materialize(_withhold(items, groups.large, allowance=at_least - 1))
-        met = groups.small_pairs().union(_open_pairs(groups.large, items, needed))
-        pairs = _add_withheld(_counted(met), items, groups, needed)
-    enough = F.col("shared") >= needed(F.col("groups_a"), F.col("groups_b"))
-    return pairs.where(enough).select("a", "b", "groups_a", "groups_b", "shared")
+        partners = both_directions(small_pairs).groupBy(F.col("a").alias("item"))
+        return partners.agg(F.count("*").alias("neighbours"))
+
+    # An item's largest giant is its home, and counts by its size rather than item by item.
+    home = F.coalesce(F.min(F.nullif("bit", F.lit(0))), F.lit(0)).alias("home")
+    items = materialize(groups.memberships().groupBy("item").agg(_giants(), home))
+    members = lookup(groups.large, _as_members(items), "item")
+    is_home = F.col("bit").bitwiseAND(F.col("member.home")) != 0
+    tiling = _Tiling(groups)
+    patches = tiling.patches(
+        members.where(~is_home), members, _with_members(small_pairs, items, groups)
+    )
+    away = tiling.tiles(patches).applyInArrow(tile_counts.partner_counts, "item long, partners long")
+    # In its large groups an item also meets itself.
+    at_home = members.groupBy("item").agg(F.max(F.when(is_home, F.col("size")).otherwise(0)) - 1)
+    return away.union(at_home).groupBy("item").agg(F.sum("partners").alias("neighbours"))
+
+
+class _Tiling:
+    """Items hashed into blocks. A tile is the pairs of one ``row`` and one ``column`` block."""
+
+    def __init__(self, groups: Groups):
+        self._tasks = shuffle_partitions(groups.small.sparkSession)
+        by_size = groups.memberships().count() / ROWS_PER_BLOCK
+        self._blocks = ceil(max(by_size, sqrt(4 * self._tasks)))
+
+    def block(self, item: str) -> Column:
+        return F.pmod(F.xxhash64(item), self._blocks)
+
+    def patches(self, lefts: DataFrame, rights: DataFrame, pairs: DataFrame) -> DataFrame:
+        """What each tile gets of the members of large groups, and of the pairs in small ones."""
+
+        def slices(members: DataFrame, axis: str, name: str) -> DataFrame:
+            in_block = members.groupBy("group", "bit", self.block("item").alias(axis))
+            return in_block.agg(F.sort_array(F.collect_list("member")).alias(name))
+
+        patch = ["row", "column", "lefts", "rights"]
+        # Equal patches are merged, so staples that are in every group cannot flood their tile.
+        # Giants only bring items together: their share of the count comes from the masks.
+        of_large = (
+            slices(lefts, "row", "lefts")
+            .join(slices(rights, "column", "rights").hint("merge"), ["group", "bit"])
+            .groupBy(*patch)
+            .agg(F.count_if(F.col("bit") == 0).alias("weight"))
+        )
+        of_small = both_directions(pairs).select(
+            self.block("a.item"), self.block("b.item"), F.array("a"), F.array("b"), "shared"
+        )
+        return of_large.union(of_small)
 
+    def tiles(self, patches: DataFrame) -> GroupedData:
+        # An explicit count: tiles are far more work than their bytes tell adaptive execution.
+        return patches.repartition(self._tasks, "row", "column").groupBy("row", "column")
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
+def _as_sets(rows: DataFrame) -> DataFrame:
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    return materialize(rows.repartition("group").groupBy("group").agg(items).drop("group"))
 
-def _with_both_items(pairs: DataFrame, items: DataFrame, probe: DataFrame) -> DataFrame:
-    """Add the columns of ``items`` for either end of each pair, suffixed ``_a`` and ``_b``."""
-    for end in "ab":
-        named = items.toDF(end, *(f"{name}_{end}" for name in items.columns[1:]))
-        pairs = lookup(pairs, named, end, probe=probe.toDF(end))
-    return pairs
 
+def _with_bits(sizes: DataFrame) -> DataFrame:
+    """Give each giant its ``bit``, the lowest to the largest, and the other groups 0."""
+    order = [F.desc("size"), "group"]
+    giants = sizes.where(F.col("size") > GIANT_GROUP).orderBy(*order).limit(MAX_GIANTS)
+    place = F.row_number().over(Window.orderBy(*order)) - 1
+    bits = giants.select("group", F.pow(2, place).cast("long").alias("bit"))
+    return sizes.join(F.broadcast(bits), "group", "left").fillna(0, ["bit"])
 
-def _withhold(items: DataFrame, large: DataFrame, allowance: Column) -> DataFrame:
-    """Add to each item the list of its largest groups, as many as it may stay out of."""
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("group"))
-    largest = (
-        large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= MAX_WITHHELD)
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("largest"))
-    )
-    count = F.greatest(F.least(allowance, F.lit(MAX_WITHHELD)), F.lit(0)).cast("int")
-    withheld = F.coalesce(F.slice("largest", 1, count), F.array())
-    return items.join(largest, "item", "left").select("item", "groups", withheld.alias("withheld"))
 
+def _giants() -> Column:
+    return F.coalesce(F.bit_or("bit"), F.lit(0)).alias("giants")
 
-def _open_pairs(large: DataFrame, items: DataFrame, needed: Needed) -> DataFrame:
-    """Pairs in the large groups that neither item stays out of, if they can qualify at all."""
-    members = (
-        lookup(large, items, "item")
-        .where(~F.array_contains("withheld", F.col("group")))
-        .withColumn("member", F.struct("item", "groups"))
-    )
-    groups_a, groups_b = F.col("a.groups"), F.col("b.groups")
-    can_qualify = needed(groups_a, groups_b) <= F.least(groups_a, groups_b)
-    pairs = tiled_pairs(members, seeking=F.lit(True))
-    return pairs.where((F.col("a.item") < F.col("b.item")) & can_qualify).select("a.item", "b.item")
-
-
-def _add_withheld(counted: DataFrame, items: DataFrame, groups: Groups, needed: Needed) -> DataFrame:
-    """Complete the counts with the shared groups that one of the two items stayed out of."""
-    pair = ["a", "b", "groups_a", "groups_b"]
-    sizes = items.select("item", "groups", F.size("withheld").alias("unseen"))
-    at_most = F.col("shared") + F.greatest("unseen_a", "unseen_b")
-    candidates = materialize(
-        _with_both_items(counted, sizes, probe=groups.items())
-        .where(at_most >= needed(F.col("groups_a"), F.col("groups_b")))
-        .where(F.least("groups_a", "groups_b") >= needed(F.col("groups_a"), F.col("groups_b")))
-        .select(*pair, "shared")
-    )
-    listed = _with_both_items(candidates, items.drop("groups"), probe=groups.items())
 
-    def questions(withheld: Column, partner: str) -> DataFrame:
-        return listed.select(*pair, F.explode(withheld).alias("group"), F.col(partner).alias("item"))
+def _as_members(items: DataFrame) -> DataFrame:
+    return items.select("item", F.struct("*").alias("member"))
 
-    asked = questions(F.col("withheld_a"), "b").union(
-        questions(F.array_except("withheld_b", "withheld_a"), "a")
-    )
-    found = lookup(asked, groups.large, "group", "item", how="semi").select(*pair, F.lit(1))
-    return candidates.union(found).groupBy(*pair).agg(*sums("shared"))
+
+def _with_members(pairs: DataFrame, items: DataFrame, groups: Groups) -> DataFrame:
+    """Replace the ids ``a`` and ``b`` with their rows of ``items``, as structs."""
+    for end in "ab":
+        pairs = pairs.withColumnRenamed(end, "item")
+        pairs = lookup(pairs, _as_members(items), "item", probe=groups.memberships())
+        pairs = pairs.drop("item").withColumnRenamed("member", end)
+    return pairs

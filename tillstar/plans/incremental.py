@@ -5,13 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_bounds, month_key
+from tillstar.functions.dates import month_bounds, month_key, month_start
+from tillstar.operators.frames import run_together
 from tillstar.schemas import BIGINT, CALENDAR, FACT_TABLE, FACTS, STRING, Dimension, struct
 from tillstar.sources.tables import RawTables, is_written, store
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.changes import merge_updates
 from tillstar.warehouse.dimensions import covering_calendar
-from tillstar.warehouse.facts import build_facts, is_complete, mark_listed
+from tillstar.warehouse.facts import build_facts, is_complete, key_maps, mark_listed
 
 # Fact columns of a warehouse that takes the feed. The last two are null for facts from the log.
 FEED_FACTS = struct(*FACTS, message_id=BIGINT, delivery=STRING)
@@ -31,16 +32,18 @@ def merge_delivery(warehouse: Warehouse, messages: DataFrame, delivery: str) ->
     can only be in the same month: no other month is read, and no stored file is rewritten.
     """
     message = F.col("message_id")
-    months, lowest, highest = messages.agg(
-        F.collect_set(month_key(F.col("t_dat"))), F.min(message), F.max(message)
-    ).first()
+    touched = F.transform(F.collect_set(month_start(F.col("t_dat"))), month_key)
+    (months, lowest, highest), _ = run_together(
+        warehouse.spark,
+        messages.agg(touched, F.min(message), F.max(message)).first,
+        lambda: extend_calendar(warehouse, messages),
+    )
     stored = warehouse.table(FACT_TABLE).where(
         F.col("month_key").isin(months) & message.between(lowest, highest)
     )
-    unseen = messages.distinct().join(stored, "message_id", "anti")
-    facts = build_facts(unseen, warehouse.tables(), keep=["message_id"])
-    extend_calendar(warehouse, messages)
-    warehouse.append(FACT_TABLE, facts.withColumn("delivery", F.lit(delivery)))
+    facts = build_facts(messages, key_maps(warehouse.tables()), keep=["message_id"])
+    unseen = facts.distinct().join(stored, "message_id", "anti")
+    warehouse.append(FACT_TABLE, unseen.withColumn("delivery", F.lit(delivery)))
 
 
 def reload_month(warehouse: Warehouse, month: str, purchases: DataFrame) -> None:
@@ -48,7 +51,8 @@ def reload_month(warehouse: Warehouse, month: str, purchases: DataFrame) -> None
     in_month = purchases.where(F.col("t_dat").between(*month_bounds(month)))
     lineage = [name for name in ("message_id", "delivery") if name in purchases.columns]
     extend_calendar(warehouse, in_month)
-    warehouse.replace_month(month, build_facts(in_month, warehouse.tables(), keep=lineage))
+    facts = build_facts(in_month, key_maps(warehouse.tables()), keep=lineage)
+    warehouse.replace_month(month, facts)
 
 
 def upsert_dimension(warehouse: Warehouse, updates: DataFrame, dimension: Dimension) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import run_together, union_all
 from tillstar.quality.constraints import conflicts, named, require_sound
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNELS, CUSTOMER, FACT_TABLE
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, temporary_folder
 from tillstar.sources.tables import RawTables, store
-from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.catalog import StagedFacts, Warehouse
 from tillstar.warehouse.dimensions import covering_calendar
-from tillstar.warehouse.facts import build_facts, lookup_dimensions, mark_listed
+from tillstar.warehouse.facts import Tables, build_facts, key_maps, lookup_dimensions, mark_listed
 
 log = logging.getLogger(__name__)
 
 
-def build_star(raw: RawTables, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Compute the five tables once, so that what gets checked is what gets stored.
+def build_dimensions(raw: RawTables, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Compute the four dimensions once, so that what gets checked is what gets stored.
 
     Without a ``calendar``, the date dimension covers the whole years that the purchases touch.
     """
@@ -29,8 +29,7 @@ def build_star(raw: RawTables, calendar: DataFrame | None = None) -> dict[str, D
         lambda: lookup_dimensions(raw.articles, raw.customers),
         lambda: materialize(calendar),
     )
-    facts = materialize(build_facts(raw.transactions, dimensions))
-    return {**dimensions, CALENDAR.table: days, FACT_TABLE: facts}
+    return {**dimensions, CALENDAR.table: days}
 
 
 def conflicting_ids(raw: RawTables) -> DataFrame:
@@ -47,16 +46,29 @@ def load(raw: RawTables, warehouse: Warehouse, calendar: DataFrame | None = None
     ``ConstraintError`` before any table changes. An id with conflicting rows keeps them all and
     its facts go to the greatest; such ids are stored beside the tables and returned.
     """
-    tables = build_star(raw, calendar)
-    require_sound(tables)
-
-    def report_conflicts() -> DataFrame:
-        report = store(conflicting_ids(raw), f"{warehouse.location}/conflicting_ids")
-        if count := report.count():
+    spark = warehouse.spark
+
+    def build_and_check() -> tuple[Tables, StagedFacts]:
+        dimensions = build_dimensions(raw, calendar)
+        facts = build_facts(raw.transactions, key_maps(dimensions))
+        staged = warehouse.stage(facts, temporary_folder(spark))
+        require_sound({**dimensions, FACT_TABLE: staged.rows})
+        return dimensions, staged
+
+    def find_conflicts() -> DataFrame:
+        found = materialize(conflicting_ids(raw))
+        if count := found.count():
             log.warning("%s: %d ids have conflicting rows", warehouse.schema, count)
-        return report
+        return found
 
-    return run_together(warehouse.spark, report_conflicts, lambda: warehouse.replace(tables))[0]
+    (dimensions, staged), found = run_together(spark, build_and_check, find_conflicts)
+    report, _ = run_together(
+        spark,
+        lambda: store(found, f"{warehouse.location}/conflicting_ids"),
+        lambda: warehouse.start_over(dimensions),
+    )
+    warehouse.adopt(staged.months)
+    return report
 
 
 def strict_rules(raw: RawTables, calendar: DataFrame) -> DataFrame:

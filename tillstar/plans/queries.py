@@ -17,7 +17,7 @@ from tillstar.plans.load import load, load_strictly
 from tillstar.plans.resume import Ledger, load_missing_months
 from tillstar.plans.sql_report import report_from_files
 from tillstar.plans.subset import Selection, retain, select_purchases, subset_files, write_sample
-from tillstar.schemas import CUSTOMER, FACT_TABLE, FACTS, TIMESTAMP
+from tillstar.schemas import CUSTOMER, FACT_TABLE, FACTS, SCHEMA, TIMESTAMP
 from tillstar.sources import sample_folder
 from tillstar.sources.database import Database
 from tillstar.sources.scratch import new_folder
@@ -86,7 +86,8 @@ def retain_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the working set's sample into the schema ``ml``, and return the stored facts."""
     sample = _sample(spark, data_dir, Selection(*WORKING_SET))
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    location = None if spark.catalog.databaseExists(SCHEMA) else new_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, location)
     load(sample, warehouse, date_dimension(spark, *WORKING_SET))
     return warehouse.table(FACT_TABLE).select(FACTS.names)
 

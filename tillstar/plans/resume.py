@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_bounds, month_key, month_start
-from tillstar.operators.frames import no_rows
-from tillstar.schemas import CALENDAR, FACT_TABLE, FACTS, INT, STRING, struct
+from tillstar.plans.load import build_dimensions
+from tillstar.schemas import FACT_TABLE, INT, STRING, struct
 from tillstar.sources import files
-from tillstar.sources.tables import RawTables, store_by_month
+from tillstar.sources.tables import RawTables
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import covering_calendar
-from tillstar.warehouse.facts import build_facts, lookup_dimensions
+from tillstar.warehouse.facts import build_facts, key_maps
 
 MONTHS_PER_JOB = 12
 
@@ -68,9 +67,7 @@ def load_missing_months(
     ledger = Ledger(warehouse)
     run_no = None
     if not ledger.runs():
-        dimensions = lookup_dimensions(raw.articles, raw.customers)
-        dimensions[CALENDAR.table] = covering_calendar(raw.transactions)
-        warehouse.replace({**dimensions, FACT_TABLE: no_rows(warehouse.spark, FACTS)})
+        warehouse.start_over(build_dimensions(raw))
         run_no = ledger.begin_run()
 
     missing = sorted(_months_of(raw.transactions) - ledger.completed_months())
@@ -82,7 +79,7 @@ def load_missing_months(
             if approve and not approve(month):
                 return completed
             run_no = run_no or ledger.begin_run()
-            warehouse.adopt_month(month, staged[month])
+            warehouse.adopt({month: staged[month]})
             ledger.complete(month, run_no)
             completed.append(month)
     return completed
@@ -95,8 +92,6 @@ def _months_of(transactions: DataFrame) -> set[str]:
 
 def _stage(raw: RawTables, warehouse: Warehouse, start: date, end: date) -> dict[str, str]:
     """Write the facts of a date range; return the folder of each month that has any."""
-    staging = f"{warehouse.location}/staged_months"
     purchases = raw.transactions.where(F.col("t_dat").between(start, end))
-    store_by_month(build_facts(purchases, warehouse.tables()), staging)
-    folders = files.entries(warehouse.spark, staging)
-    return {folder.name.removeprefix("month_key="): folder.path for folder in folders}
+    facts = build_facts(purchases, key_maps(warehouse.tables()))
+    return warehouse.stage(facts, f"{warehouse.location}/staged_months").months

@@ -46,17 +46,13 @@ def conflicts(source: DataFrame, dimension: Dimension) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when((F.min(name) != F.max(name)) | partly_null, name)
 
+    differing = F.concat_ws(",", *map(name_if_differing, dimension.attributes))
     return (
         _value_counts(modelled_rows(source, dimension), *dimension.columns.names)
-        .groupBy(F.col(dimension.business_key).cast("string").alias("business_key"))
-        .agg(
-            F.count("*").alias("versions"),
-            F.sum("row_count").alias("row_count"),
-            F.concat_ws(",", *map(name_if_differing, dimension.attributes)).alias(
-                "differing_columns"
-            ),
-        )
+        .groupBy(F.col(dimension.business_key).alias("business_key"))
+        .agg(F.count("*").alias("versions"), *sums("row_count"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)
+        .withColumn("business_key", F.col("business_key").cast("string"))
     )
 
 
@@ -103,14 +99,30 @@ def star_violations(tables: Tables) -> DataFrame:
     return findings.groupBy("table_name", "column_name", "rule").agg(*sums("violations"))
 
 
+def _key_values(table: DataFrame, *keys: str) -> DataFrame:
+    return table.unpivot([], list(keys), "column_name", "value")
+
+
+def _doubtful_keys(facts: DataFrame, held: DataFrame) -> DataFrame:
+    """The keys in the facts, except those inside the range of a dimension that has no gaps.
+
+    That filter reaches the scan, so Parquet statistics clear sound files without reading them.
+    """
+    low, high = F.min("value").cast("long"), F.max("value").cast("long")
+    span = F.when(F.count_distinct("value") == high - low + 1, F.array(low, high))
+    spans = dict(held.groupBy("column_name").agg(span).collect())
+    return union_all(
+        _key_values(facts.where(~F.col(key).between(*spans[key])) if spans.get(key) else facts, key)
+        for key in (dimension.key for dimension in DIMENSIONS)
+    )
+
+
 def _key_findings(tables: Tables) -> DataFrame:
     """Check all eight keys in one shuffle, by tallying how often each value is held and used."""
-    keys = [dimension.key for dimension in DIMENSIONS]
-    used = tables[FACT_TABLE].unpivot([], keys, "column_name", "value")
-    held = (tables[d.table].unpivot([], d.key, "column_name", "value") for d in DIMENSIONS)
+    held = union_all(_key_values(tables[d.table], d.key) for d in DIMENSIONS)
+    used = _doubtful_keys(tables[FACT_TABLE], held)
     tally = (
-        union_all(held)
-        .withColumn("is_held", F.lit(True))
+        held.withColumn("is_held", F.lit(True))
         .union(used.withColumn("is_held", F.lit(False)))
         .groupBy("column_name", "value")
         .agg(F.count_if("is_held").alias("held"), F.count_if(~F.col("is_held")).alias("used"))
@@ -138,8 +150,9 @@ def _null_findings(name: str, table: DataFrame) -> DataFrame:
 
 def require_sound(tables: Tables) -> None:
     """Raise :class:`ConstraintError` unless all the constraints of the star hold."""
-    broken = sorted(star_violations(tables).collect())
+    broken = [
+        f"{table}.{column}: {rows} rows break {rule}"
+        for table, column, rule, rows in sorted(star_violations(tables).collect())
+    ]
     if broken:
-        raise ConstraintError(
-            "; ".join(f"{table}.{column}: {n} rows break {rule}" for table, column, rule, n in broken)
-        )
+        raise ConstraintError("; ".join(broken))

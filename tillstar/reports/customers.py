@@ -22,16 +22,16 @@ from tillstar.warehouse.star import Star
 SCORE_LEVELS = 5
 
 
-def age_band(width: int = 10) -> Column:
-    """``age`` rounded down to a multiple of ``width``."""
-    return F.floor(F.col("age") / width) * width
+def age_band(age: Column, width: int = 10) -> Column:
+    """An age rounded down to a multiple of ``width``."""
+    return F.floor(age / width) * width
 
 
 def age_distribution(star: Star, width: int = 10) -> DataFrame:
     """Buyers, their share and their sales per age band. A missing age is a band of its own."""
     bands = (
         star.totals("customer_key", "age")
-        .groupBy(age_band(width).alias("age_band"))
+        .groupBy(age_band(F.col("age"), width).alias("age_band"))
         .agg(F.count("*").alias("customers"), *sums("total_sales", "units"))
     )
     return bands.select(

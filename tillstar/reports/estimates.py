@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
-from tillstar.functions.dates import date_attributes, month_key, month_start
+from tillstar.functions.dates import date_attributes, month_key
 from tillstar.operators.sampling import mark_sample
 from tillstar.warehouse.star import Star
 
@@ -100,12 +100,13 @@ def sampled_monthly_sales(star: Star, fraction: float = 0.10, seed: int = 42) ->
 
     These are the Horvitz-Thompson estimates of a total and its variance under Bernoulli sampling.
     """
-    facts = star.facts("full_date", "customer_key", "article_key", "channel_key", "price")
+    # Facts of one month and price are interchangeable here, so only their number is shuffled.
+    facts = star.facts("month_start", "price")
     drawn_price = F.when(F.col("drawn"), F.col("price")).otherwise(0)
     variance = F.sum(drawn_price * drawn_price) * (1 - fraction) / fraction**2
     return (
         mark_sample(facts, fraction, seed)
-        .groupBy(month_start(F.col("full_date")).alias("month_key"))
+        .groupBy(F.col("month_start").alias("month_key"))
         .agg(
             F.count_if("drawn").alias("sampled_units"),
             (F.sum(drawn_price) / fraction).alias("estimated_sales"),

@@ -1,4 +1,4 @@
-"""The overview page: headline figures, the trend, and summaries for other tools to draw from."""
+"""The overview page: headline figures, the trend, the prior year and subtotals."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import date_attributes
-from tillstar.reports.customers import age_band
 from tillstar.reports.measures import BASE, evaluate, measure_columns
 from tillstar.warehouse.star import Star
 
-# The breakdowns of the dashboard extract, and the attribute behind each.
-BREAKDOWNS = {
-    "month": "month_key",
-    "channel": "channel_name",
-    "product_group": "product_group_name",
-    "colour": "colour_group_name",
-    "garment_group": "garment_group_name",
-    "age_band": "age",
-}
-
 
 def headline_figures(star: Star) -> DataFrame:
     """One row: sales, units, average price, buyers, and all registered customers."""
@@ -81,33 +70,14 @@ def cube(star: Star, attributes: Sequence[str]) -> DataFrame:
         )
         return F.struct(F.lit(level).alias("total_level"), *kept)
 
-    cells = [cell(level) for level in range(2 ** len(attributes))]
-    return _measure_cells(star.totals(*attributes, "customer_key"), cells)
-
-
-def dashboard_summary(star: Star) -> DataFrame:
-    """Base measures and buyers for ``all`` and for each of ``BREAKDOWNS``, in one pass."""
-    labels = {"all": F.lit("all"), **{name: F.col(column) for name, column in BREAKDOWNS.items()}}
-    labels["age_band"] = age_band().cast("string")
-    cells = [
-        F.struct(F.lit(name).alias("breakdown"), label.alias("label"))
-        for name, label in labels.items()
-    ]
-    return _measure_cells(star.totals(*BREAKDOWNS.values(), "customer_key"), cells)
-
-
-def _measure_cells(buyers: DataFrame, cells: Sequence[Column]) -> DataFrame:
-    """Count every row of per-customer totals towards several cells, each a struct of labels.
-
-    Grouping sets would shuffle a copy of each row for every cell to count distinct buyers. Here
-    a customer's rows are brought together first, so the copies never leave their task.
-    """
-    placed = buyers.repartition("customer_key").select(
-        "customer_key", "total_sales", "units", F.inline(F.array(*cells))
-    )
-    labels = placed.columns[3:]
+    cells, labels = F.array(*map(cell, range(2 ** len(attributes)))), ["total_level", *attributes]
+    # Spark's own cube would shuffle a copy of each row for every cell to count distinct buyers.
+    # Here a customer's rows are brought together first, so the copies never leave their task.
     return (
-        placed.groupBy(*labels, "customer_key")
+        star.totals(*attributes, "customer_key")
+        .repartition("customer_key")
+        .select("customer_key", "total_sales", "units", F.inline(cells))
+        .groupBy(*labels, "customer_key")
         .agg(*sums("total_sales", "units"))
         .groupBy(*labels)
         .agg(*sums("total_sales", "units"), F.count("*").alias("customers"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.reports import channels, customers, estimates, overview, products
+from tillstar.reports.dashboard import dashboard_summary
 from tillstar.reports.measures import BASE, MEASURES, evaluate
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import read_table, store
@@ -78,7 +79,7 @@ def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary table that all four dashboard pages are drawn from."""
-    summary = overview.dashboard_summary(open_star(spark, data_dir))
+    summary = dashboard_summary(open_star(spark, data_dir))
     return store(summary, new_folder(spark, "dashboard"))
 
 

@@ -70,6 +70,9 @@ class Dimension:
         return struct(T.StructField(self.key, INT), *self.columns)
 
 
+# The schema that holds the star, in the Spark catalog and in a relational database alike.
+SCHEMA = "ml"
+
 CHANNEL = Dimension("d_channel", "channel_key", struct(sales_channel_id=INT, channel_name=STRING))
 CALENDAR = Dimension(
     "d_date",

@@ -46,13 +46,20 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
 
 
+def can_move(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether the target is still free, and on the same file system as the source."""
+    (origin, _), (destination, location) = _locate(spark, source), _locate(spark, target)
+    return origin.getUri().equals(destination.getUri()) and not destination.exists(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
-    system.mkdirs(destination.getParent())
+    if not system.exists(destination.getParent()):
+        system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 

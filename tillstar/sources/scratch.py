@@ -26,14 +26,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillstar-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, "step")
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table that lasts as long as the application.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the table has
     a true size for Spark to choose joins by, and later steps read only the columns they use.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    files.make_temporary_folder(spark, folder)
+    folder = temporary_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,6 +6,7 @@ which is why that state is kept on disk and spread over the cluster by id.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import month_key
+from tillstar.operators.frames import cached, run_together
 from tillstar.reports.measures import BASE, measure_columns
 from tillstar.schemas import BIGINT, DATE, DOUBLE, FACTS, FEED, STRING, TRANSACTIONS, struct
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables, cluster_by_month, read_by_month, read_if_present
 from tillstar.streaming.runner import start, state_on_disk
 from tillstar.streaming.upserts import UpsertTable
 from tillstar.warehouse.dimensions import channel_name
-from tillstar.warehouse.facts import Tables, fact_columns, loadable, rejection_reason, resolve_keys
+from tillstar.warehouse.facts import (
+    Tables,
+    fact_columns,
+    key_maps,
+    loadable,
+    rejection_reason,
+    resolve_keys,
+)
 
 _STORED_FACTS = struct(*struct(message_id=BIGINT), *FACTS, month_key=STRING, batch_id=BIGINT)
 _QUARANTINE = struct(*FEED, reason=STRING, batch_id=BIGINT)
@@ -49,6 +59,11 @@ def start_fact_load(
 
     A batch writes only folders that carry its id, so running it again replaces its own output.
     """
+    spark = feed.sparkSession
+    # The dimensions stay fixed, so their keys are worked out once rather than for every batch.
+    maps = key_maps(dimensions)
+    keys = dict(zip(maps, run_together(spark, *(partial(materialize, m) for m in maps.values()))))
+    reason = rejection_reason(F.col("article_key").isNotNull(), F.col("customer_key").isNotNull())
 
     def load_batch(messages: DataFrame, batch_id: int) -> None:
         def write(rows: DataFrame, table: str, *partitions: str) -> None:
@@ -57,12 +72,14 @@ def start_fact_load(
                 f"{output_dir}/{table}", mode="overwrite", partitionBy=[*partitions, "batch_id"]
             )
 
-        reason = rejection_reason(F.col("article_key").isNotNull(), F.col("customer_key").isNotNull())
-        resolved = resolve_keys(messages, dimensions).withColumn("reason", reason)
-        facts = resolved.where(F.col("reason").isNull()).select("message_id", *fact_columns())
-        rejected = resolved.where(F.col("reason").isNotNull()).select(*FEED.names, "reason")
-        write(cluster_by_month(facts), "facts", "month_key")
-        write(rejected, "quarantine")
+        with cached(resolve_keys(messages, keys).withColumn("reason", reason)) as resolved:
+            facts = resolved.where(F.col("reason").isNull()).select("message_id", *fact_columns())
+            rejected = resolved.where(F.col("reason").isNotNull()).select(*FEED.names, "reason")
+            run_together(
+                messages.sparkSession,
+                lambda: write(cluster_by_month(facts), "facts", "month_key"),
+                lambda: write(rejected, "quarantine"),
+            )
 
     return _start_on_new_messages(feed, load_batch, output_dir, every)
 
@@ -118,11 +135,8 @@ def _start_on_new_messages(
 
     def handle_cached(messages: DataFrame, batch_id: int) -> None:
         # Each further read of the batch would otherwise go through the state store again.
-        messages.persist().count()
-        try:
+        with cached(messages):
             handle(messages, batch_id)
-        finally:
-            messages.unpersist()
 
     writer = feed.dropDuplicates(["message_id"]).writeStream.foreachBatch(handle_cached)
     with state_on_disk(feed.sparkSession):

@@ -1,21 +1,31 @@
 """The stored warehouse: five Parquet tables in a schema of the Spark catalog."""
 
 import re
+from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.frames import run_together, union_all
-from tillstar.schemas import DIMENSIONS, FACT_TABLE, FACTS, STRING, struct
+from tillstar.operators.frames import no_rows, run_together, union_all
+from tillstar.schemas import DIMENSIONS, FACT_TABLE, FACTS, SCHEMA, STRING, struct
 from tillstar.sources import files
 from tillstar.sources.scratch import new_folder
-from tillstar.sources.tables import WRITE_OPTIONS, cluster_by_month
+from tillstar.sources.tables import WRITE_OPTIONS, cluster_by_month, store_by_month
 from tillstar.warehouse.facts import Tables
 from tillstar.warehouse.star import LoadedStar
 
 
+class StagedFacts(NamedTuple):
+    """Facts that are written but not yet in the fact table, and the folder of each month."""
+
+    rows: DataFrame
+    months: dict[str, str]
+
+
 class Warehouse:
     """Opens a schema, creating it under ``location`` with its five typed tables if absent.
 
@@ -28,7 +38,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         location: str | None = None,
-        schema: str = "ml",
+        schema: str = SCHEMA,
         fact_columns: T.StructType = FACTS,
     ):
         if not re.fullmatch(r"\w+", schema, re.ASCII):
@@ -38,7 +48,9 @@ class Warehouse:
         place = f"LOCATION {_literal(files.absolute(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {place}")
         described = spark.sql(f"DESCRIBE SCHEMA {schema}").collect()
-        self.location: str = dict(described)["Location"]
+        self.location = unquote(dict(described)["Location"])
+        if location and files.absolute(spark, location) != self.location:
+            raise ValueError(f"the schema {schema} is already stored in {self.location}")
         for dimension in DIMENSIONS:
             self._create(dimension.table, dimension.schema)
         if not spark.catalog.tableExists(self.name(FACT_TABLE)):
@@ -93,6 +105,10 @@ class Warehouse:
         writes = (partial(self._insert, *table, overwrite=True) for table in tables.items())
         run_together(self.spark, *writes)
 
+    def start_over(self, dimensions: Tables) -> None:
+        """Replace the dimensions and empty the fact table, whose keys would no longer fit."""
+        self.replace({**dimensions, FACT_TABLE: no_rows(self.spark, FACTS)})
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table. Files that are already stored stay as they are."""
         self._insert(table, rows, overwrite=False)
@@ -105,17 +121,28 @@ class Warehouse:
             facts=self._aligned(FACT_TABLE, facts),
         )
 
-    def adopt_month(self, month: str, staged: str) -> None:
-        """Make a folder of written facts the contents of a month, visible all at once."""
-        target = f"{self.folder(FACT_TABLE)}/month_key={month}"
-        if files.exists(self.spark, target):
-            self.replace_month(month, self.spark.read.parquet(staged))
-            return
-        files.move(self.spark, staged, target)
-        self.spark.sql(
-            f"ALTER TABLE {self.name(FACT_TABLE)} "
-            f"ADD IF NOT EXISTS PARTITION (month_key = {_literal(month)})"
-        )
+    def stage(self, facts: DataFrame, folder: str) -> StagedFacts:
+        """Write facts to a folder just as the fact table would hold them."""
+        rows = store_by_month(self._aligned(FACT_TABLE, facts), folder)
+        months = files.entries(self.spark, folder)
+        return StagedFacts(rows, {m.name.removeprefix("month_key="): m.path for m in months})
+
+    def adopt(self, staged: Mapping[str, str]) -> None:
+        """Make staged folders the contents of their months. New months appear whole.
+
+        A folder is moved where that is possible, so that its facts are written only once.
+        """
+        moved = []
+        for month, folder in staged.items():
+            target = f"{self.folder(FACT_TABLE)}/month_key={month}"
+            if files.can_move(self.spark, folder, target):
+                files.move(self.spark, folder, target)
+                moved.append(f"PARTITION (month_key = {_literal(month)})")
+            else:
+                self.replace_month(month, self.spark.read.parquet(folder))
+        if moved:
+            table = self.name(FACT_TABLE)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(moved)}")
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """Rows in the table's column order and types, with null for the columns they lack."""

@@ -47,15 +47,19 @@ def lookup_dimensions(articles: DataFrame, customers: DataFrame) -> dict[str, Da
     }
 
 
-def resolve_keys(purchases: DataFrame, dimensions: Tables, how: str = "left") -> DataFrame:
-    """Add the channel, customer and article keys. An unknown id gives null, or drops its row.
+def key_maps(dimensions: Tables) -> dict[str, DataFrame]:
+    """The :func:`key_map` of each dimension that purchases are resolved against."""
+    return {d.table: key_map(dimensions[d.table], d) for d in LOOKED_UP}
+
+
+def resolve_keys(purchases: DataFrame, keys: Tables, how: str = "left") -> DataFrame:
+    """Add the three keys from :func:`key_maps`. An unknown id gives null, or drops its row.
 
     Customers go before articles so that the long customer id need not cross a second shuffle.
     """
     rows = purchases
     for dimension in LOOKED_UP:
-        keys = key_map(dimensions[dimension.table], dimension)
-        rows = lookup(rows, keys, dimension.business_key, how=how, probe=purchases)
+        rows = lookup(rows, keys[dimension.table], dimension.business_key, how=how, probe=purchases)
     return rows.select(*purchases.columns, ARTICLE.key, CUSTOMER.key, CHANNEL.key)
 
 
@@ -66,9 +70,9 @@ def fact_columns() -> list[Column]:
     return [date_key, *copied, F.lit(1).alias("quantity"), month_key]
 
 
-def build_facts(purchases: DataFrame, dimensions: Tables, keep: Sequence[str] = ()) -> DataFrame:
+def build_facts(purchases: DataFrame, keys: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """One fact per loadable purchase, with the purchase's ``keep`` columns at the end."""
-    resolved = resolve_keys(purchases.where(is_complete()), dimensions, "inner")
+    resolved = resolve_keys(purchases.where(is_complete()), keys, "inner")
     return resolved.select(*fact_columns(), *keep)
 
 

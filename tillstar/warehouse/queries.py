@@ -32,15 +32,15 @@ def build_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase beside the keys that its ids resolve to, null where a lookup misses."""
     raw = read_raw_tables(spark, data_dir)
-    keyed = facts.lookup_dimensions(raw.articles, raw.customers)
-    return facts.resolve_keys(raw.transactions, keyed)
+    keys = facts.key_maps(facts.lookup_dimensions(raw.articles, raw.customers))
+    return facts.resolve_keys(raw.transactions, keys)
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the whole history: surrogate keys for ids, unresolved rows dropped."""
     raw = read_raw_tables(spark, data_dir)
-    keyed = facts.lookup_dimensions(raw.articles, raw.customers)
-    return facts.build_facts(raw.transactions, keyed).select(FACTS.names)
+    keys = facts.key_maps(facts.lookup_dimensions(raw.articles, raw.customers))
+    return facts.build_facts(raw.transactions, keys).select(FACTS.names)
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ takes the wanted attributes first and joins only what they need. Every report ru
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -48,12 +49,12 @@ class Star(ABC):
         self,
         by: Sequence[str],
         where: Filters | None = None,
-        **figures: tuple[Callable[[str], Column], str],
+        **figures: tuple[Callable[..., Column], *tuple[str, ...]],
     ) -> DataFrame:
-        """Group the facts that pass the filters. A figure is an aggregate and its attribute."""
-        inputs = [attribute for _, attribute in figures.values()]
+        """Group the facts that pass the filters. A figure is an aggregate and its attributes."""
+        inputs = [attribute for _, *attributes in figures.values() for attribute in attributes]
         where = _checked([*by, *inputs], where)
-        computed = [fold(attribute).alias(name) for name, (fold, attribute) in figures.items()]
+        computed = [fold(*folded).alias(name) for name, (fold, *folded) in figures.items()]
         # Formatting a date costs more than truncating it, so it waits until rows are few.
         grain = list(dict.fromkeys("month_start" if name == "month_key" else name for name in by))
 
@@ -72,6 +73,14 @@ class Star(ABC):
             groups = groups.withColumn("month_key", month_key(F.col("month_start")))
         return groups.select(*dict.fromkeys(by), *figures)
 
+    def latest_day(self) -> date | None:
+        """The day of the latest fact. Nearly always, only one day has to be joined to find it."""
+        candidate = self._purchases(["full_date"], {}).agg(F.max("full_date")).first()[0]
+        for where in ({"full_date": candidate}, {}):
+            if day := self.aggregate([], where, day=(F.max, "full_date")).first().day:
+                return day
+        return None
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The date dimension."""
