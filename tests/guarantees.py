@@ -44,8 +44,9 @@ def approx_customers_rollup(rows: list, data_dir: str) -> None:
     levels = {"month_channel": 3, "month": 2, "year": 1, "all": 0}
     units, buyers = Counter(), {}
     for fact in _facts(data_dir).itertuples():
+        labels = (fact.year, fact.month, fact.channel_name)
         for level, depth in levels.items():
-            key = (level, *(fact.year, fact.month, fact.channel_name)[:depth], *[None] * (3 - depth))
+            key = (level, *labels[:depth], *[None] * (3 - depth))
             units[key] += 1
             buyers.setdefault(key, set()).add(fact.customer_id)
     assert len(rows) == len(units)
@@ -159,7 +160,7 @@ def predict_repurchase(rows: list, data_dir: str) -> dict | None:
     cutoff = facts.t_dat.max() - timedelta(90)
     last_days = facts[facts.t_dat <= cutoff].groupby("customer_id").t_dat.max()
     came_back = set(facts[facts.t_dat > cutoff].customer_id)
-    expected = [(buyer, (cutoff - day).days, buyer in came_back) for buyer, day in last_days.items()]
+    expected = [(who, (cutoff - day).days, who in came_back) for who, day in last_days.items()]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(0 <= row.probability <= 1 for row in rows)
     outcomes = [row.bought_again for row in rows]
@@ -188,7 +189,8 @@ def forecast_weekly_units(rows: list, data_dir: str) -> dict | None:
 
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
     flat_error = sum(
-        abs(np.mean([sold[group, week] for week in earlier]) - units) for group, _, units in expected
+        abs(np.mean([sold[group, week] for week in earlier]) - units)
+        for group, _, units in expected
     )
     total = sum(row.actual_units for row in rows)
     if total >= 1000:

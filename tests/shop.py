@@ -105,7 +105,8 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
         )
 
     def moment() -> datetime:
-        return datetime(2019, 1, 1) + timedelta(days=dice.randrange(8) * 80, hours=dice.randrange(3))
+        offset = timedelta(days=dice.randrange(8) * 80, hours=dice.randrange(3))
+        return datetime(2019, 1, 1) + offset
 
     numbers = [2**33 + index for index in range(300)]
     buyers = ["", "007", "7", "walk-in", *(f"c{index}" for index in range(40))]
@@ -127,8 +128,9 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
         log += [(when, buyer, number, 8.0, 2) for number in outfit]
     dice.shuffle(log)
 
+    first_sent = datetime(2020, 9, 23)
     feed = [
-        (index, datetime(2020, 9, 23) + timedelta(hours=9 * index), *purchase(day("2020-08-20"), 150))
+        (index, first_sent + timedelta(hours=9 * index), *purchase(day("2020-08-20"), 150))
         for index in range(300)
     ]
     feed += [(300, datetime(2020, 12, 1), day("2018-01-05"), "c1", numbers[1], 2.0, 1)] * 100

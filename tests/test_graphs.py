@@ -54,8 +54,8 @@ def test_pair_counts_are_exact_whatever_is_masked_or_tiled(groups_of):
 
 def test_a_group_with_billions_of_pairs_is_never_paired_up(spark):
     everything = spark.range(100_000).select(F.lit(-1).alias("group"), F.col("id").alias("item"))
-    couples = frame(spark, [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, -1)], "group int, item long")
-    groups = Groups.of(everything.union(couples))
+    couples = [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, -1)]
+    groups = Groups.of(everything.union(frame(spark, couples, "group int, item long")))
     assert_rows(overlaps(groups, lambda _: F.lit(3)), [(7, 8, 4, 3, 3)])
     degrees = Network(groups).degrees().groupBy("neighbours").count()
     assert_rows(degrees, [(99_999, 99_999), (100_000, 1), (1, 1)])
@@ -80,6 +80,7 @@ def test_degrees_and_pagerank(groups_of, at_scale, sets):
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]
-    labels = connected_components(frame(spark, [*chain, *star, (-2, -1), (-1, -2)], "a long, b long"))
+    edges = frame(spark, [*chain, *star, (-2, -1), (-1, -2)], "a long, b long")
+    labels = connected_components(edges)
     spans = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(spans.drop("component"), [(0, 300, 301), (1000, 1199, 200), (-2, -1, 2)])

@@ -25,8 +25,8 @@ def exports(spark, *contents: str):
     quoting=st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
 )
 def test_whatever_a_csv_writer_writes_is_read_back(spark, records, quoting):
-    text = io.StringIO()
-    csv.writer(text, quoting=quoting).writerows([("postal_code", "age", "x", "customer_id"), *records])
+    text, header = io.StringIO(), ("postal_code", "age", "x", "customer_id")
+    csv.writer(text, quoting=quoting).writerows([header, *records])
     parsed = parse_exports(exports(spark, text.getvalue()), CUSTOMERS)
     expected = [(name or None, age, code or None, None) for code, age, _, name in records]
     assert_rows(parsed.select("customer_id", "age", "postal_code", "reason"), expected)

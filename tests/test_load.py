@@ -30,7 +30,8 @@ FACTS_OF_THE_SMALL_SHOP = [
 
 @pytest.fixture
 def conflicted(spark, small):
-    green = frame(spark, [(200, 20, 2, "Lower body", 2, "Green", "Trousers")], small.articles.schema)
+    columns = small.articles.schema
+    green = frame(spark, [(200, 20, 2, "Lower body", 2, "Green", "Trousers")], columns)
     return small._replace(articles=small.articles.union(green))
 
 
@@ -80,13 +81,15 @@ def test_a_refused_load_changes_nothing(spark, small, conflicted, warehouse):
 def test_a_strict_load_publishes_when_every_rule_passes(spark, small, warehouse):
     priced = small._replace(transactions=small.transactions.where("price IS NOT NULL"))
     calendar = date_dimension(spark, day("2019-02-28"), day("2020-08-31"))
-    assert [rule.published for rule in load_strictly(priced, warehouse, calendar).collect()] == [True] * 4
+    rules = load_strictly(priced, warehouse, calendar).collect()
+    assert [rule.published for rule in rules] == [True] * 4
     assert_rows(warehouse.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
 
 
 def test_prices_can_be_stored_in_cents(spark, small):
     in_cents = Warehouse.in_shared_folder(spark, struct(*FACTS[:4], price=CENTS, quantity=INT))
-    load(small._replace(transactions=small.transactions.withColumn("price", F.lit(1.005))), in_cents)
+    finely_priced = small.transactions.withColumn("price", F.lit(1.005))
+    load(small._replace(transactions=finely_priced), in_cents)
     assert_rows(in_cents.star().totals(), [(Decimal("9.09"), 9)])
 
 

@@ -44,6 +44,20 @@ def test_all_measures_by_month(star):
     assert_rows(overview.headline_figures(star), [(147.0, 8, 18.375, 3, 4)])
 
 
+def test_the_bridge_leads_from_last_years_sales_to_this_years(star):
+    months = [
+        ("2020-02", 10.0, 0.0, 0.0, 2.0, 30.0, 42.0),
+        ("2020-03", 20.0, 0.0, 0.0, 5.0, 10.0, 35.0),
+    ]
+    assert_rows(overview.year_over_year_bridge(star), months)
+
+
+def test_the_latest_day_is_that_of_a_fact(small):
+    ends_in_faults = small.transactions.where("t_dat < '2020-04-01'")
+    assert RawStar(small).latest_day() == day("2020-08-31")
+    assert RawStar(small._replace(transactions=ends_in_faults)).latest_day() == day("2020-03-20")
+
+
 def test_filters_hide_neither_the_prior_year_nor_first_purchases(star):
     where = {"year": 2020, "channel_name": "Online"}
     cells = evaluate(star, ["total_sales", "sales_prior_year", *LOYALTY], where=where)
@@ -73,8 +87,8 @@ def test_unknown_names_are_refused(star):
 
 def test_a_leap_day_counts_towards_the_next_february_but_not_towards_its_last_day(spark, small):
     prices = {"2020-02-28": 1.0, "2020-02-29": 10.0, "2021-02-28": 100.0}
-    log = frame(spark, [(day(d), "001", 100, price, 1) for d, price in prices.items()], TRANSACTIONS)
-    star = RawStar(small._replace(transactions=log))
+    log = [(day(text), "001", 100, price, 1) for text, price in prices.items()]
+    star = RawStar(small._replace(transactions=frame(spark, log, TRANSACTIONS)))
     assert_rows(evaluate(star, ["sales_prior_year"], ["month"], {"year": 2021}), [(2, 11.0)])
     assert_rows(evaluate(star, ["sales_prior_year"], ["day"], {"year": 2021}), [(28, 1.0)])
 

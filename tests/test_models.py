@@ -63,7 +63,11 @@ def test_a_forecast_follows_last_years_season_at_this_years_level(spark, small):
         return (150 if 20 <= week % 52 < 30 else 50) * (1 + week // 52)
 
     sunday = day("2019-01-06")
-    log = [(sunday + timedelta(weeks=w), "001", 100, 1.0, 1) for w in range(68) for _ in range(units(w))]
+    log = [
+        (sunday + timedelta(weeks=week), "001", 100, 1.0, 1)
+        for week in range(68)
+        for _ in range(units(week))
+    ]
     star = RawStar(small._replace(transactions=frame(spark, log, TRANSACTIONS)))
     weeks = weekly_forecast(star, backtest=False).orderBy("week_start").collect()
     assert len(weeks) == 8 and weeks[0].week_start == sunday + timedelta(weeks=67, days=1)

@@ -32,7 +32,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, at_scale, how):
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed, at_scale):
     joined = lookup(skewed, spark.range(1000).toDF("key"), "key", how="left")
-    sizes = dict(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    tasks = joined.select(F.spark_partition_id().alias("task"))
+    sizes = dict(tasks.groupBy("task").count().collect())
     assert max(sizes.values()) < 0.25 * 60_000
     assert len(hot_keys(skewed, ["key"])) == 2
     assert not hot_keys(spark.range(60_000), ["id"])

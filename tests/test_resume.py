@@ -10,14 +10,15 @@ from tillstar.warehouse.catalog import Warehouse
 
 
 def test_a_restart_loads_only_what_is_missing(spark, small, warehouse):
-    first = load_missing_months(small, warehouse, approve=lambda month: month < "2020", months_per_job=3)
+    first = load_missing_months(small, warehouse, lambda month: month < "2020", months_per_job=3)
     assert first == ["2019-02", "2019-03"]
     assert any("2020-02" in name for name in stored_files(f"{warehouse.location}/staged_months"))
     assert_rows(spark.read.parquet(warehouse.folder("f_transactions")), FACTS_OF_THE_SMALL_SHOP[:2])
     kept = {name: stored_files(warehouse.folder(name)) for name in warehouse.tables()}
 
     restarted = Warehouse(spark, warehouse.location, f"{warehouse.schema}_restarted")
-    assert load_missing_months(small, restarted, months_per_job=2) == ["2020-02", "2020-03", "2020-08"]
+    second = load_missing_months(small, restarted, months_per_job=2)
+    assert second == ["2020-02", "2020-03", "2020-08"]
     assert_rows(restarted.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
     assert [run for _, run in sorted(Ledger(restarted).read().collect())] == [1, 1, 2, 2, 2]
     for name, before in kept.items():

@@ -43,7 +43,8 @@ def deliver(spark, tmp_path):
 def test_months_that_span_deliveries_stay_whole(spark, deliver):
     march, april = (day("2020-03-01"), "a", 1, 2.0, 9), (day("2020-04-01"), None, None, None, None)
     undated = (None, "a", 1, 2.0, 1)
-    output_dir = deliver(purchases.start_monthly_split, [[march, undated], [april, march]], TRANSACTIONS)
+    deliveries = [[march, undated], [april, march]]
+    output_dir = deliver(purchases.start_monthly_split, deliveries, TRANSACTIONS)
     expected = [(*march, "2020-03"), (*march, "2020-03"), (*april, "2020-04")]
     assert_rows(purchases.read_monthly_split(spark, output_dir), expected)
 
@@ -68,7 +69,10 @@ def test_late_messages_correct_past_days(spark, small, deliver):
     output_dir = deliver(
         lambda feed, folder: purchases.start_daily_sales(feed, *small[1:], folder), DELIVERIES, FEED
     )
-    days = [(day("2020-10-01"), "Store", 14.0, 2, 7.0, 0), (day("2019-01-05"), "Online", 4.0, 1, 4.0, 1)]
+    days = [
+        (day("2020-10-01"), "Store", 14.0, 2, 7.0, 0),
+        (day("2019-01-05"), "Online", 4.0, 1, 4.0, 1),
+    ]
     assert_rows(purchases.read_daily_sales(spark, output_dir), days)
 
 
@@ -87,7 +91,10 @@ def test_an_older_update_never_overwrites_a_newer(spark, small, deliver):
     newer, older = datetime(2020, 5, 1), datetime(2020, 4, 1)
     output_dir = deliver(
         lambda updates, folder: customers.start_customer_records(updates, small.customers, folder),
-        [[(1, newer, "001", None, "new")], [(2, older, "001", 99, "old"), (3, older, "005", 20, "")]],
+        [
+            [(1, newer, "001", None, "new")],
+            [(2, older, "001", 99, "old"), (3, older, "005", 20, "")],
+        ],
         CUSTOMER_UPDATES,
     )
     records = [

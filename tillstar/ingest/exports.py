@@ -27,6 +27,7 @@ class Dataset(NamedTuple):
 TRANSACTIONS = Dataset("transactions", schemas.TRANSACTIONS, allow_point_zero=False)
 ARTICLES = Dataset("articles", schemas.ARTICLES, allow_point_zero=True)
 CUSTOMERS = Dataset("customers", schemas.CUSTOMERS, allow_point_zero=True)
+DATASETS = {dataset.name: dataset for dataset in (TRANSACTIONS, ARTICLES, CUSTOMERS)}
 
 
 class Ingested(NamedTuple):
@@ -36,9 +37,9 @@ class Ingested(NamedTuple):
 
 def split_exports(exports: DataFrame) -> DataFrame:
     """One row per file, with its ``records`` and the column names of its ``header``."""
-    return exports.select(
-        "file_name", "dataset", csv_text.split_records(F.col("content")).alias("records")
-    ).withColumn("header", F.transform(csv_text.split_fields(F.get("records", 0)), csv_text.unquote))
+    records = csv_text.split_records(F.col("content")).alias("records")
+    header = F.transform(csv_text.split_fields(F.get("records", 0)), csv_text.unquote)
+    return exports.select("file_name", "dataset", records).withColumn("header", header)
 
 
 def parse_exports(exports: DataFrame, dataset: Dataset) -> DataFrame:

@@ -14,15 +14,12 @@ def profile_columns(exports: DataFrame) -> DataFrame:
     ``zero_padded`` counts the fields that a numeric type would damage, such as postal codes.
     Records whose field count differs from their header's are left out.
     """
+    named_fields = F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
     fields = (
         split_exports(exports)
         .select("dataset", "header", F.posexplode("records").alias("record_no", "record"))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
-        .select(
-            "dataset",
-            "record_no",
-            F.inline(F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))),
-        )
+        .select("dataset", "record_no", F.inline(named_fields))
         .toDF("dataset", "record_no", "column_name", "field")
     )
     text = F.col("text")

@@ -35,7 +35,9 @@ def estimate_ages(star: Star, attribute: str = "product_type_no", folds: int = 4
         buyers.sparkSession, *(partial(_estimate_fold, buyers, number) for number in range(folds))
     )
     plausible = F.least(F.greatest("prediction", F.lit(YOUNGEST)), F.lit(OLDEST))
-    return union_all(estimates).select("customer_id", "stated_age", plausible.alias("estimated_age"))
+    return union_all(estimates).select(
+        "customer_id", "stated_age", plausible.alias("estimated_age")
+    )
 
 
 def _estimate_fold(buyers: DataFrame, fold: int) -> DataFrame:

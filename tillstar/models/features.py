@@ -25,7 +25,9 @@ def token(attribute: str) -> Column:
     return F.concat_ws("=", F.lit(""), F.col(attribute).cast("string"))
 
 
-def buyer_profiles(star: Star, attribute: str, keep: Sequence[str] = (), prior: int = 0) -> DataFrame:
+def buyer_profiles(
+    star: Star, attribute: str, keep: Sequence[str] = (), prior: int = 0
+) -> DataFrame:
     """One row per buyer: their ``units``, and the ``shares`` of those per :func:`token`.
 
     ``features`` has the same shares as a vector. They are taken as if everyone had bought

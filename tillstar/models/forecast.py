@@ -33,12 +33,14 @@ def weekly_forecast(
     reach = len(SMOOTHING) // 2
     if not 0 < weeks <= WEEKS_PER_YEAR - reach:
         raise ValueError(f"can forecast 1 to {WEEKS_PER_YEAR - reach} weeks, not {weeks}")
-    next_day = latest_day(star) + timedelta(1)
-    first = next_day - timedelta(next_day.weekday()) - timedelta(weeks=weeks) * backtest
+    latest = latest_day(star)
+    last_sunday = latest - timedelta(latest.isoweekday() % 7)
+    first = last_sunday + timedelta(days=1, weeks=-weeks if backtest else 0)
     end = first + timedelta(weeks=weeks)
 
     week, units = F.col("week_start"), F.col("units")
-    sold = star.totals(attribute, "week_start", where={"full_date": Between(high=end - timedelta(1))})
+    known = {"full_date": Between(high=last_sunday)}
+    sold = star.totals(attribute, "week_start", where=known)
     last = F.lit(end - timedelta(weeks=1))
     series = fill_gaps(sold.drop("total_sales"), "week_start", "week", [attribute], until=last)
 

@@ -102,7 +102,9 @@ def _tastes(star: Star, cutoff: date) -> DataFrame:
         article_id=(bought_last, "article_id", "full_date"),
     )
     repeat = _offer(REPEAT_WEIGHT * _faded("last_day", cutoff, TASTE_HALF_LIFE_DAYS))
-    return tastes.select("customer_id", token(_GROUP).alias("group"), "taste", repeat.alias("repeat"))
+    return tastes.select(
+        "customer_id", token(_GROUP).alias("group"), "taste", repeat.alias("repeat")
+    )
 
 
 def _leading_offers(articles: DataFrame, count: int) -> tuple[DataFrame, Column]:

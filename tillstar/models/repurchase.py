@@ -15,7 +15,9 @@ from tillstar.warehouse.star import Star
 MIN_EXAMPLES = 10
 
 
-def repurchase_probabilities(star: Star, horizon_days: int = 90, backtest: bool = True) -> DataFrame:
+def repurchase_probabilities(
+    star: Star, horizon_days: int = 90, backtest: bool = True
+) -> DataFrame:
     """Each buyer's ``probability`` of buying again within ``horizon_days`` of a cutoff.
 
     The cutoff is the latest fact's day. In a backtest it is one horizon earlier, and
@@ -23,7 +25,7 @@ def repurchase_probabilities(star: Star, horizon_days: int = 90, backtest: bool
     stood one horizon before the cutoff, so no later fact informs it.
     """
     horizon = timedelta(horizon_days)
-    cutoff = latest_day(star) - horizon * backtest
+    cutoff = latest_day(star) - (horizon if backtest else timedelta(0))
     day, as_of = F.col("full_date"), F.col("as_of")
     age = F.when(day <= as_of, F.datediff(as_of, day))
     buyers = materialize(
@@ -45,10 +47,11 @@ def repurchase_probabilities(star: Star, horizon_days: int = 90, backtest: bool
     )
     training, current = examples.where(as_of < cutoff), examples.where(as_of == cutoff)
 
-    outcomes = training.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
-    if min(outcomes) < MIN_EXAMPLES:
+    again = F.col("bought_again")
+    came_back, stayed_away = training.agg(F.count_if(again), F.count_if(~again)).first()
+    if min(came_back, stayed_away) < MIN_EXAMPLES:
         # The share who came back, with its odds lowered for those who have stayed away longer.
-        odds = (outcomes[0] + 1) / (outcomes[1] + 1) * 2 / (1 + F.col("recency_days") / horizon_days)
+        odds = (came_back + 1) / (stayed_away + 1) * 2 / (1 + F.col("recency_days") / horizon_days)
         scored = current.withColumn("probability", odds / (1 + odds))
     else:
         regression = GeneralizedLinearRegression(

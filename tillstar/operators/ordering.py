@@ -30,7 +30,8 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
 def _range_offsets(ranges: DataFrame, *amounts: Column) -> list[list]:
     """For each amount, its sum before range 0, before range 1 and so on, and last its total."""
-    totals = {row[0]: row[1:] for row in ranges.groupBy("_range").agg(*map(F.sum, amounts)).collect()}
+    summed = ranges.groupBy("_range").agg(*map(F.sum, amounts))
+    totals = {number: figures for number, *figures in summed.collect()}
     numbers = range(max(totals, default=-1) + 1)
     return [
         list(accumulate((totals[n][index] if n in totals else 0 for n in numbers), initial=0))

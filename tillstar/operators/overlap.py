@@ -100,8 +100,8 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
     )
     # Most pairs meet just once, and drop out here before their items are even looked up.
     least_needed = items.agg(F.min(F.col("needed") - F.col("large"))).scalar()
-    pairs = _with_members(groups.small_pairs().where(F.col("shared") >= least_needed), items, groups)
-    pairs = pairs.where(
+    pairs = groups.small_pairs().where(F.col("shared") >= least_needed)
+    pairs = _with_members(pairs, items, groups).where(
         F.col("shared") + F.least("a.large", "b.large") >= F.greatest("a.needed", "b.needed")
     )
     if groups.large is not None:
@@ -139,7 +139,9 @@ def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     patches = tiling.patches(
         members.where(~is_home), members, _with_members(small_pairs, items, groups)
     )
-    away = tiling.tiles(patches).applyInArrow(tile_counts.partner_counts, "item long, partners long")
+    away = tiling.tiles(patches).applyInArrow(
+        tile_counts.partner_counts, "item long, partners long"
+    )
     # In its large groups an item also meets itself.
     at_home = members.groupBy("item").agg(F.max(F.when(is_home, F.col("size")).otherwise(0)) - 1)
     return away.union(at_home).groupBy("item").agg(F.sum("partners").alias("neighbours"))

@@ -99,7 +99,7 @@ def strict_rules(raw: RawTables, calendar: DataFrame) -> DataFrame:
 
 
 def load_strictly(raw: RawTables, warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
-    """Load only if all :func:`strict_rules` pass; return them, with whether it was ``published``."""
+    """Load only if all :func:`strict_rules` pass. Return them, marked ``published`` if so."""
     published = F.bool_and("passed").over(Window.partitionBy())
     verdict = materialize(strict_rules(raw, calendar).withColumn("published", published))
     failed = [rule.rule_name for rule in verdict.collect() if not rule.passed]

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import run_together
 from tillstar.periods import HISTORY, WORKING_SET
 from tillstar.plans import incremental
 from tillstar.plans.database_load import load_database
@@ -17,6 +18,7 @@ from tillstar.plans.load import load, load_strictly
 from tillstar.plans.resume import Ledger, load_missing_months
 from tillstar.plans.sql_report import report_from_files
 from tillstar.plans.subset import Selection, retain, select_purchases, subset_files, write_sample
+from tillstar.quality.audits import reconcile
 from tillstar.schemas import CUSTOMER, FACT_TABLE, FACTS, SCHEMA, TIMESTAMP
 from tillstar.sources import sample_folder
 from tillstar.sources.database import Database
@@ -47,6 +49,13 @@ def _sample(spark: SparkSession, data_dir: str, selection: Selection) -> RawTabl
     return sample_folder.read_sample(spark, folder)
 
 
+def _log_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All purchases of the log, and each message of the feed once."""
+    messages = read_table(spark, data_dir, "transaction_feed").distinct()
+    log = read_table(spark, data_dir, "raw_transactions")
+    return log.unionByName(messages, allowMissingColumns=True)
+
+
 def subset_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample folder of the working set, and return its transactions."""
     folder = _subset(spark, data_dir, start=WORKING_SET.start, end=WORKING_SET.end)
@@ -114,8 +123,12 @@ def load_star_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history, replace it with the default sample, and count what is left."""
     warehouse = Warehouse.in_shared_folder(spark)
-    load(read_raw_tables(spark, data_dir), warehouse)
-    load(_sample(spark, data_dir, Selection()), warehouse)
+    _, sample = run_together(
+        spark,
+        lambda: load(read_raw_tables(spark, data_dir), warehouse),
+        lambda: _sample(spark, data_dir, Selection()),
+    )
+    load(sample, warehouse)
     return warehouse.row_counts()
 
 
@@ -125,8 +138,10 @@ def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_shared_folder(spark)
     months = sorted(row.month_key for row in RawStar(raw).totals("month_key").collect())
     first_half = months[: len(months) // 2]
-    load_missing_months(raw, warehouse, approve=lambda month: month in first_half)
-    load_missing_months(raw, warehouse)
+    # One month more is staged than approved, so the first run leaves it unfinished.
+    months_per_job = len(first_half) + 1
+    load_missing_months(raw, warehouse, lambda month: month in first_half, months_per_job)
+    load_missing_months(raw, warehouse, months_per_job=months_per_job)
     return Ledger(warehouse).read().join(warehouse.star().totals("month_key"), "month_key")
 
 
@@ -169,12 +184,18 @@ def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
     load(raw, warehouse)
-    messages = read_table(spark, data_dir, "transaction_feed").distinct()
-    completed = raw.transactions.unionByName(messages, allowMissingColumns=True)
-    incremental.reload_month(warehouse, "2020-09", completed)
+    incremental.reload_month(warehouse, "2020-09", _log_and_feed(spark, data_dir))
     return warehouse.star().totals("month_key", "channel_name")
 
 
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log, and find the months that have fallen behind the log and the feed together."""
+    raw = read_raw_tables(spark, data_dir)
+    warehouse = Warehouse.in_shared_folder(spark)
+    load(raw, warehouse)
+    return reconcile(warehouse.star(), raw._replace(transactions=_log_and_feed(spark, data_dir)))
+
+
 def recover_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that were dropped for an unknown id which the updates have since supplied."""
     raw = read_raw_tables(spark, data_dir)

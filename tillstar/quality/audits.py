@@ -1,4 +1,4 @@
-"""Audits of a load: what was dropped, what rounding costs, and how typical a subset is."""
+"""Audits of a load: what was dropped or rounded, whether it is current, and how typical it is."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from tillstar.functions.dates import month_key, month_start
 from tillstar.functions.money import CENTS_TOTAL, to_cents
 from tillstar.sources.tables import RawTables
 from tillstar.warehouse.facts import screen
-from tillstar.warehouse.star import Star
+from tillstar.warehouse.star import RawStar, Star
 
 
 def load_counts(raw: RawTables) -> DataFrame:
@@ -39,6 +39,34 @@ def load_counts(raw: RawTables) -> DataFrame:
     return listed.unionByName(total, allowMissingColumns=True).orderBy("month_key")
 
 
+def reconcile(stored: Star, source: RawTables) -> DataFrame:
+    """Each month's units and sales in a warehouse and in its source, and if they are ``in_step``.
+
+    Months are compared by a sum of hashes of their facts, so errors that cancel out in the totals
+    show too, and no fact has to be matched with another. A month out of step needs reloading.
+    """
+
+    def checksum(*columns: str) -> Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
+
+    def months(star: Star, side: str) -> DataFrame:
+        figures = star.aggregate(
+            ["month_key"],
+            units=(F.sum, "quantity"),
+            sales=(F.sum, "price"),
+            checksum=(checksum, "full_date", "customer_id", "article_id", "channel_key", "price"),
+        )
+        return figures.toDF("month_key", *(f"{side}_{name}" for name in figures.columns[1:]))
+
+    return (
+        months(stored, "stored")
+        .join(months(RawStar(source), "source"), "month_key", "full")
+        .fillna(0, ["stored_units", "source_units"])
+        .withColumn("in_step", F.equal_null("stored_checksum", "source_checksum"))
+        .drop("stored_checksum", "source_checksum")
+    )
+
+
 def rounding_drift(star: Star) -> DataFrame:
     """Monthly sales with prices as doubles, beside those with prices stored in cents.
 

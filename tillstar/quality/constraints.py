@@ -50,7 +50,9 @@ def conflicts(source: DataFrame, dimension: Dimension) -> DataFrame:
     return (
         _value_counts(modelled_rows(source, dimension), *dimension.columns.names)
         .groupBy(F.col(dimension.business_key).alias("business_key"))
-        .agg(F.count("*").alias("versions"), *sums("row_count"), differing.alias("differing_columns"))
+        .agg(
+            F.count("*").alias("versions"), *sums("row_count"), differing.alias("differing_columns")
+        )
         .where(F.col("versions") > 1)
         .withColumn("business_key", F.col("business_key").cast("string"))
     )

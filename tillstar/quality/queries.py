@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import union_all
 from tillstar.periods import HISTORY, WORKING_SET
-from tillstar.quality import audits
+from tillstar.quality import audits, monitors
 from tillstar.quality.constraints import conflicts, key_violations, missing_values, named, orphans
 from tillstar.schemas import ARTICLE, CUSTOMER, TRANSACTIONS
 from tillstar.sources.tables import read_raw_tables, read_table
@@ -74,3 +74,29 @@ def price_rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def subset_representativeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the working set keeps the whole history's products, customers and channels."""
     return audits.representativeness(open_star(spark, data_dir), *WORKING_SET)
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a channel sold nothing, or far less or more than usual for that weekday."""
+    return monitors.unusual_days(open_star(spark, data_dir))
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded prices that look like placeholders or slips, beside the article's regular price."""
+    return monitors.implausible_prices(open_star(spark, data_dir))
+
+
+def repairable_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown customer ids in the log that are only another spelling of a registered one."""
+    raw = read_raw_tables(spark, data_dir)
+    return monitors.misspelled_ids(raw.transactions, raw.customers, "customer_id")
+
+
+def article_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and colour names that split a group by being spelled differently."""
+    return monitors.rare_spellings(read_table(spark, data_dir, "raw_articles"), ARTICLE)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their purchase the feed's messages are sent, and how many repeat."""
+    return monitors.delivery_delays(read_table(spark, data_dir, "transaction_feed"))

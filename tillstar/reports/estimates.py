@@ -61,13 +61,14 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 def price_quantiles(star: Star, by: Sequence[str]) -> DataFrame:
     """The exact range of the prices paid in each group, and approximate ``QUANTILES``."""
+    found = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     groups = (
         star.facts(*by, "price")
         .groupBy(*by)
         .agg(
             F.count("*").alias("units"),
             F.min("price").alias("min_price"),
-            F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+            found.alias("found"),
             F.max("price").alias("max_price"),
         )
     )

@@ -102,7 +102,8 @@ def _prior_year(star: Star, by: Sequence[str], where: Filters, calendar: DataFra
     period = [name for name in by if name in DATE_ATTRIBUTES]
     others = [name for name in by if name not in DATE_ATTRIBUTES]
     days = calendar.select(F.col("full_date").alias("_day"))
-    days = days.where(passes(_dates_of(day, where), where)).select(day, *date_attributes(day, *period))
+    is_selected = passes(_dates_of(day, where), where)
+    days = days.where(is_selected).select(day, *date_attributes(day, *period))
 
     # 29 February is compared with the 28th. The other way round, a period that runs up to the
     # end of February takes in the leap day of the year before.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
-from tillstar.functions.dates import date_attributes
+from tillstar.functions.dates import date_attributes, month_key
 from tillstar.reports.measures import BASE, evaluate, measure_columns
 from tillstar.warehouse.star import Star
 
@@ -32,13 +32,14 @@ def year_over_year(star: Star, attribute: str = "channel_name") -> DataFrame:
     sales cannot shift the comparison. The report ends with the year of the latest sale.
     """
     month, sales = F.col("month_start"), F.col("total_sales")
+    label = F.when(F.col("is_all"), "All").otherwise(F.col(attribute).cast("string"))
     months = (
         star.totals("month_start", attribute)
         .withColumn("last_year", F.max(F.year(month)).over(Window.partitionBy()))
         .withColumn("is_prior", F.explode(F.lit([False, True])))
         .withColumn("is_all", F.explode(F.lit([False, True])))
         .withColumn("month_start", F.add_months(month, F.when(F.col("is_prior"), 12).otherwise(0)))
-        .withColumn(attribute, F.when(F.col("is_all"), "All").otherwise(F.col(attribute).cast("string")))
+        .withColumn(attribute, label)
         .where(F.year(month) <= F.col("last_year"))
     )
     compared = months.groupBy(month, "is_all", attribute).agg(
@@ -56,6 +57,38 @@ def year_over_year(star: Star, attribute: str = "channel_name") -> DataFrame:
     )
 
 
+def year_over_year_bridge(star: Star) -> DataFrame:
+    """The four amounts that lead from a month's sales a year earlier to its own.
+
+    Articles sold in only one of the two months count as dropped or added. For the others, the
+    change in units at the old mean price is the volume effect, and the rest is the price effect.
+    Months without sales in either year are left out.
+    """
+    month, sales, prior = F.col("month_start"), F.col("total_sales"), F.col("sales_prior_year")
+    is_prior = F.col("is_prior")
+    articles = (
+        star.totals("article_key", "month_start")
+        .withColumn("is_prior", F.explode(F.lit([False, True])))
+        .groupBy("article_key", F.add_months(month, is_prior.cast("int") * 12).alias("month_start"))
+        .agg(
+            F.sum(F.when(~is_prior, sales)).alias("total_sales"),
+            F.sum(F.when(~is_prior, F.col("units"))).alias("units"),
+            F.sum(F.when(is_prior, sales)).alias("sales_prior_year"),
+            F.sum(F.when(is_prior, F.col("units"))).alias("prior_units"),
+        )
+    )
+    at_old_price = F.col("units") * prior / F.col("prior_units")
+    steps = {
+        "dropped_articles": F.when(sales.isNull(), -prior),
+        "volume_effect": at_old_price - prior,
+        "price_effect": sales - at_old_price,
+        "added_articles": F.when(prior.isNull(), sales),
+    }
+    amounts = (F.zeroifnull(F.sum(step)).alias(name) for name, step in steps.items())
+    months = articles.groupBy(month).agg(*sums("sales_prior_year", "total_sales"), *amounts)
+    return months.dropna().select(month_key(month).alias("month_key"), prior, *steps, sales)
+
+
 def cube(star: Star, attributes: Sequence[str]) -> DataFrame:
     """Base measures and buyers for every subset of the attributes.
 

@@ -28,7 +28,8 @@ def top_sellers(star: Star, attribute: str, count: int = 10) -> DataFrame:
     # The grand total rides along as a first row, so one pass yields the leaders and their shares.
     groups = star.totals(attribute).rollup(attribute)
     groups = groups.agg(F.grouping(attribute).alias("is_total"), *sums("total_sales", "units"))
-    order = [F.desc("is_total"), comparable(F.col("total_sales")).desc(), F.asc_nulls_last(attribute)]
+    by_sales = comparable(F.col("total_sales")).desc()
+    order = [F.desc("is_total"), by_sales, F.asc_nulls_last(attribute)]
     leaders = Window.orderBy(*order)
     return (
         groups.orderBy(*order)
@@ -98,23 +99,26 @@ def abc_classes(star: Star) -> DataFrame:
     )
 
 
+def regular_prices(price_points: DataFrame, article: str) -> DataFrame:
+    """Each article's ``regular_price``: the ``price`` with most ``units``, ties to the higher."""
+    return (
+        price_points.groupBy(article, "price")
+        .agg(*sums("units"))
+        .groupBy(article)
+        .agg(F.max(F.struct("units", "price"))["price"].alias("regular_price"))
+    )
+
+
 def markdown_depth(star: Star, attribute: str = "garment_group_name") -> DataFrame:
     """Units sold below the regular price, and the part of that price realised, per month.
 
-    An article's regular price is its most frequent one above 0, ties to the higher.
+    Only prices above 0 count, also towards the regular price.
     """
     price, units = F.col("price"), F.col("units")
-    price_points = materialize(
-        star.totals("article_key", "price", "month_start", attribute, where=_PAID).drop("total_sales")
-    )
-    regular = (
-        price_points.groupBy("article_key", "price")
-        .agg(*sums("units"))
-        .groupBy("article_key")
-        .agg(F.max(F.struct(units, price))["price"].alias("regular_price"))
-    )
+    paid = star.totals("article_key", "price", "month_start", attribute, where=_PAID)
+    price_points = materialize(paid.drop("total_sales"))
     return (
-        lookup(price_points, regular, "article_key")
+        lookup(price_points, regular_prices(price_points, "article_key"), "article_key")
         .groupBy("month_start", attribute)
         .agg(
             *sums("units"),

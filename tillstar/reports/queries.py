@@ -61,6 +61,11 @@ def monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.year_over_year(open_star(spark, data_dir))
 
 
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change on the year is due to the range, to volume and to price."""
+    return overview.year_over_year_bridge(open_star(spark, data_dir))
+
+
 def sales_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product group's sales on every day of 2020, beside those of a year earlier."""
     return evaluate(

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 class Entry(NamedTuple):
     path: str
-    is_folder: bool
     size: int
 
     @property
@@ -40,7 +39,7 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     if not system.exists(location):
         return []
     listed = (
-        Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+        Entry(status.getPath().toString(), status.getLen())
         for status in system.listStatus(location)
     )
     return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))

@@ -72,7 +72,8 @@ def start_customer_records(
 ) -> StreamingQuery:
     """Keep each customer's latest record, starting from the register ``customers``."""
     table = _record_table(updates.sparkSession, output_dir)
-    table.initialize(lambda: modelled_rows(customers, CUSTOMER).withColumn("updates_seen", F.lit(0)))
+    registered = modelled_rows(customers, CUSTOMER).withColumn("updates_seen", F.lit(0))
+    table.initialize(lambda: registered)
     writer = updates.withColumn("updates_seen", F.lit(1)).writeStream.foreachBatch(table.upsert)
     return start(writer, output_dir, every)
 

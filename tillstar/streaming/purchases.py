@@ -38,7 +38,9 @@ _DAILY_SALES = struct(
 )
 
 
-def start_monthly_split(log: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_monthly_split(
+    log: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Add every dated purchase, unchanged, to the folder of its month.
 
     Spark's file sink commits each batch to a log, so readers never see half of one, or one twice.

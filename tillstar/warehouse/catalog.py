@@ -29,9 +29,9 @@ class StagedFacts(NamedTuple):
 class Warehouse:
     """Opens a schema, creating it under ``location`` with its five typed tables if absent.
 
-    The fact table is split by ``month_key``. The tables are external, so a session with a fresh
-    catalog finds an earlier load again by opening the same location. There must be only one
-    writer at a time.
+    The fact table is split by ``month_key``, and gains any of ``fact_columns`` that it lacks. The
+    tables are external, so a session with a fresh catalog finds an earlier load again by opening
+    the same location. There must be only one writer at a time.
     """
 
     def __init__(
@@ -53,11 +53,7 @@ class Warehouse:
             raise ValueError(f"the schema {schema} is already stored in {self.location}")
         for dimension in DIMENSIONS:
             self._create(dimension.table, dimension.schema)
-        if not spark.catalog.tableExists(self.name(FACT_TABLE)):
-            columns = struct(*fact_columns, month_key=STRING)
-            self._create(FACT_TABLE, columns, "PARTITIONED BY (month_key)")
-            if files.entries(spark, self.folder(FACT_TABLE)):
-                spark.catalog.recoverPartitions(self.name(FACT_TABLE))
+        self._open_facts(fact_columns)
 
     @classmethod
     def in_shared_folder(cls, spark: SparkSession, fact_columns: T.StructType = FACTS):
@@ -65,6 +61,17 @@ class Warehouse:
         location = new_folder(spark, "warehouse")
         return cls(spark, location, f"ml_{location.rpartition('-')[2]}", fact_columns)
 
+    def _open_facts(self, columns: T.StructType) -> None:
+        name, layout = self.name(FACT_TABLE), "PARTITIONED BY (month_key)"
+        if self.spark.catalog.tableExists(name):
+            stored = self.table(FACT_TABLE).columns
+            if added := [column for column in columns if column.name not in stored]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({struct(*added).toDDL()})")
+        else:
+            self._create(FACT_TABLE, struct(*columns, month_key=STRING), layout)
+            if files.entries(self.spark, self.folder(FACT_TABLE)):
+                self.spark.catalog.recoverPartitions(name)
+
     def _create(self, table: str, columns: T.StructType, layout: str = "") -> None:
         options = ", ".join(f"'{name}' '{value}'" for name, value in WRITE_OPTIONS.items())
         self.spark.sql(

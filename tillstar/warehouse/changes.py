@@ -4,7 +4,7 @@ An update is a whole record with an ``update_id`` (order of arrival) and a ``cha
 it takes effect). The greatest ``changed_at`` is the latest, then the greatest ``update_id``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import greatest_rows
@@ -34,11 +34,9 @@ def merge_updates(stored: DataFrame, updates: DataFrame, dimension: Dimension) -
     paired = stored.select(dimension.key, member, attributes.alias("before")).join(
         latest.select(member, attributes.alias("after")), member, "left"
     )
+    outcome = F.when(F.col("after") == F.col("before"), "unchanged").otherwise("updated")
     existing = paired.withColumn("after", F.coalesce("after", "before")).select(
-        dimension.key,
-        member,
-        "after.*",
-        F.when(F.col("after") == F.col("before"), "unchanged").otherwise("updated").alias("outcome"),
+        dimension.key, member, "after.*", outcome.alias("outcome")
     )
     highest_key = stored.agg(F.max(dimension.key)).first()[0] or 0
     inserted = assign_keys(latest.join(stored, member, "anti"), dimension, after=highest_key)
@@ -66,7 +64,7 @@ def version_history(source: DataFrame, updates: DataFrame, dimension: Dimension)
 
     versions = number_rows(changes, order, "place")
     starts = versions.groupBy(member).agg(F.min("place").alias("first_place"))
-    ends = versions.select((place - 1).alias("place"), member, F.col("valid_from").alias("valid_to"))
+    ends = versions.select(place - 1, member, "valid_from").toDF("place", member, "valid_to")
     return (
         lookup(versions, starts, member)
         .join(ends, ["place", member], "left")

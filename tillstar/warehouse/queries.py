@@ -54,3 +54,10 @@ def article_history(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_table(spark, data_dir, "raw_articles")
     updates = read_table(spark, data_dir, "article_updates")
     return store(version_history(articles, updates, ARTICLE), new_folder(spark, "article-history"))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the versioned customer dimension: each age and address with its period of validity."""
+    customers = read_table(spark, data_dir, "raw_customers")
+    versions = version_history(customers, read_table(spark, data_dir, "customer_updates"), CUSTOMER)
+    return store(versions, new_folder(spark, "customer-history"))
