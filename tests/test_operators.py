@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, executed_plan
 from tests.shop import day, frame
 from tillstar.operators import sampling
-from tillstar.operators.joins import hot_keys, lookup
+from tillstar.operators.joins import hot_keys, keep_listed, lookup
 from tillstar.operators.ordering import number_rows, running_totals, values_at_ranks
 from tillstar.operators.series import fill_gaps
 
@@ -47,6 +47,17 @@ def test_a_small_batch_filters_a_large_table_instead_of_shuffling_it(spark, conf
     assert "LeftSemi, BuildRight" in executed_plan(joined)
 
 
+@pytest.mark.parametrize(("step", "stays_in_place"), [(1, True), (2, False)])
+def test_few_unlisted_keys_are_broadcast_in_place_of_a_large_table(
+    spark, configure, step, stays_in_place
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20000")
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(20)).alias("id"))
+    total = keep_listed(rows, spark.range(10, 100_000, step), "id", rows).groupBy().count()
+    assert_rows(total, [(99_990 // step - 1,)])
+    assert ("LeftAnti, BuildRight" in executed_plan(total)) == stays_in_place
+
+
 def test_numbers_and_running_totals_carry_over_between_ranges(spark, at_scale):
     values = random.Random(1).sample(range(-500, 500), 400)
     rows = frame(spark, [(value,) for value in values], "value long")

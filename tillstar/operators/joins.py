@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions
+from tillstar.sources.scratch import materialize
 
 # Keys are judged on a sample. The judgement decides where rows go, never which rows come out.
 PROBE_FRACTION = 0.01
 # A hot key is split until this many of its pieces make up an average task.
 PIECES_PER_TASK = 4
+# A log names about this many unlisted ids for every listed one.
+USUALLY_UNLISTED = 0.02
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, part: float = 1.0) -> bool:
+    """Whether the table, or such a ``part`` of it, is within Spark's broadcast threshold.
+
+    The size is the one that Spark's own choice of joins goes by, derived from the files read.
+    """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold / part
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -84,6 +90,22 @@ def lookup(
     return salted_join(rows, table, key, how, {} if balanced else hot_keys(keys, key))
 
 
+def keep_listed(rows: DataFrame, table: DataFrame, key: str, probe: DataFrame) -> DataFrame:
+    """A semi :func:`lookup` for a table that lists nearly all the keys of the rows.
+
+    Where the table is too large to broadcast, the keys that it lacks often are not. Finding them
+    shuffles each task's distinct keys, and the rows themselves can then stay where they are.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "semi")
+    if fits_broadcast(table, USUALLY_UNLISTED) and not fits_broadcast(probe.select(key)):
+        used, listed = (side.select(key).distinct() for side in (probe, table))
+        unlisted = materialize(used.join(listed, key, "anti"))
+        if fits_broadcast(unlisted):
+            return rows.dropna(subset=key).join(F.broadcast(unlisted), key, "anti")
+    return lookup(rows, table, key, how="semi", probe=probe)
+
+
 def repeated_lookup(
     rows: DataFrame, table: DataFrame, *key: str
 ) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -79,7 +79,7 @@ class Groups:
     def small_pairs(self) -> DataFrame:
         """Items ``a`` < ``b``, with the number of small groups that they have ``shared``."""
         firsts = self.small.select("items", F.posexplode("items").alias("position", "a"))
-        later = F.slice("items", F.col("position") + 2, SMALL_GROUP)
+        later = F.slice("items", F.col("position") + 2, F.size("items"))
         pairs = firsts.select("a", F.explode(later).alias("b"))
         return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
@@ -105,7 +105,7 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
         F.col("shared") + F.least("a.large", "b.large") >= F.greatest("a.needed", "b.needed")
     )
     if groups.large is not None:
-        tiling = _Tiling(groups)
+        tiling = _Tiling(groups, ["item", "needed", "giants"])
         enters = (F.col("bit") == 0) | (F.bit_count("member.giants") >= F.col("member.needed"))
         members = lookup(groups.large, _as_members(items), "item").where(enters)
         # The matrix is symmetric, so the tiles on and above its diagonal hold every pair.
@@ -135,7 +135,7 @@ def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     items = materialize(groups.memberships().groupBy("item").agg(_giants(), home))
     members = lookup(groups.large, _as_members(items), "item")
     is_home = F.col("bit").bitwiseAND(F.col("member.home")) != 0
-    tiling = _Tiling(groups)
+    tiling = _Tiling(groups, ["item", "home", "giants"])
     patches = tiling.patches(
         members.where(~is_home), members, _with_members(small_pairs, items, groups)
     )
@@ -150,7 +150,8 @@ def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
 class _Tiling:
     """Items hashed into blocks. A tile is the pairs of one ``row`` and one ``column`` block."""
 
-    def __init__(self, groups: Groups):
+    def __init__(self, groups: Groups, member_fields: list[str]):
+        self._fields = member_fields
         self._tasks = shuffle_partitions(groups.small.sparkSession)
         by_size = groups.memberships().count() / ROWS_PER_BLOCK
         self._blocks = ceil(max(by_size, sqrt(4 * self._tasks)))
@@ -161,9 +162,14 @@ class _Tiling:
     def patches(self, lefts: DataFrame, rights: DataFrame, pairs: DataFrame) -> DataFrame:
         """What each tile gets of the members of large groups, and of the pairs in small ones."""
 
+        def by_field(members: Column) -> Column:
+            # Lists of plain numbers are half the size of a list of structs.
+            return F.struct(*(members[field].alias(field) for field in self._fields))
+
         def slices(members: DataFrame, axis: str, name: str) -> DataFrame:
             in_block = members.groupBy("group", "bit", self.block("item").alias(axis))
-            return in_block.agg(F.sort_array(F.collect_list("member")).alias(name))
+            listed = in_block.agg(F.sort_array(F.collect_list("member")).alias(name))
+            return listed.withColumn(name, by_field(F.col(name)))
 
         patch = ["row", "column", "lefts", "rights"]
         # Equal patches are merged, so staples that are in every group cannot flood their tile.
@@ -174,8 +180,9 @@ class _Tiling:
             .groupBy(*patch)
             .agg(F.count_if(F.col("bit") == 0).alias("weight"))
         )
+        ends = (by_field(F.array(end)) for end in "ab")
         of_small = both_directions(pairs).select(
-            self.block("a.item"), self.block("b.item"), F.array("a"), F.array("b"), "shared"
+            self.block("a.item"), self.block("b.item"), *ends, "shared"
         )
         return of_large.union(of_small)
 

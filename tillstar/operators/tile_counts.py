@@ -1,7 +1,7 @@
 """The work of one task on one tile of the item-by-item matrix, in vectorised steps.
 
 A tile arrives as patches. A patch says that each of its ``lefts`` meets each of its ``rights``
-``weight`` times, where both are lists of structs with an ``item``.
+``weight`` times, where both are structs of equally long lists, one of which is ``item``.
 """
 
 import sys
@@ -19,14 +19,20 @@ CELLS_PER_STEP = 2**16
 
 
 class Side:
-    """The distinct members along one side of a tile, and each list entry's ``index`` among them."""
+    """The distinct members along one side of a tile, with their fields by name.
 
-    def __init__(self, lists: pa.ListArray):
-        entries = lists.flatten()
-        items = entries.field("item").to_numpy()
-        _, firsts, self.index = np.unique(items, return_index=True, return_inverse=True)
-        self.size = len(firsts)
-        self._fields = {name: entries.field(name).to_numpy()[firsts] for name in entries.type.names}
+    ``index`` has each listed entry's place among them, and ``lengths`` the entries per patch.
+    """
+
+    def __init__(self, lists: pa.StructArray):
+        entries = {name: lists.field(name).flatten().to_numpy() for name in lists.type.names}
+        items = pa.array(entries["item"]).dictionary_encode()
+        self.index = items.indices.to_numpy().astype(np.int64)
+        self.size = len(items.dictionary)
+        self.lengths = lists.field("item").value_lengths().to_numpy()
+        examples = np.empty(self.size, np.int64)
+        examples[self.index] = np.arange(len(self.index))
+        self._fields = {name: values[examples] for name, values in entries.items()}
 
     def __getitem__(self, field: str) -> np.ndarray:
         return self._fields[field]
@@ -36,17 +42,18 @@ class Tile:
     """The sum of some patches, as a sparse matrix that is produced a few rows at a time."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch]):
-        self._patches = pa.concat_batches(list(batches))
-        self.left, self.right = Side(self._patches["lefts"]), Side(self._patches["rights"])
+        patches = pa.concat_batches(list(batches))
+        self.left, self.right = Side(patches["lefts"]), Side(patches["rights"])
+        self._weights = patches["weight"].to_numpy()
 
     def cells(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The left index, right index and summed weight of every cell that a patch covers."""
         by_row = np.argsort(self.left.index)
-        rows = self.left.index[by_row]
-        patches = self._patches["lefts"].value_parent_indices().to_numpy()[by_row]
-        lengths = self._patches["rights"].value_lengths().to_numpy()
+        rows, lengths = self.left.index[by_row], self.right.lengths
+        patches = np.repeat(np.arange(len(lengths)), self.left.lengths)[by_row]
         starts, widths = (np.cumsum(lengths) - lengths)[patches], lengths[patches]
-        weights, kinds = np.unique(self._patches["weight"].to_numpy()[patches], return_inverse=True)
+        weights = np.unique(self._weights)
+        kinds = np.searchsorted(weights, self._weights)[patches]
 
         # A row is never cut in two: all of it goes to the step in which it begins.
         steps = np.cumsum(widths)[np.searchsorted(rows, rows)] // CELLS_PER_STEP

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_bounds, month_key, month_start
 from tillstar.operators.frames import run_together
 from tillstar.schemas import BIGINT, CALENDAR, FACT_TABLE, FACTS, STRING, Dimension, struct
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables, is_written, store
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.changes import merge_updates
@@ -95,7 +96,7 @@ def retry_waiting(
     and ``outcome=waiting``, the remaining quarantine.
     """
     listed = F.col("article_listed") & F.col("customer_listed")
-    judged = mark_listed(RawTables(waiting, articles, customers)).select(
+    judged = mark_listed(RawTables(materialize(waiting), articles, customers)).select(
         *waiting.columns, F.when(listed, "recovered").otherwise("waiting").alias("outcome")
     )
     stored = store(judged, output_dir, partition_by="outcome")

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.frames import no_rows
@@ -14,6 +15,8 @@ WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# Spark splits a month only once it is huge. These lanes keep a few middling ones parallel too.
+LANES_PER_MONTH = 4
 
 
 class RawTables(NamedTuple):
@@ -35,7 +38,8 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 
 def cluster_by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: small months share a task and large ones are split over many."""
-    return rows.hint("rebalance", "month_key")
+    laned = rows.withColumn("_lane", F.spark_partition_id() % LANES_PER_MONTH)
+    return laned.hint("rebalance", "month_key", "_lane").drop("_lane")
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

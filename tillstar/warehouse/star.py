@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE_ATTRIBUTES, month_key
 from tillstar.operators.frames import greatest_rows
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import keep_listed, lookup
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
 from tillstar.sources.tables import RawTables, read_raw_tables
 from tillstar.warehouse.dimensions import channel_name, covering_calendar
@@ -118,6 +118,8 @@ class Star(ABC):
         members = self._members(dimension, fetched)
         if members is None:
             return rows
+        if not fetched and probe is not None:
+            return keep_listed(rows, members, dimension.key, probe)
         members = members.where(passes({name: F.col(name) for name in fetched}, where))
         how = "inner" if fetched else "semi"
         return lookup(rows, members, dimension.key, how=how, probe=probe, balanced=probe is None)
