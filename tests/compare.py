@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 
 from tillstar.schemas import INPUT_TABLES
 
+# Make small tables take the plans of huge ones: no broadcasts, no merged partitions.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import AT_SCALE
 from tests.shop import odd_shop, small_shop, write_tables
 from tillstar.session import build_session
 from tillstar.sources.tables import read_raw_tables
@@ -13,9 +14,13 @@ from tillstar.warehouse.catalog import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    # Far from UTC, so that a result which depends on the time zone shows.
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.driver.memory": "4g"}
-    session = build_session(os.cpu_count(), {**settings, "spark.sql.shuffle.partitions": "8"})
+    settings = {
+        # Far from UTC, so that a result which depends on the time zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,9 +41,8 @@ def configure(spark):
 
 @pytest.fixture
 def at_scale(configure):
-    """Makes small tables take the plans of huge ones: no broadcasts, no merged partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for setting in AT_SCALE.items():
+        configure(*setting)
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,7 @@ from tillstar.warehouse.star import Star
 DEMAND_HALF_LIFE_DAYS = 14
 TASTE_HALF_LIFE_DAYS = 365
 # What everyone buys weighs as much as this many of a customer's own purchases.
-CROWD_WEIGHT = 5.0
+CROWD_WEIGHT = 20.0
 REPEAT_WEIGHT = 0.05
 
 _GROUP = "product_group_name"

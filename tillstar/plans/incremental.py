@@ -92,12 +92,12 @@ def retry_waiting(
 ) -> Retried:
     """Split waiting purchases by whether both their ids are listed now.
 
-    One job replaces both tables under ``output_dir``: ``outcome=recovered``, ready for loading,
-    and ``outcome=waiting``, the remaining quarantine.
+    One job replaces both tables under ``<output_dir>/retried``: ``outcome=recovered``, ready for
+    loading, and ``outcome=waiting``, the remaining quarantine.
     """
     listed = F.col("article_listed") & F.col("customer_listed")
     judged = mark_listed(RawTables(materialize(waiting), articles, customers)).select(
         *waiting.columns, F.when(listed, "recovered").otherwise("waiting").alias("outcome")
     )
-    stored = store(judged, output_dir, partition_by="outcome")
+    stored = store(judged, f"{output_dir}/retried", partition_by="outcome")
     return Retried(*(stored.where(F.col("outcome") == o).drop("outcome") for o in Retried._fields))

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstar.sources.tables import store
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,11 +28,12 @@ def read_arrivals(
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a job from it."""
+    """A stored table as a stream of several batches, landed in a new folder, to backfill a job."""
+    spark = table.sparkSession
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    landed = store(dealt, folder, partition_by="delivery")
-    files_per_batch = ceil(len(landed.inputFiles()) / batches)
-    return read_arrivals(table.sparkSession, folder, table.schema, files_per_batch)
+    dealt.write.parquet(folder, partitionBy="delivery")
+    landed = spark.read.schema(dealt.schema).parquet(folder).inputFiles()
+    return read_arrivals(spark, folder, table.schema, ceil(len(landed) / batches))
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
