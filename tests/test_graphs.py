@@ -2,9 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -19,6 +23,7 @@ def random_sets(*sizes: int) -> list[list[int]]:
     return [sorted(dice.sample(range(-5, 35), size)) for size in sizes]
 
 
+ITEM_LISTS = st.lists(st.integers(-3, 8), min_size=1, unique=True)
 SMALL_SETS = random_sets(*[1, 2, 2, 3, 4] * 12)
 MIXED_SETS = SMALL_SETS + random_sets(5, 9, 9, 14, 20, 20, 40) + [[100], [101, 102, 103, 104, 105]]
 
@@ -52,6 +57,20 @@ def test_pair_counts_are_exact_whatever_is_masked_or_tiled(groups_of):
     assert_rows(overlaps(groups, lambda own: F.ceil(own / 2), min_groups=5), similar)
 
 
+@given(st.lists(st.tuples(ITEM_LISTS, ITEM_LISTS, st.integers(0, 2**40)), min_size=1))
+@settings(deadline=None, derandomize=True, database=None)
+def test_a_tile_adds_up_its_patches_and_gives_each_cell_once(patches):
+    expected = Counter()
+    for lefts, rights, weight in patches:
+        expected.update(dict.fromkeys(product(lefts, rights), weight))
+    rows = [{"lefts": {"item": a}, "rights": {"item": b}, "weight": n} for a, b, n in patches]
+    tile = tile_counts.Tile([pa.RecordBatch.from_pylist([row]) for row in rows])
+    with mock.patch.object(tile_counts, "CELLS_PER_STEP", 7):
+        cells = [cell for step in tile.cells() for cell in zip(*step)]
+    found = [((tile.left["item"][a], tile.right["item"][b]), n) for a, b, n in cells]
+    assert sorted(found) == sorted(expected.items())
+
+
 def test_a_group_with_billions_of_pairs_is_never_paired_up(spark):
     everything = spark.range(100_000).select(F.lit(-1).alias("group"), F.col("id").alias("item"))
     couples = [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, -1)]

@@ -17,8 +17,8 @@ from tillstar.quality import audits
 from tillstar.quality.constraints import ConstraintError
 from tillstar.reports import channels, customers, dashboard, overview, products
 from tillstar.reports.measures import BASE, evaluate
-from tillstar.schemas import ARTICLE, CUSTOMER, FACTS, FEED
-from tillstar.sources import sample_folder
+from tillstar.schemas import ARTICLE, CUSTOMER, FACT_TABLE, FACTS, FEED
+from tillstar.sources import files, sample_folder
 from tillstar.sources.database import Database
 from tillstar.streaming import purchases
 from tillstar.streaming.runner import read_arrivals
@@ -80,7 +80,7 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     if bool(options.start) != bool(options.end) or (options.start and options.resume):
         raise ValueError("a fixed calendar takes both --start and --end, and no --resume")
     sample = sample_folder.read_sample(spark, options.sample_dir)
-    warehouse = _warehouse(spark, options)
+    warehouse = Warehouse(spark, options.warehouse, options.schema)
     if options.start:
         days = date_dimension(spark, options.start, options.end)
     else:
@@ -162,6 +162,13 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: Namespace, takes_feed: bool = False) -> Warehouse:
+    """The loaded warehouse. Opening a mistyped one would quietly create it, empty."""
+    if options.warehouse:
+        is_there = files.exists(spark, f"{options.warehouse}/{FACT_TABLE}")
+    else:
+        is_there = spark.catalog.databaseExists(options.schema)
+    if not is_there:
+        raise FileNotFoundError(f"no warehouse is loaded at {options.warehouse or options.schema}")
     columns = incremental.FEED_FACTS if takes_feed else FACTS
     return Warehouse(spark, options.warehouse, options.schema, columns)
 

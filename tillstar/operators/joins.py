@@ -29,7 +29,8 @@ def fits_broadcast(table: DataFrame, part: float = 1.0) -> bool:
     The size is the one that Spark's own choice of joins goes by, derived from the files read.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold / part
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= threshold / part
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -111,6 +112,6 @@ def repeated_lookup(
 ) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """An inner :func:`lookup` for loops: settled once, for all frames of these keys and sizes."""
     if fits_broadcast(table):
-        return lambda rows, table: rows.join(F.broadcast(table), list(key))
+        return lambda left, right: left.join(F.broadcast(right), list(key))
     hot = hot_keys(rows, key)
-    return lambda rows, table: salted_join(rows, table, key, "inner", hot)
+    return lambda left, right: salted_join(left, right, key, "inner", hot)

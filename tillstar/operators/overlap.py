@@ -105,22 +105,26 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
         F.col("shared") + F.least("a.large", "b.large") >= F.greatest("a.needed", "b.needed")
     )
     if groups.large is not None:
-        tiling = _Tiling(groups, ["item", "needed", "giants"])
-        enters = (F.col("bit") == 0) | (F.bit_count("member.giants") >= F.col("member.needed"))
-        members = lookup(groups.large, _as_members(items), "item").where(enters)
-        # The matrix is symmetric, so the tiles on and above its diagonal hold every pair.
-        patches = tiling.patches(members, members, pairs).where(F.col("row") <= F.col("column"))
-        found = tiling.tiles(patches).applyInArrow(
-            tile_counts.strong_pairs, "a long, b long, shared long"
-        )
-        once = found.where((F.col("a") < F.col("b")) | (tiling.block("a") != tiling.block("b")))
-        ordered = once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-        pairs = _with_members(ordered, items, groups)
+        pairs = _with_members(_count_in_tiles(groups, items, pairs), items, groups)
     return pairs.select("a.item", "b.item", "a.groups", "b.groups", "shared").toDF(
         "a", "b", "groups_a", "groups_b", "shared"
     )
 
 
+def _count_in_tiles(groups: Groups, items: DataFrame, small_pairs: DataFrame) -> DataFrame:
+    """The qualifying pairs, counted over the large groups and the given pairs of small ones."""
+    tiling = _Tiling(groups, ["item", "needed", "giants"])
+    enters = (F.col("bit") == 0) | (F.bit_count("member.giants") >= F.col("member.needed"))
+    members = lookup(groups.large, _as_members(items), "item").where(enters)
+    # The matrix is symmetric, so the tiles on and above its diagonal hold every pair.
+    patches = tiling.patches(members, members, small_pairs).where(F.col("row") <= F.col("column"))
+    found = tiling.tiles(patches).applyInArrow(
+        tile_counts.strong_pairs, "a long, b long, shared long"
+    )
+    once = found.where((F.col("a") < F.col("b")) | (tiling.block("a") != tiling.block("b")))
+    return once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     """Each ``item`` that shares a group with others, with the exact number of ``neighbours``.
 

@@ -48,25 +48,34 @@ class Tile:
 
     def cells(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The left index, right index and summed weight of every cell that a patch covers."""
+        # A strip is one row of one patch: a left entry, and the span of that patch's right entries.
         by_row = np.argsort(self.left.index)
         rows, lengths = self.left.index[by_row], self.right.lengths
         patches = np.repeat(np.arange(len(lengths)), self.left.lengths)[by_row]
         starts, widths = (np.cumsum(lengths) - lengths)[patches], lengths[patches]
-        weights = np.unique(self._weights)
-        kinds = np.searchsorted(weights, self._weights)[patches]
 
-        # A row is never cut in two: all of it goes to the step in which it begins.
+        # A row is never cut in two: all its strips go to the step in which it begins.
         steps = np.cumsum(widths)[np.searchsorted(rows, rows)] // CELLS_PER_STEP
-        for step in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(steps)) + 1):
-            width = widths[step]
-            shifts = np.repeat(starts[step] + width - np.cumsum(width), width)
-            columns = self.right.index[np.arange(len(shifts)) + shifts]
-            # Row, column and weight are packed into one number, which sorts far faster.
-            bases = rows[step] * self.right.size * len(weights) + kinds[step]
-            packed = np.sort(np.repeat(bases, width) + columns * len(weights))
-            cells, kind = np.divmod(packed, len(weights))
-            firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-            yield *np.divmod(cells[firsts], self.right.size), np.add.reduceat(weights[kind], firsts)
+        for strips in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(steps)) + 1):
+            width = widths[strips]
+            columns = self.right.index[_spans(starts[strips], width)]
+            covered = np.repeat(rows[strips] * self.right.size, width) + columns
+            cells, totals = _add_up(covered, self._weights[patches[strips]], width)
+            yield *np.divmod(cells, self.right.size), totals
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all the ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
+
+def _add_up(keys: np.ndarray, weights: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys and their total weights. Each weight is that of a run of keys."""
+    values, codes = np.unique(weights, return_inverse=True)
+    # Key and weight are packed into one number, which sorts far faster than by an index.
+    keys, codes = np.divmod(np.sort(keys * len(values) + np.repeat(codes, runs)), len(values))
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[firsts], np.add.reduceat(values[codes], firsts)
 
 
 def strong_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +95,6 @@ def partner_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     tile = Tile(batches)
     partners = np.zeros(tile.left.size, np.int64)
     for a, b, _ in tile.cells():
-        outside = tile.left["home"][a] & tile.right["giants"][b] == 0
+        outside = (tile.left["home"][a] & tile.right["giants"][b]) == 0
         np.add.at(partners, a[outside], 1)
     yield pa.record_batch([tile.left["item"], partners], ["item", "partners"])

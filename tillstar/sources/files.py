@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import SparkSession
 
 class Entry(NamedTuple):
     path: str
-    size: int
 
     @property
     def name(self) -> str:
@@ -18,7 +18,7 @@ class Entry(NamedTuple):
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,16 +33,22 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _listed(spark: SparkSession, path: str) -> Iterator[Entry]:
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        entry = Entry(status.getPath().toString())
+        if not entry.name.startswith(("_", ".")):
+            yield entry
+
+
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's visible children by name; a file lists itself and a missing path nothing."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    listed = (
-        Entry(status.getPath().toString(), status.getLen())
-        for status in system.listStatus(location)
-    )
-    return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
+    return sorted(_listed(spark, path))
+
+
+def any_entry(spark: SparkSession, path: str) -> Entry | None:
+    """One of the :func:`entries`, for a folder that may hold too many parts to go through."""
+    return next(_listed(spark, path), None)
 
 
 def can_move(spark: SparkSession, source: str, target: str) -> bool:
@@ -52,17 +58,22 @@ def can_move(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
+    """Rename a file or folder to a free path in an existing folder."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
-    if not system.exists(destination.getParent()):
-        system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet, to be removed when the application ends."""
     system, location = _locate(spark, path)

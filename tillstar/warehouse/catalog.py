@@ -74,6 +74,7 @@ class Warehouse:
 
     def _create(self, table: str, columns: T.StructType, layout: str = "") -> None:
         options = ", ".join(f"'{name}' '{value}'" for name, value in WRITE_OPTIONS.items())
+        files.make_folder(self.spark, self.folder(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns.toDDL()}) USING parquet "
             f"OPTIONS ({options}) {layout} LOCATION {_literal(self.folder(table))}"
