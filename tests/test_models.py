@@ -53,6 +53,14 @@ def test_a_customers_own_age_does_not_inform_their_estimate(raw):
     assert moved and buyer not in moved
 
 
+def test_lists_stay_personal_long_after_the_last_purchases(raw):
+    stray = raw.transactions.withColumn("t_dat", F.lit(day("2090-01-01"))).limit(20)
+    star = RawStar(raw._replace(transactions=raw.transactions.union(stray)))
+    lists = recommendations(star, holdout_days=28).groupBy("customer_id")
+    chosen = [frozenset(found) for _, found in lists.agg(F.collect_set("article_id")).collect()]
+    assert len(set(chosen)) > len(chosen) / 10
+
+
 def test_distances_stay_exact_with_more_groups_than_axes(raw, tiny_dir, monkeypatch):
     monkeypatch.setattr(features, "MAX_AXES", 3)
     guarantees.customer_segments(segment_customers(RawStar(raw)).collect(), tiny_dir)

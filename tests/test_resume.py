@@ -3,9 +3,11 @@
 import pytest
 
 from tests.compare import assert_rows, stored_files
+from tests.shop import day, frame
 from tests.test_load import FACTS_OF_THE_SMALL_SHOP
 from tillstar.plans.load import load
 from tillstar.plans.resume import Ledger, load_missing_months
+from tillstar.schemas import TRANSACTIONS
 from tillstar.warehouse.catalog import Warehouse
 
 
@@ -40,6 +42,11 @@ def test_a_month_that_was_moved_in_but_not_recorded_is_not_doubled(small, wareho
     assert_rows(warehouse.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
 
 
+def test_a_placeholder_date_gets_a_month_like_any_other(spark, small, warehouse):
+    log = frame(spark, [(day("0001-01-01"), "001", 100, 1.0, 1)], TRANSACTIONS)
+    assert load_missing_months(small._replace(transactions=log), warehouse) == ["0001-01"]
+
+
 def test_a_full_refresh_clears_the_ledger(small, warehouse):
     load_missing_months(small, warehouse)
     load(small._replace(transactions=small.transactions.limit(0)), warehouse)

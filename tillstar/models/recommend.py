@@ -21,8 +21,10 @@ from tillstar.warehouse.star import Star
 # Fashions pass in weeks, whereas a customer's taste lasts.
 DEMAND_HALF_LIFE_DAYS = 14
 TASTE_HALF_LIFE_DAYS = 365
+# Even the oldest purchase tells this much of a taste, so lapsed customers keep lists of their own.
+LASTING_TASTE = 0.25
 # What everyone buys weighs as much as this many of a customer's own purchases.
-CROWD_WEIGHT = 20.0
+CROWD_WEIGHT = 10.0
 REPEAT_WEIGHT = 0.05
 
 _GROUP = "product_group_name"
@@ -89,6 +91,9 @@ def _demand(star: Star, cutoff: date) -> DataFrame:
 def _tastes(star: Star, cutoff: date) -> DataFrame:
     """Each buyer's ``taste`` for each ``group``, and the offer to ``repeat`` their last buy."""
 
+    def weight(day: str) -> Column:
+        return F.greatest(_faded(day, cutoff, TASTE_HALF_LIFE_DAYS), F.lit(LASTING_TASTE))
+
     def bought_last(article: str, day: str) -> Column:
         # The day in the upper bits, and a hash in the lower ones to break ties.
         days = F.shiftleft(F.unix_date(day).cast("long"), 40)
@@ -97,11 +102,11 @@ def _tastes(star: Star, cutoff: date) -> DataFrame:
     tastes = star.aggregate(
         ["customer_id", _GROUP],
         {"full_date": Between(high=cutoff)},
-        taste=(lambda day: F.sum(_faded(day, cutoff, TASTE_HALF_LIFE_DAYS)), "full_date"),
+        taste=(lambda day: F.sum(weight(day)), "full_date"),
         last_day=(F.max, "full_date"),
         article_id=(bought_last, "article_id", "full_date"),
     )
-    repeat = _offer(REPEAT_WEIGHT * _faded("last_day", cutoff, TASTE_HALF_LIFE_DAYS))
+    repeat = _offer(REPEAT_WEIGHT * weight("last_day"))
     return tastes.select(
         "customer_id", token(_GROUP).alias("group"), "taste", repeat.alias("repeat")
     )

@@ -92,6 +92,7 @@ def _months_of(transactions: DataFrame) -> set[str]:
 
 def _stage(raw: RawTables, warehouse: Warehouse, start: date, end: date) -> dict[str, str]:
     """Write the facts of a date range; return the folder of each month that has any."""
-    purchases = raw.transactions.where(F.col("t_dat").between(start, end))
+    # As text, because PySpark cannot pass on a placeholder date before the year 1000.
+    purchases = raw.transactions.where(F.col("t_dat").between(str(start), str(end)))
     facts = build_facts(purchases, key_maps(warehouse.tables()))
     return warehouse.stage(facts, f"{warehouse.location}/staged_months").months
