@@ -83,6 +83,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a :func:`make_temporary_folder` early. Any other path is refused."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    system.delete(location, True)
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a one-line JSON file, which readers see whole or not at all."""
     folder, name = posixpath.split(path)

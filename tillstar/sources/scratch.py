@@ -2,23 +2,39 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import is_single_process
 from tillstar.sources import files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_choosing_local_folder = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that every executor can reach and that outlives any of them.
+
+    A local session that names none gets a folder that is removed when the process ends.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    with _choosing_local_folder:
+        return f"file:{Path(_local_folder().name).resolve()}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillstar-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -27,18 +43,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    """A new, empty folder in the shared folder.
+
+    It is removed at the end of the :func:`scratch_scope` around it, or else of the application.
+    """
     folder = new_folder(spark, "step")
     files.make_temporary_folder(spark, folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table that lasts as long as the application.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose results are written elsewhere, so that its working storage ends with it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table in a :func:`temporary_folder`.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the table has
     a true size for Spark to choose joins by, and later steps read only the columns they use.
     """
     folder = temporary_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
