@@ -1,0 +1,32 @@
+"""Joining decisions back to texts without shuffling the texts that they do not concern.
+
+The keys of the decisions are hashed into a bitmap of fixed size. A row that misses the bitmap
+certainly has no decision and stays where it is; only the others take part in the exact join. A
+full bitmap lets every row through, which costs one shuffle and changes no result.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast has at most this many rows of two longs, whatever the size of the data.
+BITMAP_WORDS = 2**21
+
+
+def sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be in the table, and those whose key is not."""
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(_bit(hashed)).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_hit = F.coalesce(F.col("_bits").bitwiseAND(_bit(hashed)), F.lit(0)) != 0
+    return probed.where(is_hit).select(*rows.columns), probed.where(~is_hit).select(*rows.columns)
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join wide rows to a stored table that has one row each for a minority of them."""
+    suspects, clear = sieve(rows, table, key)
+    return suspects.join(table, key, "left").unionByName(clear, allowMissingColumns=True)
+
+
+def _bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
