@@ -42,18 +42,18 @@ def spanning_links(
         raise ValueError("max_distance must be from 0 to 63")
     random = np.random.default_rng(seed)
     distances = F.array(*(_distance(pivot) for pivot in _random_words(random, pivots)))
-    rows = distinct.select(
-        "fingerprint", distances.cast("array<tinyint>").alias("distances"), F.lit(0).alias("cell")
-    )
-    everything = F.col("id").alias("cell"), F.lit(-1).cast("long").alias("free")
-    crowded = distinct.sparkSession.range(1).select(*everything)
-    settled = []
-    while not crowded.isEmpty():
-        banded = crowded.withColumn("bands", _bands(F.col("free"), max_distance + 1))
-        rows = materialize(_split(lookup(rows.drop("free"), banded, "cell"), random))
+    bands = _bands(F.col("free"), max_distance + 1)
+    table = distinct.select("fingerprint", distances.cast("array<tinyint>").alias("distances"))
+    whole = {"cell": F.lit(0), "free": F.lit(-1).cast("long")}
+    unsettled, settled = table.withColumns(whole).withColumn("bands", bands), []
+    while True:
+        rows = materialize(_split(unsettled, random))
         is_crowded = (F.col("count") > cell_rows) & (F.bit_count("free") > max_distance)
         crowded = materialize(rows.groupBy("cell", "free").count().where(is_crowded).drop("count"))
-        settled.append(lookup(rows, crowded, "cell", how="anti").drop("free"))
+        settled.append(lookup(rows.drop("free"), crowded, "cell", how="anti"))
+        if crowded.isEmpty():
+            break
+        unsettled = lookup(rows.drop("free"), crowded.withColumn("bands", bands), "cell")
     cells = union_all(settled).repartition("cell")
     in_order = cells.sortWithinPartitions("cell", F.col("distances")[0])
     return in_order.mapInArrow(partial(_search, max_distance=max_distance), "a long, b long")
