@@ -2,15 +2,32 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import exact_dedup, line_dedup, mixing, revisits, simhash, warc_files
-from tillstar.llm.tables import read_corpus_table, table_path
+from tillstar.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    revisits,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc_files,
+)
+from tillstar.llm.tables import read_corpus_table, read_labels, table_path
+from tillstar.llm.tokens import read_tokenizer
+from tillstar.llm.training import in_fold
 from tillstar.sources.scratch import temporary_folder
 
 # Dealt in turn to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 1
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +71,49 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = quality.train(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _judged(quality.score_quality(docs, model), held_out, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a third of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = toxicity.train(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _judged(toxicity.score_toxicity(docs, model), held_out, TOXICITY_THRESHOLD)
+
+
+def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 2,048 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing.pack(docs, read_tokenizer(TOKENIZER), END_OF_DOCUMENT).pieces.drop("chunk")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that rules find, and a list of all."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -16,3 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, which is a Parquet file or a folder of them, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """One column of the labels table as ``label``, beside its ``doc_id``."""
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", kind).toDF("doc_id", "label")
