@@ -30,6 +30,14 @@ def slices(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[slic
     return (slice(*ends) for ends in pairwise([*starts, len(texts)]))
 
 
+def number_distinct(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct large strings of all parts, and the number of each value among them."""
+    chunks = pa.chunked_array(parts, pa.large_string()).dictionary_encode().chunks
+    if not chunks:
+        return pa.array([""], pa.large_string()), np.zeros(0, np.int32)
+    return chunks[0].dictionary, np.concatenate([chunk.indices.to_numpy() for chunk in chunks])
+
+
 def windows(bounds: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Cover each run between ``bounds`` with overlapping windows; an empty run gets one too.
 

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.llm.columns import lower_ascii, whole_text, with_neutral_names
-from tillstar.llm.sieve import sieve
 from tillstar.operators.joins import lookup
+from tillstar.operators.sieve import sieve
 from tillstar.schemas import struct
 from tillstar.sources import files
 from tillstar.sources.scratch import materialize, scratch_scope, temporary_folder

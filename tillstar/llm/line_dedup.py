@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import WORD, document_key, indexes, let, whole_text
-from tillstar.llm.sieve import attach
 from tillstar.operators.joins import lookup
+from tillstar.operators.sieve import attach
 from tillstar.sources.scratch import materialize
 
 _SPANS = "array<struct<start:int,end:int>>"

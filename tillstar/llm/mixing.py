@@ -130,9 +130,8 @@ def _targets(measured: DataFrame, weights: DataFrame, budget: float, max_epochs:
         weights.groupBy(_origin()).agg(F.sum("weight").alias("weight")), "origin", "left"
     ).withColumn("weight", weight)
     size = F.col("source_size")
-    filling, totals = running_totals(
-        materialize(weighed), [F.try_divide(size, weight), "origin"], sizes=size, weights=weight
-    )
+    order = [F.try_divide(size, weight).asc_nulls_last(), "origin"]
+    filling, totals = running_totals(materialize(weighed), order, sizes=size, weights=weight)
     unspent = budget * totals["sizes"] - max_epochs * (F.col("sizes") - size)
     guess = unspent / (totals["weights"] - F.col("weights") + weight)
     level = filling.where(weight > 0).agg(F.max(guess)).first()[0] or 0.0

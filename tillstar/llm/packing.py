@@ -18,8 +18,8 @@ from tillstar.llm.batches import as_bytes, from_bytes, windows
 from tillstar.llm.columns import quotient, whole_text
 from tillstar.llm.cutting_stock import plan_patterns
 from tillstar.llm.offsets import with_offsets
-from tillstar.llm.sieve import sieve
 from tillstar.llm.tokens import ID_TYPE, WordwiseEncoder
+from tillstar.operators.sieve import sieve
 from tillstar.sources.scratch import materialize
 
 # Lengths are rounded up to at most this many classes, which are the rows of the linear program.

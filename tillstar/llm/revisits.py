@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import whole_text
-from tillstar.llm.sieve import sieve
 from tillstar.llm.warc_files import HEADER_FIELDS
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
+from tillstar.operators.sieve import sieve
 from tillstar.sources.scratch import materialize
 
 # The profile that WARC 1.1 defines for a revisit of identical content.

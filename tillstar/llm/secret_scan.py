@@ -57,8 +57,11 @@ class MarkovModels(NamedTuple):
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Positive if the characters of an ASCII token speak for a random string."""
-        table = array_literal(self.log_ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
+        pairs = _transitions(token)
+        return let(
+            array_literal(self.log_ratios, "double"),
+            lambda table: F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + table[pair]),
+        )
 
 
 def train(samples: DataFrame) -> MarkovModels:
@@ -121,6 +124,7 @@ def labelled_samples(docs: DataFrame, max_phrases: int = 5000) -> DataFrame:
         pascal,
         F.concat(code_word(2), pascal, F.right(number, F.lit(2))),
         F.concat_ws("_", joined[1], number),
+        *(F.concat(F.lit(2 * mark), name) for mark, name in zip("_-/", joined[1:])),
     ]
 
     def digest(turn: int) -> Column:

@@ -15,9 +15,9 @@ from tillstar.llm.columns import (
     words,
 )
 from tillstar.llm.pivot_search import spanning_links
-from tillstar.llm.sieve import sieve
 from tillstar.operators.graph import connected_components
 from tillstar.operators.joins import lookup
+from tillstar.operators.sieve import sieve
 from tillstar.sources.scratch import materialize
 
 # One sum counts two bits of the hashes, in the two halves of a long.

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillstar.llm.batches import as_bytes, from_bytes, slices
+from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -51,12 +51,10 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of non-null texts as packed :data:`ID_TYPE`, a few megabytes at a time."""
         parts = [_cut_into_words(texts[rows]) for rows in slices(texts)]
-        coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
-        known = coded.chunk(0).dictionary if len(coded) else pa.array([""], pa.large_string())
-        ids_of_words, done = self._encode_words(known), 0
+        distinct, numbers = number_distinct([words for words, _ in parts])
+        ids_of_words, done = self._encode_words(distinct), 0
         for words, first_words in parts:
-            numbers = coded[done : done + len(words)].combine_chunks().indices
-            ids, bounds = as_bytes(ids_of_words.take(numbers))
+            ids, bounds = as_bytes(ids_of_words.take(numbers[done : done + len(words)]))
             yield from_bytes(ids, bounds[first_words], pa.large_binary())
             done += len(words)
 

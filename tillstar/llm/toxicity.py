@@ -94,9 +94,10 @@ class WindowGru:
         for name, known in zip(("words", "runs"), vocabularies):
             embeddings[name] = np.zeros((len(known.codes), _EMBEDDING), np.float32)
             embeddings[name][:, 0] = _LEANING_SCALE * known.leanings
-        # One unit starts out attending to those odds, so the first steps pick sensible windows.
-        network["input"][:, -_UNITS, ::_EMBEDDING] = 1
-        network["attention"][::_UNITS] = network["output"][::_UNITS] = 3
+        if examples.has_both_labels():
+            # One unit starts out attending to those odds, so the first steps pick sensible windows.
+            network["input"][:, -_UNITS, ::_EMBEDDING] = 1
+            network["attention"][::_UNITS] = network["output"][::_UNITS] = 3
         model = cls(*vocabularies, network | embeddings, examples.prior())
         optimiser, spelling = Adam(network, 0.02, steps), model.spell(words)
 

@@ -28,12 +28,15 @@ class Examples(NamedTuple):
         """The smoothed log odds of label 1."""
         return float(np.log((self.labels.sum() + 0.5) / ((1 - self.labels).sum() + 0.5)))
 
+    def has_both_labels(self) -> bool:
+        return 0 < self.labels.sum() < len(self.labels)
+
     def balanced_batches(
         self, random: np.random.Generator, size: int, steps: int
     ) -> Iterator[np.ndarray]:
         """Row numbers with both labels equally often; nothing if a label is missing."""
         sides = [np.flatnonzero(self.labels == label) for label in (0, 1)]
-        for _ in range(steps if all(map(len, sides)) else 0):
+        for _ in range(steps if self.has_both_labels() else 0):
             yield np.concatenate([random.choice(side, size // 2) for side in sides])
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstar.llm.batches import as_bytes, from_bytes, slices
+from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, slices
 from tillstar.llm.training import Examples
 
 # Lengths in UTF-8 bytes, counting the spaces that mark the two ends of a word.
@@ -47,8 +47,7 @@ class Words(NamedTuple):
             split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
             found.append(split.flatten())
             counts.append(split.value_lengths().to_numpy())
-        coded = pa.chunked_array(found, pa.large_string()).dictionary_encode().combine_chunks()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.cumsum(np.r_[0, *counts]))
+        return cls(*number_distinct(found), np.cumsum(np.r_[0, *counts]))
 
     def _marked(self) -> tuple[np.ndarray, np.ndarray]:
         space, nothing = (pa.scalar(mark, pa.large_string()) for mark in (" ", ""))
