@@ -31,7 +31,7 @@ STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _PADDING = 256
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 48, 24
 _CHUNKS_AT_ONCE = 64
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 32, 8
+_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 32, 4
 
 
 def train(
@@ -39,7 +39,7 @@ def train(
     labels: DataFrame,
     max_rows: int = 6000,
     max_bytes: int = 24 * 2**20,
-    steps: int = 500,
+    steps: int = 2000,
     seed: int = 0,
 ) -> "ByteConvolution":
     """Fit the network to the sample that :func:`draw_examples` takes within these bounds.

@@ -33,9 +33,9 @@ _LEANING_SCALE = 0.4
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 5000,
-    max_bytes: int = 16 * 2**20,
-    steps: int = 400,
+    max_rows: int = 7000,
+    max_bytes: int = 20 * 2**20,
+    steps: int = 200,
     seed: int = 0,
 ) -> "WindowGru":
     """Fit the network to the sample that :func:`draw_examples` takes within these bounds.
