@@ -1,13 +1,15 @@
 """Token ids of whole texts under a byte-level BPE tokenizer.
 
-Such a tokenizer never merges across a space that follows a visible character. Texts are cut there,
-and each distinct word of a batch is encoded once, which gives the same ids several times faster.
+Such a tokenizer never merges a visible character with white space after it, nor a letter with
+punctuation after it. Texts are cut there, and each distinct word of a batch is encoded once, which
+gives the same ids several times faster.
 """
 
 import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,20 @@ from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, slices
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
-# Whether a byte can end a white-space character in UTF-8. There is none beyond U+3000.
-_MAY_END_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-)
+_SPACES, _PUNCTUATION = " \n", ".,:;!?)"
+
+
+def _safe_cuts() -> np.ndarray:
+    """By the byte after and the byte before a place, whether no token can span that place."""
+    # The bytes that can end a white-space character in UTF-8. There is none beyond U+3000.
+    ends = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+    is_safe = np.zeros((256, 256), bool)
+    is_safe[list(_SPACES.encode())] = ~np.isin(np.arange(256), ends)
+    is_safe[np.ix_(list(_PUNCTUATION.encode()), list(ascii_letters.encode()))] = True
+    return is_safe
+
+
+_SAFE_CUTS = _safe_cuts()
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -31,7 +43,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     splitter = parts["pre_tokenizer"] or {}
     cuts_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_texts = any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-    if not cuts_at_spaces or splitter["add_prefix_space"] or alters_texts:
+    added = "".join(token["content"] for token in parts["added_tokens"])
+    spans_cuts = any(mark in added for mark in _SPACES + _PUNCTUATION)
+    if not cuts_at_spaces or splitter["add_prefix_space"] or alters_texts or spans_cuts:
         raise ValueError(f"{name} is not a plain byte-level BPE tokenizer")
     return definition
 
@@ -62,7 +76,7 @@ class WordwiseEncoder:
         """Encode many words per call where they may be joined, and part the ids by byte counts."""
         data, bounds = as_bytes(words)
         inner = bounds[1:-1]
-        joinable = (data[inner] == ord(" ")) & ~_MAY_END_SPACE[data[inner - 1]]
+        joinable = _SAFE_CUTS[data[inner], data[inner - 1]]
         joinable[::_WORDS_PER_CALL] = False
         runs = from_bytes(data, np.r_[0, inner[~joinable], len(data)], pa.large_string())
         encodings = (
@@ -75,11 +89,10 @@ class WordwiseEncoder:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words with their leading space, and the bounds of each text among them."""
+    """All words with their leading white space, and the bounds of each text among them."""
     data, bounds = as_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[1:] == ord(" "))
-    is_cut[spaces[~_MAY_END_SPACE[data[spaces]]] + 1] = True
+    is_cut[1:-1] = _SAFE_CUTS.take(data[1:].astype(np.uint16) << 8 | data[:-1])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return from_bytes(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
