@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tests import guarantees
 from tests.compare import assert_rows
-from tests.shop import day, frame
-from tillstar.models import features
+from tests.shop import day, frame, write_tables
+from tillstar.models import features, queries
 from tillstar.models.age import estimate_ages
 from tillstar.models.forecast import weekly_forecast
 from tillstar.models.recommend import recommendations
 from tillstar.models.repurchase import repurchase_probabilities
-from tillstar.models.segments import segment_customers
 from tillstar.schemas import TRANSACTIONS
 from tillstar.sources.tables import read_raw_tables
-from tillstar.warehouse.star import RawStar
+from tillstar.warehouse.star import RawStar, open_star
 
 
 @pytest.fixture(scope="module")
@@ -61,9 +60,40 @@ def test_lists_stay_personal_long_after_the_last_purchases(raw):
     assert len(set(chosen)) > len(chosen) / 10
 
 
-def test_distances_stay_exact_with_more_groups_than_axes(raw, tiny_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_AXES", 3)
-    guarantees.customer_segments(segment_customers(RawStar(raw)).collect(), tiny_dir)
+def test_each_of_thousands_of_groups_has_an_axis(spark, tmp_path):
+    numbers = range(4200)
+    data_dir = write_tables(
+        tmp_path,
+        raw_articles=[(n, n, n, f"group {n}") for n in numbers],
+        raw_customers=[(str(n), 20 + n % 50) for n in numbers],
+        raw_transactions=[(day("2020-01-01"), str(n // 2), n, 1.0, 1) for n in numbers],
+    )
+    star = open_star(spark, data_dir)
+    profiles = features.buyer_profiles(star, "product_group_name")
+    vectors = [row.features for row in profiles.collect()]
+    assert sorted(index for vector in vectors for index in vector.indices) == list(numbers)
+    assert all(vector.size == 4200 and list(vector.values) == [0.5, 0.5] for vector in vectors)
+    assert estimate_ages(star).dropna().count() == 2100
+
+
+@pytest.mark.parametrize("name", ["customer_segments", "forecast_weekly_units"])
+def test_the_strictest_guarantees_hold_on_the_large_tables(spark, large_dir, name):
+    getattr(guarantees, name)(getattr(queries, name)(spark, large_dir).collect(), large_dir)
+
+
+@pytest.mark.parametrize(
+    "dates",
+    [
+        ("2018-01-01", "2020-12-31"),
+        ("2020-03-22", "2020-09-22"),
+        ("2020-03-01", "2020-09-01"),
+        ("2020-04-15", "2020-09-22"),
+    ],
+)
+def test_repurchase_is_calibrated_on_long_and_short_histories(spark, large_dir, dates):
+    raw = read_raw_tables(spark, large_dir)
+    cut = raw._replace(transactions=raw.transactions.where(F.col("t_dat").between(*dates)))
+    assert guarantees.repurchase_bounds(repurchase_probabilities(RawStar(cut)).collect())
 
 
 def test_a_forecast_follows_last_years_season_at_this_years_level(spark, small):

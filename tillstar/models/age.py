@@ -45,6 +45,5 @@ def _estimate_fold(buyers: DataFrame, fold: int) -> DataFrame:
     training = buyers.where((F.col("fold") != fold) & F.col("stated_age").isNotNull())
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit((YOUNGEST + OLDEST) / 2))
-    # The normal equations take one pass over the buyers, however many there are.
-    regression = LinearRegression(labelCol="stated_age", regParam=1.0, solver="normal")
+    regression = LinearRegression(labelCol="stated_age", regParam=1.0)
     return regression.fit(training).transform(held_out)

@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
+from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import number_rows
+from tillstar.schemas import struct
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
 
-# The most common attribute values get an axis each. Rarer ones only dilute the others' shares.
-MAX_AXES = 255
-
 
 def latest_day(star: Star) -> date:
     """The day of the latest fact. Without facts any day will do, as every model is then empty."""
@@ -30,21 +30,35 @@ def buyer_profiles(
 ) -> DataFrame:
     """One row per buyer: their ``units``, and the ``shares`` of those per :func:`token`.
 
-    ``features`` has the same shares as a vector. They are taken as if everyone had bought
-    ``prior`` more units of no kind. ``keep`` names further attributes of the customer to return.
+    ``features`` has the same shares as a sparse vector, with an axis for every value that anyone
+    has bought. They are taken as if everyone had bought ``prior`` more units of no kind. ``keep``
+    names further attributes of the customer to return.
     """
-    parts = F.map_from_entries(F.collect_list(F.struct(token(attribute), "units")))
-    shares = F.transform_values("parts", lambda _, part: part / (F.col("units") + prior))
-    buyers = materialize(
-        star.totals("customer_id", *keep, attribute)
+    bought = star.totals("customer_id", *keep, attribute).withColumn("token", token(attribute))
+    bought = materialize(bought.select("customer_id", *keep, "token", "units"))
+    axes = number_rows(bought.select("token").distinct(), ["token"], "axis")
+    parts = F.sort_array(F.collect_list(F.struct("axis", "token", "units")))
+    buyers = (
+        lookup(bought, axes, "token")
         .repartition("customer_id")
         .groupBy("customer_id", *keep)
         .agg(*sums("units"), parts.alias("parts"))
-        .select("customer_id", *keep, "units", shares.alias("shares"))
     )
-    reach = buyers.select(F.explode("shares")).groupBy("key").count()
-    axes = [row.key for row in reach.orderBy(F.desc("count"), "key").take(MAX_AXES)]
-    dense = F.transform(
-        F.lit(axes).cast("array<string>"), lambda axis: F.zeroifnull(F.col("shares")[axis])
+    shares = F.transform("parts.units", lambda part: part / (F.col("units") + prior))
+    indices = F.transform("parts.axis", lambda axis: axis - 1)
+    return materialize(
+        buyers.select(
+            "customer_id",
+            *keep,
+            "units",
+            F.map_from_arrays("parts.token", shares).alias("shares"),
+            _sparse_vector(axes.count(), indices, shares).alias("features"),
+        )
     )
-    return buyers.withColumn("features", array_to_vector(dense))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but parses its stored form without calling Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), struct(vector=VectorUDT())).vector

@@ -1,62 +1,122 @@
-"""Who will buy again soon."""
+"""Who will buy again soon.
 
+A "buy till you die" model (Schmittlein, Morrison and Colombo, 1987) with latent classes. While a
+customer is active, their visits come at random at the rate of their class. At some moment that
+nobody sees, they leave for good. Rates are per day, so every day of a history of any length
+informs them, and they give the chance of a visit within any horizon.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
+from math import log
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.features import latest_day
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import Star
 
-# With fewer examples of either outcome than this, a fitted model would only learn noise.
-MIN_EXAMPLES = 10
+
+class BuyingModel(NamedTuple):
+    """Each class's share of the buyers and its visits per day, and the daily rate of leaving."""
+
+    shares: tuple[float, ...]
+    rates: tuple[float, ...]
+    leaving: float
+
+
+# From a visit every eight months to one every four days, for customers who stay a year.
+FIRST_GUESS = BuyingModel((0.25,) * 4, (1 / 256, 1 / 64, 1 / 16, 1 / 4), 1 / 365)
 
 
 def repurchase_probabilities(
-    star: Star, horizon_days: int = 90, backtest: bool = True
+    star: Star, horizon_days: int = 90, backtest: bool = True, steps: int = 12
 ) -> DataFrame:
     """Each buyer's ``probability`` of buying again within ``horizon_days`` of a cutoff.
 
-    The cutoff is the latest fact's day. In a backtest it is one horizon earlier, and
-    ``bought_again`` tells what happened. A logistic regression learns from the buyers as they
-    stood one horizon before the cutoff, so no later fact informs it.
+    The cutoff is the latest fact's day. In a backtest it is one horizon earlier, no later fact
+    informs the model, and ``bought_again`` tells what happened. A short history says little about
+    leaving, so the few ``steps`` of fitting keep that rate near its first guess there.
     """
-    horizon = timedelta(horizon_days)
-    cutoff = latest_day(star) - (horizon if backtest else timedelta(0))
-    day, as_of = F.col("full_date"), F.col("as_of")
-    age = F.when(day <= as_of, F.datediff(as_of, day))
+    cutoff = latest_day(star) - timedelta(horizon_days if backtest else 0)
+    day = F.col("full_date")
+    age = F.when(day <= cutoff, F.datediff(F.lit(cutoff), day))
     buyers = materialize(
         star.totals("customer_id", "full_date")
-        .withColumn("as_of", F.explode(F.lit([cutoff - horizon, cutoff])))
-        .groupBy("customer_id", as_of)
+        .groupBy("customer_id")
         .agg(
             F.min(age).alias("recency_days"),
-            F.max(age).alias("tenure_days"),
-            F.count(age).alias("visits"),
-            F.count_if(age < horizon_days).alias("recent_visits"),
-            F.bool_or(F.datediff(day, as_of).between(1, horizon_days)).alias("bought_again"),
+            (F.max(age) - F.min(age)).alias("active_days"),
+            (F.count(age) - 1).alias("repeats"),
+            F.bool_or(day > cutoff).alias("bought_again"),
         )
-        .where(F.col("visits") > 0)
-    )
-    figures = F.array(*map(F.log1p, ("recency_days", "tenure_days", "visits", "recent_visits")))
-    examples = buyers.withColumns(
-        {"features": array_to_vector(figures), "label": F.col("bought_again").cast("double")}
+        .where(F.col("repeats") >= 0)
     )
-    training, current = examples.where(as_of < cutoff), examples.where(as_of == cutoff)
-
-    again = F.col("bought_again")
-    came_back, stayed_away = training.agg(F.count_if(again), F.count_if(~again)).first()
-    if min(came_back, stayed_away) < MIN_EXAMPLES:
-        # The share who came back, with its odds lowered for those who have stayed away longer.
-        odds = (came_back + 1) / (stayed_away + 1) * 2 / (1 + F.col("recency_days") / horizon_days)
-        scored = current.withColumn("probability", odds / (1 + odds))
-    else:
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-4, predictionCol="probability"
-        )
-        scored = regression.fit(training).transform(current)
+    histories = materialize(buyers.groupBy("recency_days", "active_days", "repeats").count())
+    model = FIRST_GUESS
+    for _ in range(steps):
+        model = _improved(model, histories)
+
+    def chance(kind: Column) -> Column:
+        either = kind.rate + model.leaving
+        return kind.active * kind.rate / either * -F.expm1(-either * horizon_days)
+
     outcome = ["bought_again"] if backtest else []
-    return scored.select("customer_id", "recency_days", *outcome, "probability")
+    probability = _total(_classes(model), chance).alias("probability")
+    return buyers.select("customer_id", "recency_days", *outcome, probability)
+
+
+def _total(classes: Column, amount: Callable[[Column], Column]) -> Column:
+    return F.aggregate(classes, F.lit(0.0), lambda total, kind: total + amount(kind))
+
+
+def _classes(model: BuyingModel) -> Column:
+    """Per class, a buyer's chance to be a ``member``, an ``active`` one, and ``days`` as such."""
+    silence = F.col("recency_days")
+
+    def supposed(kind: Column) -> Column:
+        rate, either = kind[1], kind[1] + model.leaving
+        # The silence since the last visit is either a pause or the end.
+        paused = F.exp(-either * silence)
+        ended = model.leaving / either * (1 - paused)
+        lingered = silence * paused * rate / either + ended / either
+        visits = F.col("repeats") * F.log(rate) - either * F.col("active_days")
+        return F.struct(
+            rate.alias("rate"),
+            (kind[0] + visits + F.log(paused + ended)).alias("log_chance"),
+            (paused / (paused + ended)).alias("active"),
+            (F.col("active_days") + lingered / (paused + ended)).alias("days"),
+        )
+
+    def weighed(kinds: Column) -> Column:
+        def one(kind: Column) -> Column:
+            member = 1 / _total(kinds, lambda other: F.exp(other.log_chance - kind.log_chance))
+            shared = ((member * kind[name]).alias(name) for name in ("active", "days"))
+            return F.struct(kind.rate.alias("rate"), member.alias("member"), *shared)
+
+        return F.transform(kinds, one)
+
+    kinds = F.lit([[log(share), rate] for share, rate in zip(model.shares, model.rates)])
+    return F.transform(F.array(F.transform(kinds, supposed)), weighed)[0]
+
+
+def _improved(model: BuyingModel, histories: DataFrame) -> BuyingModel:
+    """One step of expectation-maximisation. The first guess counts as one more observation."""
+    buyers, member = F.col("count"), F.col("member")
+    amounts = (member, member * F.col("repeats"), F.col("days"), member - F.col("active"))
+    by_class = (
+        histories.select("*", F.posexplode(_classes(model)).alias("number", "kind"))
+        .select("*", "kind.*")
+        .groupBy("number")
+        .agg(*(F.sum(buyers * amount) for amount in amounts))
+    )
+    if not (rows := sorted(by_class.collect())):
+        return model
+    _, members, visits, days, gone = zip(*rows)
+    return BuyingModel(
+        tuple((own + 1) / (sum(members) + len(members)) for own in members),
+        tuple((v + 1) / (d + 1 / guess) for v, d, guess in zip(visits, days, FIRST_GUESS.rates)),
+        (sum(gone) + 1) / (sum(days) + 1 / FIRST_GUESS.leaving),
+    )
