@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tillstar.sources import files
 from tillstar.sources.database import Database
-from tillstar.sources.scratch import materialize, new_folder, shared_folder
+from tillstar.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
 
 
 def cluster_session(**settings: str) -> SimpleNamespace:
@@ -30,3 +31,18 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     rows = materialize(spark.range(10))
     assert rows.count() == 10
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_a_local_session_gets_one_folder_without_being_changed():
+    session = cluster_session()
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session) == shared_folder(session) and not session.conf
+
+
+def test_a_scope_frees_what_it_made_and_nothing_else(spark, tmp_path):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = materialize(outer).inputFiles()
+    assert outer.count() == 3 and not any(files.exists(spark, path) for path in inner)
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        files.remove_temporary_folder(spark, str(tmp_path))

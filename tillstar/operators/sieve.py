@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 BITMAP_WORDS = 2**21
 
 
-def sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key may be in the table, and those whose key is not."""
+def with_suspicion(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add ``_suspect``, which is false only for rows whose key is not in the table."""
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(_bit(hashed)).alias("_bits"))
     probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_hit = F.coalesce(F.col("_bits").bitwiseAND(_bit(hashed)), F.lit(0)) != 0
-    return probed.where(is_hit).select(*rows.columns), probed.where(~is_hit).select(*rows.columns)
+    return probed.withColumn("_suspect", is_hit).drop("_word", "_bits")
+
+
+def sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be in the table, and those whose key is not."""
+    probed, is_suspect = with_suspicion(rows, table, key), F.col("_suspect")
+    return probed.where(is_suspect).drop("_suspect"), probed.where(~is_suspect).drop("_suspect")
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -21,11 +21,15 @@ MONTHLY_CHANNEL_REPORT = """
 
 
 def report_from_files(
-    input_dir: str, sample_dir: str, warehouse: Warehouse, statement: str = MONTHLY_CHANNEL_REPORT
+    input_dir: str,
+    sample_dir: str,
+    warehouse: Warehouse,
+    statement: str = MONTHLY_CHANNEL_REPORT,
+    multiline_log: bool = False,
 ) -> DataFrame:
     """Cut the default sample from raw files, load it, and run SQL over the five tables."""
     spark = warehouse.spark
-    subset_files(spark, input_dir, sample_dir)
+    subset_files(spark, input_dir, sample_dir, multiline_log=multiline_log)
     load(read_sample(spark, sample_dir), warehouse)
     warehouse.register_views()
     return spark.sql(statement)

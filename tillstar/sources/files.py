@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 class Entry(NamedTuple):
     path: str
+    size: int
 
     @property
     def name(self) -> str:
@@ -33,17 +34,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def _listed(spark: SparkSession, path: str) -> Iterator[Entry]:
+def _listed(spark: SparkSession, path: str, hidden: bool = False) -> Iterator[Entry]:
     system, location = _locate(spark, path)
     for status in system.listStatus(location) if system.exists(location) else ():
-        entry = Entry(status.getPath().toString())
-        if not entry.name.startswith(("_", ".")):
+        entry = Entry(status.getPath().toString(), status.getLen())
+        if hidden or not entry.name.startswith(("_", ".")):
             yield entry
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's visible children by name; a file lists itself and a missing path nothing."""
-    return sorted(_listed(spark, path))
+def entries(spark: SparkSession, path: str, hidden: bool = False) -> list[Entry]:
+    """A folder's children by name; a file lists itself and a missing path nothing."""
+    return sorted(_listed(spark, path, hidden))
 
 
 def any_entry(spark: SparkSession, path: str) -> Entry | None:
@@ -104,6 +105,15 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
     move(spark, draft, path)
 
 
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def parquet_column_type(spark: SparkSession, path: str, column: str) -> str:
     """How a Parquet file declares a column, such as ``optional int32 t_dat (DATE)``.
 

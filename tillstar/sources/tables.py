@@ -42,7 +42,7 @@ def cluster_by_month(rows: DataFrame) -> DataFrame:
     return laned.hint("rebalance", "month_key", "_lane").drop("_lane")
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Replace a whole table with ``rows`` and return what it now holds."""
     rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
