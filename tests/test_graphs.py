@@ -1,6 +1,7 @@
 """Pair counts, components and PageRank against brute force, with groups of every size."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, permutations, product
 from unittest import mock
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 from tests.shop import frame
 from tillstar.operators import overlap, tile_counts
 from tillstar.operators.graph import Network, connected_components
@@ -71,6 +72,32 @@ def test_a_tile_adds_up_its_patches_and_gives_each_cell_once(patches):
     assert sorted(found) == sorted(expected.items())
 
 
+def test_small_groups_add_nothing_to_the_tiles_of_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "ROWS_PER_BLOCK", 100)
+    apply, tiled = overlap.Tiling.apply, []
+
+    def watched(tiling, patches, *work):
+        assert re.search(r"SortMergeJoin \[group#\w+, bit#\w+, row#", executed_plan(patches))
+        found = apply(tiling, patches, *work)
+        tiled.append((patches.count(), found.select(F.spark_partition_id()).distinct().count()))
+        return found
+
+    monkeypatch.setattr(overlap.Tiling, "apply", watched)
+    for couples in (0, 20_000):
+        large = spark.range(1000).selectExpr("-1L AS `group`", "id AS item")
+        small = spark.range(2 * couples).selectExpr("id div 2 AS `group`", "id AS item")
+        degrees = Network(Groups.of(large.union(small))).degrees()
+        assert degrees.where("neighbours = 999").count() == 1000
+    assert tiled == [(100, 8), (100, 8)]
+
+
+def test_bitmaps_of_several_words_count_the_shared_large_groups(groups_of, at_scale):
+    sets = random_sets(*[5, 2] * 150)
+    shared = Counter(pair for items in sets for pair in combinations(items, 2))
+    found = overlaps(groups_of(sets), lambda _: F.lit(4)).select("a", "b", "shared")
+    assert_rows(found, [(*pair, count) for pair, count in shared.items() if count >= 4])
+
+
 def test_a_group_with_billions_of_pairs_is_never_paired_up(spark):
     everything = spark.range(100_000).select(F.lit(-1).alias("group"), F.col("id").alias("item"))
     couples = [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, -1)]

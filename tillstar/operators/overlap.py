@@ -3,9 +3,11 @@
 The input has a row per ``group`` and ``item``: an order and an article id, say. Listing the pairs
 of a group costs the square of its size, so groups are treated by size:
 
-* A small group yields its few pairs, which Spark counts.
-* A large group is never paired up in a table. The item-by-item matrix is cut into tiles, each
-  task gets the slices of the groups that touch its tile, and only its findings leave it.
+* A small group yields its few pairs, which Spark counts. What such a pair shares of the large
+  groups is read off bitmaps, so these pairs never leave the JVM.
+* Among the items of large groups, the item-by-item matrix is cut into tiles. A group is cut into
+  slices, one per block of items, and a tile gets a *patch* of two slices from each group that
+  touches it. Pairs are formed and summed inside the tile, and only its findings leave it.
 * The very largest, the giants, become one bit each in a mask per item. An item that could not
   qualify on giants alone stays out of them, and its masks are compared only with those of the
   items that it meets elsewhere. This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
@@ -13,14 +15,21 @@ of a group costs the square of its size, so groups are treated by size:
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators import tile_counts
-from tillstar.operators.frames import both_directions, run_together, shuffle_partitions
+from tillstar.operators.frames import (
+    both_directions,
+    greatest_rows,
+    run_together,
+    shuffle_partitions,
+)
 from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import number_rows
 from tillstar.sources.scratch import materialize
 
 # A group with more items than this is large.
@@ -28,7 +37,7 @@ SMALL_GROUP = 64
 # Of the groups with more items than this, as many as a long has bits for are giants.
 GIANT_GROUP = 4096
 MAX_GIANTS = 63
-# About this many rows of group and item lie along each side of a tile.
+# About this many members of large groups lie along each side of a tile.
 ROWS_PER_BLOCK = 500_000
 
 
@@ -105,22 +114,50 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
         F.col("shared") + F.least("a.large", "b.large") >= F.greatest("a.needed", "b.needed")
     )
     if groups.large is not None:
-        pairs = _with_members(_count_in_tiles(groups, items, pairs), items, groups)
+        counted = _with_large_counts(pairs, groups).withColumn(
+            "shared", F.col("shared") + F.col("shared_large")
+        )
+        strong = counted.where(F.col("shared") >= F.greatest("a.needed", "b.needed"))
+        # A pair that the tiles find as well has its full count here, and only a part of it there.
+        found = _count_in_tiles(groups, items).union(strong.select("a.item", "b.item", "shared"))
+        pairs = _with_members(greatest_rows(found, "a", "b"), items, groups)
     return pairs.select("a.item", "b.item", "a.groups", "b.groups", "shared").toDF(
         "a", "b", "groups_a", "groups_b", "shared"
     )
 
 
-def _count_in_tiles(groups: Groups, items: DataFrame, small_pairs: DataFrame) -> DataFrame:
-    """The qualifying pairs, counted over the large groups and the given pairs of small ones."""
-    tiling = _Tiling(groups, ["item", "needed", "giants"])
+def _with_large_counts(pairs: DataFrame, groups: Groups) -> DataFrame:
+    """Add the number of large groups that the members ``a`` and ``b`` share, as ``shared_large``.
+
+    Each item has a sparse bitmap of its large groups. A pair walks through the words of the member
+    that is in fewer, and looks each one up for the other.
+    """
+    numbered = number_rows(groups.large.select("group").distinct(), ["group"], "number")
+    words = lookup(groups.large, numbered, "group").groupBy(
+        "item", F.shiftright("number", 6).alias("word")
+    )
+    bitmaps = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits")))
+
+    pairs = materialize(pairs)
+    may_share = F.least("a.large", "b.large") > 0
+    ends = F.sort_array(F.array(*(F.struct(f"{end}.large", f"{end}.item") for end in "ab"))).item
+    walked = pairs.where(may_share).withColumn("item", ends[0]).join(bitmaps, "item")
+    asked = walked.withColumn("item", ends[1]).withColumnRenamed("bits", "own")
+    answered = lookup(asked, bitmaps, "item", "word", how="left")
+    common = F.zeroifnull(F.sum(F.bit_count(F.col("own").bitwiseAND(F.col("bits")))))
+    counted = answered.groupBy(*pairs.columns).agg(common.alias("shared_large"))
+    return counted.union(pairs.where(~may_share).withColumn("shared_large", F.lit(0)))
+
+
+def _count_in_tiles(groups: Groups, items: DataFrame) -> DataFrame:
+    """The pairs that qualify on their large groups alone, with the number of those."""
+    tiling = Tiling(groups.large, ["item", "needed", "giants"])
     enters = (F.col("bit") == 0) | (F.bit_count("member.giants") >= F.col("member.needed"))
-    members = lookup(groups.large, _as_members(items), "item").where(enters)
+    hopeful = items.where(F.col("large") >= F.col("needed"))
+    members = lookup(groups.large, _as_members(hopeful), "item").where(enters)
     # The matrix is symmetric, so the tiles on and above its diagonal hold every pair.
-    patches = tiling.patches(members, members, small_pairs).where(F.col("row") <= F.col("column"))
-    found = tiling.tiles(patches).applyInArrow(
-        tile_counts.strong_pairs, "a long, b long, shared long"
-    )
+    patches = tiling.patches(members, members).where(F.col("row") <= F.col("column"))
+    found = tiling.apply(patches, tile_counts.strong_pairs, "a long, b long, shared long")
     once = found.where((F.col("a") < F.col("b")) | (tiling.block("a") != tiling.block("b")))
     return once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
@@ -136,63 +173,66 @@ def neighbour_counts(groups: Groups, small_pairs: DataFrame) -> DataFrame:
 
     # An item's largest giant is its home, and counts by its size rather than item by item.
     home = F.coalesce(F.min(F.nullif("bit", F.lit(0))), F.lit(0)).alias("home")
-    items = materialize(groups.memberships().groupBy("item").agg(_giants(), home))
+    by_item = groups.memberships().groupBy("item")
+    items = materialize(by_item.agg(F.count("bit").alias("large"), _giants(), home))
     members = lookup(groups.large, _as_members(items), "item")
     is_home = F.col("bit").bitwiseAND(F.col("member.home")) != 0
-    tiling = _Tiling(groups, ["item", "home", "giants"])
-    patches = tiling.patches(
-        members.where(~is_home), members, _with_members(small_pairs, items, groups)
-    )
-    away = tiling.tiles(patches).applyInArrow(
-        tile_counts.partner_counts, "item long, partners long"
-    )
+    tiling = Tiling(groups.large, ["item", "home", "giants"])
+    patches = tiling.patches(members.where(~is_home), members)
+    away = tiling.apply(patches, tile_counts.partner_counts, "item long, partners long")
     # In its large groups an item also meets itself.
     at_home = members.groupBy("item").agg(F.max(F.when(is_home, F.col("size")).otherwise(0)) - 1)
-    return away.union(at_home).groupBy("item").agg(F.sum("partners").alias("neighbours"))
+    counted = _with_large_counts(_with_members(small_pairs, items, groups), groups)
+    only_small = both_directions(counted.where(F.col("shared_large") == 0))
+    partners = away.union(at_home).union(only_small.select("a.item", F.lit(1)))
+    return partners.groupBy("item").agg(F.sum("partners").alias("neighbours"))
 
 
-class _Tiling:
-    """Items hashed into blocks. A tile is the pairs of one ``row`` and one ``column`` block."""
+class Tiling:
+    """Items of large groups hashed into blocks. A tile pairs a ``row`` and a ``column`` block."""
 
-    def __init__(self, groups: Groups, member_fields: list[str]):
+    def __init__(self, large: DataFrame, member_fields: list[str]):
         self._fields = member_fields
-        self._tasks = shuffle_partitions(groups.small.sparkSession)
-        by_size = groups.memberships().count() / ROWS_PER_BLOCK
-        self._blocks = ceil(max(by_size, sqrt(4 * self._tasks)))
+        self._tasks = shuffle_partitions(large.sparkSession)
+        self._blocks = ceil(max(large.count() / ROWS_PER_BLOCK, sqrt(4 * self._tasks)))
 
     def block(self, item: str) -> Column:
         return F.pmod(F.xxhash64(item), self._blocks)
 
-    def patches(self, lefts: DataFrame, rights: DataFrame, pairs: DataFrame) -> DataFrame:
-        """What each tile gets of the members of large groups, and of the pairs in small ones."""
+    def patches(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        """Each tile's slices of the ``member`` column, and the ``weight`` with which they meet."""
 
-        def by_field(members: Column) -> Column:
+        def copies(members: DataFrame, name: str, axis: str, facing: DataFrame) -> DataFrame:
+            """Each slice once for every block in which its group has ``facing`` members."""
+            blocked = self._spread(members.withColumn(axis, self.block("item")), "group", axis)
+            listed = F.sort_array(F.collect_list("member"))
             # Lists of plain numbers are half the size of a list of structs.
-            return F.struct(*(members[field].alias(field) for field in self._fields))
-
-        def slices(members: DataFrame, axis: str, name: str) -> DataFrame:
-            in_block = members.groupBy("group", "bit", self.block("item").alias(axis))
-            listed = in_block.agg(F.sort_array(F.collect_list("member")).alias(name))
-            return listed.withColumn(name, by_field(F.col(name)))
-
-        patch = ["row", "column", "lefts", "rights"]
+            by_field = F.struct(*(listed[field].alias(field) for field in self._fields))
+            slices = blocked.groupBy("group", "bit", axis).agg(by_field.alias(name))
+            reach = facing.groupBy("group").agg(F.collect_set(self.block("item")).alias("reach"))
+            reaching = self._spread(slices.join(reach, "group"), "group", axis)
+            other_axis = "column" if axis == "row" else "row"
+            copied = reaching.withColumn(other_axis, F.explode("reach")).drop("reach")
+            return self._spread(copied, *place)
+
+        place = ["group", "bit", "row", "column"]
         # Equal patches are merged, so staples that are in every group cannot flood their tile.
         # Giants only bring items together: their share of the count comes from the masks.
-        of_large = (
-            slices(lefts, "row", "lefts")
-            .join(slices(rights, "column", "rights").hint("merge"), ["group", "bit"])
-            .groupBy(*patch)
+        return (
+            copies(lefts, "lefts", "row", rights)
+            .join(copies(rights, "rights", "column", lefts).hint("merge"), place)
+            .groupBy("row", "column", "lefts", "rights")
             .agg(F.count_if(F.col("bit") == 0).alias("weight"))
         )
-        ends = (by_field(F.array(end)) for end in "ab")
-        of_small = both_directions(pairs).select(
-            self.block("a.item"), self.block("b.item"), *ends, "shared"
-        )
-        return of_large.union(of_small)
 
-    def tiles(self, patches: DataFrame) -> GroupedData:
-        # An explicit count: tiles are far more work than their bytes tell adaptive execution.
-        return patches.repartition(self._tasks, "row", "column").groupBy("row", "column")
+    def apply(self, patches: DataFrame, work: tile_counts.TileWork, schema: str) -> DataFrame:
+        """Do the work on every tile, with one call to Python for all the tiles of a task."""
+        in_order = self._spread(patches, "row", "column").sortWithinPartitions("row", "column")
+        return in_order.mapInArrow(partial(tile_counts.tile_by_tile, work), schema)
+
+    def _spread(self, rows: DataFrame, *key: str) -> DataFrame:
+        # An explicit count: these rows are far more work than their bytes tell adaptive execution.
+        return rows.repartition(self._tasks, *key)
 
 
 def _as_sets(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ A tile arrives as patches. A patch says that each of its ``lefts`` meets each of
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A step adds up about this many cells, few enough to stay in the processor's cache.
 CELLS_PER_STEP = 2**16
 
+TileWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tile_by_tile(work: TileWork, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Do the work on each tile of patches that are sorted by ``row`` and ``column``."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            tiles = batch["row"].to_numpy() << 32 | batch["column"].to_numpy()
+            for start, stop in pairwise(np.flatnonzero(np.diff(tiles, prepend=-1, append=-1))):
+                yield tiles[start], batch.slice(start, stop - start)
+
+    for _, own in groupby(pieces(), key=lambda piece: piece[0]):
+        yield from work(batch for _, batch in own)
+
 
 class Side:
     """The distinct members along one side of a tile, with their fields by name.
