@@ -138,7 +138,20 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
 
     changed_articles = [article(dice.choice([*numbers[:6], 77])) for _ in range(12)]
     changed_customers = [customer(dice.choice([*buyers[:9], "late", "new"])) for _ in range(40)]
+    actions = ["correct", "correct", "return"]
+    corrections = [
+        (
+            index,
+            first_sent + timedelta(hours=11 * index),
+            moment(),
+            dice.choice([dice.randrange(320), dice.randrange(20), 5]),
+            mostly(dice.choice(actions), [None, "Return", ""]),
+            *purchase(day("2020-08-20"), 500),
+        )
+        for index in range(250)
+    ]
     return {
+        "purchase_corrections": corrections + corrections[::4],
         "raw_transactions": log,
         "raw_articles": articles + articles[:5],
         "raw_customers": customers + customers[:5],

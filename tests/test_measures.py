@@ -48,6 +48,8 @@ def test_the_bridge_leads_from_last_years_sales_to_this_years(star):
     months = [
         ("2020-02", 10.0, 0.0, 0.0, 2.0, 30.0, 42.0),
         ("2020-03", 20.0, 0.0, 0.0, 5.0, 10.0, 35.0),
+        *((f"2020-0{month}", *[0.0] * 6) for month in (4, 5, 6, 7)),
+        ("2020-08", 0.0, 0.0, 0.0, 0.0, 40.0, 40.0),
     ]
     assert_rows(overview.year_over_year_bridge(star), months)
 

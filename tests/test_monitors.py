@@ -43,6 +43,14 @@ def test_lost_and_repeated_deliveries_stand_out_but_closed_sundays_do_not(spark,
     assert_rows(monitors.unusual_days(star), findings)
 
 
+def test_every_trading_day_of_a_long_outage_is_listed(spark, small):
+    days = [day("2020-01-06") + timedelta(offset) for offset in range(140) if offset % 7 < 6]
+    log = [(when, "001", 100, 1.0, 2) for when in days[:30] + days[90:]] * 30
+    star = RawStar(small._replace(transactions=frame(spark, log, TRANSACTIONS)))
+    findings = [("Online", when, 0, 30.0, "missing") for when in days[30:90]]
+    assert_rows(monitors.unusual_days(star), findings)
+
+
 def test_placeholder_prices_are_suspect_but_markdowns_are_not(spark, small):
     prices = [20.0, 20.0, 20.0, 6.0, 0.01, 0.0, 9999.0, 9999.0]
     log = frame(spark, [(day("2020-01-01"), "001", 100, p, 1) for p in prices], TRANSACTIONS)

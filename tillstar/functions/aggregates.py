@@ -9,12 +9,6 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def value_set(name: str) -> Column:
-    """The distinct values of a column. Unlike ``collect_set``, this keeps null."""
-    values = F.collect_set(name)
-    return F.when(F.count(name) < F.count("*"), F.array_append(values, None)).otherwise(values)
-
-
 def share(name: str, *within: str) -> Column:
     """A column over its total among the rows that agree on ``within``; null if that is 0.
 

@@ -22,6 +22,8 @@ PIECES_PER_TASK = 4
 # A log names about this many unlisted ids for every listed one.
 USUALLY_UNLISTED = 0.02
 
+HotKeyFinder = Callable[[DataFrame, Sequence[str]], dict[int, int]]
+
 
 def fits_broadcast(table: DataFrame, part: float = 1.0) -> bool:
     """Whether the table, or such a ``part`` of it, is within Spark's broadcast threshold.
@@ -33,6 +35,11 @@ def fits_broadcast(table: DataFrame, part: float = 1.0) -> bool:
     return size <= threshold / part
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast if the table :func:`fits_broadcast`, and else leave the join to Spark."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key, with the number of pieces to split it into: a power of two."""
     all_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
@@ -44,6 +51,19 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return {found: 2 ** ceil(log2(seen / piece)) for found, seen in counts.items() if seen > piece}
 
 
+def remembered_hot_keys() -> HotKeyFinder:
+    """A :func:`hot_keys` that reads the same frame of keys only once."""
+    known = {}
+
+    def find(keys: DataFrame, key: Sequence[str]) -> dict[int, int]:
+        plan = keys.semanticHash()
+        if plan not in known:
+            known[plan] = hot_keys(keys, key)
+        return known[plan]
+
+    return find
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
@@ -70,6 +90,7 @@ def lookup(
     how: str = "inner",
     probe: DataFrame | None = None,
     balanced: bool = False,
+    find_hot: HotKeyFinder = hot_keys,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key: inner, left, semi or anti.
 
@@ -88,10 +109,12 @@ def lookup(
         # What is left of it has at most one row per row of the batch.
         partners = table.join(F.broadcast(keys.distinct()), list(key), "semi")
         return rows.join(F.broadcast(partners), list(key), how)
-    return salted_join(rows, table, key, how, {} if balanced else hot_keys(keys, key))
+    return salted_join(rows, table, key, how, {} if balanced else find_hot(keys, key))
 
 
-def keep_listed(rows: DataFrame, table: DataFrame, key: str, probe: DataFrame) -> DataFrame:
+def keep_listed(
+    rows: DataFrame, table: DataFrame, key: str, probe: DataFrame, find_hot: HotKeyFinder = hot_keys
+) -> DataFrame:
     """A semi :func:`lookup` for a table that lists nearly all the keys of the rows.
 
     Where the table is too large to broadcast, the keys that it lacks often are not. Finding them
@@ -104,7 +127,7 @@ def keep_listed(rows: DataFrame, table: DataFrame, key: str, probe: DataFrame) -
         unlisted = materialize(used.join(listed, key, "anti"))
         if fits_broadcast(unlisted):
             return rows.dropna(subset=key).join(F.broadcast(unlisted), key, "anti")
-    return lookup(rows, table, key, how="semi", probe=probe)
+    return lookup(rows, table, key, how="semi", probe=probe, find_hot=find_hot)
 
 
 def repeated_lookup(

@@ -19,21 +19,26 @@ NOISE_LIMIT = 3
 def unusual_days(star: Star, weeks: int = 8, factor: float = 2.0) -> DataFrame:
     """Days on which a channel sold nothing, or ``factor`` times less or more than usual.
 
-    They point to a delivery that was lost or loaded twice. Usual is the median of the same
-    weekday from ``weeks`` before to as many after, so a short closure does not become the norm.
+    They point to a delivery that was lost or loaded twice. Usual is the median of the same weekday
+    over the nearest ``weeks`` with sales on either side. A day without sales is held against the
+    last that had any, so no outage becomes the norm, and a weekday that never trades is excused.
     """
     day, units, usual = F.col("full_date"), F.col("units"), F.col("usual_units")
     sold = star.totals("channel_name", "full_date").drop("total_sales")
     latest = F.max(day).over(Window.partitionBy())
-    nearby = Window.partitionBy("channel_name", F.weekday(day)).orderBy(day)
+    alike = Window.partitionBy("channel_name", F.weekday(day))
+    level = F.percentile(units, 0.5).over(alike.orderBy(day).rowsBetween(-weeks, weeks))
+    trading = sold.withColumn("usual_units", level)
+    known = F.last(F.when(units > 0, usual), ignorenulls=True)
+    nearest = F.coalesce(*(known.over(alike.orderBy(way)) for way in (day, day.desc())))
     finding = (
         F.when(units == 0, "missing")
         .when(units * factor < usual, "low")
         .when(units > usual * factor, "high")
     )
     return (
-        fill_gaps(sold, "full_date", "day", ["channel_name"], until=latest)
-        .withColumn("usual_units", F.percentile(units, 0.5).over(nearby.rowsBetween(-weeks, weeks)))
+        fill_gaps(trading, "full_date", "day", ["channel_name"], until=latest)
+        .withColumn("usual_units", nearest)
         .where(finding.isNotNull() & (F.pow(units - usual, 2) > NOISE_LIMIT**2 * (usual + 1)))
         .withColumn("finding", finding)
     )

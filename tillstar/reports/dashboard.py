@@ -1,70 +1,39 @@
 """The one summary table from which a dashboard draws all its pages."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.aggregates import sums, value_set
-from tillstar.functions.dates import month_key
 from tillstar.reports.customers import age_band
-from tillstar.reports.measures import BASE, measure_columns
+from tillstar.reports.measures import measures_per_cell
+from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.tables import store
 from tillstar.warehouse.star import Star
 
 # The breakdowns, and the attribute behind each.
 BREAKDOWNS = {
-    "month": "month_start",
+    "month": "month_key",
     "channel": "channel_name",
     "product_group": "product_group_name",
     "colour": "colour_group_name",
     "garment_group": "garment_group_name",
     "age_band": "age",
 }
-# How a value becomes a label, where it is not one already.
-_LABELS = {"month": month_key, "age_band": age_band}
 
 
 def dashboard_summary(star: Star) -> DataFrame:
     """Base measures and exact buyers for ``all``, and for each label of each of ``BREAKDOWNS``."""
-    return (
-        _sales(star)
-        .unionByName(_buyers(star), allowMissingColumns=True)
-        .groupBy("breakdown", "label")
-        .agg(*sums("total_sales", "units", "customers"))
-        .select("breakdown", "label", *measure_columns(*BASE, "customers"))
-    )
-
-
-def _cell(breakdown: str, value: Column) -> Column:
-    label = _LABELS[breakdown](value) if breakdown in _LABELS else value
-    return F.struct(F.lit(breakdown).alias("breakdown"), label.cast("string").alias("label"))
-
 
-def _sales(star: Star) -> DataFrame:
-    attributes = BREAKDOWNS.values()
-    cells = (
-        F.when(F.grouping(name) == 0, _cell(breakdown, F.col(name)))
-        for breakdown, name in BREAKDOWNS.items()
-    )
-    return (
-        star.facts(*attributes, "price", "quantity")
-        .groupingSets([[], *([name] for name in attributes)], *attributes)
-        .agg(
-            F.coalesce(*cells, _cell("all", F.lit("all"))).alias("cell"),
-            F.sum("price").alias("total_sales"),
-            F.sum("quantity").alias("units"),
-        )
-        .select("cell.*", "total_sales", "units")
-    )
+    def cell(breakdown: str, label: Column) -> Column:
+        return F.struct(F.lit(breakdown).alias("breakdown"), label.cast("string").alias("label"))
 
+    labels = {breakdown: F.col(name) for breakdown, name in BREAKDOWNS.items()}
+    labels |= {"age_band": age_band(F.col("age")), "all": F.lit("all")}
+    cells = [cell(breakdown, label) for breakdown, label in labels.items()]
+    return measures_per_cell(star, list(BREAKDOWNS.values()), cells)
 
-def _buyers(star: Star) -> DataFrame:
-    """A row per buyer and cell. Only a buyer's sets of values are shuffled, not all these rows.
 
-    No set is larger than the summary itself, however much its buyer has bought.
-    """
-    sets = {name: (value_set, name) for name in BREAKDOWNS.values() if name != "age"}
-    buyers = star.aggregate(["customer_key", "age"], **sets).withColumn("age", F.array("age"))
-    cells = (F.transform(name, partial(_cell, breakdown)) for breakdown, name in BREAKDOWNS.items())
-    all_cells = F.array_append(F.concat(*cells), _cell("all", F.lit("all")))
-    return buyers.select(F.inline(all_cells), F.lit(1).alias("customers"))
+def refresh_dashboard(star: Star, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the summary, but only once that has been computed."""
+    summary = dashboard_summary(star)
+    with scratch_scope(summary.sparkSession):
+        return store(materialize(summary), path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import DATE_ATTRIBUTES, date_attributes
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_small, lookup
+from tillstar.schemas import CHANNEL, CUSTOMER
 from tillstar.warehouse.filters import Between, Filters, passes
 from tillstar.warehouse.star import Star
 
@@ -24,8 +25,8 @@ MEASURES = {
 BASE = ("total_sales", "units", "avg_price")
 LOYALTY = ("customers", "new_customers", "returning_customers", "retention_rate")
 
-# Attributes of which one customer can have an unbounded number of values.
-_FINE_GRAINED = {"article_key", "article_id", "product_code", "price"}
+# Grouped by these alone, even the busiest customer has no more than two rows a day.
+_COARSE = {*DATE_ATTRIBUTES, *CHANNEL.schema.names, *CUSTOMER.schema.names}
 
 
 def measure_columns(*names: str) -> list[Column]:
@@ -63,7 +64,7 @@ def evaluate(
         figures = [*sums("total_sales", "units"), F.count("*").alias("customers")]
         if any(name in LOYALTY[1:] for name in measures):
             firsts = first_dates(star, "customer_key")
-            buyers = lookup(buyers, firsts, "customer_key", balanced=_FINE_GRAINED.isdisjoint(by))
+            buyers = lookup(buyers, firsts, "customer_key", balanced=_COARSE.issuperset(by))
             figures.append(F.count_if(_is_new(by, where)).alias("new_customers"))
         cells = buyers.groupBy(*by).agg(*figures)
     else:
@@ -77,6 +78,28 @@ def evaluate(
     return cells.fillna(0, counts).select(*by, *measure_columns(*measures))
 
 
+def measures_per_cell(star: Star, attributes: Sequence[str], cells: Sequence[Column]) -> DataFrame:
+    """Base measures and exact buyers under several groupings, from one pass over the facts.
+
+    Each of ``cells`` is a struct of labels made from the attributes. Spark's grouping sets would
+    shuffle a copy of each row for every cell to count distinct buyers. Here a customer's summed
+    rows are brought together first, so the copies never leave their task.
+    """
+    copies = (
+        star.totals(*attributes, "customer_key")
+        .repartition("customer_key")
+        .select("customer_key", "total_sales", "units", F.inline(F.array(*cells)))
+    )
+    labels = copies.columns[3:]
+    return (
+        copies.groupBy(*labels, "customer_key")
+        .agg(*sums("total_sales", "units"))
+        .groupBy(*labels)
+        .agg(*sums("total_sales", "units"), F.count("*").alias("customers"))
+        .select(*labels, *measure_columns(*BASE, "customers"))
+    )
+
+
 def first_dates(star: Star, customer: str) -> DataFrame:
     """Each buyer's ``first_date``, by ``customer_key`` or ``customer_id``."""
     return star.aggregate([customer], first_date=(F.min, "full_date"))
@@ -121,6 +144,6 @@ def _prior_year(star: Star, by: Sequence[str], where: Filters, calendar: DataFra
     daily = star.totals("full_date", *others, where={**undated, "full_date": Between(first, last)})
     return (
         daily.withColumnRenamed("full_date", "_prior")
-        .join(F.broadcast(compared), "_prior")
+        .join(broadcast_if_small(compared), "_prior")
         .select(*by, F.col("total_sales").alias("sales_prior_year"))
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import date_attributes, month_key
-from tillstar.reports.measures import BASE, evaluate, measure_columns
+from tillstar.operators.series import fill_gaps
+from tillstar.reports.measures import BASE, evaluate, measures_per_cell
 from tillstar.warehouse.star import Star
 
 
@@ -62,7 +62,7 @@ def year_over_year_bridge(star: Star) -> DataFrame:
 
     Articles sold in only one of the two months count as dropped or added. For the others, the
     change in units at the old mean price is the volume effect, and the rest is the price effect.
-    Months without sales in either year are left out.
+    Every month from a year after the first fact to the last has a row, even if it sold nothing.
     """
     month, sales, prior = F.col("month_start"), F.col("total_sales"), F.col("sales_prior_year")
     is_prior = F.col("is_prior")
@@ -84,9 +84,18 @@ def year_over_year_bridge(star: Star) -> DataFrame:
         "price_effect": sales - at_old_price,
         "added_articles": F.when(prior.isNull(), sales),
     }
-    amounts = (F.zeroifnull(F.sum(step)).alias(name) for name, step in steps.items())
-    months = articles.groupBy(month).agg(*sums("sales_prior_year", "total_sales"), *amounts)
-    return months.dropna().select(month_key(month).alias("month_key"), prior, *steps, sales)
+    figures = {"sales_prior_year": prior, **steps, "total_sales": sales}
+    months = articles.groupBy(month).agg(*(F.sum(one).alias(name) for name, one in figures.items()))
+    last = F.max(F.when(sales.isNotNull(), month)).over(Window.partitionBy())
+    traded = months.withColumn("last", last).where(month <= F.col("last")).drop("last")
+    first_compared = F.add_months(F.min(month).over(Window.partitionBy()), 12)
+    return (
+        fill_gaps(traded, "month_start", "month")
+        .withColumn("first", first_compared)
+        .where(month >= F.col("first"))
+        .select(month_key(month).alias("month_key"), *figures)
+        .fillna(0.0)
+    )
 
 
 def cube(star: Star, attributes: Sequence[str]) -> DataFrame:
@@ -103,16 +112,4 @@ def cube(star: Star, attributes: Sequence[str]) -> DataFrame:
         )
         return F.struct(F.lit(level).alias("total_level"), *kept)
 
-    cells, labels = F.array(*map(cell, range(2 ** len(attributes)))), ["total_level", *attributes]
-    # Spark's own cube would shuffle a copy of each row for every cell to count distinct buyers.
-    # Here a customer's rows are brought together first, so the copies never leave their task.
-    return (
-        star.totals(*attributes, "customer_key")
-        .repartition("customer_key")
-        .select("customer_key", "total_sales", "units", F.inline(cells))
-        .groupBy(*labels, "customer_key")
-        .agg(*sums("total_sales", "units"))
-        .groupBy(*labels)
-        .agg(*sums("total_sales", "units"), F.count("*").alias("customers"))
-        .select(*labels, *measure_columns(*BASE, "customers"))
-    )
+    return measures_per_cell(star, attributes, [*map(cell, range(2 ** len(attributes)))])

@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.reports import channels, customers, estimates, overview, products
-from tillstar.reports.dashboard import dashboard_summary
+from tillstar.reports import channels, customers, estimates, overview, products, returns
+from tillstar.reports.dashboard import refresh_dashboard
 from tillstar.reports.measures import BASE, MEASURES, evaluate
-from tillstar.sources.scratch import new_folder
-from tillstar.sources.tables import read_table, store
+from tillstar.sources.scratch import shared_folder
+from tillstar.sources.tables import read_raw_tables, read_table
 from tillstar.warehouse.dimensions import date_dimension
 from tillstar.warehouse.filters import Between, Filters
 from tillstar.warehouse.star import open_star
@@ -83,9 +83,9 @@ def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the summary table that all four dashboard pages are drawn from."""
-    summary = dashboard_summary(open_star(spark, data_dir))
-    return store(summary, new_folder(spark, "dashboard"))
+    """Replace the summary table that all four dashboard pages are drawn from."""
+    target = f"{shared_folder(spark)}/tillstar-dashboard"
+    return refresh_dashboard(open_star(spark, data_dir), target)
 
 
 def top_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +225,10 @@ def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_sales_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales and their standard error, estimated from a ten percent sample."""
     return estimates.sampled_monthly_sales(open_star(spark, data_dir))
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product group and channel, how much of the feed's sales comes back and how soon."""
+    feed = read_table(spark, data_dir, "transaction_feed")
+    sold = read_raw_tables(spark, data_dir)._replace(transactions=feed)
+    return returns.return_rates(sold, read_table(spark, data_dir, "purchase_corrections"))

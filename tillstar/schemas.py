@@ -34,6 +34,13 @@ CUSTOMERS = struct(customer_id=STRING, age=INT, postal_code=STRING)
 FEED = struct(*struct(message_id=BIGINT, sent_at=TIMESTAMP), *TRANSACTIONS)
 ARTICLE_UPDATES = struct(*struct(update_id=BIGINT, changed_at=TIMESTAMP), *ARTICLES)
 CUSTOMER_UPDATES = struct(*struct(update_id=BIGINT, changed_at=TIMESTAMP), *CUSTOMERS)
+CORRECTIONS = struct(
+    *struct(correction_id=BIGINT, sent_at=TIMESTAMP, changed_at=TIMESTAMP),
+    *struct(message_id=BIGINT, action=STRING),
+    *TRANSACTIONS,
+)
+# A correction gives a message's whole record anew, or takes its purchase back.
+ACTIONS = ("correct", "return")
 
 INPUT_TABLES = {
     "raw_transactions": TRANSACTIONS,
@@ -43,6 +50,7 @@ INPUT_TABLES = {
     "transaction_feed": FEED,
     "article_updates": ARTICLE_UPDATES,
     "customer_updates": CUSTOMER_UPDATES,
+    "purchase_corrections": CORRECTIONS,
 }
 
 # Sales channel codes and their names. A channel's surrogate key equals its code.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import greatest_rows
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
-from tillstar.schemas import TIMESTAMP, Dimension
+from tillstar.schemas import ACTIONS, TIMESTAMP, TRANSACTIONS, Dimension
 from tillstar.warehouse.dimensions import assign_keys, current_rows
 
 
@@ -21,6 +21,13 @@ def latest_updates(updates: DataFrame, dimension: Dimension, *per: str) -> DataF
     return greatest_rows(updates.select(*key, *ranked_by, *dimension.attributes), *key)
 
 
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """Each message's last known action: the greatest ``changed_at``, then ``correction_id``."""
+    ranked = ["message_id", "changed_at", "correction_id", "action", *TRANSACTIONS.names]
+    known = corrections.where(F.col("action").isin(*ACTIONS))
+    return greatest_rows(known.select(ranked), "message_id")
+
+
 def merge_updates(stored: DataFrame, updates: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension after each id's latest update has replaced its attributes, even with nulls.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE_ATTRIBUTES, month_key
 from tillstar.operators.frames import greatest_rows
-from tillstar.operators.joins import keep_listed, lookup
+from tillstar.operators.joins import broadcast_if_small, keep_listed, lookup, remembered_hot_keys
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
 from tillstar.sources.tables import RawTables, read_raw_tables
 from tillstar.warehouse.dimensions import channel_name, covering_calendar
@@ -36,6 +36,9 @@ ATTRIBUTES = (
 class Star(ABC):
     """Facts, their dimensions, and the joins between them."""
 
+    def __init__(self) -> None:
+        self._find_hot = remembered_hot_keys()
+
     def facts(self, *columns: str, where: Filters | None = None) -> DataFrame:
         """One row per fact that passes the filters, with the named attributes."""
         where = _checked(columns, where)
@@ -119,10 +122,11 @@ class Star(ABC):
         if members is None:
             return rows
         if not fetched and probe is not None:
-            return keep_listed(rows, members, dimension.key, probe)
+            return keep_listed(rows, members, dimension.key, probe, self._find_hot)
         members = members.where(passes({name: F.col(name) for name in fetched}, where))
         how = "inner" if fetched else "semi"
-        return lookup(rows, members, dimension.key, how=how, probe=probe, balanced=probe is None)
+        skew = {"probe": probe, "balanced": probe is None, "find_hot": self._find_hot}
+        return lookup(rows, members, dimension.key, how=how, **skew)
 
 
 class RawStar(Star):
@@ -132,6 +136,7 @@ class RawStar(Star):
     """
 
     def __init__(self, raw: RawTables):
+        super().__init__()
         self.raw = raw
 
     def calendar(self) -> DataFrame:
@@ -179,6 +184,7 @@ class LoadedStar(Star):
     """The five tables of a loaded warehouse, whose facts are known to have all their keys."""
 
     def __init__(self, tables: Tables):
+        super().__init__()
         self.tables = tables
 
     def calendar(self) -> DataFrame:
@@ -200,7 +206,7 @@ class LoadedStar(Star):
             }
             days = self.calendar().where(passes(attributes, where))
             days = days.select(*(column.alias(name) for name, column in attributes.items()))
-            rows = rows.join(F.broadcast(days), keys)
+            rows = rows.join(broadcast_if_small(days), keys)
         if any(name in CHANNEL.schema.names for name in names):
             attributes = {name: F.col(name) for name in CHANNEL.schema.names}
             channels = self.tables[CHANNEL.table].where(passes(attributes, where))
