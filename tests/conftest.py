@@ -7,6 +7,8 @@ import pytest
 
 from tests.compare import AT_SCALE
 from tests.shop import odd_shop, small_shop, write_tables
+from tillstar.plans.incremental import FEED_FACTS
+from tillstar.plans.load import load
 from tillstar.session import build_session
 from tillstar.sources.tables import read_raw_tables
 from tillstar.warehouse.catalog import Warehouse
@@ -55,6 +57,11 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_shop())
@@ -78,3 +85,11 @@ def small(spark, small_dir):
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.in_shared_folder(spark)
+
+
+@pytest.fixture
+def loaded(spark, small) -> Warehouse:
+    """The small shop in a warehouse that takes the feed."""
+    warehouse = Warehouse.in_shared_folder(spark, FEED_FACTS)
+    load(small, warehouse)
+    return warehouse

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import connect
+from tests.compare import assert_rows, connect
 from tillstar.definitions import with_shared_terms
 
 
@@ -162,6 +162,10 @@ def predict_repurchase(rows: list, data_dir: str) -> dict | None:
     came_back = set(facts[facts.t_dat > cutoff].customer_id)
     expected = [(who, (cutoff - day).days, who in came_back) for who, day in last_days.items()]
     assert sorted(row[:3] for row in rows) == sorted(expected)
+    return repurchase_bounds(rows)
+
+
+def repurchase_bounds(rows: list) -> dict | None:
     assert all(0 <= row.probability <= 1 for row in rows)
     outcomes = [row.bought_again for row in rows]
     if len(rows) < 1000 or len(set(outcomes)) < 2:
@@ -211,3 +215,16 @@ def estimate_customer_age(rows: list, data_dir: str) -> dict | None:
     median_error = np.mean(abs(ages - np.median(ages)))
     assert error <= 0.9 * median_error
     return {"error": error, "median_error": median_error}
+
+
+def compact_fact_table(rows: list, data_dir: str) -> None:
+    statement = """
+        SELECT month_key, count(DISTINCT coalesce(sent_at::DATE::VARCHAR, 'log')), count(*),
+               sum(price), count(DISTINCT article_id), count(DISTINCT customer_id)
+        FROM (SELECT * FROM facts UNION ALL BY NAME SELECT * FROM feed_facts) GROUP BY ALL
+    """
+    months = connect(data_dir).execute(with_shared_terms(statement)).fetchall()
+    assert_rows([row[:6] for row in rows], months)
+    for row in rows:
+        assert row.files_before >= row.deliveries and row.files_after >= 1 >= row.small_after
+        assert row.rewritten == (row.small_before > 1) == (row.files_after < row.files_before)

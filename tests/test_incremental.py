@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, stored_files
 from tests.shop import day, frame
 from tillstar.plans import incremental
-from tillstar.plans.load import load
 from tillstar.quality.constraints import require_sound
 from tillstar.schemas import CUSTOMER, CUSTOMER_UPDATES, FEED, TRANSACTIONS
-from tillstar.warehouse.catalog import Warehouse
 
 SENT = datetime(2021, 1, 2)
 UPDATES = [
@@ -31,13 +29,6 @@ MERGED = [
 ]
 
 
-@pytest.fixture
-def loaded(spark, small) -> Warehouse:
-    warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
-    load(small, warehouse)
-    return warehouse
-
-
 def test_each_message_is_stored_once_and_no_file_is_rewritten(spark, loaded):
     late = (1, SENT, day("2020-03-01"), "003", 100, 5.0, 1)
     next_year = (2, SENT, day("2021-01-01"), "001", 100, 7.0, 2)
@@ -49,13 +40,22 @@ def test_each_message_is_stored_once_and_no_file_is_rewritten(spark, loaded):
     merged = stored_files(loaded.folder("f_transactions"))
     incremental.merge_delivery(loaded, frame(spark, [late, next_year], FEED), "again")
 
-    added = loaded.table("f_transactions").dropna().select("message_id", "delivery", "month_key")
+    added = loaded.table("f_transactions").select("message_id", "delivery", "month_key").dropna()
     assert_rows(added, [(1, "a", "2020-03"), (2, "b", "2021-01")])
     assert before.items() < merged.items() and len(merged) == len(before) + 2
     assert stored_files(loaded.folder("f_transactions")) == merged
     require_sound(loaded.tables())
 
 
+def test_the_calendar_grows_only_by_the_years_of_loaded_facts(spark, loaded):
+    placeholder = (1, SENT, day("9999-12-31"), "001", 100, 1.0, 1)
+    unloadable = (2, SENT, day("9998-12-31"), "999", 100, 1.0, 1)
+    incremental.merge_delivery(loaded, frame(spark, [unloadable], FEED), "a")
+    assert loaded.table("d_date").count() == 731
+    incremental.merge_delivery(loaded, frame(spark, [placeholder], FEED), "b")
+    assert loaded.table("d_date").count() == 731 + 365
+
+
 def test_reloading_a_month_touches_no_other(spark, loaded):
     def other_months() -> dict:
         stored = stored_files(loaded.folder("f_transactions"))

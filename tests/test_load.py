@@ -5,16 +5,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, stored_files
+from tests.compare import assert_rows, executed_plan, stored_files
 from tests.shop import NAN, day, frame
 from tillstar.functions.money import CENTS
 from tillstar.plans.load import build_dimensions, load, load_strictly
+from tillstar.plans.resume import load_missing_months
 from tillstar.quality.constraints import ConstraintError, star_violations
+from tillstar.reports.measures import evaluate
 from tillstar.schemas import FACTS, INT, struct
 from tillstar.sources import files
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import date_dimension
 from tillstar.warehouse.facts import build_facts, key_maps
+from tillstar.warehouse.swap import recover
 
 FACTS_OF_THE_SMALL_SHOP = [
     (20190228, 1, 1, 1, 10.0, 1, "2019-02"),
@@ -123,10 +126,34 @@ def test_every_broken_constraint_is_found(spark, small):
 
 def test_staged_facts_are_copied_where_they_cannot_be_moved(small, warehouse, monkeypatch):
     monkeypatch.setattr(files, "can_move", lambda *_: False)
-    load(small, warehouse)
+    load_missing_months(small, warehouse)
     assert_rows(warehouse.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
 
 
+def test_a_stopped_load_leaves_the_old_star_or_is_recovered(spark, small, warehouse, monkeypatch):
+    def load_until(owner, step: str) -> None:
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(owner, step)
+            load(small._replace(transactions=small[0].where("t_dat > '2020-08-01'")), warehouse)
+
+    load(small, warehouse)
+    load_until(files, "write_record")
+    assert_rows(warehouse.star().totals(), [(147.0, 8)])
+
+    load_until(Warehouse, "add_files")
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.schema}_reopened")
+    with pytest.raises(ValueError, match="being rewritten"):
+        reopened.star()
+    recover(reopened)
+    assert_rows(reopened.star().totals("year"), [(2020, 40.0, 1)])
+
+
+def test_a_calendar_too_large_to_broadcast_is_shuffled(loaded, at_scale):
+    prior = evaluate(loaded.star(), ["total_sales", "sales_prior_year"], ["year"])
+    assert "Broadcast" not in executed_plan(prior)
+    assert_rows(prior, [(2019, 30.0, None), (2020, 117.0, 30.0)])
+
+
 def test_a_schema_is_not_opened_at_another_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already stored"):
         Warehouse(spark, str(tmp_path), warehouse.schema)

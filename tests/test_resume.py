@@ -40,6 +40,18 @@ def test_a_month_that_was_moved_in_but_not_recorded_is_not_doubled(small, wareho
         load_missing_months(small, warehouse)
     assert len(load_missing_months(small, warehouse)) == 5
     assert_rows(warehouse.table("f_transactions"), FACTS_OF_THE_SMALL_SHOP)
+    assert not stored_files(f"{warehouse.location}/staged_months")
+
+
+def test_months_without_facts_are_not_staged_again(spark, small, warehouse, monkeypatch):
+    strays = [(day(when), "999", 100, 1.0, 1) for when in ("2017-01-05", "2021-06-05")]
+    raw = small._replace(transactions=small.transactions.union(frame(spark, strays, TRANSACTIONS)))
+    assert len(load_missing_months(raw, warehouse)) == 5
+    finished = stored_files(warehouse.location)
+    monkeypatch.delattr(Warehouse, "stage")
+    assert load_missing_months(raw, warehouse) == []
+    assert stored_files(warehouse.location) == finished
+    assert not any(name.startswith("staged") for name in finished)
 
 
 def test_a_placeholder_date_gets_a_month_like_any_other(spark, small, warehouse):

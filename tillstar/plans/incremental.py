@@ -5,55 +5,100 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_bounds, month_key, month_start
-from tillstar.operators.frames import run_together
-from tillstar.schemas import BIGINT, CALENDAR, FACT_TABLE, FACTS, STRING, Dimension, struct
-from tillstar.sources.scratch import materialize
+from tillstar.functions.dates import month_bounds
+from tillstar.schemas import (
+    BIGINT,
+    CALENDAR,
+    CORRECTIONS,
+    FACT_TABLE,
+    FACTS,
+    STRING,
+    Dimension,
+    struct,
+)
+from tillstar.sources import files
+from tillstar.sources.journal import Journal, within_reach
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import RawTables, is_written, store
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.changes import merge_updates
-from tillstar.warehouse.dimensions import covering_calendar
+from tillstar.warehouse.dimensions import calendar_of_years
 from tillstar.warehouse.facts import build_facts, is_complete, key_maps, mark_listed
+from tillstar.warehouse.swap import Swap, recover
 
-# Fact columns of a warehouse that takes the feed. The last two are null for facts from the log.
-FEED_FACTS = struct(*FACTS, message_id=BIGINT, delivery=STRING)
+# Fact columns of a warehouse that takes the feed. All three are null for facts of the full load.
+FEED_FACTS = struct(*FACTS, message_id=BIGINT, delivery=STRING, log_row=BIGINT)
 
 
-def extend_calendar(warehouse: Warehouse, purchases: DataFrame) -> None:
-    """Add to the date dimension the days it lacks of the years that the purchases touch."""
-    stored = warehouse.table(CALENDAR.table)
-    warehouse.append(CALENDAR.table, covering_calendar(purchases).join(stored, "date_key", "anti"))
+def correction_journal(warehouse: Warehouse) -> Journal:
+    """Every return and correction that the warehouse has accepted."""
+    return warehouse.journal("corrections", CORRECTIONS)
+
+
+def extend_calendar(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Add to the date dimension the days that it lacks of the years in which these facts lie."""
+    (years,) = facts.agg(F.collect_set(F.floor(F.col("date_key") / 10_000))).first()
+    days = calendar_of_years(warehouse.spark, years)
+    lacking = days.join(warehouse.table(CALENDAR.table), "date_key", "anti")
+    if not lacking.isEmpty():
+        warehouse.append(CALENDAR.table, lacking)
+
+
+def append_unseen(
+    warehouse: Warehouse, facts: DataFrame, delivery: str, identity: str = "message_id"
+) -> None:
+    """Append each fact that the warehouse neither holds nor has corrected or taken back.
+
+    The warehouse must have the columns of ``FEED_FACTS``. No month but those of these facts is
+    read, and no stored file is rewritten.
+    """
+    recover(warehouse)
+    with scratch_scope(warehouse.spark):
+        new = _unmerged(warehouse, facts, identity)
+        warehouse.append(FACT_TABLE, new.withColumn("delivery", F.lit(delivery)))
+
+
+def _unmerged(warehouse: Warehouse, facts: DataFrame, identity: str) -> DataFrame:
+    """The distinct facts that are new to the warehouse, whose calendar then covers them."""
+    facts = materialize(facts.distinct())
+    extend_calendar(warehouse, facts)
+    known = within_reach(warehouse.table(FACT_TABLE), facts, identity).select(identity)
+    if identity in CORRECTIONS.names:
+        corrected = within_reach(correction_journal(warehouse).read(), facts, identity)
+        known = known.union(corrected.select(identity).distinct())
+    return facts.join(known, identity, "anti")
 
 
 def merge_delivery(warehouse: Warehouse, messages: DataFrame, delivery: str) -> None:
-    """Append one fact for each loadable message that the warehouse does not hold yet.
+    """:func:`append_unseen` for the loadable messages of a delivery.
 
-    The warehouse must have the columns of ``FEED_FACTS``. Repeating a delivery, whole or after a
-    failure, adds only what is still missing. Copies of a message are equal, so a stored copy
-    can only be in the same month: no other month is read, and no stored file is rewritten.
+    Repeating a delivery, whole or after a failure, adds only what is still missing.
     """
-    message = F.col("message_id")
-    touched = F.transform(F.collect_set(month_start(F.col("t_dat"))), month_key)
-    (months, lowest, highest), _ = run_together(
-        warehouse.spark,
-        messages.agg(touched, F.min(message), F.max(message)).first,
-        lambda: extend_calendar(warehouse, messages),
-    )
-    stored = warehouse.table(FACT_TABLE).where(
-        F.col("month_key").isin(months) & message.between(lowest, highest)
-    )
+    recover(warehouse)
     facts = build_facts(messages, key_maps(warehouse.tables()), keep=["message_id"])
-    unseen = facts.distinct().join(stored, "message_id", "anti")
-    warehouse.append(FACT_TABLE, unseen.withColumn("delivery", F.lit(delivery)))
+    append_unseen(warehouse, facts, delivery)
+
+
+def merge_daily_deliveries(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Catch up on a backlog in one job. Each day sent is a delivery, and has files of its own."""
+    swap, day = Swap(warehouse), F.col("sent_at").cast("date").cast("string")
+    with scratch_scope(warehouse.spark):
+        named, keys = messages.withColumn("delivery", day), key_maps(warehouse.tables())
+        facts = build_facts(named, keys, keep=["message_id", "delivery"])
+        facts = _unmerged(warehouse, facts, "message_id")
+        facts = facts.to(warehouse.table(FACT_TABLE).schema).withColumn("day", F.col("delivery"))
+        store(facts.hint("rebalance", "day", "month_key"), swap.folder, ["day", "month_key"])
+    warehouse.add_files(*(folder.path for folder in files.entries(warehouse.spark, swap.folder)))
 
 
 def reload_month(warehouse: Warehouse, month: str, purchases: DataFrame) -> None:
     """Replace the facts of one yyyy-MM month with those of the purchases dated in it."""
+    swap = Swap(warehouse)
     in_month = purchases.where(F.col("t_dat").between(*month_bounds(month)))
     lineage = [name for name in ("message_id", "delivery") if name in purchases.columns]
-    extend_calendar(warehouse, in_month)
-    facts = build_facts(in_month, key_maps(warehouse.tables()), keep=lineage)
-    warehouse.replace_month(month, facts)
+    staged = swap.stage(build_facts(in_month, key_maps(warehouse.tables()), keep=lineage))
+    extend_calendar(warehouse, staged.rows)
+    swap.publish_months([month])
 
 
 def upsert_dimension(warehouse: Warehouse, updates: DataFrame, dimension: Dimension) -> DataFrame:
@@ -62,12 +107,14 @@ def upsert_dimension(warehouse: Warehouse, updates: DataFrame, dimension: Dimens
     The merged table is completed beside the warehouse before it replaces the stored one. If
     that last step fails, the next merge finishes it first, so no key is ever lost.
     """
+    recover(warehouse)
     spark = warehouse.spark
     staging = f"{warehouse.location}/merged/{dimension.table}"
     if is_written(spark, staging) and not is_written(spark, warehouse.folder(dimension.table)):
         warehouse.replace({dimension.table: spark.read.parquet(staging)})
     merged = store(merge_updates(warehouse.table(dimension.table), updates, dimension), staging)
-    warehouse.replace({dimension.table: merged})
+    if not merged.where(F.col("outcome") != "unchanged").isEmpty():
+        warehouse.replace({dimension.table: merged})
     return merged
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import run_together, union_all
-from tillstar.quality.constraints import conflicts, named, require_sound
+from tillstar.operators.joins import broadcast_if_small
+from tillstar.quality.constraints import ConstraintError, conflicts, named, require_sound
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNELS, CUSTOMER, FACT_TABLE
-from tillstar.sources.scratch import materialize, temporary_folder
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables, store
-from tillstar.warehouse.catalog import StagedFacts, Warehouse
+from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import covering_calendar
 from tillstar.warehouse.facts import Tables, build_facts, key_maps, lookup_dimensions, mark_listed
+from tillstar.warehouse.swap import Swap
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +45,21 @@ def load(raw: RawTables, warehouse: Warehouse, calendar: DataFrame | None = None
     """Replace everything in the warehouse with the star of ``raw``.
 
     Purchases that cannot become facts are dropped. A fact outside the calendar raises
-    ``ConstraintError`` before any table changes. An id with conflicting rows keeps them all and
-    its facts go to the greatest; such ids are stored beside the tables and returned.
+    ``ConstraintError`` before any table changes, and the old star stays until the new one is
+    complete; see :class:`Swap`. An id with conflicting rows keeps them all and its facts go to the
+    greatest; such ids are stored beside the tables and returned.
     """
-    spark = warehouse.spark
+    spark, swap = warehouse.spark, Swap(warehouse)
 
-    def build_and_check() -> tuple[Tables, StagedFacts]:
+    def build_and_check() -> Tables:
         dimensions = build_dimensions(raw, calendar)
-        facts = build_facts(raw.transactions, key_maps(dimensions))
-        staged = warehouse.stage(facts, temporary_folder(spark))
-        require_sound({**dimensions, FACT_TABLE: staged.rows})
-        return dimensions, staged
+        staged = swap.stage(build_facts(raw.transactions, key_maps(dimensions)))
+        try:
+            require_sound({**dimensions, FACT_TABLE: staged.rows})
+        except ConstraintError:
+            swap.discard()
+            raise
+        return dimensions
 
     def find_conflicts() -> DataFrame:
         found = materialize(conflicting_ids(raw))
@@ -61,13 +67,12 @@ def load(raw: RawTables, warehouse: Warehouse, calendar: DataFrame | None = None
             log.warning("%s: %d ids have conflicting rows", warehouse.schema, count)
         return found
 
-    (dimensions, staged), found = run_together(spark, build_and_check, find_conflicts)
+    dimensions, found = run_together(spark, build_and_check, find_conflicts)
     report, _ = run_together(
         spark,
         lambda: store(found, f"{warehouse.location}/conflicting_ids"),
-        lambda: warehouse.start_over(dimensions),
+        lambda: swap.publish_all(dimensions),
     )
-    warehouse.adopt(staged.months)
     return report
 
 
@@ -82,7 +87,7 @@ def strict_rules(raw: RawTables, calendar: DataFrame) -> DataFrame:
         mark_listed(raw)
         .where(F.col("article_listed") & F.col("customer_listed"))
         .where(F.col("sales_channel_id").isin(*CHANNELS))
-        .join(F.broadcast(days), "t_dat", "left")
+        .join(broadcast_if_small(days), "t_dat", "left")
     )
     on_purchases = candidates.agg(
         F.count_if(F.col("date_key").isNull()).alias("date_in_calendar"),

@@ -7,22 +7,41 @@ back from there.
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import run_together
+from tillstar.operators.joins import lookup
 from tillstar.periods import HISTORY, WORKING_SET
-from tillstar.plans import incremental
+from tillstar.plans import compaction, incremental, update
+from tillstar.plans.corrections import apply_corrections
 from tillstar.plans.database_load import load_database
 from tillstar.plans.load import load, load_strictly
 from tillstar.plans.resume import Ledger, load_missing_months
 from tillstar.plans.sql_report import report_from_files
-from tillstar.plans.subset import Selection, retain, select_purchases, subset_files, write_sample
+from tillstar.plans.subset import (
+    Selection,
+    export_flat_sample,
+    retain,
+    select_purchases,
+    subset_files,
+    write_sample,
+)
 from tillstar.quality.audits import reconcile
-from tillstar.schemas import CUSTOMER, FACT_TABLE, FACTS, SCHEMA, TIMESTAMP
+from tillstar.reports.customers import age_band
+from tillstar.reports.measures import measures_per_cell
+from tillstar.schemas import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_TABLE,
+    FACTS,
+    SCHEMA,
+    TIMESTAMP,
+    TRANSACTIONS,
+)
 from tillstar.sources import sample_folder
 from tillstar.sources.database import Database
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.scratch import materialize, new_folder
 from tillstar.sources.tables import RawTables, read_raw_tables, read_table
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import assign_keys, current_rows, date_dimension
@@ -30,6 +49,7 @@ from tillstar.warehouse.star import RawStar
 
 
 def _export_raw_files(spark: SparkSession, data_dir: str) -> str:
+    """Export the tables in many parts each, so the log can be read whole with any line breaks."""
     folder = new_folder(spark, "raw")
     sample_folder.write_raw_files(read_raw_tables(spark, data_dir), folder)
     return folder
@@ -38,7 +58,7 @@ def _export_raw_files(spark: SparkSession, data_dir: str) -> str:
 def _subset(spark: SparkSession, data_dir: str, **options) -> str:
     """Export the tables as raw CSV files, cut a sample from those, and return its folder."""
     folder = new_folder(spark, "sample")
-    subset_files(spark, _export_raw_files(spark, data_dir), folder, **options)
+    subset_files(spark, _export_raw_files(spark, data_dir), folder, multiline_log=True, **options)
     return folder
 
 
@@ -56,6 +76,18 @@ def _log_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.unionByName(messages, allowMissingColumns=True)
 
 
+def _is_before(moment: str, day: date) -> Column:
+    return F.col(moment) < F.lit(day).cast(TIMESTAMP)
+
+
+def _overlapping(rows: DataFrame) -> dict[str, DataFrame]:
+    """Two deliveries that both hold what was sent in November 2020."""
+    return {
+        "first": rows.where(_is_before("sent_at", date(2020, 12, 1))),
+        "second": rows.where(~_is_before("sent_at", date(2020, 11, 1))),
+    }
+
+
 def subset_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample folder of the working set, and return its transactions."""
     folder = _subset(spark, data_dir, start=WORKING_SET.start, end=WORKING_SET.end)
@@ -64,7 +96,8 @@ def subset_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subset_trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample folder of the last six months, and report what was read and kept."""
-    return subset_files(spark, _export_raw_files(spark, data_dir), new_folder(spark, "sample"))
+    raw_dir, sample_dir = _export_raw_files(spark, data_dir), new_folder(spark, "sample")
+    return subset_files(spark, raw_dir, sample_dir, multiline_log=True)
 
 
 def subset_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +181,8 @@ def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV files, through the default sample and the warehouse, to a report in SQL."""
     raw_dir, sample_dir = _export_raw_files(spark, data_dir), new_folder(spark, "sample")
-    return report_from_files(raw_dir, sample_dir, Warehouse.in_shared_folder(spark))
+    warehouse = Warehouse.in_shared_folder(spark)
+    return report_from_files(raw_dir, sample_dir, warehouse, multiline_log=True)
 
 
 def upsert_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +198,8 @@ def merge_feed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two deliveries of the feed that overlap in November 2020, and count what each added."""
     warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
     load(read_raw_tables(spark, data_dir), warehouse)
-    feed, sent_at = read_table(spark, data_dir, "transaction_feed"), F.col("sent_at")
-    deliveries = {
-        "first": sent_at < F.lit(date(2020, 12, 1)).cast(TIMESTAMP),
-        "second": sent_at >= F.lit(date(2020, 11, 1)).cast(TIMESTAMP),
-    }
-    for name, holds in deliveries.items():
-        incremental.merge_delivery(warehouse, feed.where(holds), name)
+    for name, messages in _overlapping(read_table(spark, data_dir, "transaction_feed")).items():
+        incremental.merge_delivery(warehouse, messages, name)
     months = warehouse.table(FACT_TABLE).groupBy("month_key")
     return months.agg(
         F.count_if(F.col("delivery").isNull()).alias("base_units"),
@@ -209,3 +238,71 @@ def recover_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         known(raw.customers, "customer_updates", "customer_id"),
         new_folder(spark, "retry"),
     ).recovered
+
+
+def export_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all dated purchases under the flat names that other loaders look for."""
+    return export_flat_sample(read_raw_tables(spark, data_dir), new_folder(spark, "export"))
+
+
+def update_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, update it up to December 2020 and then with the rest, and report from it."""
+    warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
+    update.load_for_updates(read_raw_tables(spark, data_dir), warehouse)
+    december = date(2020, 12, 1)
+    timed_by = {
+        "transaction_feed": "sent_at",
+        "article_updates": "changed_at",
+        "customer_updates": "changed_at",
+    }
+    for name, is_early in (("first", True), ("second", False)):
+        parts = (
+            read_table(spark, data_dir, table).where(_is_before(time, december) == is_early)
+            for table, time in timed_by.items()
+        )
+        update.apply_delivery(warehouse, update.Delivery(name, *parts))
+    groups = ["month_key", "product_group_name"]
+    cell = F.struct(*groups, age_band(F.col("age")).cast("int").alias("age_band"))
+    return measures_per_cell(warehouse.star(), [*groups, "age"], [cell]).drop("avg_price")
+
+
+def apply_purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log and the feed, apply two deliveries of corrections, and list the stored facts."""
+    warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
+    feed = read_table(spark, data_dir, "transaction_feed")
+    load(read_raw_tables(spark, data_dir), warehouse)
+    incremental.merge_delivery(warehouse, feed, "feed")
+    for name, rows in _overlapping(read_table(spark, data_dir, "purchase_corrections")).items():
+        apply_corrections(warehouse, rows, feed, name)
+    purchases = facts = warehouse.table(FACT_TABLE)
+    for dimension in DIMENSIONS:
+        ids = warehouse.table(dimension.table).select(dimension.key, dimension.business_key)
+        purchases = lookup(purchases, ids, dimension.key, probe=facts)
+    dated = purchases.withColumnRenamed("full_date", "t_dat")
+    return dated.select("message_id", *TRANSACTIONS.names, "month_key")
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed day by day, compact the table, and count each month's facts and files."""
+    warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
+    load(read_raw_tables(spark, data_dir), warehouse)
+    incremental.merge_daily_deliveries(warehouse, read_table(spark, data_dir, "transaction_feed"))
+    before = materialize(compaction.file_counts(warehouse))
+    rewritten = compaction.compact(warehouse)
+    after = compaction.file_counts(warehouse)
+    months = warehouse.table(FACT_TABLE).groupBy("month_key").agg(
+        F.count_distinct(F.coalesce("delivery", F.lit("log"))).alias("deliveries"),
+        F.count("*").alias("units"),
+        F.sum("price").alias("total_sales"),
+        F.count_distinct("article_key").alias("articles"),
+        F.count_distinct("customer_key").alias("customers"),
+    )
+    return months.join(before, "month_key").join(after, "month_key").select(
+        *months.columns,
+        *(
+            counts[kind].alias(f"{kind}_{when}")
+            for kind in ("files", "small")
+            for when, counts in (("before", before), ("after", after))
+        ),
+        F.col("month_key").isin(rewritten).alias("rewritten"),
+    )

@@ -6,18 +6,19 @@ completed month, so a full refresh of the table clears the ledger with it.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_bounds, month_key, month_start
+from tillstar.operators.frames import no_rows
 from tillstar.plans.load import build_dimensions
-from tillstar.schemas import FACT_TABLE, INT, STRING, struct
+from tillstar.schemas import FACT_TABLE, FACTS, INT, STRING, struct
 from tillstar.sources import files
 from tillstar.sources.tables import RawTables
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.facts import build_facts, key_maps
+from tillstar.warehouse.swap import recover
 
 MONTHS_PER_JOB = 12
 
@@ -58,13 +59,15 @@ def load_missing_months(
     approve: Callable[[str], bool] | None = None,
     months_per_job: int = MONTHS_PER_JOB,
 ) -> list[str]:
-    """Append the months that the ledger lacks, and return those that this run completed.
+    """Append the months that the ledger lacks, and return those to which this run gave facts.
 
     The first run empties the warehouse and writes the dimensions, which later runs reuse.
     ``approve`` is asked about each month once it is staged; a refusal stops the run there.
-    Whatever a stopped run left unfinished is overwritten by the next.
+    Whatever a stopped run left unfinished is overwritten by the next. A month whose purchases are
+    all unloadable is recorded like any other, so no later run looks at it again.
     """
-    ledger = Ledger(warehouse)
+    recover(warehouse)
+    ledger, staging = Ledger(warehouse), f"{warehouse.location}/staged_months"
     run_no = None
     if not ledger.runs():
         warehouse.start_over(build_dimensions(raw))
@@ -74,14 +77,18 @@ def load_missing_months(
     completed = []
     for first in range(0, len(missing), months_per_job):
         months = missing[first : first + months_per_job]
-        staged = _stage(raw, warehouse, month_bounds(months[0])[0], month_bounds(months[-1])[1])
-        for month in filter(staged.__contains__, months):
-            if approve and not approve(month):
+        facts = build_facts(_dated_in(raw.transactions, months), key_maps(warehouse.tables()))
+        staged = warehouse.stage(facts, staging).months
+        for month in months:
+            if month in staged and approve and not approve(month):
                 return completed
             run_no = run_no or ledger.begin_run()
-            warehouse.adopt({month: staged[month]})
+            if month in staged:
+                warehouse.adopt({month: staged[month]})
+                completed.append(month)
             ledger.complete(month, run_no)
-            completed.append(month)
+    if files.entries(warehouse.spark, staging):
+        warehouse.stage(no_rows(warehouse.spark, FACTS), staging)
     return completed
 
 
@@ -90,9 +97,9 @@ def _months_of(transactions: DataFrame) -> set[str]:
     return {month for (month,) in starts.select(month_key(F.col("start"))).collect()}
 
 
-def _stage(raw: RawTables, warehouse: Warehouse, start: date, end: date) -> dict[str, str]:
-    """Write the facts of a date range; return the folder of each month that has any."""
+def _dated_in(transactions: DataFrame, months: list[str]) -> DataFrame:
+    """The purchases of some ascending months. Their outer bounds let the scan skip files."""
+    day, (start, _), (_, end) = F.col("t_dat"), month_bounds(months[0]), month_bounds(months[-1])
     # As text, because PySpark cannot pass on a placeholder date before the year 1000.
-    purchases = raw.transactions.where(F.col("t_dat").between(str(start), str(end)))
-    facts = build_facts(purchases, key_maps(warehouse.tables()))
-    return warehouse.stage(facts, f"{warehouse.location}/staged_months").months
+    firsts = [F.lit(f"{month}-01").cast("date") for month in months]
+    return transactions.where(day.between(str(start), str(end)) & month_start(day).isin(firsts))

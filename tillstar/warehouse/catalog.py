@@ -1,7 +1,8 @@
 """The stored warehouse: five Parquet tables in a schema of the Spark catalog."""
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from tillstar.operators.frames import no_rows, run_together, union_all
 from tillstar.schemas import DIMENSIONS, FACT_TABLE, FACTS, SCHEMA, STRING, struct
 from tillstar.sources import files
+from tillstar.sources.journal import Journal
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import WRITE_OPTIONS, cluster_by_month, store_by_month
 from tillstar.warehouse.facts import Tables
@@ -93,11 +95,26 @@ class Warehouse:
         names = [*(dimension.table for dimension in DIMENSIONS), FACT_TABLE]
         return {name: self.table(name) for name in names}
 
+    def journal(self, name: str, schema: T.StructType) -> Journal:
+        """A record of deliveries. It lies in the fact table's folder, so a full load clears it."""
+        return Journal(self.spark, f"{self.folder(FACT_TABLE)}/_journals/{name}", schema)
+
+    @property
+    def swap_folder(self) -> str:
+        """Holds a visible file for as long as facts are being replaced."""
+        return f"{self.location}/swap"
+
+    def _require_whole(self) -> None:
+        if files.entries(self.spark, self.swap_folder):
+            raise ValueError(f"{self.schema} is being rewritten; if that has stopped, recover it")
+
     def star(self) -> LoadedStar:
+        self._require_whole()
         return LoadedStar(self.tables())
 
     def register_views(self) -> None:
         """Let SQL in this session name the five tables without their schema."""
+        self._require_whole()
         for table in self.tables():
             self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {table} AS TABLE {self.name(table)}")
 
@@ -132,8 +149,7 @@ class Warehouse:
     def stage(self, facts: DataFrame, folder: str) -> StagedFacts:
         """Write facts to a folder just as the fact table would hold them."""
         rows = store_by_month(self._aligned(FACT_TABLE, facts), folder)
-        months = files.entries(self.spark, folder)
-        return StagedFacts(rows, {m.name.removeprefix("month_key="): m.path for m in months})
+        return StagedFacts(rows, month_folders(self.spark, folder))
 
     def adopt(self, staged: Mapping[str, str]) -> None:
         """Make staged folders the contents of their months. New months appear whole.
@@ -145,12 +161,31 @@ class Warehouse:
             target = f"{self.folder(FACT_TABLE)}/month_key={month}"
             if files.can_move(self.spark, folder, target):
                 files.move(self.spark, folder, target)
-                moved.append(f"PARTITION (month_key = {_literal(month)})")
+                moved.append(month)
             else:
                 self.replace_month(month, self.spark.read.parquet(folder))
-        if moved:
-            table = self.name(FACT_TABLE)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(moved)}")
+        self._register(moved)
+
+    def add_files(self, *staged: str) -> None:
+        """Move the files in the month folders of each staged folder to the table's months."""
+        table = self.folder(FACT_TABLE)
+        for month in (month for folder in staged for month in files.entries(self.spark, folder)):
+            target = f"{table}/{month.name}"
+            if not files.exists(self.spark, target):
+                files.move(self.spark, month.path, target)
+            for part in files.entries(self.spark, month.path):
+                # One job gives its files the same names in every folder that it writes.
+                is_taken = files.exists(self.spark, f"{target}/{part.name}")
+                name = f"part-{uuid.uuid4()}.parquet" if is_taken else part.name
+                files.move(self.spark, part.path, f"{target}/{name}")
+        self._register(month_folders(self.spark, table))
+
+    def _register(self, months: Iterable[str]) -> None:
+        """Tell the catalog of months whose files have changed behind its back."""
+        table = self.name(FACT_TABLE)
+        if listed := " ".join(f"PARTITION (month_key = {_literal(month)})" for month in months):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {listed}")
+            self.spark.catalog.refreshTable(table)
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """Rows in the table's column order and types, with null for the columns they lack."""
@@ -161,6 +196,14 @@ class Warehouse:
         if table == FACT_TABLE:
             rows = cluster_by_month(rows)
         rows.write.insertInto(self.name(table), overwrite)
+        if rows.sparkSession is not self.spark:
+            # The batches of a stream have a session of their own, with its own lists of files.
+            self.spark.catalog.refreshTable(self.name(table))
+
+
+def month_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each month in a table that is split by ``month_key``."""
+    return {one.name.removeprefix("month_key="): one.path for one in files.entries(spark, folder)}
 
 
 def _literal(text: str) -> str:

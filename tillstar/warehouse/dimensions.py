@@ -1,5 +1,6 @@
 """The four dimensions: channel, date, article and customer."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,9 @@ from tillstar.operators.frames import greatest_rows
 from tillstar.operators.ordering import number_rows
 from tillstar.schemas import CALENDAR, CHANNELS, Dimension
 
+# A placeholder date can stretch a calendar over millennia.
+_YEARS_PER_TASK = 100
+
 
 def channel_name(code: Column) -> Column:
     """The name of a sales channel code, null for an unknown one."""
@@ -26,7 +30,8 @@ def channel_dimension(spark: SparkSession) -> DataFrame:
 
 def date_dimension(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included; none if they are reversed."""
-    offsets = spark.range((end - start).days + 1, numPartitions=1)
+    tasks = abs(end.year - start.year) // _YEARS_PER_TASK + 1
+    offsets = spark.range((end - start).days + 1, numPartitions=tasks)
     day = F.date_add(F.lit(start), F.col("id").cast("int"))
     return offsets.select(*date_attributes(day, *CALENDAR.schema.names))
 
@@ -40,14 +45,25 @@ def date_bounds(transactions: DataFrame) -> DataFrame:
     )
 
 
-def covering_calendar(transactions: DataFrame) -> DataFrame:
-    """The date dimension of all the whole calendar years that the purchases touch."""
-    first = F.trunc("first_date", "year")
-    last = F.make_date(F.year("last_date"), F.lit(12), F.lit(31))
-    days = date_bounds(transactions).select(F.explode(F.sequence(first, last)).alias("_day"))
+def calendar_of_years(spark: SparkSession, years: Collection[int]) -> DataFrame:
+    """The date dimension of the given whole years."""
+    places = spark.range(len(years), numPartitions=len(years) // _YEARS_PER_TASK + 1)
+    listed = F.split(F.lit(",".join(map(str, years))), ",")
+    year = listed[F.col("id").cast("int")].cast("int")
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    whole = F.sequence(new_year, F.last_day(F.add_months(new_year, 11)))
+    days = places.select(F.explode(whole).alias("_day"))
     return days.select(*date_attributes("_day", *CALENDAR.schema.names))
 
 
+def covering_calendar(transactions: DataFrame) -> DataFrame:
+    """The date dimension of all whole years from the first purchase's to the last's."""
+    bounds = date_bounds(transactions)
+    first, last = bounds.select(F.year("first_date"), F.year("last_date")).first()
+    years = [] if first is None else range(first, last + 1)
+    return calendar_of_years(transactions.sparkSession, years)
+
+
 def modelled_rows(source: DataFrame, dimension: Dimension) -> DataFrame:
     """The source's rows that have an id, cut down to the dimension's columns."""
     return source.select(*dimension.columns.names).where(F.col(dimension.business_key).isNotNull())

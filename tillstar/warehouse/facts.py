@@ -4,6 +4,7 @@ A purchase is one unit and has no id. Identical rows are separate units and are
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillstar.functions.money import is_finite
 from tillstar.operators.frames import run_together
 from tillstar.operators.joins import lookup
 from tillstar.schemas import ARTICLE, CHANNEL, CHANNELS, CUSTOMER
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables
 from tillstar.warehouse.dimensions import build_dimension, channel_dimension, key_map
 
@@ -47,6 +49,13 @@ def lookup_dimensions(articles: DataFrame, customers: DataFrame) -> dict[str, Da
     }
 
 
+def listed_ids(articles: DataFrame, customers: DataFrame) -> list[DataFrame]:
+    """The distinct ids of both tables, stored once for a job that consults them again and again."""
+    ids = articles.select(ARTICLE.business_key), customers.select(CUSTOMER.business_key)
+    writes = (partial(materialize, column.dropna().distinct()) for column in ids)
+    return run_together(articles.sparkSession, *writes)
+
+
 def key_maps(dimensions: Tables) -> dict[str, DataFrame]:
     """The :func:`key_map` of each dimension that purchases are resolved against."""
     return {d.table: key_map(dimensions[d.table], d) for d in LOOKED_UP}
