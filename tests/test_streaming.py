@@ -4,14 +4,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.shop import day, frame
-from tillstar.schemas import BIGINT, CUSTOMER_UPDATES, FEED, TRANSACTIONS, struct
+from tillstar.schemas import BIGINT, CUSTOMER_UPDATES, FACTS, FEED, TRANSACTIONS, struct
 from tillstar.streaming import customers, purchases
 from tillstar.streaming.runner import read_arrivals, replay
 from tillstar.streaming.upserts import UpsertTable
-from tillstar.warehouse.facts import lookup_dimensions
 
 SENT = datetime(2020, 10, 1, 23, 59)
 ON_TIME = (1, SENT, day("2020-10-01"), "004", 100, 7.0, 1)
@@ -49,20 +50,21 @@ def test_months_that_span_deliveries_stay_whole(spark, deliver):
     assert_rows(purchases.read_monthly_split(spark, output_dir), expected)
 
 
-def test_each_message_becomes_one_fact_or_one_quarantined_row(spark, small, deliver):
-    dimensions = lookup_dimensions(small.articles, small.customers)
+def test_each_message_becomes_one_fact_or_one_quarantined_row(spark, loaded, deliver):
+    assert_rows(loaded.star().totals(), [(147.0, 8)])
     output_dir = deliver(
-        lambda feed, folder: purchases.start_fact_load(feed, dimensions, folder), DELIVERIES, FEED
+        lambda feed, folder: purchases.start_fact_load(feed, loaded, folder), DELIVERIES, FEED
     )
     facts = [
         (1, 20201001, 1, 4, 1, 7.0, 1, "2020-10"),
         (2, 20201001, 1, 4, 1, 7.0, 1, "2020-10"),
         (3, 20190105, 2, 3, 2, 4.0, 1, "2019-01"),
     ]
-    assert_rows(purchases.read_streamed_facts(spark, output_dir), facts)
-    assert_rows(purchases.read_quarantine(spark, output_dir), [(*UNKNOWN, "unknown_customer")])
-    assert "RocksDB" in Path(output_dir, "progress", "offsets", "0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    stored = loaded.table("f_transactions").select("message_id", *FACTS.names, "month_key")
+    assert_rows(stored.dropna(), facts)
+    assert_rows(loaded.star().totals("year"), [(2019, 34.0, 3), (2020, 131.0, 8)])
+    assert_rows(purchases.quarantine(spark, output_dir).read(), [(*UNKNOWN, "unknown_customer")])
+    assert not Path(output_dir, "progress", "state").exists()
 
 
 def test_late_messages_correct_past_days(spark, small, deliver):
@@ -107,20 +109,31 @@ def test_an_older_update_never_overwrites_a_newer(spark, small, deliver):
     assert_rows(customers.read_customer_records(spark, output_dir), records)
 
 
-def test_upserts_are_compacted_and_half_written_ones_are_ignored(spark, tmp_path):
+def test_upserts_are_compacted_and_expire_and_half_written_ones_are_ignored(spark, tmp_path):
     schema = struct(key=BIGINT, total=BIGINT)
 
     def add_up(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    table = UpsertTable(spark, str(tmp_path), schema, add_up, max_changes=2)
+    table = UpsertTable(spark, str(tmp_path), schema, add_up, max_changes=2, grace=1)
     assert table.read().isEmpty()
-    for batch_id in (0, 1, 2, 3, 3, 4):
+    versions_read = []
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7):
         table.upsert(frame(spark, [(batch_id % 2, 1)], schema), batch_id)
-    kinds = [folder.name.partition("-")[2] for folder in sorted(tmp_path.iterdir())]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
-    (tmp_path / "000000000006-snapshot").mkdir()
-    assert_rows(table.read(), [(0, 3), (1, 2)])
+        versions_read.append(len({Path(path).parent for path in table.read().inputFiles()}))
+    assert versions_read == [1, 2, 3, 1, 1, 2, 3, 1, 2]
+    assert len(list(tmp_path.iterdir())) == 5
+    with pytest.raises(SparkRuntimeException):
+        table.upsert(spark.range(1).select(F.raise_error("stopped").cast("long").alias("key")), 8)
+    assert_rows(table.read(), [(0, 4), (1, 4)])
+
+
+def test_a_batch_adds_few_files_to_a_month_however_many_it_reads(spark, small, tmp_path):
+    march = small.transactions.where("t_dat BETWEEN '2020-03-01' AND '2020-03-31'")
+    march.repartition(7).write.parquet(f"{tmp_path}/arrivals")
+    log = read_arrivals(spark, f"{tmp_path}/arrivals", TRANSACTIONS)
+    purchases.start_monthly_split(log, f"{tmp_path}/output", lanes=1).awaitTermination()
+    assert len(list(tmp_path.glob("output/months/*/*.parquet"))) == 1
 
 
 def test_a_replayed_table_comes_in_several_batches(small, tmp_path):

@@ -7,6 +7,7 @@ from datetime import date
 from tillstar.cli import commands
 from tillstar.definitions import named_queries
 from tillstar.ingest.exports import DATASETS
+from tillstar.plans.compaction import SMALL_BYTES, TARGET_BYTES
 from tillstar.plans.subset import DEFAULT_SEED
 from tillstar.reports.measures import BASE, MEASURES
 from tillstar.schemas import SCHEMA
@@ -70,6 +71,11 @@ def _add_preparing(command: AddCommand) -> None:
     subset.add_argument("--frac", type=float, help="random fraction to keep, instead of dates")
     subset.add_argument("--seed", type=int, default=DEFAULT_SEED)
     subset.add_argument("--format", choices=FORMATS, default="parquet")
+    subset.add_argument(
+        "--multiline-log", action="store_true", help="the log has line breaks inside quotes"
+    )
+
+    command(commands.export, _sample, _output)
 
     command(commands.calendar, _sample, _dates)
 
@@ -82,6 +88,7 @@ def _add_loading(command: AddCommand) -> None:
     mode = command(commands.load, _sample, _warehouse, _dates).add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="refuse conflicts and missing prices")
     mode.add_argument("--resume", action="store_true", help="load only the months still missing")
+    mode.add_argument("--keep-waiting", action="store_true", help="hold unknown ids for updates")
 
     command(commands.load_database, _sample)
 
@@ -92,6 +99,18 @@ def _add_loading(command: AddCommand) -> None:
     upsert.add_argument("dimension", choices=commands.UPDATED_DIMENSIONS)
     upsert.add_argument("--updates", required=True, help="Parquet table of changed records")
 
+    update = command(commands.update, _warehouse)
+    update.add_argument("--delivery", required=True, help="folder of the feed and update tables")
+
+    correct = command(commands.correct, _warehouse)
+    correct.add_argument("--corrections", required=True, help="Parquet table of the changes")
+    correct.add_argument("--messages", required=True, help="Parquet table of all feed messages")
+
+    compact = command(commands.compact, _warehouse)
+    compact.add_argument("--small-mb", type=int, default=SMALL_BYTES // 2**20)
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20)
+
+    command(commands.recover, _warehouse)
     command(commands.reconcile, _sample, _warehouse)
 
     stream = command(commands.stream, _warehouse, _output)
@@ -106,6 +125,7 @@ def _add_asking(command: AddCommand) -> None:
     measure.add_argument("--where", nargs="+", default=[], metavar="NAME=VALUE|NAME=LOW..HIGH")
 
     command(commands.report, _star).add_argument("name", choices=commands.REPORTS)
+    command(commands.refresh_dashboard, _star, _output)
     command(commands.sql, _warehouse).add_argument("statement")
 
     query = command(commands.query)

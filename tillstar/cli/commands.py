@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.definitions import named_queries
 from tillstar.ingest.exports import DATASETS, ingest_exports
 from tillstar.periods import HISTORY
-from tillstar.plans import database_load, incremental
+from tillstar.plans import compaction, corrections, database_load, incremental
 from tillstar.plans import load as full_load
 from tillstar.plans.resume import load_missing_months
-from tillstar.plans.subset import subset_files
+from tillstar.plans.subset import export_flat_sample, subset_files
+from tillstar.plans.update import Delivery, apply_delivery, load_for_updates
 from tillstar.quality import audits
 from tillstar.quality.constraints import ConstraintError
 from tillstar.reports import channels, customers, dashboard, overview, products
 from tillstar.reports.measures import BASE, evaluate
-from tillstar.schemas import ARTICLE, CUSTOMER, FACT_TABLE, FACTS, FEED
+from tillstar.schemas import ARTICLE, CORRECTIONS, CUSTOMER, FACT_TABLE, FACTS, FEED
 from tillstar.sources import files, sample_folder
 from tillstar.sources.database import Database
+from tillstar.sources.tables import read_table
 from tillstar.streaming import purchases
 from tillstar.streaming.runner import read_arrivals
+from tillstar.warehouse import swap
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import covering_calendar, date_dimension
 from tillstar.warehouse.filters import Between, Filters
@@ -58,9 +61,17 @@ def subset(spark: SparkSession, options: Namespace) -> DataFrame:
         options.frac,
         options.seed,
         options.format,
+        options.multiline_log,
     )
 
 
+def export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy a sample folder to the flat file names that loaders outside Spark look for."""
+    if files.absolute(spark, options.sample_dir) == files.absolute(spark, options.out_dir):
+        raise ValueError("a sample cannot be exported onto itself")
+    return export_flat_sample(sample_folder.read_sample(spark, options.sample_dir), options.out_dir)
+
+
 def calendar(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the calendar file of a sample folder."""
     days = date_dimension(spark, options.start or HISTORY.start, options.end or HISTORY.end)
@@ -92,6 +103,8 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
         failed = full_load.load_strictly(sample, warehouse, days).where("NOT passed").collect()
         if failed:
             raise ConstraintError(", ".join(f"{r.violations} break {r.rule_name}" for r in failed))
+    elif options.keep_waiting:
+        load_for_updates(sample, warehouse, days)
     else:
         full_load.load(sample, warehouse, days)
     return warehouse.row_counts()
@@ -123,6 +136,38 @@ def upsert(spark: SparkSession, options: Namespace) -> DataFrame:
     return merged.groupBy("outcome").count().orderBy("outcome")
 
 
+def update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply a delivery of purchases with changed articles and customers, in one step."""
+    warehouse = _warehouse(spark, options, takes_feed=True)
+    tables = ("transaction_feed", "article_updates", "customer_updates")
+    parts = (read_table(spark, options.delivery, table) for table in tables)
+    apply_delivery(warehouse, Delivery(options.delivery, *parts))
+    return warehouse.row_counts()
+
+
+def correct(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply returns and corrections of feed messages to the stored facts."""
+    warehouse = _warehouse(spark, options, takes_feed=True)
+    changes = spark.read.schema(CORRECTIONS).parquet(options.corrections)
+    feed = spark.read.schema(FEED).parquet(options.messages)
+    corrections.apply_corrections(warehouse, changes, feed, delivery=options.corrections)
+    return warehouse.row_counts()
+
+
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files of the fact table, and count the files of each month."""
+    warehouse, small_bytes = _warehouse(spark, options), options.small_mb * 2**20
+    compaction.compact(warehouse, small_bytes, options.target_mb * 2**20)
+    return compaction.file_counts(warehouse, small_bytes).orderBy("month_key")
+
+
+def recover(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Finish a load, correction or compaction that stopped while replacing facts."""
+    warehouse = _warehouse(spark, options)
+    swap.recover(warehouse)
+    return warehouse.row_counts()
+
+
 def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compare the warehouse with a sample folder, month by month."""
     sample = sample_folder.read_sample(spark, options.sample_dir)
@@ -130,12 +175,16 @@ def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Turn arriving feed files into facts with the warehouse's keys. A restart carries on."""
+    """Add arriving feed files to the warehouse, each message once. A restart carries on."""
     feed = read_arrivals(spark, options.arrivals, FEED)
-    dimensions = _warehouse(spark, options).tables()
-    purchases.start_fact_load(feed, dimensions, options.out_dir, options.every).awaitTermination()
-    facts = purchases.read_streamed_facts(spark, options.out_dir)
-    return facts.groupBy("month_key").count().orderBy("month_key")
+    warehouse = _warehouse(spark, options, takes_feed=True)
+    purchases.start_fact_load(feed, warehouse, options.out_dir, options.every).awaitTermination()
+    return warehouse.row_counts()
+
+
+def refresh_dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the table "dashboard" in a folder with the summary that all pages draw from."""
+    return dashboard.refresh_dashboard(_star(spark, options), f"{options.out_dir}/dashboard")
 
 
 def measure(spark: SparkSession, options: Namespace) -> DataFrame:

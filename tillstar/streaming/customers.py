@@ -14,9 +14,10 @@ from tillstar.functions.dates import date_attributes, month_start
 from tillstar.reports.customers import count_new_and_returning
 from tillstar.schemas import BIGINT, CUSTOMER, CUSTOMER_UPDATES, DATE, STRING, struct
 from tillstar.sources.tables import RawTables
-from tillstar.streaming.runner import start
+from tillstar.streaming.runner import start_batches
 from tillstar.streaming.upserts import UpsertTable
 from tillstar.warehouse.dimensions import modelled_rows
+from tillstar.warehouse.facts import listed_ids
 from tillstar.warehouse.star import RawStar
 
 _FIRST_PURCHASES = struct(customer_id=STRING, first_date=DATE, active_months=T.ArrayType(DATE))
@@ -42,18 +43,21 @@ def start_first_purchases(
 
     A late message can move a first purchase earlier, and a repeated one changes nothing.
     """
+    listed = listed_ids(history.articles, history.customers)
 
     def buyers(purchases: DataFrame) -> DataFrame:
-        return RawStar(history._replace(transactions=purchases)).aggregate(
+        return RawStar(RawTables(purchases, *listed)).aggregate(
             ["customer_id"],
             first_date=(F.min, "full_date"),
             active_months=(F.collect_set, "month_start"),
         )
 
+    def add_batch(messages: DataFrame, batch_id: int) -> None:
+        table.upsert(buyers(messages), batch_id)
+
     table = first_purchase_table(feed.sparkSession, output_dir)
     table.initialize(lambda: buyers(history.transactions))
-    writer = feed.writeStream.foreachBatch(lambda rows, batch: table.upsert(buyers(rows), batch))
-    return start(writer, output_dir, every)
+    return start_batches(feed, add_batch, output_dir, every)
 
 
 def read_new_and_returning(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -74,8 +78,8 @@ def start_customer_records(
     table = _record_table(updates.sparkSession, output_dir)
     registered = modelled_rows(customers, CUSTOMER).withColumn("updates_seen", F.lit(0))
     table.initialize(lambda: registered)
-    writer = updates.withColumn("updates_seen", F.lit(1)).writeStream.foreachBatch(table.upsert)
-    return start(writer, output_dir, every)
+    counted = updates.withColumn("updates_seen", F.lit(1))
+    return start_batches(counted, table.upsert, output_dir, every)
 
 
 def read_customer_records(spark: SparkSession, output_dir: str) -> DataFrame:

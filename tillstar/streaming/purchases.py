@@ -1,11 +1,10 @@
 """Streaming jobs on purchases: the monthly split, the fact load and daily sales.
 
-Messages arrive at least once, in any order and arbitrarily late. No job sets a watermark, since
-that would drop late messages or let late copies through. The price is one stored id per message,
-which is why that state is kept on disk and spread over the cluster by id.
+Messages arrive at least once, in any order and arbitrarily late, so no job sets a watermark. Nor
+does any keep streaming state, which could never shrink. A batch is compared with the stored ids of
+just the months and the range of ids that it touches.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +13,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import month_key
-from tillstar.operators.frames import cached, run_together
+from tillstar.operators.frames import run_together
+from tillstar.plans.incremental import append_unseen
 from tillstar.reports.measures import BASE, measure_columns
-from tillstar.schemas import BIGINT, DATE, DOUBLE, FACTS, FEED, STRING, TRANSACTIONS, struct
+from tillstar.schemas import BIGINT, DATE, DOUBLE, FEED, STRING, TRANSACTIONS, struct
+from tillstar.sources.journal import Journal, unseen
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import RawTables, cluster_by_month, read_by_month, read_if_present
-from tillstar.streaming.runner import start, state_on_disk
+from tillstar.sources.tables import LANES_PER_MONTH, RawTables, cluster_by_month, read_by_month
+from tillstar.streaming.runner import start, start_batches
 from tillstar.streaming.upserts import UpsertTable
+from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import channel_name
 from tillstar.warehouse.facts import (
-    Tables,
     fact_columns,
     key_maps,
+    listed_ids,
     loadable,
     rejection_reason,
     resolve_keys,
 )
 
-_STORED_FACTS = struct(*struct(message_id=BIGINT), *FACTS, month_key=STRING, batch_id=BIGINT)
-_QUARANTINE = struct(*FEED, reason=STRING, batch_id=BIGINT)
+_COUNTED = struct(message_id=BIGINT, batch_id=BIGINT)
 _DAILY_SALES = struct(
     full_date=DATE, channel_name=STRING, total_sales=DOUBLE, units=BIGINT, late_units=BIGINT
 )
 
 
 def start_monthly_split(
-    log: DataFrame, output_dir: str, every: str | None = None
+    log: DataFrame, output_dir: str, every: str | None = None, lanes: int = LANES_PER_MONTH
 ) -> StreamingQuery:
     """Add every dated purchase, unchanged, to the folder of its month.
 
-    Spark's file sink commits each batch to a log, so readers never see half of one, or one twice.
+    A batch adds at most ``lanes`` files to a month. Spark's file sink commits each batch to a log,
+    so readers never see half of one, or one twice.
     """
-    dated = log.where(F.col("t_dat").isNotNull()).withColumn("month_key", month_key(F.col("t_dat")))
-    writer = dated.writeStream.format("parquet").partitionBy("month_key")
+    dated = log.where(F.col("t_dat").isNotNull()).withColumns(
+        {"month_key": month_key(F.col("t_dat")), "_lane": F.spark_partition_id() % lanes}
+    )
+    clustered = dated.repartition("month_key", "_lane").drop("_lane")
+    writer = clustered.writeStream.format("parquet").partitionBy("month_key")
     return start(writer.option("path", f"{output_dir}/months"), output_dir, every)
 
 
@@ -55,43 +60,31 @@ def read_monthly_split(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_fact_load(
-    feed: DataFrame, dimensions: Tables, output_dir: str, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Store each message once: as a fact in its month, or in quarantine with its reason.
+    """Store each message once: as a fact in the warehouse, or in quarantine with its reason.
 
-    A batch writes only folders that carry its id, so running it again replaces its own output.
+    The warehouse must have the columns of ``FEED_FACTS``. Its dimensions stay fixed for the run,
+    so their keys are worked out once. A batch that runs again adds only what is still missing.
     """
-    spark = feed.sparkSession
-    # The dimensions stay fixed, so their keys are worked out once rather than for every batch.
-    maps = key_maps(dimensions)
+    spark, maps = feed.sparkSession, key_maps(warehouse.tables())
     keys = dict(zip(maps, run_together(spark, *(partial(materialize, m) for m in maps.values()))))
     reason = rejection_reason(F.col("article_key").isNotNull(), F.col("customer_key").isNotNull())
 
     def load_batch(messages: DataFrame, batch_id: int) -> None:
-        def write(rows: DataFrame, table: str, *partitions: str) -> None:
-            writer = rows.withColumn("batch_id", F.lit(batch_id)).write
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
-                f"{output_dir}/{table}", mode="overwrite", partitionBy=[*partitions, "batch_id"]
-            )
-
-        with cached(resolve_keys(messages, keys).withColumn("reason", reason)) as resolved:
-            facts = resolved.where(F.col("reason").isNull()).select("message_id", *fact_columns())
-            rejected = resolved.where(F.col("reason").isNotNull()).select(*FEED.names, "reason")
-            run_together(
-                messages.sparkSession,
-                lambda: write(cluster_by_month(facts), "facts", "month_key"),
-                lambda: write(rejected, "quarantine"),
-            )
-
-    return _start_on_new_messages(feed, load_batch, output_dir, every)
-
+        resolved = materialize(resolve_keys(messages, keys).withColumn("reason", reason))
+        facts = resolved.where(F.isnull("reason")).select("message_id", *fact_columns())
+        run_together(
+            spark,
+            lambda: append_unseen(warehouse, facts, f"batch {batch_id}"),
+            lambda: quarantine(spark, output_dir).add(resolved.where(F.isnotnull("reason"))),
+        )
 
-def read_streamed_facts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_if_present(spark, f"{output_dir}/facts", _STORED_FACTS).drop("batch_id")
+    return start_batches(feed, load_batch, output_dir, every)
 
 
-def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_if_present(spark, f"{output_dir}/quarantine", _QUARANTINE).drop("batch_id")
+def quarantine(spark: SparkSession, output_dir: str) -> Journal:
+    return Journal(spark, f"{output_dir}/quarantine", struct(*FEED, reason=STRING))
 
 
 def start_daily_sales(
@@ -102,19 +95,30 @@ def start_daily_sales(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep sales per day of purchase and channel current. Late messages correct past days."""
-    summary = _daily_sales_table(feed.sparkSession, output_dir)
+    spark, counted_table = feed.sparkSession, f"{output_dir}/counted"
+    summary, listed = _daily_sales_table(spark, output_dir), listed_ids(articles, customers)
 
     def add_batch(messages: DataFrame, batch_id: int) -> None:
-        units = loadable(RawTables(messages, articles, customers)).select(
+        dated = messages.withColumn("month_key", month_key(F.col("t_dat")))
+        # A batch that runs again ignores the ids that it noted, and so replaces its own sums.
+        counted = read_by_month(spark, counted_table, _COUNTED).where(F.col("batch_id") < batch_id)
+        new = unseen(dated, counted, "message_id").distinct()
+        new = materialize(loadable(RawTables(new, *listed)))
+        ids = new.select("message_id", F.lit(batch_id).cast(BIGINT).alias("batch_id"), "month_key")
+        units = new.select(
             F.col("t_dat").alias("full_date"),
             channel_name(F.col("sales_channel_id")).alias("channel_name"),
             F.col("price").alias("total_sales"),
             F.lit(1).alias("units"),
             (F.col("sent_at").cast("date") > F.col("t_dat")).cast("int").alias("late_units"),
         )
-        summary.upsert(units, batch_id)
+        run_together(
+            spark,
+            lambda: cluster_by_month(ids).write.parquet(counted_table, "append", "month_key"),
+            lambda: summary.upsert(units, batch_id),
+        )
 
-    return _start_on_new_messages(feed, add_batch, output_dir, every)
+    return start_batches(feed, add_batch, output_dir, every)
 
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -128,18 +132,3 @@ def _daily_sales_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
     # Two rows per day are cheap enough to rewrite in full after every batch.
     return UpsertTable(spark, f"{output_dir}/daily_sales", _DAILY_SALES, add_up, max_changes=0)
-
-
-def _start_on_new_messages(
-    feed: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, every: str | None
-) -> StreamingQuery:
-    """Start a job that hands over, batch by batch, the messages that it has not seen before."""
-
-    def handle_cached(messages: DataFrame, batch_id: int) -> None:
-        # Each further read of the batch would otherwise go through the state store again.
-        with cached(messages):
-            handle(messages, batch_id)
-
-    writer = feed.dropDuplicates(["message_id"]).writeStream.foreachBatch(handle_cached)
-    with state_on_disk(feed.sparkSession):
-        return start(writer, output_dir, every)

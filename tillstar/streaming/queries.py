@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import finite_sum
+from tillstar.plans.incremental import FEED_FACTS
+from tillstar.schemas import FACT_TABLE, FACTS
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import read_raw_tables, read_table
 from tillstar.streaming import customers, purchases
 from tillstar.streaming.runner import replay
+from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.facts import lookup_dimensions
 
 
@@ -33,10 +36,11 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into facts, each message once, and return the stored facts."""
     output_dir = new_folder(spark, "feed-facts")
     raw = read_raw_tables(spark, data_dir)
-    dimensions = lookup_dimensions(raw.articles, raw.customers)
+    warehouse = Warehouse.in_shared_folder(spark, FEED_FACTS)
+    warehouse.replace(lookup_dimensions(raw.articles, raw.customers))
     feed = _replayed(spark, data_dir, "transaction_feed")
-    purchases.start_fact_load(feed, dimensions, output_dir).awaitTermination()
-    return purchases.read_streamed_facts(spark, output_dir).drop("month_key")
+    purchases.start_fact_load(feed, warehouse, output_dir).awaitTermination()
+    return warehouse.table(FACT_TABLE).select("message_id", *FACTS.names)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

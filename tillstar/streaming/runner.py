@@ -1,6 +1,6 @@
 """Reading arriving files as a stream, and starting a job on it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.sources.scratch import scratch_scope
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,6 +50,19 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/progress").start()
 
 
+def start_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, every: str | None
+) -> StreamingQuery:
+    """:func:`start` a job that hands over each batch with its id, and frees its working storage."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
+    return start(writer, output_dir, every)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let jobs started inside keep their state in RocksDB, unless the session says otherwise."""

@@ -7,16 +7,20 @@ from pyspark.sql import types as T
 
 from tillstar.operators.frames import no_rows
 from tillstar.sources import files
-from tillstar.sources.tables import is_written, store
+from tillstar.sources.tables import store
+
+_LABEL = "_version"
 
 
 class UpsertTable:
     """Rows merged by key, where a batch costs what it brings and not what the table holds.
 
     ``merge`` reduces rows to one per key and must not depend on their order or grouping. Each
-    version is a folder with the merged rows of one batch, except that after ``max_changes`` of
-    those the next is a full snapshot. The table is the latest snapshot merged with what followed.
-    Folders before that snapshot are no longer read, and a retention policy may expire them.
+    version holds the merged rows of one batch, except that after ``max_changes`` of those the next
+    is a full snapshot. The table is the latest snapshot merged with what followed.
+
+    Versions take turns in a fixed ring of folders, so each expires by being written over. A reader
+    has at least ``grace`` further batches to finish.
     """
 
     def __init__(
@@ -26,12 +30,15 @@ class UpsertTable:
         schema: T.StructType,
         merge: Callable[[DataFrame], DataFrame],
         max_changes: int = 20,
+        grace: int = 10,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
         self._max_changes = max_changes
+        # A snapshot with all its changes, the version being written, and those kept for readers.
+        self._slots = max_changes + 2 + grace
 
     def read(self) -> DataFrame:
         """The current rows. A version counts only once it is completely written."""
@@ -45,27 +52,26 @@ class UpsertTable:
             self._write(rows(), version=0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch in. A batch that is delivered again replaces its earlier attempt."""
+        """Merge the next batch in. A batch that is delivered again replaces its earlier attempt."""
         self._write(rows, version=batch_id + 1)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        rows = rows.to(self._schema)
+        rows, folder = rows.to(self._schema), f"{self._path}/{version % self._slots}"
         earlier = self._current_folders(before=version)
-        if 0 < len(earlier) <= self._max_changes:
-            store(self._merge(rows), f"{self._path}/{version:012d}-changes")
-        else:
-            everything = rows.unionByName(self._scan(earlier))
-            store(self._merge(everything), f"{self._path}/{version:012d}-snapshot")
+        is_snapshot = not 0 < len(earlier) <= self._max_changes
+        store(self._merge(rows.unionByName(self._scan(earlier)) if is_snapshot else rows), folder)
+        label = {"version": version, "is_snapshot": is_snapshot}
+        files.write_record(self._spark, f"{folder}/{_LABEL}", label)
 
     def _current_folders(self, before: float = float("inf")) -> list[str]:
-        folders = []
-        for folder in reversed(files.entries(self._spark, self._path)):
-            version, _, kind = folder.name.partition("-")
-            if int(version) < before and is_written(self._spark, folder.path):
-                folders.append(folder.path)
-                if kind == "snapshot":
-                    break
-        return folders
+        labels = {
+            folder.path: files.read_record(self._spark, f"{folder.path}/{_LABEL}")
+            for folder in files.entries(self._spark, self._path)
+            if files.exists(self._spark, f"{folder.path}/{_LABEL}")
+        }
+        known = {path: label for path, label in labels.items() if label["version"] < before}
+        start = max((one["version"] for one in known.values() if one["is_snapshot"]), default=0)
+        return [path for path, label in known.items() if label["version"] >= start]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
