@@ -26,9 +26,9 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.sieve import sieve
 from tillstar.schemas import struct
 from tillstar.sources import files
-from tillstar.sources.scratch import materialize, scratch_scope, temporary_folder
+from tillstar.sources.scratch import materialize, temporary_folder
 from tillstar.sources.tables import read_if_present, store
-from tillstar.streaming.runner import read_arrivals, start, state_on_disk
+from tillstar.streaming.runner import read_arrivals, start, start_batches, state_on_disk
 
 _LOCATOR = struct(file=T.StringType(), row=T.LongType())
 _CONTENT = struct(doc_id=T.LongType(), text=T.StringType())
@@ -73,13 +73,12 @@ def match_digests(
     )
 
     def record(batch: DataFrame, number: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            store(_checked(materialize(batch)), f"{output_dir}/ledger/batch={number}")
+        store(_checked(materialize(batch)), f"{output_dir}/ledger/batch={number}")
 
     # Each batch holds its arrivals, and beside them the state of every digest that they touched.
     both = noted.unionByName(state, allowMissingColumns=True)
     with state_on_disk(spark):
-        return start(both.writeStream.outputMode("update").foreachBatch(record), output_dir, every)
+        return start_batches(both, record, output_dir, every)
 
 
 def read_decisions(spark: SparkSession, output_dir: str) -> DataFrame:
