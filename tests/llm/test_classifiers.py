@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, odd_documents, prose, stored_rows, write
 from tests.shop import frame
 from tillstar.llm import quality, queries, toxicity
 from tillstar.llm.batches import as_bytes, gather, windows
-from tillstar.llm.training import Examples, draw_examples
+from tillstar.llm.training import Examples, fit_on_sample
 from tillstar.llm.word_inputs import Words
 
 INSULT = " you worthless idiot "
@@ -116,9 +116,13 @@ def test_the_sample_keeps_within_its_bounds(spark):
     texts = [prose(seed, 30) for seed in range(300)] + [prose(0, 30)] * 100
     docs = documents(spark, texts)
     labels = frame(spark, [(n, 1) for n in range(1000)] + [(1, 0)], "doc_id long, label int")
-    assert sorted(draw_examples(docs, labels, 400, 10**6).texts.to_pylist()) == sorted(texts[:300])
-    assert 20 < len(draw_examples(docs, labels, 50, 10**6).texts) <= 50
-    assert 2500 < len(as_bytes(draw_examples(docs, labels, 400, 3000).texts)[0]) <= 3000
+
+    def sample(max_rows: int, max_bytes: int) -> list[str]:
+        return fit_on_sample(docs, labels, lambda seen: seen.texts.to_pylist(), max_rows, max_bytes)
+
+    assert sorted(sample(400, 10**6)) == sorted(texts[:300])
+    assert 20 < len(sample(50, 10**6)) <= 50
+    assert 2500 < len("".join(sample(400, 3000)).encode()) <= 3000
 
 
 def assert_gradients_are_slopes(model, *batch) -> None:

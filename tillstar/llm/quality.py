@@ -6,6 +6,7 @@ descriptions over all chunks are combined into one probability.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tillstar.llm.training import (
     Adam,
     Examples,
     Weights,
-    draw_examples,
+    fit_on_sample,
     random_matrix,
     sigmoid,
     with_scores,
@@ -42,11 +43,12 @@ def train(
     steps: int = 2000,
     seed: int = 0,
 ) -> "ByteConvolution":
-    """Fit the network to the sample that :func:`draw_examples` takes within these bounds.
+    """Fit the network to the sample that :func:`fit_on_sample` takes within these bounds.
 
     Without examples of both labels, every text gets the smoothed share of label 1.
     """
-    return ByteConvolution.fit(draw_examples(docs, labels, max_rows, max_bytes), steps, seed)
+    fit = partial(ByteConvolution.fit, steps=steps, seed=seed)
+    return fit_on_sample(docs, labels, fit, max_rows, max_bytes)
 
 
 def score_quality(docs: DataFrame, model: "ByteConvolution") -> DataFrame:

@@ -6,6 +6,7 @@ a long text does not dilute one passage. Labels are per document; training finds
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import gru
 from tillstar.llm.batches import gather, windows
 from tillstar.llm.columns import with_neutral_names
-from tillstar.llm.training import Adam, Examples, Weights, draw_examples, sigmoid, with_scores
+from tillstar.llm.training import Adam, Examples, Weights, fit_on_sample, sigmoid, with_scores
 from tillstar.llm.word_inputs import Vocabulary, Words, learn_vocabularies
 
 WINDOW_WORDS = 32
@@ -38,11 +39,12 @@ def train(
     steps: int = 200,
     seed: int = 0,
 ) -> "WindowGru":
-    """Fit the network to the sample that :func:`draw_examples` takes within these bounds.
+    """Fit the network to the sample that :func:`fit_on_sample` takes within these bounds.
 
     Without examples of both labels, every text gets the smoothed share of label 1.
     """
-    return WindowGru.fit(draw_examples(docs, labels, max_rows, max_bytes), steps, seed)
+    fit = partial(WindowGru.fit, steps=steps, seed=seed)
+    return fit_on_sample(docs, labels, fit, max_rows, max_bytes)
 
 
 def score_toxicity(docs: DataFrame, model: "WindowGru") -> DataFrame:

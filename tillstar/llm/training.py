@@ -1,18 +1,19 @@
 """What the text classifiers share: a bounded sample to learn from, and scoring in tasks."""
 
-from collections.abc import Iterator
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import slices
 from tillstar.llm.columns import indexes, let, whole_text, words
-from tillstar.sources.scratch import materialize, scratch_scope
 
 Weights = dict[str, np.ndarray]
+Model = TypeVar("Model")
 
 
 class Classifier(Protocol):
@@ -45,30 +46,39 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Examples:
-    """Whole labelled texts, drawn by hash: at most ``max_rows`` of ``max_bytes`` together.
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, fit: Callable[[Examples], Model], max_rows: int, max_bytes: int
+) -> Model:
+    """Fit to whole labelled texts, drawn by hash: at most ``max_rows`` of ``max_bytes`` together.
 
     ``labels`` has a ``doc_id`` and a ``label``. Null ids and labels other than 0 and 1 are ignored,
     and of conflicting labels 1 counts. Copies and most near copies count once, so that one text
     cannot teach its own words as a rule. If the texts are too large, the longest are left out.
+
+    The sample goes to one task, which can be run again, and only the model comes back.
     """
-    label = F.col("label").cast("int")
+    label, size = F.col("label").cast("int"), F.octet_length("text")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     by_hash = F.xxhash64("doc_id"), "doc_id"
     drawn = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*by_hash).limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy(_least_shingle().alias("draw"), "label").agg(F.min("text").alias("text"))
-    with scratch_scope(docs.sparkSession):
-        stored = materialize(distinct.withColumn("bytes", F.octet_length("text")))
-        sizes = stored.select("bytes", "draw", "label").orderBy("bytes", "draw", "label")
-        shortest = sizes.take(max_rows)
-        fitting = int(np.searchsorted(np.cumsum([row[0] for row in shortest]), max_bytes, "right"))
-        chosen = stored.join(F.broadcast(sizes.limit(fitting)), ["draw", "label"], "semi")
-        rows = sorted(chosen.select("draw", "label", "text").collect())
-    return Examples(
-        pa.array([row.text for row in rows], pa.large_string()),
-        np.array([row.label for row in rows], np.float32),
-    )
+
+    def fit_shortest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, outcomes, room = [], [], max_bytes
+        for batch in map(pa.RecordBatch.drop_null, batches):
+            for text, outcome in zip(batch["text"], batch["label"]):
+                room -= text.as_buffer().size
+                if room >= 0 and len(chosen) < max_rows:
+                    chosen.append(text.as_py())
+                    outcomes.append(outcome.as_py())
+        model = fit(Examples(pa.array(chosen, pa.large_string()), np.array(outcomes, np.float32)))
+        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
+    # One row that is never used, as Spark would run no task at all for an empty sample.
+    sample = distinct.unionByName(docs.sparkSession.range(1).select(), allowMissingColumns=True)
+    in_order = sample.repartition(1).sortWithinPartitions(size, "draw", "label")
+    return cloudpickle.loads(in_order.mapInArrow(fit_shortest, "model binary").first().model)
 
 
 def _least_shingle() -> Column:
