@@ -198,7 +198,8 @@ def merge_feed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two deliveries of the feed that overlap in November 2020, and count what each added."""
     warehouse = Warehouse.in_shared_folder(spark, incremental.FEED_FACTS)
     load(read_raw_tables(spark, data_dir), warehouse)
-    for name, messages in _overlapping(read_table(spark, data_dir, "transaction_feed")).items():
+    deliveries = _overlapping(read_table(spark, data_dir, "transaction_feed"))
+    for name, messages in deliveries.items():
         incremental.merge_delivery(warehouse, messages, name)
     months = warehouse.table(FACT_TABLE).groupBy("month_key")
     return months.agg(

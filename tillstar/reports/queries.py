@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.reports import channels, customers, estimates, overview, products, returns
 from tillstar.reports.dashboard import refresh_dashboard
 from tillstar.reports.measures import BASE, MEASURES, evaluate
-from tillstar.sources.scratch import shared_folder
-from tillstar.sources.tables import read_raw_tables, read_table
+from tillstar.sources.scratch import new_folder, shared_folder
+from tillstar.sources.tables import read_raw_tables, read_table, store
 from tillstar.warehouse.dimensions import date_dimension
 from tillstar.warehouse.filters import Between, Filters
 from tillstar.warehouse.star import open_star
