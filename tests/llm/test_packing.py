@@ -81,7 +81,8 @@ def test_only_a_power_of_two_goes_unpadded(spark, words, stored):
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
-    found = [ids for part in ENCODER.encode(pa.array(texts)) for ids in part.to_pylist()]
+    parts = ENCODER.encode([pa.record_batch({"number": range(len(texts)), "text": texts})])
+    found = [ids for part in parts for ids in part["ids"].to_pylist()]
     assert found == [ids_of(text)[:-1].tobytes() for text in texts]
 
 

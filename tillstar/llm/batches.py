@@ -6,7 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
+# Spark's default of 10,000 rows suits narrow rows, not whole documents.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,12 +32,18 @@ def slices(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[slic
     return (slice(*ends) for ends in pairwise([*starts, len(texts)]))
 
 
-def number_distinct(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct large strings of all parts, and the number of each value among them."""
-    chunks = pa.chunked_array(parts, pa.large_string()).dictionary_encode().chunks
-    if not chunks:
-        return pa.array([""], pa.large_string()), np.zeros(0, np.int32)
-    return chunks[0].dictionary, np.concatenate([chunk.indices.to_numpy() for chunk in chunks])
+def number_distinct(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, Iterator[np.ndarray]]:
+    """The distinct large strings of all parts, and part by part each value's number among them."""
+    own = [part.dictionary for part in parts]
+    shared = pa.concat_arrays([pa.array([], pa.large_string()), *own]).dictionary_encode()
+    tables = np.split(shared.indices.to_numpy(), np.cumsum([len(words) for words in own], dtype=int))
+    return shared.dictionary, (table[part.indices.to_numpy()] for table, part in zip(tables, parts))
+
+
+def release_memory() -> None:
+    """Hand freed memory back, which an idle worker would otherwise hold until its next task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def windows(bounds: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import as_bytes, from_bytes, windows
+from tillstar.llm.batches import SMALL_BATCHES, as_bytes, from_bytes, release_memory, windows
 from tillstar.llm.columns import quotient, whole_text
 from tillstar.llm.cutting_stock import plan_patterns
 from tillstar.llm.offsets import with_offsets
 from tillstar.llm.tokens import ID_TYPE, WordwiseEncoder
 from tillstar.operators.sieve import sieve
+from tillstar.session import preferring
 from tillstar.sources.scratch import materialize
 
 # Lengths are rounded up to at most this many classes, which are the rows of the linear program.
@@ -73,7 +74,8 @@ def pack(
             "chunk": F.monotonically_increasing_id(),
         }
     )
-    chunks = materialize(chunks, compression="zstd")
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        chunks = materialize(chunks, compression="zstd")
     grain = -(-capacity // LENGTH_CLASSES)
     room = capacity // grain
     classed = chunks.drop("ids").withColumns(
@@ -110,30 +112,31 @@ def _tokenised(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     """Every document's ``ids``, in chunks that are full but for the last."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer)
-        ending, nothing = (pa.scalar(part, pa.large_binary()) for part in (_packed(end_id), b""))
-        for batch in batches:
-            done = 0
-            for encoded in encoder.encode(batch["text"]):
-                data, bounds = as_bytes(pc.binary_join_element_wise(encoded, ending, nothing))
-                bounds //= _ID_BYTES
-                spans, firsts = windows(bounds, capacity, capacity)
-                rows = np.repeat(np.arange(len(encoded)), np.diff(firsts))
-                ids = from_bytes(data, np.r_[0, spans[:, 1]] * _ID_BYTES, pa.large_binary())
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(done + rows),
-                        "start": spans[:, 0] - bounds[rows],
-                        "doc_tokens": np.diff(bounds)[rows],
-                        "ids": ids.cast(pa.binary()),
-                    }
-                )
-                done += len(encoded)
+        for encoded in WordwiseEncoder(tokenizer).encode(batches):
+            yield _chunks(encoded, end_id, capacity)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(chunk, "doc_id long, start long, doc_tokens long, ids binary")
 
 
+def _chunks(encoded: pa.RecordBatch, end_id: int, capacity: int) -> pa.RecordBatch:
+    ending, nothing = (pa.scalar(part, pa.large_binary()) for part in (_packed(end_id), b""))
+    data, bounds = as_bytes(pc.binary_join_element_wise(encoded["ids"], ending, nothing))
+    bounds //= _ID_BYTES
+    spans, firsts = windows(bounds, capacity, capacity)
+    rows = np.repeat(np.arange(len(encoded)), np.diff(firsts))
+    ids = from_bytes(data, np.r_[0, spans[:, 1]] * _ID_BYTES, pa.large_binary())
+    return pa.record_batch(
+        {
+            "doc_id": encoded["doc_id"].take(rows),
+            "start": spans[:, 0] - bounds[rows],
+            "doc_tokens": np.diff(bounds)[rows],
+            "ids": ids.cast(pa.binary()),
+        }
+    )
+
+
 def _places(classed: DataFrame, room: int, min_tokens: float) -> tuple[DataFrame, int]:
     """The run of ranks of each size that each pattern takes, and the number of their sequences.
 

@@ -7,7 +7,7 @@ gives the same ids several times faster.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from string import ascii_letters
 
@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, slices
+from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, release_memory, slices
 
 ID_TYPE = np.dtype("<u4")
+# So much text shares one list of distinct words. More saves encoding, and costs memory.
+BYTES_PER_VOCABULARY = 12 * 2**20
 
 _WORDS_PER_CALL = 256
 _SPACES, _PUNCTUATION = " \n", ".,:;!?)"
@@ -62,15 +64,28 @@ class WordwiseEncoder:
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The ids of non-null texts as packed :data:`ID_TYPE`, a few megabytes at a time."""
-        parts = [_cut_into_words(texts[rows]) for rows in slices(texts)]
-        distinct, numbers = number_distinct([words for words, _ in parts])
-        ids_of_words, done = self._encode_words(distinct), 0
-        for words, first_words in parts:
-            ids, bounds = as_bytes(ids_of_words.take(numbers[done : done + len(words)]))
-            yield from_bytes(ids, bounds[first_words], pa.large_binary())
-            done += len(words)
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each non-null ``text`` with its ``ids``, packed as :data:`ID_TYPE`."""
+        waiting, size = [], 0
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            # A copy, as a slice of the other columns would keep all the texts in memory.
+            others = part.drop_columns("text").take(np.arange(len(part)))
+            waiting.append((others, *_cut_into_words(part["text"])))
+            size += part.nbytes
+            if size >= BYTES_PER_VOCABULARY:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._encode_together(waiting)
+
+    def _encode_together(self, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        distinct, numbers = number_distinct([words for _, words, _ in parts])
+        release_memory()
+        ids_of_words = self._encode_words(distinct)
+        for own, (others, _, first_words) in zip(numbers, parts):
+            data, bounds = as_bytes(ids_of_words.take(own))
+            ids = from_bytes(data, bounds[first_words], pa.large_binary())
+            yield others.append_column("ids", ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call where they may be joined, and part the ids by byte counts."""
@@ -80,19 +95,20 @@ class WordwiseEncoder:
         joinable[::_WORDS_PER_CALL] = False
         runs = from_bytes(data, np.r_[0, inner[~joinable], len(data)], pa.large_string())
         encodings = (
-            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0]
-            for run in runs.to_pylist()
+            self._tokenizer.encode_batch_fast([run.as_py()], add_special_tokens=False)[0]
+            for run in runs
         )
         ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
         first_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
         return from_bytes(ids, first_ids * ID_TYPE.itemsize, pa.large_binary())
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words with their leading white space, and the bounds of each text among them."""
     data, bounds = as_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = _SAFE_CUTS.take(data[1:].astype(np.uint16) << 8 | data[:-1])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return from_bytes(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
+    words = from_bytes(data, cuts, pa.large_string())
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)

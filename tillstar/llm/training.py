@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import slices
+from tillstar.llm.batches import release_memory, slices
 from tillstar.llm.columns import indexes, let, whole_text, words
 
 Weights = dict[str, np.ndarray]
@@ -65,14 +65,8 @@ def fit_on_sample(
     distinct = texts.groupBy(_least_shingle().alias("draw"), "label").agg(F.min("text").alias("text"))
 
     def fit_shortest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, outcomes, room = [], [], max_bytes
-        for batch in map(pa.RecordBatch.drop_null, batches):
-            for text, outcome in zip(batch["text"], batch["label"]):
-                room -= text.as_buffer().size
-                if room >= 0 and len(chosen) < max_rows:
-                    chosen.append(text.as_py())
-                    outcomes.append(outcome.as_py())
-        model = fit(Examples(pa.array(chosen, pa.large_string()), np.array(outcomes, np.float32)))
+        model = fit(_first_examples(batches, max_rows, max_bytes))
+        release_memory()
         yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
 
     # One row that is never used, as Spark would run no task at all for an empty sample.
@@ -81,6 +75,17 @@ def fit_on_sample(
     return cloudpickle.loads(in_order.mapInArrow(fit_shortest, "model binary").first().model)
 
 
+def _first_examples(batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int) -> Examples:
+    texts, labels, room = [], [], max_bytes
+    for batch in map(pa.RecordBatch.drop_null, batches):
+        for text, label in zip(batch["text"], batch["label"]):
+            room -= text.as_buffer().size
+            if room >= 0 and len(texts) < max_rows:
+                texts.append(text.as_py())
+                labels.append(label.as_py())
+    return Examples(pa.array(texts, pa.large_string()), np.array(labels, np.float32))
+
+
 def _least_shingle() -> Column:
     """The least hash of five words in a row, which near copies mostly share."""
 
@@ -99,11 +104,15 @@ def with_scores(rows: DataFrame, model: Classifier) -> DataFrame:
     Nothing is shuffled. The model's size is fixed by its settings, and it travels with the tasks.
     """
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def probabilities(texts: pa.Array) -> pa.Array:
         logits = np.concatenate([model.logits(texts[part]) for part in slices(texts)])
         return pa.array(sigmoid(logits.astype(np.float64)))
 
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(probabilities, batches)
+        release_memory()
+
     # Marked so that a filter on the score does not have it computed a second time.
     return rows.withColumn("score", score.asNondeterministic()(whole_text()))
 

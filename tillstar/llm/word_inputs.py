@@ -4,7 +4,7 @@ Runs let the network recognise spellings and word forms that it has never seen w
 are both known by 64-bit codes, so a vocabulary is a plain array.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ _TELLING_INPUTS, _COMMON_INPUTS = 3000, 200
 _NEUTRAL_USES = 10
 _SLOT_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_UNMIXER = np.uint64(pow(int(_MIXER), -1, 2**64))
 _SPACE = ord(" ")
 _PUNCTUATION_TO_SPACE = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8
@@ -45,9 +46,10 @@ class Words(NamedTuple):
             data, bounds = as_bytes(pc.utf8_lower(texts[part]))
             plain = from_bytes(_PUNCTUATION_TO_SPACE[data], bounds, pa.large_string())
             split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
-            found.append(split.flatten())
+            found.append(split.flatten().dictionary_encode())
             counts.append(split.value_lengths().to_numpy())
-        return cls(*number_distinct(found), np.cumsum(np.r_[0, *counts]))
+        distinct, numbers = number_distinct(found)
+        return cls(distinct, np.r_[np.zeros(0, np.int32), *numbers], np.cumsum(np.r_[0, *counts]))
 
     def _marked(self) -> tuple[np.ndarray, np.ndarray]:
         space, nothing = (pa.scalar(mark, pa.large_string()) for mark in (" ", ""))
@@ -56,20 +58,28 @@ class Words(NamedTuple):
     def word_codes(self) -> np.ndarray:
         """A polynomial hash of each distinct word."""
         data, bounds = self._marked()
-        lengths = np.diff(bounds)
-        powers = np.cumprod(np.full(lengths.max(initial=0), _MIXER))
-        places = np.arange(len(data)) - bounds[:-1].repeat(lengths)
-        return np.add.reduceat(data * powers[places], bounds[:-1])
+        # Powers run on through all words, and each sum is then divided by the one it began with.
+        terms = np.full(len(data), _MIXER)
+        np.cumprod(terms, out=terms)
+        terms *= data
+        return np.add.reduceat(terms, bounds[:-1]) * _UNMIXER ** bounds[:-1].astype(np.uint64)
 
-    def run_codes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one length after another, the number of each run's word and the run's bytes."""
+    def run_codes(self, portions: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of each run's word and the run's bytes, in groups that share no run.
+
+        There are so many ``portions`` for each length.
+        """
         data, bounds = self._marked()
         owners = np.arange(len(self.distinct), dtype=np.int32).repeat(np.diff(bounds))
-        room = bounds[1:][owners] - np.arange(len(data))
-        eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,)).copy()
-        for length in RUN_BYTES:
-            fits = room >= length
-            yield owners[fits], eight_bytes[fits] & np.uint64(256**length - 1)
+        padded = np.pad(data, (0, 8))
+        eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
+        for portion in range(portions):
+            starts = np.flatnonzero(padded[1 : len(data) + 1] % portions == portion)
+            own, codes = owners[starts], eight_bytes[starts]
+            room = bounds[1:][own] - starts
+            for length in RUN_BYTES:
+                fits = room >= length
+                yield own[fits], codes[fits] & np.uint64(256**length - 1)
 
 
 class Vocabulary(NamedTuple):
@@ -80,7 +90,7 @@ class Vocabulary(NamedTuple):
     rows_by_slot: np.ndarray
 
     @classmethod
-    def select(cls, groups: Iterator[tuple[np.ndarray, np.ndarray]], share: float) -> "Vocabulary":
+    def select(cls, groups: Iterable[tuple[np.ndarray, np.ndarray]], share: float) -> "Vocabulary":
         """The commonest and the most telling of codes that come with their uses under each label.
 
         ``share`` is the part of all uses that falls under label 1.
@@ -106,8 +116,8 @@ def learn_vocabularies(words: Words, examples: Examples) -> tuple[Vocabulary, Vo
     for start, stop, label in zip(words.bounds, words.bounds[1:], examples.labels):
         uses[np.unique(words.numbers[start:stop]), int(label)] += 1
     share = float((uses[:, 1].sum() + 1) / (uses.sum() + 2))
-    runs = ((codes, uses[owners]) for owners, codes in words.run_codes())
-    return Vocabulary.select(iter([(words.word_codes(), uses)]), share), Vocabulary.select(runs, share)
+    runs = ((codes, uses[owners]) for owners, codes in words.run_codes(portions=8))
+    return Vocabulary.select([(words.word_codes(), uses)], share), Vocabulary.select(runs, share)
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
