@@ -32,11 +32,9 @@ def document_key(*more: str) -> Column:
 
     It sorts by id, with null ids last. Rows share it only if they agree in id, text and ``more``.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        "doc_id",
-        F.xxhash64(whole_text(), *more).alias("content"),
-    ).alias("key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text(), *more))
+    # The type that Parquet gives back. A cast inside a join would cost a further shuffle.
+    return key.cast("struct<unnamed:boolean,doc_id:long,content:long>").alias("key")
 
 
 def with_neutral_names(docs: DataFrame, *used: str) -> DataFrame:
