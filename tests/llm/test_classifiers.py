@@ -45,7 +45,7 @@ def is_held_out(doc_id: int | None, folds: int, fold: int) -> bool:
 
 
 @EACH_QUERY
-def test_every_row_gets_a_score_from_its_text(spark, data_dir, query, column, folds, fold, threshold):
+def test_every_row_gets_a_score(spark, data_dir, query, column, folds, fold, threshold):
     rows, docs = query(spark, data_dir).collect(), stored_rows(data_dir)
     assert_rows([row[:2] for row in rows], [(d[0], is_held_out(d[0], folds, fold)) for d in docs])
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
@@ -61,7 +61,8 @@ def test_held_out_labels_are_predicted_but_never_read(
         judged = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == side]
         assert judged.count(side) >= 0.8 * len(judged) > 0
 
-    flipped = [(i, 1 - a, 1 - b) if is_held_out(i, folds, fold) else (i, a, b) for i, a, b in labels]
+    hidden = {doc_id for doc_id in truth if is_held_out(doc_id, folds, fold)}
+    flipped = [(i, 1 - a, 1 - b) if i in hidden else (i, a, b) for i, a, b in labels]
     unnamed = [(doc_id, text) for doc_id, text, *_ in stored_rows(medium_dir)]
     again = query(spark, write_corpus(spark, tmp_path, documents=unnamed, labels=flipped))
     scores = {row.doc_id: row.score for row in rows}

@@ -19,7 +19,8 @@ def deliver(spark, tmp_path):
     def run(rows: list[tuple], **options):
         source, output_dir = f"{tmp_path}/arrivals", f"{tmp_path}/output"
         if rows:
-            frame(spark, rows, "doc_id long, text string").coalesce(1).write.parquet(source, "append")
+            delivery = frame(spark, rows, "doc_id long, text string")
+            delivery.coalesce(1).write.parquet(source, "append")
         exact_dedup.digest_arrivals(spark, source, output_dir, **options).awaitTermination()
         exact_dedup.match_digests(spark, output_dir).awaitTermination()
         decisions = exact_dedup.read_decisions(spark, output_dir)

@@ -24,7 +24,8 @@ def reshared_targets(sizes: Counter) -> dict:
     weights, full = dict(zip(ordered, cycle((5, 2, 1)))), {}
     while True:
         left = 1.5 * sizes.total() - sum(full.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        level = left / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
         over = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not over:
             return full | shares
@@ -81,7 +82,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_layout(three_sources, confi
 
 
 def test_sources_without_a_positive_weight_give_nothing(spark, three_sources):
-    weights = frame(spark, [("a", 0.5), ("b", -1.0), ("absent", 9.0)], "source string, weight double")
+    listed = [("a", 0.5), ("b", -1.0), ("absent", 9.0)]
+    weights = frame(spark, listed, "source string, weight double")
     taken = mixing.plan_mix(three_sources, weights).taken()
     epochs = taken.select("source", F.col("taken") / F.col("size")).distinct()
     assert_rows(epochs, [("a", 2.0), ("b", 0.0), ("c", 0.0)])
@@ -97,7 +99,7 @@ def test_mixed_documents_are_whole_rows_repeated_as_planned(clashing):
 
 
 def test_offsets_run_on_across_the_lanes_of_a_hot_group(spark, at_scale):
-    rows = spark.range(3000).withColumns({"kind": F.least("id", F.lit(2)), "draw": F.xxhash64("id")})
+    rows = spark.range(3000).selectExpr("id", "least(id, 2) AS kind", "xxhash64(id) AS draw")
     found = with_offsets(rows, "kind", ["draw"], F.col("id"), "before")
     so_far, tasks = Counter(), set()
     for row in found.withColumn("task", F.spark_partition_id()).orderBy("draw").collect():

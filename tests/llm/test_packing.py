@@ -33,7 +33,8 @@ def assert_packs(pieces: list, docs: list[tuple], capacity: int = 2048) -> dict[
     covered = {name: np.zeros(len(ids)) for name, ids in encoded.items()}
     sequences = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        name, part = (piece.doc_id, piece.doc_tokens), slice(piece.start, piece.start + piece.length)
+        name = piece.doc_id, piece.doc_tokens
+        part = slice(piece.start, piece.start + piece.length)
         assert 0 < piece.length == len(encoded[name][part])
         assert piece.ids_crc32 == zlib.crc32(encoded[name][part])
         assert 4 * piece.offset == len(sequences[piece.sequence_id])

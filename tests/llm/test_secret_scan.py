@@ -13,8 +13,12 @@ from tests.shop import frame
 from tillstar.llm import queries, secret_scan
 from tillstar.llm.tables import read_corpus_table
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
+RULES = [
+    ("assign", NAMES + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 PLANTED = [
     f'\U0001f9f5é API_KEY" : "{"0f" * 16}" then {"a" * 31} and {"b" * 32}',
     "token=short passwd='made-up.value' token=token: abcdefghij apikey=12345678",
@@ -66,7 +70,8 @@ def test_the_models_find_keys_that_no_rule_knows(spark, models):
     dice = random.Random(0)
     alphabets = [ascii_letters + digits + "+/", ascii_uppercase + digits, ascii_lowercase + digits]
     keys = ["".join(dice.choices(alphabet, k=32)) for alphabet in alphabets * 100]
-    scanned = secret_scan.scan(with_clashes(documents(spark, [f"é {key}." for key in keys])), models)
+    docs = with_clashes(documents(spark, [f"é {key}." for key in keys]))
+    scanned = secret_scan.scan(docs, models)
     assert sum(row.spans == [("random", 2, 34)] for row in scanned.collect()) >= 0.95 * len(keys)
 
 
@@ -77,7 +82,7 @@ def test_the_models_leave_names_and_prose_alone(spark, models, corpus):
     assert_rows(secret_scan.scan(documents(spark, [names]), models), [(0, [])])
     scanned = secret_scan.scan(corpus, models)
     texts = dict(corpus.select("doc_id", "text").collect())
-    flagged = [texts[row.doc_id][start:end] for row in scanned.collect() for _, start, end in row.spans]
+    flagged = [texts[i][start:end] for i, spans in scanned.collect() for _, start, end in spans]
     assert flagged and all(re.search(r"\d|AKIA", secret) for secret in flagged)
     assert not re.search("Python|Arrow|Exchange", executed_plan(scanned))
 

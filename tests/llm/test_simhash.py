@@ -40,10 +40,11 @@ def expected_rows(docs: list[tuple]) -> list[tuple]:
     prints = [(doc_id, fingerprint(text)) for doc_id, text, *_ in docs]
     groups = close_groups({own for _, own in prints})
     named = [(doc_id, own) for doc_id, own in prints if doc_id is not None]
-    return [
-        (doc_id, f"{own:016x}", min((i for i, other in named if other in groups[own]), default=None))
-        for doc_id, own in prints
-    ]
+
+    def least_id(own: int) -> int | None:
+        return min((doc_id for doc_id, other in named if other in groups[own]), default=None)
+
+    return [(doc_id, f"{own:016x}", least_id(own)) for doc_id, own in prints]
 
 
 def test_the_query_matches_brute_force(spark, data_dir):

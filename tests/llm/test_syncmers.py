@@ -56,6 +56,6 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
         .collect()
     )
     assert 0.6 < moved[0] < 0.9 and same[0] == 1 and tuple(unrelated) == (0, [])
-    inside = [match.left for match in moved[1] if match.right - match.left == len(other) - len(before)]
+    inside = [here for here, there in moved[1] if there - here == len(other) - len(before)]
     assert inside == [len(before) + at for at, _ in closed_syncmers(passage)]
     assert max(later - earlier for earlier, later in pairwise(inside)) <= KMER - SMER

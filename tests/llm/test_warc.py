@@ -82,8 +82,8 @@ def test_a_revisit_without_its_response_is_reported(spark, folder):
 
 def test_a_huge_binary_payload_survives(spark, tmp_path):
     payload = bytes(range(256)) * 70_000
-    record = revisits.responses(frame(spark, [(1,)], SCHEMAS["pages"]), DATE)
-    every_byte = F.unhex(F.repeat(F.lit(payload[:256].hex()), F.col("page_id").cast("int") * 70_000))
+    record = revisits.responses(frame(spark, [(70_000,)], SCHEMAS["pages"]), DATE)
+    every_byte = F.unhex(F.repeat(F.lit(payload[:256].hex()), F.col("page_id").cast("int")))
     write_archives(record.repartition(1).withColumn("payload", every_byte), f"{tmp_path}/big")
     assert_rows(read_archives(spark, f"{tmp_path}/big").select("payload"), [(payload,)])
 

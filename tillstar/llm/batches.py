@@ -1,7 +1,7 @@
 """Arrow text columns as flat NumPy bytes, in portions that bound a task's memory."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ def number_distinct(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, Iterator
     """The distinct large strings of all parts, and part by part each value's number among them."""
     own = [part.dictionary for part in parts]
     shared = pa.concat_arrays([pa.array([], pa.large_string()), *own]).dictionary_encode()
-    tables = np.split(shared.indices.to_numpy(), np.cumsum([len(words) for words in own], dtype=int))
+    tables = np.split(shared.indices.to_numpy(), list(accumulate(map(len, own))))
     return shared.dictionary, (table[part.indices.to_numpy()] for table, part in zip(tables, parts))
 
 

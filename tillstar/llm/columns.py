@@ -38,7 +38,7 @@ def document_key(*more: str) -> Column:
 
 
 def with_neutral_names(docs: DataFrame, *used: str) -> DataFrame:
-    """Name all but the ``used`` columns by position, so that no working column clashes with them."""
+    """Name all but the ``used`` columns by position, so that none clashes with a working one."""
     names = (name if name in used else f"passed_{at}" for at, name in enumerate(docs.columns))
     return docs.toDF(*names)
 

@@ -25,10 +25,20 @@ from tillstar.llm.columns import lower_ascii, whole_text, with_neutral_names
 from tillstar.operators.joins import lookup
 from tillstar.operators.sieve import sieve
 from tillstar.schemas import struct
+from tillstar.session import preferring
 from tillstar.sources import files
 from tillstar.sources.scratch import materialize, temporary_folder
 from tillstar.sources.tables import read_if_present, store
-from tillstar.streaming.runner import read_arrivals, start, start_batches, state_on_disk
+from tillstar.streaming.runner import read_arrivals, start, start_batches
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor holds one store per partition, and each would reserve megabytes it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 _LOCATOR = struct(file=T.StringType(), row=T.LongType())
 _CONTENT = struct(doc_id=T.LongType(), text=T.StringType())
@@ -77,7 +87,7 @@ def match_digests(
 
     # Each batch holds its arrivals, and beside them the state of every digest that they touched.
     both = noted.unionByName(state, allowMissingColumns=True)
-    with state_on_disk(spark):
+    with preferring(spark, _STATE_ON_DISK):
         return start_batches(both, record, output_dir, every)
 
 

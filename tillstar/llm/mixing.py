@@ -108,7 +108,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def van_der_corput(index: Column, bits: int) -> Column:
     """The ``index``-th point of the sequence, times ``2 ** bits``: the index with mirrored bits."""
-    mirrored = (F.shiftright(index, bit).bitwiseAND(1) * 2 ** (bits - 1 - bit) for bit in range(bits))
+    mirrored = (F.shiftright(index, at).bitwiseAND(1) * 2 ** (bits - 1 - at) for at in range(bits))
     return sum(mirrored, F.lit(0))
 
 

@@ -156,9 +156,10 @@ def _places(classed: DataFrame, room: int, min_tokens: float) -> tuple[DataFrame
     return classed.sparkSession.createDataFrame(table), sequences
 
 
-def _end_to_end(rest: DataFrame, chunks: DataFrame, first_sequence: int, capacity: int) -> DataFrame:
+def _end_to_end(rest: DataFrame, chunks: DataFrame, planned: int, capacity: int) -> DataFrame:
     """Fill further sequences with the chunks that no pattern took, cutting each at most once."""
-    lined_up = with_offsets(rest.withColumn("all", F.lit(0)), "all", _SHUFFLED, F.col("length"), "at")
+    together = rest.withColumn("all", F.lit(0))
+    lined_up = with_offsets(together, "all", _SHUFFLED, F.col("length"), "at")
     stored, _ = sieve(chunks.select("chunk", "ids"), rest, "chunk")
     begin, end = F.col("at"), F.col("at") + F.col("length")
     touched = F.sequence(quotient(begin, capacity), quotient(end - 1, capacity))
@@ -169,7 +170,7 @@ def _end_to_end(rest: DataFrame, chunks: DataFrame, first_sequence: int, capacit
         {
             "start": F.col("start") + first - begin,
             "length": F.least(end, edge + capacity) - first,
-            "sequence_id": first_sequence + F.col("number"),
+            "sequence_id": planned + F.col("number"),
             "offset": first - edge,
         }
     ).withColumn("ids_crc32", F.crc32(_ids_of_piece(capacity)))

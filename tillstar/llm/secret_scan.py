@@ -51,7 +51,7 @@ _CODE_WORDS = """
 
 
 class MarkovModels(NamedTuple):
-    """For each pair of ASCII codes, the log of the second's chance in secrets over that in names."""
+    """Per pair of ASCII codes, the log of the second's chance in secrets over that in names."""
 
     log_ratios: list[float]
 
@@ -102,14 +102,15 @@ def _chances(counts: Counter) -> dict[tuple[str, str], float]:
 def labelled_samples(docs: DataFrame, max_phrases: int = 5000) -> DataFrame:
     """Samples for :func:`train`, for a corpus that comes without any.
 
-    Up to ``max_phrases`` documents, drawn by hash, each give three of their words. Those are spelled
-    in the usual styles of identifier, and their hashes in the usual alphabets of keys.
+    Up to ``max_phrases`` documents, drawn by hash, each give three of their words. Those are
+    spelled in the usual styles of identifier, and their hashes in the usual alphabets of keys.
     """
     text, phrase, draw = whole_text(), F.col("phrase"), F.col("draw")
     somewhere = F.pmod(F.hash(text), F.greatest(F.length(text) - 80, F.lit(1))) + 1
     found = F.regexp_extract(F.substr(text, somewhere), r"(?: [a-z]{2,12}){3}(?= )", 0)
     phrases = docs.select(F.explode(F.array(F.trim(found))).alias("phrase")).where(phrase != "")
-    drawn = phrases.distinct().withColumn("draw", F.xxhash64(phrase)).orderBy(draw).limit(max_phrases)
+    hashed = phrases.distinct().withColumn("draw", F.xxhash64(phrase))
+    drawn = hashed.orderBy(draw).limit(max_phrases)
 
     def code_word(turn: int) -> Column:
         return F.get(F.lit(_CODE_WORDS), F.pmod(F.hash(draw, F.lit(turn)), F.lit(len(_CODE_WORDS))))
@@ -176,11 +177,11 @@ def scan(docs: DataFrame, models: MarkovModels, min_ratio: float = 6.0) -> DataF
 
         return F.transform(F.filter(_matches(text, rule), holds), span)
 
+    def unranked(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
     ordered = F.sort_array(F.concat(*(spans(*each) for each in enumerate([*RULES, CANDIDATES]))))
-    tidy = F.transform(
-        ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
-    return docs.select("doc_id", tidy.alias("spans"))
+    return docs.select("doc_id", F.transform(ordered, unranked).alias("spans"))
 
 
 def _transitions(token: Column) -> Column:

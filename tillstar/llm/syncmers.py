@@ -58,7 +58,8 @@ def _closed_positions(hashes: Column, reach: int) -> Column:
 
         def is_least(edge: Column) -> Column:
             # The chain stops at the first smaller hash, usually after a few comparisons.
-            return reduce(and_, (edge <= hashes[at + step] for step in range(1, reach)), F.lit(True))
+            comparisons = (edge <= hashes[at + step] for step in range(1, reach))
+            return reduce(and_, comparisons, F.lit(True))
 
         return F.exists(F.array(F.least(first, last)), is_least)
 

@@ -20,4 +20,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """One column of the labels table as ``label``, beside its ``doc_id``."""
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", kind).toDF("doc_id", "label")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", labels[kind].alias("label"))

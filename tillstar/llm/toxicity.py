@@ -1,7 +1,7 @@
 """A toxicity classifier that reads every overlapping window of a document.
 
-Each word enters as its own embedding beside that of its runs of characters. A bidirectional GRU with
-attention pooling gives each window a logit. A document is judged by its few worst windows, so that
+Each word enters as its own embedding beside that of its runs of characters. A bidirectional GRU
+with attention pooling gives each window a logit. A document is judged by its few worst windows, so
 a long text does not dilute one passage. Labels are per document; training finds the windows itself.
 """
 
@@ -62,7 +62,7 @@ def drop_toxic(docs: DataFrame, model: "WindowGru", threshold: float) -> DataFra
 
 
 class Spelling(NamedTuple):
-    """Each distinct word's embedding row, and between ``run_bounds`` row 0 and those of its runs."""
+    """Each distinct word's embedding row, and between ``run_bounds`` row 0 and its runs' rows."""
 
     word_rows: np.ndarray
     run_rows: np.ndarray
@@ -124,7 +124,8 @@ class WindowGru:
         logits = []
         for some in np.split(spans, range(_WINDOWS_AT_ONCE, len(spans), _WINDOWS_AT_ONCE)):
             grid = gather(words.numbers, some, WINDOW_WORDS, -1)
-            logits.append(gru.forward(self.weights, vectors.take(grid, axis=0).mT, grid >= 0).logits)
+            inputs = vectors.take(grid, axis=0).mT
+            logits.append(gru.forward(self.weights, inputs, grid >= 0).logits)
         logits = np.concatenate(logits)
         return logits[_worst(logits, firsts)] @ self.weights["ranks"] + self.prior
 
@@ -148,7 +149,9 @@ class WindowGru:
         pooled = [np.maximum.reduceat(unit.take(rows), firsts) for unit in self.weights["runs"].T]
         return np.column_stack([self.weights["words"][spelling.word_rows[numbers]], *pooled])
 
-    def _read(self, spelling: Spelling, grid: np.ndarray) -> tuple[gru.Pass, *tuple[np.ndarray, ...]]:
+    def _read(
+        self, spelling: Spelling, grid: np.ndarray
+    ) -> tuple[gru.Pass, np.ndarray, np.ndarray, np.ndarray]:
         """A pass over a few windows, their distinct words, where those stand and their vectors."""
         numbers, places = np.unique(np.maximum(grid, 0), return_inverse=True)
         vectors = self._embed(spelling, numbers)

@@ -47,7 +47,11 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def fit_on_sample(
-    docs: DataFrame, labels: DataFrame, fit: Callable[[Examples], Model], max_rows: int, max_bytes: int
+    docs: DataFrame,
+    labels: DataFrame,
+    fit: Callable[[Examples], Model],
+    max_rows: int,
+    max_bytes: int,
 ) -> Model:
     """Fit to whole labelled texts, drawn by hash: at most ``max_rows`` of ``max_bytes`` together.
 
@@ -62,7 +66,8 @@ def fit_on_sample(
     by_hash = F.xxhash64("doc_id"), "doc_id"
     drawn = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*by_hash).limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    distinct = texts.groupBy(_least_shingle().alias("draw"), "label").agg(F.min("text").alias("text"))
+    alike = texts.groupBy(_least_shingle().alias("draw"), "label")
+    distinct = alike.agg(F.min("text").alias("text"))
 
     def fit_shortest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit(_first_examples(batches, max_rows, max_bytes))

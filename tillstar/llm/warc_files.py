@@ -84,8 +84,8 @@ def _open_member(record: pa.Buffer, level: int) -> bytes:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all ``.warc.gz`` files at a path, as written, and the ``archive`` of each.
 
-    Records are told apart by their stated lengths, so a payload may hold any bytes. The job fails on
-    broken gzip, on anything but WARC, and on a last record that lacks four bytes or more.
+    Records are told apart by their stated lengths, so a payload may hold any bytes. The job fails
+    on broken gzip, on anything but WARC, and on a last record that lacks four bytes or more.
     """
     texts = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     chunks = texts.select("_metadata.file_name", F.col("value").cast("binary"))

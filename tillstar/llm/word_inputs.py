@@ -32,7 +32,7 @@ _PUNCTUATION_TO_SPACE = np.array(
 
 
 class Words(NamedTuple):
-    """Texts as ``numbers`` into their ``distinct`` words, with each text's ``bounds`` among them."""
+    """Texts as ``numbers`` into their ``distinct`` words, and each one's ``bounds`` in those."""
 
     distinct: pa.Array
     numbers: np.ndarray
