@@ -15,8 +15,9 @@ from tillstar.sources.scratch import scratch_scope, temporary_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop the toxic ones. Without labels, all stay."""
-    model = toxicity.train(docs, read_labels(spark, sf_dir, "toxic"))
+    """Drop the toxic documents, as learned from the folder's labels. Without any, all stay."""
+    labelled = read_corpus_table(spark, sf_dir, "documents")
+    model = toxicity.train(labelled, read_labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
