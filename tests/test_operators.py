@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, executed_plan
 from tests.shop import day, frame
-from tillstar.operators import sampling
+from tillstar.operators import joins, sampling, sieve
 from tillstar.operators.joins import hot_keys, keep_listed, lookup
 from tillstar.operators.ordering import number_rows, running_totals, values_at_ranks
 from tillstar.operators.series import fill_gaps
+from tillstar.warehouse.star import RawStar
 
 
 @pytest.fixture
@@ -101,6 +102,32 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed, monkeypatch)
     assert sampling.sample_rows(skewed, 1.0, 42).count() == 60_000
 
 
+def test_a_sample_shuffles_little_more_than_the_rows_that_it_draws(spark, monkeypatch):
+    rows = spark.range(30_000).select((F.col("id") % 25_000).alias("key"))
+    expected = sampling.mark_sample(rows, 0.1, 1).where("drawn").drop("drawn")
+    runs, shuffled = sampling._runs, []
+    monkeypatch.setattr(sampling, "_runs", lambda wide: shuffled.append(wide.count()) or runs(wide))
+    assert_rows(sampling.sample_rows(rows, 0.1, 1), expected)
+    assert shuffled[0] < 0.15 * 30_000
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(sieve.BITMAP_WORDS, 1010), (1, 10_000)])
+def test_a_sieve_changes_no_result_even_when_full(spark, monkeypatch, words, most_suspects):
+    monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
+    rows, table = spark.range(10_000), spark.range(0, 10_000, 10).withColumn("value", -F.col("id"))
+    assert_rows(sieve.attach(rows, table, "id"), rows.join(table, "id", "left"))
+    assert 1000 <= sieve.sieve(rows, table, "id")[0].count() <= most_suspects
+
+
+def test_a_star_looks_for_its_hot_keys_once(small, at_scale, monkeypatch):
+    searched = []
+    monkeypatch.setattr(joins, "hot_keys", lambda _, key: searched.extend(key) or {})
+    star = RawStar(small)
+    for attribute in ("age", "colour_group_name", "postal_code"):
+        star.totals(attribute)
+    assert sorted(searched) == ["article_key", "customer_key"]
+
+
 def test_gaps_are_filled_with_zeros(spark):
     rows = [("a", day("2019-11-01"), 1), ("a", day("2020-02-01"), 2), (None, day("2020-03-01"), 3)]
     series = frame(spark, rows, "name string, month date, units long")

@@ -1,7 +1,6 @@
 """Reading arriving files as a stream, and starting a job on it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.sources.scratch import scratch_scope
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # An executor holds one store per partition, and each would reserve megabytes it never fills.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
@@ -36,8 +26,8 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
     dealt.write.parquet(folder, partitionBy="delivery")
-    landed = spark.read.schema(dealt.schema).parquet(folder).inputFiles()
-    return read_arrivals(spark, folder, table.schema, ceil(len(landed) / batches))
+    landed = spark.read.format("binaryFile").load(folder).count()
+    return read_arrivals(spark, folder, table.schema, ceil(landed / batches))
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
@@ -61,16 +51,3 @@ def start_batches(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
     return start(writer, output_dir, every)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let jobs started inside keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
