@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.llm.columns import lower_ascii, whole_text, with_neutral_names
+from tillstar.llm.joins import lookup_contents, never_broadcast
 from tillstar.operators.joins import lookup
 from tillstar.operators.sieve import sieve
 from tillstar.schemas import struct
@@ -160,13 +161,9 @@ def _checked(batch: DataFrame) -> DataFrame:
     is_hit = F.col("locator") != F.col("first_locator")
     hits = matched.where(is_hit)
     texts = _fetch(hits.select(F.explode(F.array("locator", "first_locator")).alias("locator")))
-    compared = lookup(
-        hits.join(texts, "locator", "left"),
-        texts.toDF("first_locator", "first_text"),
-        "first_locator",
-        how="left",
-        probe=hits,
-    )
+    own = hits.join(never_broadcast(texts), "locator", "left")
+    first_texts = texts.toDF("first_locator", "first_text")
+    compared = lookup_contents(own, first_texts, "first_locator", probe=hits)
     is_lost = F.isnull("text") | F.isnull("first_text")
     variant = F.when(is_lost, F.raise_error("a source file has changed since it was read")).when(
         F.col("text") != F.col("first_text"), F.col("text")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import document_key, quotient, whole_text, with_neutral_names, words
+from tillstar.llm.joins import never_broadcast
 from tillstar.llm.offsets import with_offsets
 from tillstar.operators.frames import shuffle_partitions
 from tillstar.operators.joins import lookup
@@ -101,7 +102,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     copies = F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies")
     wanted = mix.taken().groupBy("key").agg(copies).where(F.col("copies") > 0)
     rows = with_neutral_names(docs, "doc_id", "text", "source")
-    chosen = rows.select("*", document_key("source")).dropDuplicates(["key"]).join(wanted, "key")
+    distinct = rows.select("*", document_key("source")).dropDuplicates(["key"])
+    chosen = never_broadcast(distinct).join(wanted, "key")
     repeated = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*rows.columns).toDF(*docs.columns)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import SMALL_BATCHES, as_bytes, from_bytes, release_memory, windows
 from tillstar.llm.columns import quotient, whole_text
 from tillstar.llm.cutting_stock import plan_patterns
+from tillstar.llm.joins import never_broadcast
 from tillstar.llm.offsets import with_offsets
 from tillstar.llm.tokens import ID_TYPE, WordwiseEncoder
 from tillstar.operators.sieve import sieve
@@ -46,7 +47,7 @@ class Packing(NamedTuple):
 
     def sequences(self, padding_id: int = 0) -> DataFrame:
         """Each sequence's packed ``ids``, padded to the capacity unless at a power of two."""
-        held = self.pieces.join(self.chunks.select("chunk", "ids"), "chunk")
+        held = self.pieces.join(never_broadcast(self.chunks.select("chunk", "ids")), "chunk")
         part = F.struct("offset", _ids_of_piece(self.capacity).alias("ids"))
         gathered = held.groupBy("sequence_id").agg(
             F.sum("length").alias("tokens"), F.sort_array(F.collect_list(part)).alias("parts")
@@ -165,7 +166,7 @@ def _end_to_end(rest: DataFrame, chunks: DataFrame, planned: int, capacity: int)
     touched = F.sequence(quotient(begin, capacity), quotient(end - 1, capacity))
     edge = F.col("number") * capacity
     first = F.greatest(begin, edge)
-    cut = lined_up.join(stored, "chunk").withColumn("number", F.explode(touched))
+    cut = lined_up.join(never_broadcast(stored), "chunk").withColumn("number", F.explode(touched))
     return cut.withColumns(
         {
             "start": F.col("start") + first - begin,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import whole_text
+from tillstar.llm.joins import lookup_contents
 from tillstar.llm.warc_files import HEADER_FIELDS
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
@@ -132,14 +133,14 @@ def _captures(records: DataFrame) -> DataFrame:
 def _follow(captures: DataFrame, content: str) -> DataFrame:
     """Replace each revisit's ``content`` column by that of its ``original`` response."""
     is_revisit = F.col("record_type") == "revisit"
-    stored, revisits = captures.where(~is_revisit), captures.where(is_revisit).drop(content)
+    stored = captures.where(~is_revisit)
+    revisits = materialize(captures.where(is_revisit).drop(content))
     candidates, _ = sieve(stored, revisits, "payload_digest")
     original = F.struct("page_id", "record_id").alias("original")
     first = F.min_by(F.struct(original, content), F.struct(F.isnull("page_id"), original))
     originals = candidates.groupBy("payload_digest").agg(first.alias("first"))
-    followed = lookup(
-        revisits, originals.select("payload_digest", "first.*"), "payload_digest", how="left"
-    )
+    originals = originals.select("payload_digest", "first.*")
+    followed = lookup_contents(revisits, originals, "payload_digest", probe=revisits)
     return followed.unionByName(stored, allowMissingColumns=True)
 
 
