@@ -186,12 +186,15 @@ def scan(docs: DataFrame, models: MarkovModels, min_ratio: float = 6.0) -> DataF
 
 def _transitions(token: Column) -> Column:
     """Each pair of neighbouring characters of an ASCII string as one number."""
-    return let(
-        F.transform(F.split(token, ""), lambda character: F.ascii(character)),
-        lambda codes: F.transform(
-            indexes(F.size(codes) - 1), lambda at: codes[at] * _ASCII + codes[at + 1]
-        ),
-    )
+
+    def of_bytes(data: Column) -> Column:
+        def code(at: Column) -> Column:
+            return F.ascii(F.substring(data, at + 1, 1).cast("string"))
+
+        places = indexes(F.octet_length(data) - 1)
+        return F.transform(places, lambda at: code(at) * _ASCII + code(at + 1))
+
+    return let(token.cast("binary"), of_bytes)
 
 
 def _matches(text: Column, rule: Rule) -> Column:

@@ -16,6 +16,8 @@ from tillstar.llm.columns import indexes, let, whole_text
 
 KMER = 20
 SMER = 6
+# As anchors need no context, a long text is hashed so many positions at a time.
+SEGMENT = 2**16
 # In UTF-32 a position is found at once. In a string Spark would count up to it from the start.
 _WIDTH = 4
 
@@ -30,26 +32,36 @@ def anchors(text: Column, k: int = KMER, s: int = SMER) -> Column:
         raise ValueError("the inner substring must be shorter than the k-mer, and not empty")
 
     def of_code_points(points: Column) -> Column:
-        def anchor(position: Column, content: Column) -> Column:
-            return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
+        def of_segment(start: Column) -> Column:
+            segment = F.substring(points, start * _WIDTH + 1, (SEGMENT + k - 1) * _WIDTH)
+            return let(segment, lambda bound: _segment_anchors(bound, start, k, s))
 
-        def kmer(at: Column) -> Column:
-            return anchor(at, F.substring(points, at * _WIDTH + 1, k * _WIDTH))
-
-        last = F.greatest(F.octet_length(points) - s * _WIDTH + 1, F.lit(1))
-        inner = F.transform(
-            F.sequence(F.lit(1), last, F.lit(_WIDTH)),
-            lambda byte: F.xxhash64(F.substring(points, byte, s * _WIDTH)),
-        )
-        whole = F.array(anchor(F.lit(0), points))
+        starts = F.sequence(F.lit(0), (F.octet_length(points) / _WIDTH).cast("int"), F.lit(SEGMENT))
+        whole = F.array(_anchor(F.lit(0), points))
         return let(
-            let(inner, lambda hashes: _closed_positions(hashes, k - s)),
-            lambda found: F.when(F.size(found) > 0, F.transform(found, kmer)).otherwise(whole),
+            F.flatten(F.transform(starts, of_segment)),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(whole),
         )
 
     return let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), of_code_points)
 
 
+def _anchor(position: Column, content: Column) -> Column:
+    return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
+
+
+def _segment_anchors(points: Column, start: Column, k: int, s: int) -> Column:
+    last = F.greatest(F.octet_length(points) - s * _WIDTH + 1, F.lit(1))
+    inner = F.transform(
+        F.sequence(F.lit(1), last, F.lit(_WIDTH)),
+        lambda byte: F.xxhash64(F.substring(points, byte, s * _WIDTH)),
+    )
+    return F.transform(
+        let(inner, lambda hashes: _closed_positions(hashes, k - s)),
+        lambda at: _anchor(start + at, F.substring(points, at * _WIDTH + 1, k * _WIDTH)),
+    )
+
+
 def _closed_positions(hashes: Column, reach: int) -> Column:
     """Where the least of ``reach`` + 1 consecutive hashes is the first or the last."""
 
