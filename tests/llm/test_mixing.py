@@ -24,7 +24,7 @@ def reshared_targets(sizes: Counter) -> dict:
     weights, full = dict(zip(ordered, cycle((5, 2, 1)))), {}
     while True:
         left = 1.5 * sizes.total() - sum(full.values())
-        level = left / sum(weights.values())
+        level = left / (sum(weights.values()) or 1)
         shares = {source: level * weight for source, weight in weights.items()}
         over = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not over:
