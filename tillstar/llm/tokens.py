@@ -14,6 +14,8 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstar.llm.batches import as_bytes, from_bytes, number_distinct, release_memory, slices
 
@@ -41,25 +43,37 @@ _SAFE_CUTS = _safe_cuts()
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON definition of a tokenizer in ``folder``, by default the one in TOKENIZER_DIR."""
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    cuts_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    alters_texts = any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-    added = "".join(token["content"] for token in parts["added_tokens"])
-    spans_cuts = any(mark in added for mark in _SPACES + _PUNCTUATION)
-    if not cuts_at_spaces or splitter["add_prefix_space"] or alters_texts or spans_cuts:
+    if not _is_plain(json.loads(definition)):
         raise ValueError(f"{name} is not a plain byte-level BPE tokenizer")
     return definition
 
 
+def _is_plain(parts: dict) -> bool:
+    """Whether vocabulary, merges and added tokens are all there is to it, and none spans a cut."""
+    splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+    extras = [
+        *(parts.get(step) for step in ("normalizer", "truncation", "padding")),
+        *(value for name, value in model.items() if name not in ("type", "vocab", "merges")),
+        *(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")),
+        *(mark in token["content"] for token in added for mark in _SPACES + _PUNCTUATION),
+        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
+    ]
+    return splitter.get("type") == "ByteLevel" and "merges" in model and not any(extras)
+
+
 class WordwiseEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
+        parts = json.loads(definition)
+        vocabulary, merges = parts["model"]["vocab"], parts["model"]["merges"]
+        pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges]
+        # Distinct words gain nothing from a cache, and a worker would keep every task's for good.
+        self._tokenizer = Tokenizer(BPE(vocabulary, pairs, cache_capacity=0))
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+        self._tokenizer.add_special_tokens([token["content"] for token in parts["added_tokens"]])
         # A byte-level vocabulary spells each byte with one character; added tokens are plain text.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes = np.zeros(len(vocabulary) + len(parts["added_tokens"]), np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
