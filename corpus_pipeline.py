@@ -5,12 +5,15 @@ tables. All but the last return rows with the columns that they were given, extr
 Null texts count as empty, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm import exact_dedup, mixing, packing, simhash, toxicity
 from tillstar.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, TOKENIZER, TOXICITY_THRESHOLD
 from tillstar.llm.tables import read_corpus_table, read_labels
 from tillstar.llm.tokens import read_tokenizer
+from tillstar.session import build_session
 from tillstar.sources.scratch import scratch_scope, temporary_folder
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(folder, mode="append")
         docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents and labels tables")
+    parser.add_argument("output", help="new Parquet table for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
