@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.shop import day, frame
+from tillstar.plans.compaction import file_counts
 from tillstar.schemas import BIGINT, CUSTOMER_UPDATES, FACTS, FEED, TRANSACTIONS, struct
 from tillstar.streaming import customers, purchases
 from tillstar.streaming.runner import read_arrivals, replay
+from tillstar.streaming.seen_ids import SeenIds
 from tillstar.streaming.upserts import UpsertTable
 
 SENT = datetime(2020, 10, 1, 23, 59)
@@ -52,9 +54,11 @@ def test_months_that_span_deliveries_stay_whole(spark, deliver):
 
 def test_each_message_becomes_one_fact_or_one_quarantined_row(spark, loaded, deliver):
     assert_rows(loaded.star().totals(), [(147.0, 8)])
-    output_dir = deliver(
-        lambda feed, folder: purchases.start_fact_load(feed, loaded, folder), DELIVERIES, FEED
-    )
+
+    def start(feed, folder):
+        return purchases.start_fact_load(feed, loaded, folder, batches_per_compaction=2)
+
+    output_dir = deliver(start, DELIVERIES, FEED)
     facts = [
         (1, 20201001, 1, 4, 1, 7.0, 1, "2020-10"),
         (2, 20201001, 1, 4, 1, 7.0, 1, "2020-10"),
@@ -65,6 +69,7 @@ def test_each_message_becomes_one_fact_or_one_quarantined_row(spark, loaded, del
     assert_rows(loaded.star().totals("year"), [(2019, 34.0, 3), (2020, 131.0, 8)])
     assert_rows(purchases.quarantine(spark, output_dir).read(), [(*UNKNOWN, "unknown_customer")])
     assert not Path(output_dir, "progress", "state").exists()
+    assert {month.files for month in file_counts(loaded).collect()} == {1}
 
 
 def test_late_messages_correct_past_days(spark, small, deliver):
@@ -128,6 +133,21 @@ def test_upserts_are_compacted_and_expire_and_half_written_ones_are_ignored(spar
     assert_rows(table.read(), [(0, 4), (1, 4)])
 
 
+def test_seen_ids_shrink_to_runs_as_late_ones_fill_the_gaps(spark, tmp_path):
+    seen, extremes = SeenIds(spark, str(tmp_path), "id"), [-(2**63), 2**63 - 1]
+    batches = [
+        (0, [1, 2, 2, 4, 7, *extremes], [1, 2, 4, 7, *extremes]),
+        (1, [0, 2, 3, 6, *extremes], [0, 3, 6]),
+        (1, [0, 2, 3, 6, *extremes], [0, 3, 6]),
+        (2, range(9), [5, 8]),
+    ]
+    for batch_id, delivered, new in batches:
+        unseen = seen.unseen(frame(spark, [(n,) for n in delivered], "id long"), batch_id)
+        assert_rows(unseen, [(n,) for n in new])
+        seen.add(unseen, batch_id)
+    assert_rows(seen.runs(), [(0, 8), *zip(extremes, extremes)])
+
+
 def test_a_batch_adds_few_files_to_a_month_however_many_it_reads(spark, small, tmp_path):
     march = small.transactions.where("t_dat BETWEEN '2020-03-01' AND '2020-03-31'")
     march.repartition(7).write.parquet(f"{tmp_path}/arrivals")

@@ -22,11 +22,6 @@ def within_reach(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return near.where(F.col("month_key").isin(months)) if by_month else near
 
 
-def unseen(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
-    """The rows whose id is not stored yet. Copies are equal, so they would share their month."""
-    return rows.join(within_reach(stored, rows, identity), identity, "anti")
-
-
 @dataclass(frozen=True)
 class Journal:
     """A Parquet table that is only ever added to, and holds each id in its first column once."""
@@ -40,7 +35,9 @@ class Journal:
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows that are new. If there are none, no file is written."""
+        rows, identity = rows.to(self.schema), self.schema.names[0]
+        stored = within_reach(self.read(), rows, identity)
         with scratch_scope(self.spark):
-            new = unseen(rows.to(self.schema).distinct(), self.read(), self.schema.names[0])
-            if not (new := materialize(new)).isEmpty():
+            new = materialize(rows.distinct().join(stored, identity, "anti"))
+            if not new.isEmpty():
                 new.hint("rebalance").write.parquet(self.path, mode="append")

@@ -1,8 +1,8 @@
 """Streaming jobs on purchases: the monthly split, the fact load and daily sales.
 
 Messages arrive at least once, in any order and arbitrarily late, so no job sets a watermark. Nor
-does any keep streaming state, which could never shrink. A batch is compared with the stored ids of
-just the months and the range of ids that it touches.
+does any keep streaming state, which could never shrink. A batch is compared with just the range of
+stored ids that it touches.
 """
 
 from functools import partial
@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.aggregates import sums
 from tillstar.functions.dates import month_key
 from tillstar.operators.frames import run_together
+from tillstar.plans.compaction import compact
 from tillstar.plans.incremental import append_unseen
 from tillstar.reports.measures import BASE, measure_columns
 from tillstar.schemas import BIGINT, DATE, DOUBLE, FEED, STRING, TRANSACTIONS, struct
-from tillstar.sources.journal import Journal, unseen
+from tillstar.sources.journal import Journal
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import LANES_PER_MONTH, RawTables, cluster_by_month, read_by_month
+from tillstar.sources.tables import LANES_PER_MONTH, RawTables, read_by_month
 from tillstar.streaming.runner import start, start_batches
+from tillstar.streaming.seen_ids import SeenIds
 from tillstar.streaming.upserts import UpsertTable
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import channel_name
@@ -33,7 +35,6 @@ from tillstar.warehouse.facts import (
     resolve_keys,
 )
 
-_COUNTED = struct(message_id=BIGINT, batch_id=BIGINT)
 _DAILY_SALES = struct(
     full_date=DATE, channel_name=STRING, total_sales=DOUBLE, units=BIGINT, late_units=BIGINT
 )
@@ -60,12 +61,17 @@ def read_monthly_split(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_fact_load(
-    feed: DataFrame, warehouse: Warehouse, output_dir: str, every: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    output_dir: str,
+    every: str | None = None,
+    batches_per_compaction: int = 100,
 ) -> StreamingQuery:
     """Store each message once: as a fact in the warehouse, or in quarantine with its reason.
 
     The warehouse must have the columns of ``FEED_FACTS``. Its dimensions stay fixed for the run,
     so their keys are worked out once. A batch that runs again adds only what is still missing.
+    Being the warehouse's one writer, the job also compacts the small files that it leaves.
     """
     spark, maps = feed.sparkSession, key_maps(warehouse.tables())
     keys = dict(zip(maps, run_together(spark, *(partial(materialize, m) for m in maps.values()))))
@@ -79,6 +85,8 @@ def start_fact_load(
             lambda: append_unseen(warehouse, facts, f"batch {batch_id}"),
             lambda: quarantine(spark, output_dir).add(resolved.where(F.isnotnull("reason"))),
         )
+        if (batch_id + 1) % batches_per_compaction == 0:
+            compact(warehouse)
 
     return start_batches(feed, load_batch, output_dir, every)
 
@@ -95,28 +103,21 @@ def start_daily_sales(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep sales per day of purchase and channel current. Late messages correct past days."""
-    spark, counted_table = feed.sparkSession, f"{output_dir}/counted"
+    spark = feed.sparkSession
     summary, listed = _daily_sales_table(spark, output_dir), listed_ids(articles, customers)
+    seen = SeenIds(spark, f"{output_dir}/seen", "message_id")
 
     def add_batch(messages: DataFrame, batch_id: int) -> None:
-        dated = messages.withColumn("month_key", month_key(F.col("t_dat")))
-        # A batch that runs again ignores the ids that it noted, and so replaces its own sums.
-        counted = read_by_month(spark, counted_table, _COUNTED).where(F.col("batch_id") < batch_id)
-        new = unseen(dated, counted, "message_id").distinct()
-        new = materialize(loadable(RawTables(new, *listed)))
-        ids = new.select("message_id", F.lit(batch_id).cast(BIGINT).alias("batch_id"), "month_key")
-        units = new.select(
+        new = materialize(seen.unseen(messages, batch_id))
+        units = loadable(RawTables(new, *listed)).select(
             F.col("t_dat").alias("full_date"),
             channel_name(F.col("sales_channel_id")).alias("channel_name"),
             F.col("price").alias("total_sales"),
             F.lit(1).alias("units"),
             (F.col("sent_at").cast("date") > F.col("t_dat")).cast("int").alias("late_units"),
         )
-        run_together(
-            spark,
-            lambda: cluster_by_month(ids).write.parquet(counted_table, "append", "month_key"),
-            lambda: summary.upsert(units, batch_id),
-        )
+        writes = partial(seen.add, new, batch_id), partial(summary.upsert, units, batch_id)
+        run_together(spark, *writes)
 
     return start_batches(feed, add_batch, output_dir, every)
 

@@ -40,9 +40,9 @@ class UpsertTable:
         # A snapshot with all its changes, the version being written, and those kept for readers.
         self._slots = max_changes + 2 + grace
 
-    def read(self) -> DataFrame:
-        """The current rows. A version counts only once it is completely written."""
-        folders = self._current_folders()
+    def read(self, before_batch: float = float("inf")) -> DataFrame:
+        """The rows now, or as the latest batch found them. Half-written versions do not count."""
+        folders = self._current_folders(before=before_batch + 1)
         rows = self._scan(folders)
         return self._merge(rows) if len(folders) > 1 else rows
 
