@@ -63,7 +63,7 @@ def digest_arrivals(
 ) -> StreamingQuery:
     """Start noting the digest and locator of every document in the files at ``source``."""
     arrivals = read_arrivals(spark, source, _CONTENT)
-    noted = arrivals.select("doc_id", digest(_normalised()).alias("digest"), _locator())
+    noted = arrivals.select("doc_id", digest(_normalised()).alias("digest"), _locator(arrivals))
     files.make_folder(spark, _digest_table(output_dir))
     writer = noted.writeStream.format("parquet").option("path", _digest_table(output_dir))
     return start(writer, f"{output_dir}/digests", every)
@@ -124,17 +124,21 @@ def backfill(spark: SparkSession, source: str, output_dir: str, batches: int = 3
     return read_decisions(spark, output_dir)
 
 
+def kept_rows(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows that the decisions keep, from a plain read of the files that were streamed."""
+    dropped = materialize(decisions.where(~F.col("kept")).select("locator"))
+    located = stored.select(F.struct("*").alias("row"), _locator(stored))
+    suspects, clear = sieve(located, dropped, "locator")
+    return clear.unionByName(suspects.join(dropped, "locator", "anti")).select("row.*")
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`read_decisions` keeps, after landing all of them as files."""
+    """The :func:`kept_rows` of any DataFrame, which is first landed as files to stream."""
     spark = docs.sparkSession
     rows, landing = with_neutral_names(docs, "doc_id", "text"), temporary_folder(spark)
     rows.write.parquet(landing, mode="append")
     decisions = backfill(spark, landing, temporary_folder(spark))
-    dropped = materialize(decisions.where(~F.col("kept")).select("locator"))
-    landed = spark.read.schema(rows.schema).parquet(landing).select("*", _locator())
-    suspects, clear = sieve(landed, dropped, "locator")
-    kept = clear.unionByName(suspects.join(dropped, "locator", "anti"))
-    return kept.select(*rows.columns).toDF(*docs.columns)
+    return kept_rows(spark.read.schema(rows.schema).parquet(landing), decisions).toDF(*docs.columns)
 
 
 def _digest_table(output_dir: str) -> str:
@@ -145,8 +149,8 @@ def _normalised() -> Column:
     return lower_ascii(whole_text())
 
 
-def _locator() -> Column:
-    origin = F.col("_metadata")
+def _locator(scan: DataFrame) -> Column:
+    origin = scan.metadataColumn("_metadata")
     return F.struct(origin.file_path.alias("file"), origin.row_index.alias("row")).alias("locator")
 
 
@@ -173,9 +177,12 @@ def _checked(batch: DataFrame) -> DataFrame:
 
 
 def _fetch(wanted: DataFrame) -> DataFrame:
-    """The normalised ``text`` at each wanted ``locator``, reading only the files that hold one."""
+    """The normalised ``text`` at each wanted ``locator``, reading only the files that hold one.
+
+    Their names are collected, as for any scan; no row is.
+    """
     addresses = wanted.select("locator.file").distinct().collect()
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for (address,) in addresses]
-    stored = wanted.sparkSession.read.schema(_CONTENT).parquet(*paths).select(_locator(), "text")
-    found, _ = sieve(stored, wanted, "locator")
+    stored = wanted.sparkSession.read.schema(_CONTENT).parquet(*paths)
+    found, _ = sieve(stored.select(_locator(stored), "text"), wanted, "locator")
     return materialize(found.select("locator", _normalised().alias("text")))
