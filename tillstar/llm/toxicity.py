@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import gru
-from tillstar.llm.batches import gather, windows
+from tillstar.llm.batches import gather, release_memory, windows
 from tillstar.llm.columns import with_neutral_names
 from tillstar.llm.training import Adam, Examples, Weights, fit_on_sample, sigmoid, with_scores
 from tillstar.llm.word_inputs import Vocabulary, Words, learn_vocabularies
@@ -89,6 +89,7 @@ class WindowGru:
     @classmethod
     def fit(cls, examples: Examples, steps: int, seed: int) -> "WindowGru":
         random, words = np.random.default_rng(seed), Words.of(examples.texts)
+        release_memory()
         vocabularies = learn_vocabularies(words, examples)
         network = gru.initial_weights(random, 2 * _EMBEDDING, _UNITS)
         network["ranks"] = np.full(WORST_WINDOWS, 1 / WORST_WINDOWS, np.float32)

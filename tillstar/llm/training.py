@@ -86,7 +86,7 @@ def _first_examples(batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes:
         for text, label in zip(batch["text"], batch["label"]):
             room -= text.as_buffer().size
             if room >= 0 and len(texts) < max_rows:
-                texts.append(text.as_py())
+                texts.append(text.as_buffer().to_pybytes())
                 labels.append(label.as_py())
     return Examples(pa.array(texts, pa.large_string()), np.array(labels, np.float32))
 

@@ -23,6 +23,7 @@ _TELLING_INPUTS, _COMMON_INPUTS = 3000, 200
 # Every input is credited with so many uses that lean neither way, which tempers the rare ones.
 _NEUTRAL_USES = 10
 _SLOT_BITS = 20
+_RUNS_AT_ONCE = 2**18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _UNMIXER = np.uint64(pow(int(_MIXER), -1, 2**64))
 _SPACE = ord(" ")
@@ -64,12 +65,10 @@ class Words(NamedTuple):
         terms *= data
         return np.add.reduceat(terms, bounds[:-1]) * _UNMIXER ** bounds[:-1].astype(np.uint64)
 
-    def run_codes(self, portions: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The number of each run's word and the run's bytes, in groups that share no run.
-
-        There are so many ``portions`` for each length.
-        """
+    def run_codes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of each run's word and the run's bytes, in small groups that share no run."""
         data, bounds = self._marked()
+        portions = min(len(data) // _RUNS_AT_ONCE + 1, 255)
         owners = np.arange(len(self.distinct), dtype=np.int32).repeat(np.diff(bounds))
         padded = np.pad(data, (0, 8))
         eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
@@ -116,7 +115,7 @@ def learn_vocabularies(words: Words, examples: Examples) -> tuple[Vocabulary, Vo
     for start, stop, label in zip(words.bounds, words.bounds[1:], examples.labels):
         uses[np.unique(words.numbers[start:stop]), int(label)] += 1
     share = float((uses[:, 1].sum() + 1) / (uses.sum() + 2))
-    runs = ((codes, uses[owners]) for owners, codes in words.run_codes(portions=8))
+    runs = ((codes, uses[owners]) for owners, codes in words.run_codes())
     return Vocabulary.select([(words.word_codes(), uses)], share), Vocabulary.select(runs, share)
 
 
