@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, executed_plan
 from tests.shop import frame
-from tillstar.operators import overlap, tile_counts
+from tillstar.operators import overlap, prefix_join, tile_counts
 from tillstar.operators.graph import Network, connected_components
 from tillstar.operators.overlap import Groups, overlaps
 
@@ -58,6 +58,47 @@ def test_pair_counts_are_exact_whatever_is_masked_or_tiled(groups_of):
     assert_rows(overlaps(groups, lambda own: F.ceil(own / 2), min_groups=5), similar)
 
 
+@pytest.mark.parametrize("parts", [3, 5, 9])
+def test_a_joint_need_loses_no_pair_of_few_or_many_groups(groups_of, monkeypatch, parts):
+    monkeypatch.setattr(prefix_join, "MEMBERS_PER_BLOCK", 5)
+    dice = random.Random(4)
+    sizes = [1, 2, 3, 5, 6, 8, 13, 30, 70, 300] * 8
+    own = [set(dice.sample(range(size * dice.randint(1, 4)), size)) for size in sizes]
+    sets = [[item for item in range(len(own)) if group in own[item]] for group in range(1200)]
+    pairs = [
+        (a, b, sizes[a], sizes[b], len(own[a] & own[b])) for a, b in combinations(range(80), 2)
+    ]
+    close = [pair for pair in pairs if parts * pair[4] >= pair[2] + pair[3]]
+    assert 0 < len(close) < len(pairs)
+    found = overlaps(
+        groups_of(sets),
+        lambda groups: F.ceil(groups / (parts - 1)),
+        jointly=lambda some, others: F.ceil((some + others) / parts),
+    )
+    assert_rows(found, close)
+
+
+def test_items_that_meet_by_chance_are_ruled_out_before_counting(spark, monkeypatch):
+    candidate_pairs, counts = prefix_join.candidate_pairs, []
+
+    def watched(*arguments):
+        found = candidate_pairs(*arguments)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(prefix_join, "candidate_pairs", watched)
+    # Twins share all their groups, and one group holds all 4,000 items.
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 10 = 0, -1, pmod(xxhash64(id div 20, id % 10), 800)) AS `group`",
+        "id div 10 AS item",
+    )
+    found = overlaps(
+        Groups.of(rows), lambda own: F.ceil(own / 2), jointly=lambda a, b: F.ceil((a + b) / 3)
+    )
+    assert_rows(found.select("a", "b"), [(item, item + 1) for item in range(0, 4000, 2)])
+    assert counts[0] < 2100
+
+
 @given(st.lists(st.tuples(ITEM_LISTS, ITEM_LISTS, st.integers(0, 2**40)), min_size=1))
 @settings(deadline=None, derandomize=True, database=None)
 def test_a_tile_adds_up_its_patches_and_gives_each_cell_once(patches):

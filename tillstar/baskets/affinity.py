@@ -55,7 +55,12 @@ def similar_audiences(star: Star, min_similarity: float = 0.25, min_buyers: int
     either = buyers_a + buyers_b - shared
     # A share of the buyers of either article is at least that share of each one's own.
     audiences = _online_articles(star, "customer_key")
-    candidates = overlaps(audiences, lambda buyers: _part_of(buyers, level), min_buyers)
+    candidates = overlaps(
+        audiences,
+        lambda buyers: _part_of(buyers, level),
+        min_buyers,
+        jointly=lambda some, others: _part_of(some + others, level / (1 + level)),
+    )
     return candidates.where(shared >= _part_of(either, level)).select(
         F.col("a").alias("article_a"),
         F.col("b").alias("article_b"),

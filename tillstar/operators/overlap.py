@@ -30,6 +30,7 @@ from tillstar.operators.frames import (
 )
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
+from tillstar.operators.prefix_join import JointNeed, close_pairs
 from tillstar.sources.scratch import materialize
 
 # A group with more items than this is large.
@@ -80,6 +81,17 @@ class Groups:
         in_small = self.small.select(F.explode("items").alias("item"), no_bit)
         return in_small if self.large is None else in_small.union(self.large.select("item", "bit"))
 
+    def numbered(self) -> DataFrame:
+        """Each ``item`` once per group that it is in, with a ``group`` number and its ``size``."""
+        sets = self.small.select("items", F.monotonically_increasing_id().alias("group"))
+        sized = sets.withColumn("size", F.size("items"))
+        in_small = sized.select(F.explode("items").alias("item"), "group", "size")
+        if self.large is None:
+            return in_small
+        numbers = number_rows(self.large.select("group").distinct(), ["group"], "number")
+        in_large = lookup(self.large, numbers, "group").select("item", -F.col("number"), "size")
+        return in_small.union(in_large)
+
     def count(self) -> int:
         """The number of groups."""
         large = 0 if self.large is None else self.large.select("group").distinct().count()
@@ -93,12 +105,20 @@ class Groups:
         return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int = 1) -> DataFrame:
+def overlaps(
+    groups: Groups,
+    needed: Callable[[Column], Column],
+    min_groups: int = 1,
+    jointly: JointNeed | None = None,
+) -> DataFrame:
     """All pairs of items that share enough groups, with exact counts.
 
     ``needed`` maps the number of groups that an item is in to the number that it must share, and
     both items of a pair must be satisfied. Items in fewer than ``min_groups`` take no part. The
     result has the items ``a`` < ``b``, their ``groups_a`` and ``groups_b``, and those ``shared``.
+
+    A measure of similarity also asks for a number ``jointly``, given both items' numbers of groups
+    and never falling as either grows. Most pairs are then ruled out before they are counted.
     """
     items = materialize(
         groups.memberships()
@@ -107,6 +127,18 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
         .withColumn("needed", needed(F.col("groups")))
         .where(F.col("groups") >= F.greatest("needed", F.lit(min_groups)))
     )
+    if jointly is None:
+        pairs = _counted_pairs(groups, items)
+    else:
+        close = materialize(close_pairs(groups.numbered(), items, jointly))
+        pairs = _with_members(close, items, groups)
+    return pairs.select("a.item", "b.item", "a.groups", "b.groups", "shared").toDF(
+        "a", "b", "groups_a", "groups_b", "shared"
+    )
+
+
+def _counted_pairs(groups: Groups, items: DataFrame) -> DataFrame:
+    """The members ``a`` and ``b`` that have ``shared`` what each of them needs."""
     # Most pairs meet just once, and drop out here before their items are even looked up.
     least_needed = items.agg(F.min(F.col("needed") - F.col("large"))).scalar()
     pairs = groups.small_pairs().where(F.col("shared") >= least_needed)
@@ -121,9 +153,7 @@ def overlaps(groups: Groups, needed: Callable[[Column], Column], min_groups: int
         # A pair that the tiles find as well has its full count here, and only a part of it there.
         found = _count_in_tiles(groups, items).union(strong.select("a.item", "b.item", "shared"))
         pairs = _with_members(greatest_rows(found, "a", "b"), items, groups)
-    return pairs.select("a.item", "b.item", "a.groups", "b.groups", "shared").toDF(
-        "a", "b", "groups_a", "groups_b", "shared"
-    )
+    return pairs
 
 
 def _with_large_counts(pairs: DataFrame, groups: Groups) -> DataFrame:
