@@ -60,6 +60,15 @@ def test_lists_stay_personal_long_after_the_last_purchases(raw):
     assert len(set(chosen)) > len(chosen) / 10
 
 
+def test_more_purchases_are_ranked_in_more_tasks(raw, monkeypatch):
+    expected = recommendations(RawStar(raw)).collect()
+    share = raw.transactions.count() // 100
+    monkeypatch.setattr("tillstar.warehouse.star.PURCHASES_PER_TASK", share)
+    lists = recommendations(RawStar(raw)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in lists}) > 50
+    assert_rows([row[:3] for row in lists], expected)
+
+
 def test_each_of_thousands_of_groups_has_an_axis(spark, tmp_path):
     numbers = range(4200)
     data_dir = write_tables(

@@ -40,7 +40,7 @@ def recommendations(star: Star, count: int = 10, holdout_days: int = 0) -> DataF
     cutoff = latest_day(star) - timedelta(holdout_days)
     group_offers, general_offers = _leading_offers(_demand(star, cutoff), count)
     # This one shuffle by customer serves the windows and the grouping below.
-    tastes = _tastes(star, cutoff).repartition("customer_id")
+    tastes = _tastes(star, cutoff).repartition(star.buyer_tasks(), "customer_id")
 
     customer, taste = Window.partitionBy("customer_id"), F.col("taste")
     general = F.when(taste == F.max(taste).over(customer), general_offers).otherwise(F.array())

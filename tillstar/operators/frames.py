@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to give each at most about that many of the rows, and every core one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(rows.count() / rows_per_task), cores)
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).to(schema)
 

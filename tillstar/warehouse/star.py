@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE_ATTRIBUTES, month_key
-from tillstar.operators.frames import greatest_rows
+from tillstar.operators.frames import greatest_rows, tasks_for
 from tillstar.operators.joins import broadcast_if_small, keep_listed, lookup, remembered_hot_keys
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
 from tillstar.sources.tables import RawTables, read_raw_tables
@@ -31,6 +31,8 @@ ATTRIBUTES = (
     "price",
     "quantity",
 )
+# A task that multiplies its rows takes the buyers of about this many purchases.
+PURCHASES_PER_TASK = 200_000
 
 
 class Star(ABC):
@@ -84,6 +86,13 @@ class Star(ABC):
                 return day
         return None
 
+    @abstractmethod
+    def buyer_tasks(self) -> int:
+        """How many tasks to deal the buyers to, for a step that makes many rows of each.
+
+        Adaptive execution sizes a task by the bytes that it reads, not by what it makes of them.
+        """
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The date dimension."""
@@ -139,6 +148,9 @@ class RawStar(Star):
         super().__init__()
         self.raw = raw
 
+    def buyer_tasks(self) -> int:
+        return tasks_for(self.raw.transactions, PURCHASES_PER_TASK)
+
     def calendar(self) -> DataFrame:
         return covering_calendar(self.raw.transactions)
 
@@ -187,6 +199,9 @@ class LoadedStar(Star):
         super().__init__()
         self.tables = tables
 
+    def buyer_tasks(self) -> int:
+        return tasks_for(self.tables[FACT_TABLE], PURCHASES_PER_TASK)
+
     def calendar(self) -> DataFrame:
         return self.tables[CALENDAR.table]
 
