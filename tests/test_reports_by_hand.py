@@ -8,6 +8,7 @@ from tests.compare import assert_rows, executed_plan
 from tests.shop import day, small_shop, write_tables
 from tillstar.reports import queries
 from tillstar.reports.dashboard import dashboard_summary, refresh_dashboard
+from tillstar.reports.overview import cube
 from tillstar.warehouse.star import RawStar
 
 
@@ -90,3 +91,21 @@ def test_a_dashboard_refresh_leaves_no_old_row(spark, small, tmp_path):
 def test_the_dashboard_scans_the_facts_once(small):
     plan = executed_plan(dashboard_summary(RawStar(small)))
     assert len(re.findall(r"FileScan parquet \[t_dat", plan)) == 1 and "Expand" not in plan
+
+
+def test_a_busy_buyer_is_split_over_small_tasks_and_counts_once(spark, small, monkeypatch):
+    monkeypatch.setattr("tillstar.warehouse.star.PURCHASES_PER_TASK", 500)
+    log = spark.range(20_000, numPartitions=16).selectExpr(
+        "date'2020-01-01' AS t_dat",
+        "if(id < 3, '002', '001') AS customer_id",
+        f"{small.articles.dropna(subset='article_id').first().article_id}L AS article_id",
+        "2D AS price",
+        "if(id < 10, 2, 1) AS sales_channel_id",
+    )
+    star = RawStar(small._replace(transactions=log))
+    tasks = star.facts_by_buyer().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in tasks.collect()) <= 20_000 / 3
+    assert_rows(
+        cube(star, ["channel_name"]).select("channel_name", "total_sales", "customers"),
+        [("Store", 39_980.0, 1), ("Online", 20.0, 2), (None, 40_000.0, 2)],
+    )

@@ -9,7 +9,7 @@ one partner row is copied to each of them.
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions
@@ -64,6 +64,15 @@ def remembered_hot_keys() -> HotKeyFinder:
     return find
 
 
+def key_pieces(key: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The number of pieces that a row's key is split into: 1 unless it is hot."""
+    pieces = F.lit(1)
+    for count in sorted(set(hot.values())):
+        hashes = [found for found in hot if hot[found] == count]
+        pieces = F.when(F.xxhash64(*key).isin(hashes), count).otherwise(pieces)
+    return pieces
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
@@ -74,10 +83,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(key), how)
-    pieces = F.lit(1)
-    for count in sorted(set(hot.values())):
-        hashes = [found for found in hot if hot[found] == count]
-        pieces = F.when(F.xxhash64(*key).isin(hashes), count).otherwise(pieces)
+    pieces = key_pieces(key, hot)
     spread = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")

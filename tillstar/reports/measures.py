@@ -82,20 +82,27 @@ def measures_per_cell(star: Star, attributes: Sequence[str], cells: Sequence[Col
     """Base measures and exact buyers under several groupings, from one pass over the facts.
 
     Each of ``cells`` is a struct of labels made from the attributes. Spark's grouping sets would
-    shuffle a copy of each row for every cell to count distinct buyers. Here a customer's summed
-    rows are brought together first, so the copies never leave their task.
+    shuffle a copy of each row for every cell to count distinct buyers. Here a customer's facts
+    are brought together first, so the copies never leave their task.
     """
-    copies = (
-        star.totals(*attributes, "customer_key")
-        .repartition("customer_key")
-        .select("customer_key", "total_sales", "units", F.inline(F.array(*cells)))
+    copies = star.facts_by_buyer(*attributes, "price", "quantity").select(
+        "buyer",
+        "lane",
+        F.col("price").alias("total_sales"),
+        F.col("quantity").alias("units"),
+        F.inline(F.array(*cells)),
     )
-    labels = copies.columns[3:]
+    labels = copies.columns[4:]
+    # A buyer in several lanes is carried by name until those are added up, and so counts once.
+    split_buyer = F.when(F.col("lane") > 0, F.col("buyer")).alias("split_buyer")
+    customers = F.when(F.isnull("split_buyer"), F.col("buyers")).otherwise(1)
     return (
-        copies.groupBy(*labels, "customer_key")
+        copies.groupBy(*labels, "buyer", "lane")
         .agg(*sums("total_sales", "units"))
+        .groupBy(*labels, split_buyer)
+        .agg(*sums("total_sales", "units"), F.count("*").alias("buyers"))
         .groupBy(*labels)
-        .agg(*sums("total_sales", "units"), F.count("*").alias("customers"))
+        .agg(*sums("total_sales", "units"), F.sum(customers).alias("customers"))
         .select(*labels, *measure_columns(*BASE, "customers"))
     )
 

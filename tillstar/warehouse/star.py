@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE_ATTRIBUTES, month_key
 from tillstar.operators.frames import greatest_rows, tasks_for
-from tillstar.operators.joins import broadcast_if_small, keep_listed, lookup, remembered_hot_keys
+from tillstar.operators.joins import (
+    broadcast_if_small,
+    keep_listed,
+    key_pieces,
+    lookup,
+    remembered_hot_keys,
+)
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
 from tillstar.sources.tables import RawTables, read_raw_tables
 from tillstar.warehouse.dimensions import channel_name, covering_calendar
@@ -46,6 +52,19 @@ class Star(ABC):
         where = _checked(columns, where)
         return self._joined((CUSTOMER, ARTICLE), columns, where).select(*columns)
 
+    def facts_by_buyer(self, *columns: str) -> DataFrame:
+        """All facts with the named attributes, dealt to tasks by their ``buyer`` and ``lane``.
+
+        The lane is 0, except for buyers so busy that their facts are split over several.
+        """
+        where = _checked(columns, None)
+        purchases, key = self._purchases(columns, where), [CUSTOMER.key]
+        pieces = key_pieces(key, self._find_hot(purchases.select(*key), key))
+        lanes = F.when(pieces > 1, F.sequence(F.lit(1), pieces)).otherwise(F.array(F.lit(0)))
+        lane = F.when(pieces > 1, F.spark_partition_id() % pieces + 1).otherwise(0)
+        facts = self._dealt(purchases.withColumn("lane", lane), columns, lanes, purchases)
+        return facts.select("buyer", "lane", *dict.fromkeys(columns))
+
     def totals(self, *by: str, where: Filters | None = None) -> DataFrame:
         """``total_sales`` and ``units`` of the facts that pass the filters, per group."""
         return self.aggregate(by, where, total_sales=(F.sum, "price"), units=(F.sum, "quantity"))
@@ -109,6 +128,18 @@ class Star(ABC):
     def _members(self, dimension: Dimension, names: Sequence[str]) -> DataFrame | None:
         """A dimension's key and ``names``; None if there is nothing to fetch or to check."""
 
+    def _dealt(
+        self, rows: DataFrame, names: Sequence[str], lanes: Column, probe: DataFrame
+    ) -> DataFrame:
+        """Join both dimensions, and deal the rows out. ``lanes`` lists those of a customer."""
+        tasks, place = self.buyer_tasks(), [CUSTOMER.key, "lane"]
+        rows = self._attach(rows, ARTICLE, names, {}, probe).repartition(tasks, *place)
+        members = self._members(CUSTOMER, [one for one in CUSTOMER.columns.names if one in names])
+        if members is not None:
+            copies = members.withColumn("lane", F.explode(lanes)).repartition(tasks, *place)
+            rows = rows.join(copies, place)
+        return rows.withColumn("buyer", F.col(CUSTOMER.key))
+
     def _joined(
         self, dimensions: Sequence[Dimension], names: Sequence[str], where: Filters
     ) -> DataFrame:
