@@ -109,3 +109,10 @@ def test_a_busy_buyer_is_split_over_small_tasks_and_counts_once(spark, small, mo
         cube(star, ["channel_name"]).select("channel_name", "total_sales", "customers"),
         [("Store", 39_980.0, 1), ("Online", 20.0, 2), (None, 40_000.0, 2)],
     )
+
+
+def test_the_dashboard_shuffles_the_customer_ids_of_facts_once(small, at_scale, capsys):
+    dashboard_summary(RawStar(small)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    of_facts = [columns for columns in shuffled if re.search("price|sum|total_sales", columns)]
+    assert sum("customer_" in columns for columns in of_facts) == 1

@@ -24,6 +24,7 @@ from tillstar.operators.joins import (
     remembered_hot_keys,
 )
 from tillstar.schemas import ARTICLE, CALENDAR, CHANNEL, CHANNELS, CUSTOMER, FACT_TABLE, Dimension
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables, read_raw_tables
 from tillstar.warehouse.dimensions import channel_name, covering_calendar
 from tillstar.warehouse.facts import Tables, is_complete
@@ -172,7 +173,7 @@ class Star(ABC):
 class RawStar(Star):
     """The star that loading the raw tables would give, without loading them.
 
-    Ids stand in for surrogate keys, so no dimension is sorted or numbered.
+    Ids stand in for surrogate keys, so no dimension is sorted.
     """
 
     def __init__(self, raw: RawTables):
@@ -222,6 +223,18 @@ class RawStar(Star):
             members = members.distinct()
         return members.select(F.col(dimension.business_key).alias(dimension.key), *names)
 
+    def _dealt(
+        self, rows: DataFrame, names: Sequence[str], lanes: Column, probe: DataFrame
+    ) -> DataFrame:
+        # A number takes the place of the long id, which then crosses no further shuffle.
+        wanted = (CUSTOMER.business_key, *names)
+        members = self._members(CUSTOMER, [one for one in CUSTOMER.columns.names if one in wanted])
+        kept = [name for name in members.columns if name in (CUSTOMER.key, *names)]
+        buyers = materialize(members.select(*kept, F.monotonically_increasing_id().alias("buyer")))
+        rows = lookup(rows, buyers, CUSTOMER.key, probe=probe, find_hot=self._find_hot)
+        rows = self._attach(rows, ARTICLE, names, {}, probe)
+        return rows.repartition(self.buyer_tasks(), "buyer", "lane")
+
 
 class LoadedStar(Star):
     """The five tables of a loaded warehouse, whose facts are known to have all their keys."""
