@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, executed_plan
 from tests.shop import frame
-from tillstar.operators import overlap, prefix_join, tile_counts
+from tillstar.operators import graph, overlap, prefix_join, tile_counts
 from tillstar.operators.graph import Network, connected_components
 from tillstar.operators.overlap import Groups, overlaps
 
@@ -164,6 +164,22 @@ def test_degrees_and_pagerank(groups_of, at_scale, sets):
     assert_rows(network.pagerank(iterations=3), scores.items())
 
 
+def test_pagerank_neither_broadcasts_scores_nor_moves_edges_again(spark, configure, monkeypatch):
+    ring = spark.range(10_000).selectExpr("id div 2 AS `group`", "(id + 1) div 2 % 5000 AS item")
+    network, materialize, plans = Network(Groups.of(ring)), graph.materialize, []
+
+    def watched(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    # Room for the scores of one iteration, but not for those of six.
+    configure("spark.sql.autoBroadcastJoinThreshold", "60000")
+    assert_rows(network.pagerank(iterations=6), [(item, 1 / 5000) for item in range(5000)])
+    assert "Broadcast" not in plans[-1] and "InMemoryTableScan" in plans[-1]
+    assert not re.search(r"_salt#\d+, \d+\), ENSURE_REQUIREMENTS", plans[-1])
+
+
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]

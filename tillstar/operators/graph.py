@@ -1,5 +1,6 @@
 """Connected components, degrees and PageRank as joins and aggregates."""
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -80,24 +81,31 @@ class Network:
         strengths = materialize(weights.groupBy("item").agg(*sums("weight")))
         even = 1 / max(strengths.count(), 1)
 
-        to_edges = repeated_lookup(edges, strengths, "item")
-        if pooled is not None:
-            to_payers = repeated_lookup(pooled, strengths, "item")
-            to_drawers = repeated_lookup(pooled, materialize(pooled[["group"]].distinct()), "group")
+        with ExitStack() as lookups:
+
+            def joining(rows: DataFrame, table: DataFrame, key: str):
+                return lookups.enter_context(repeated_lookup(rows, table, key, times=iterations))
 
-        scores = strengths.withColumn("score", F.lit(even))
-        for done in range(1, iterations + 1):
-            rates = scores.select("item", (F.col("score") / weight).alias("rate"))
-            received = to_edges(edges, rates).select("partner", weight, weight * rate)
+            to_edges = joining(edges, strengths, "item")
             if pooled is not None:
-                paid = to_payers(pooled, rates)
-                drawn = to_drawers(paid, paid.groupBy("group").agg(F.sum(rate).alias("pool")))
-                received = received.union(drawn.select("item", weight, F.col("pool") - rate))
-            # Weights are symmetric, so the incoming ones add up to the strength again.
-            score = ((1 - damping) * even + damping * F.sum("amount")).alias("score")
-            receivers = received.toDF("item", "weight", "amount").groupBy("item")
-            scores = receivers.agg(*sums("weight"), score)
-            # Pools read the scores more than once, so their plan would multiply every time.
-            if pooled is not None or done % ITERATIONS_PER_JOB == 0:
-                scores = materialize(scores)
+                to_payers = joining(pooled, strengths, "item")
+                to_drawers = joining(pooled, materialize(pooled[["group"]].distinct()), "group")
+
+            scores = strengths.withColumn("score", F.lit(even))
+            for done in range(1, iterations + 1):
+                rates = scores.select("item", (F.col("score") / weight).alias("rate"))
+                received = to_edges(rates).select("partner", weight, weight * rate)
+                if pooled is not None:
+                    paid = to_payers(rates)
+                    drawn = to_drawers(paid.groupBy("group").agg(F.sum(rate).alias("pool")))
+                    # An item draws the whole pool, less what it paid in itself.
+                    received = received.union(drawn.select("item", weight, "pool"))
+                    received = received.union(paid.select("item", F.lit(0), -rate))
+                # Weights are symmetric, so the incoming ones add up to the strength again.
+                score = ((1 - damping) * even + damping * F.sum("amount")).alias("score")
+                receivers = received.toDF("item", "weight", "amount").groupBy("item")
+                scores = receivers.agg(*sums("weight"), score)
+                # Pools read the scores more than once, so their plan would multiply every time.
+                if pooled is not None or done % ITERATIONS_PER_JOB == 0 or done == iterations:
+                    scores = materialize(scores)
         return scores.select("item", "score")

@@ -6,13 +6,15 @@ Beyond it, the rows of each hot key are split over as many tasks as its share ca
 one partner row is copied to each of them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from math import ceil, log2
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.frames import shuffle_partitions, tasks_for
 from tillstar.sources.scratch import materialize
 
 # Keys are judged on a sample. The judgement decides where rows go, never which rows come out.
@@ -21,6 +23,8 @@ PROBE_FRACTION = 0.01
 PIECES_PER_TASK = 4
 # A log names about this many unlisted ids for every listed one.
 USUALLY_UNLISTED = 0.02
+# A loop streams this many rows through a task. The more, the more it sums up before a shuffle.
+LOOP_ROWS_PER_TASK = 20_000_000
 
 HotKeyFinder = Callable[[DataFrame, Sequence[str]], dict[int, int]]
 
@@ -136,11 +140,32 @@ def keep_listed(
     return lookup(rows, table, key, how="semi", probe=probe, find_hot=find_hot)
 
 
+@contextmanager
 def repeated_lookup(
-    rows: DataFrame, table: DataFrame, *key: str
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """An inner :func:`lookup` for loops: settled once, for all frames of these keys and sizes."""
-    if fits_broadcast(table):
-        return lambda left, right: left.join(F.broadcast(right), list(key))
-    hot = hot_keys(rows, key)
-    return lambda left, right: salted_join(left, right, key, "inner", hot)
+    rows: DataFrame, table: DataFrame, *key: str, times: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of the same rows, in so many tables with the keys of this one.
+
+    The tables are broadcast only if all of them together fit. Otherwise the rows are shuffled once
+    and stay on their executors until the block ends, and each table is sent to them there.
+    """
+    if fits_broadcast(table, max(times, 1)):
+        yield lambda current: rows.join(F.broadcast(current), list(key))
+        return
+    pieces, salted = key_pieces(key, hot_keys(rows, key)), [*key, "_salt"]
+    tasks = tasks_for(rows, LOOP_ROWS_PER_TASK)
+    # Spark finds a cached plan again only if it is deterministic, so the salt is a hash.
+    salt = F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")
+    spread = rows.withColumn("_salt", salt).repartition(tasks, *salted)
+
+    def join(current: DataFrame) -> DataFrame:
+        copies = current.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        placed = copies.repartition(tasks, *salted).hint("shuffle_hash")
+        return spread.join(placed, salted).drop("_salt")
+
+    try:
+        # Spark knows how cached rows are partitioned only once they have been computed.
+        spread.persist(StorageLevel.DISK_ONLY).count()
+        yield join
+    finally:
+        spread.unpersist()
