@@ -4,10 +4,11 @@ from datetime import datetime
 
 from tests.compare import assert_rows, stored_files
 from tests.shop import day, frame
-from tillstar.plans.incremental import FEED_FACTS
+from tillstar.plans.incremental import FEED_FACTS, waiting_purchases
 from tillstar.plans.update import Delivery, apply_delivery, load_for_updates
 from tillstar.quality.constraints import require_sound
 from tillstar.schemas import ARTICLE_UPDATES, CUSTOMER_UPDATES, FEED
+from tillstar.warehouse import facts
 from tillstar.warehouse.catalog import Warehouse
 
 EARLY, LATE = datetime(2020, 10, 1), datetime(2020, 11, 1)
@@ -38,3 +39,26 @@ def test_purchases_wait_for_their_ids_and_replays_change_nothing(spark, small):
     buyers = [(1, 27, 123.0, 9), (2, None, 90.0, 4), (3, 41, 100.0, 6), (5, 50, 14.0, 2)]
     assert_rows(warehouse.star().totals("customer_key", "age"), buyers)
     require_sound(warehouse.tables())
+
+
+def test_only_purchases_with_unlisted_ids_are_joined_to_find_those_that_wait(
+    spark, small, at_scale, monkeypatch
+):
+    mark_listed, joined = facts.mark_listed, []
+
+    def watched(raw):
+        joined.append([table.count() for table in raw])
+        return mark_listed(raw)
+
+    monkeypatch.setattr(facts, "mark_listed", watched)
+    log = spark.range(5000).selectExpr(
+        "date'2020-01-01' AS t_dat",
+        "string(nullif(id, 3)) AS customer_id",
+        "id AS article_id",
+        "2D AS price",
+        "1 AS sales_channel_id",
+    )
+    raw = small._make([log, log.where("article_id > 1"), log.where("article_id NOT IN (1, 2)")])
+    waiting = waiting_purchases(raw).select("article_id", "waited_for")
+    assert_rows(waiting, [(0, "article"), (1, "both"), (2, "customer"), (3, "customer")])
+    assert joined == [[4, 2, 2]]

@@ -23,7 +23,13 @@ from tillstar.sources.tables import RawTables, is_written, store
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.changes import merge_updates
 from tillstar.warehouse.dimensions import calendar_of_years
-from tillstar.warehouse.facts import build_facts, is_complete, key_maps, mark_listed
+from tillstar.warehouse.facts import (
+    build_facts,
+    is_complete,
+    key_maps,
+    mark_listed,
+    with_unlisted_ids,
+)
 from tillstar.warehouse.swap import Swap, recover
 
 # Fact columns of a warehouse that takes the feed. All three are null for facts of the full load.
@@ -127,11 +133,8 @@ def waiting_purchases(raw: RawTables) -> DataFrame:
     """Purchases that lack only a listed article or customer; ``waited_for`` says which."""
     article, customer = F.col("article_listed"), F.col("customer_listed")
     waited_for = F.when(customer, "article").when(article, "customer").otherwise("both")
-    return (
-        mark_listed(raw._replace(transactions=raw.transactions.where(is_complete())))
-        .where(~(article & customer))
-        .select(*raw.transactions.columns, waited_for.alias("waited_for"))
-    )
+    waiting = with_unlisted_ids(raw._replace(transactions=raw.transactions.where(is_complete())))
+    return waiting.select(*raw.transactions.columns, waited_for.alias("waited_for"))
 
 
 def retry_waiting(

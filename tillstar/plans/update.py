@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
+from tillstar.operators.sieve import sieve
 from tillstar.plans import incremental
 from tillstar.plans.load import load
 from tillstar.schemas import (
@@ -74,11 +75,18 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
             incremental.upsert_dimension(warehouse, history, dimension)
 
         tables = warehouse.tables()
+        rooms = {name: waiting_room(warehouse, name) for name in ("log_row", "message_id")}
+        for dimension, _, _ in changes:
+            # Only members that a new or a waiting purchase may name need their keys.
+            member = dimension.business_key
+            purchases = [delivery.messages, *(room.read() for room in rooms.values())]
+            named = union_all(rows.to(struct(dimension.schema[member])) for rows in purchases)
+            tables[dimension.table], _ = sieve(tables[dimension.table], named, member)
         keys = {name: materialize(rows) for name, rows in key_maps(tables).items()}
         arrived = RawTables(delivery.messages, keys[ARTICLE.table], keys[CUSTOMER.table])
-        waiting_room(warehouse, "message_id").add(incremental.waiting_purchases(arrived))
+        rooms["message_id"].add(materialize(incremental.waiting_purchases(arrived)))
         for identity, new in (("log_row", []), ("message_id", [delivery.messages])):
-            waiting = waiting_room(warehouse, identity).read()
+            waiting = rooms[identity].read()
             called = [lookup(waiting, rows, d.business_key, how="semi") for d, rows, _ in changes]
             tried = union_all(rows.select(waiting.columns) for rows in called + new)
             facts = build_facts(materialize(tried), keys, keep=[identity])

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tillstar.functions.aggregates import sums
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup
+from tillstar.operators.sieve import sieve
 from tillstar.schemas import DIMENSIONS, FACT_TABLE, REQUIRED_COLUMNS, Dimension
 from tillstar.warehouse.dimensions import modelled_rows
 from tillstar.warehouse.facts import Tables
@@ -47,8 +48,14 @@ def conflicts(source: DataFrame, dimension: Dimension) -> DataFrame:
         return F.when((F.min(name) != F.max(name)) | partly_null, name)
 
     differing = F.concat_ws(",", *map(name_if_differing, dimension.attributes))
+    rows = modelled_rows(source, dimension)
+    if not fits_broadcast(rows):
+        # Few ids repeat, and counting their hashes spares the other rows both shuffles.
+        hashed = rows.withColumn("_hash", F.xxhash64(dimension.business_key))
+        repeated = _value_counts(hashed, "_hash").where(F.col("row_count") > 1)
+        rows, _ = sieve(hashed, repeated, "_hash")
     return (
-        _value_counts(modelled_rows(source, dimension), *dimension.columns.names)
+        _value_counts(rows, *dimension.columns.names)
         .groupBy(F.col(dimension.business_key).alias("business_key"))
         .agg(
             F.count("*").alias("versions"), *sums("row_count"), differing.alias("differing_columns")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import greatest_rows
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
+from tillstar.operators.sieve import attach, sieve
 from tillstar.schemas import ACTIONS, TIMESTAMP, TRANSACTIONS, Dimension
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.dimensions import assign_keys, current_rows
 
 
@@ -36,17 +38,18 @@ def merge_updates(stored: DataFrame, updates: DataFrame, dimension: Dimension) -
     """
     member = dimension.business_key
     attributes = F.struct(*dimension.attributes)
-    latest = latest_updates(updates, dimension).select(*dimension.columns.names)
+    latest = materialize(latest_updates(updates, dimension).select(*dimension.columns.names))
 
-    paired = stored.select(dimension.key, member, attributes.alias("before")).join(
-        latest.select(member, attributes.alias("after")), member, "left"
-    )
+    # Only the stored rows that may have an update are shuffled.
+    before = stored.select(dimension.key, member, attributes.alias("before"))
+    paired = attach(before, latest.select(member, attributes.alias("after")), member)
     outcome = F.when(F.col("after") == F.col("before"), "unchanged").otherwise("updated")
     existing = paired.withColumn("after", F.coalesce("after", "before")).select(
         dimension.key, member, "after.*", outcome.alias("outcome")
     )
     highest_key = stored.agg(F.max(dimension.key)).first()[0] or 0
-    inserted = assign_keys(latest.join(stored, member, "anti"), dimension, after=highest_key)
+    touched, _ = sieve(stored, latest, member)
+    inserted = assign_keys(latest.join(touched, member, "anti"), dimension, after=highest_key)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_attributes
 from tillstar.functions.money import is_finite
 from tillstar.operators.frames import run_together
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup
+from tillstar.operators.sieve import sieve, with_suspicion
 from tillstar.schemas import ARTICLE, CHANNEL, CHANNELS, CUSTOMER
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import RawTables
@@ -106,6 +107,26 @@ def mark_listed(raw: RawTables) -> DataFrame:
     return rows
 
 
+def with_unlisted_ids(raw: RawTables) -> DataFrame:
+    """The rows of :func:`mark_listed` that lack a listed article or a listed customer.
+
+    Where the tables are too large to broadcast, the unlisted ids are found first, and only the
+    purchases that may name one are shuffled.
+    """
+    rows = raw.transactions
+    listed = {"article_id": raw.articles, "customer_id": raw.customers}
+    if not all(fits_broadcast(table.select(key)) for key, table in listed.items()):
+        for key, table in listed.items():
+            used = raw.transactions.select(key).distinct()
+            unlisted = materialize(lookup(used, table.select(key), key, how="anti", balanced=True))
+            rows = with_suspicion(rows, unlisted, key).withColumnRenamed("_suspect", f"_{key}")
+        suspects = rows.where(F.col("_article_id") | F.col("_customer_id"))
+        rows = materialize(suspects.select(raw.transactions.columns))
+        raw = RawTables(rows, *(sieve(table, rows, key)[0] for key, table in listed.items()))
+    marked = mark_listed(raw)
+    return marked.where(~(F.col("article_listed") & F.col("customer_listed")))
+
+
 def rejection_reason(article_listed: Column, customer_listed: Column) -> Column:
     """The first reason why a purchase cannot become a fact, null if it can."""
     known_channel = F.col("sales_channel_id").isin(*CHANNELS)
