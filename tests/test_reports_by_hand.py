@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_rows, executed_plan
 from tests.shop import day, small_shop, write_tables
+from tillstar.quality.audits import reconcile
 from tillstar.reports import queries
 from tillstar.reports.dashboard import dashboard_summary, refresh_dashboard
 from tillstar.reports.overview import cube
@@ -116,3 +117,25 @@ def test_the_dashboard_shuffles_the_customer_ids_of_facts_once(small, at_scale,
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     of_facts = [columns for columns in shuffled if re.search("price|sum|total_sales", columns)]
     assert sum("customer_" in columns for columns in of_facts) == 1
+
+
+def test_stored_facts_are_not_shuffled_with_their_customer_ids(loaded, small, at_scale, capsys):
+    loaded.star().facts("customer_id", "article_id", "price").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*price.*)", capsys.readouterr().out)
+    assert shuffled and not any("customer_id" in columns for columns in shuffled)
+    assert {month.in_step for month in reconcile(loaded.star(), small).collect()} == {True}
+
+
+def test_asking_for_ids_leaves_raw_purchases_where_they_are(spark, small, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20000")
+    log = spark.range(20_000).selectExpr(
+        "date'2020-01-01' AS t_dat",
+        "string(id) AS customer_id",
+        "id AS article_id",
+        "2D AS price",
+        "1 AS sales_channel_id",
+    )
+    raw = small._make([log, log.where("article_id > 0"), log.where("article_id < 19999")])
+    facts = RawStar(raw).facts("customer_id", "article_id")
+    assert_rows(facts, [(str(number), number) for number in range(1, 19_999)])
+    assert "hashpartitioning" not in executed_plan(facts)

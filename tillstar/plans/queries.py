@@ -71,7 +71,7 @@ def _sample(spark: SparkSession, data_dir: str, selection: Selection) -> RawTabl
 
 def _log_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All purchases of the log, and each message of the feed once."""
-    messages = read_table(spark, data_dir, "transaction_feed").distinct()
+    messages = materialize(read_table(spark, data_dir, "transaction_feed").distinct())
     log = read_table(spark, data_dir, "raw_transactions")
     return log.unionByName(messages, allowMissingColumns=True)
 

@@ -145,6 +145,9 @@ class Star(ABC):
         self, dimensions: Sequence[Dimension], names: Sequence[str], where: Filters
     ) -> DataFrame:
         rows = purchases = self._purchases([*names, *where], where)
+        if CUSTOMER.business_key in names:
+            # The long customer ids are fetched last, so that they cross no other join's shuffle.
+            dimensions = sorted(dimensions, key=lambda dimension: dimension is CUSTOMER)
         for dimension in dimensions:
             rows = self._attach(rows, dimension, names, where, probe=purchases)
         return rows
@@ -211,6 +214,22 @@ class RawStar(Star):
             kept = kept.where(reduce(or_, wanted))
         return kept.select(*(column.alias(name) for name, column in attributes.items()))
 
+    def _attach(
+        self,
+        rows: DataFrame,
+        dimension: Dimension,
+        names: Sequence[str],
+        where: Filters,
+        probe: DataFrame | None,
+    ) -> DataFrame:
+        member = dimension.business_key
+        if member not in names or member in where:
+            return super()._attach(rows, dimension, names, where, probe)
+        # The key is the id already, and checking it takes less than fetching it.
+        others = [name for name in names if name != member]
+        listed = super()._attach(rows, dimension, others, where, probe)
+        return listed.withColumn(member, F.col(dimension.key))
+
     def _members(self, dimension: Dimension, names: Sequence[str]) -> DataFrame:
         source = self.raw.articles if dimension is ARTICLE else self.raw.customers
         # Rows compare left to right, so columns after the last wanted one cannot matter.
